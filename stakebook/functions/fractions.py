@@ -14,18 +14,18 @@ UNITS_PER_PERCENT = WHOLE // 100
 _BIGINT_LIMIT = 9.2e18
 
 
-def scale_units(units: Column, shares: Column, issued: Column) -> Column:
-    """``units * shares / issued`` for positive operands, rounded half up; null on overflow."""
-    half = F.shiftright(issued, 1)
-    product = units.cast("double") * shares
-    narrow = F.call_function("div", units * shares + half, issued)
-    wide = F.call_function("div", units.cast("decimal(19, 0)") * shares + half, issued)
-    return F.when(product < _BIGINT_LIMIT / 2, narrow).when(product / issued < _BIGINT_LIMIT, wide)
+def scale_units(units: str = "units", shares: str = "shares", issued: str = "num_shares") -> Column:
+    """``units * shares / issued`` for positive bigints, rounded half up; null on overflow."""
+    product = f"double({units}) * {shares}"
+    return F.expr(f"""CASE
+        WHEN {product} < {_BIGINT_LIMIT / 2} THEN ({units} * {shares} + {issued} div 2) div {issued}
+        WHEN {product} / {issued} < {_BIGINT_LIMIT}
+            THEN (CAST({units} AS decimal(19, 0)) * {shares} + {issued} div 2) div {issued} END""")
 
 
-def stake_units(shares: Column, issued: Column) -> Column:
+def stake_units(shares: str = "shares", issued: str = "num_shares") -> Column:
     """The units of a company that ``shares`` of its ``issued`` shares make; null on overflow."""
-    return scale_units(F.lit(WHOLE).cast("bigint"), shares, issued)
+    return scale_units(f"{WHOLE}L", shares, issued)
 
 
 def as_fraction(units: Column) -> Column:

@@ -5,8 +5,6 @@ An element is a *lot* if it is a standard JSON object whose ``CompanyId`` is not
 top-level keys count, their case matters, and of a repeated key the last one wins.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,128 +12,126 @@ from pyspark.sql import functions as F
 COMPANY_KEY = "CompanyId"
 SHARES_KEY = "SharesOwned"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                        'columnNameOfCorruptRecord', 'corrupt')"""
 _SHARE_COUNT = r"\A *[+-]?[0-9]{1,18} *\z"
+
+# Nearly all elements have this layout, which is quicker to cut apart than to parse.
 _USUAL_LAYOUT = (
-    rf'\A\{{"{COMPANY_KEY}": ?+"[^"\\\x00-\x1f]*+", ?+"{SHARES_KEY}": ?+-?+[1-9][0-9]{{0,17}}+\}}\z'
+    rf'\A\{{"{COMPANY_KEY}": ?"[^"\\\x00-\x1f]*", ?'
+    rf'"{SHARES_KEY}": ?("?)-?[1-9][0-9]{{0,17}}\1\}}\z'
 )
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` a single time, however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _let(name: str, value: str, body: str) -> str:
+    """SQL that evaluates ``value`` once, however often ``body`` mentions it by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _json_object(text: Column, schema: str) -> Column:
-    """``text`` parsed as ``schema``, or null unless it is exactly one standard JSON object.
+def _json_object(text: str, schema: str) -> str:
+    """SQL for ``text`` parsed as ``schema``; null unless it is exactly one standard JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
-    item of a list, and the second item must be an end marker. The marker holds the text's own
-    hash, which the text cannot imitate.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the middle of
+    a list, between two markers that hold its own hash and that it therefore cannot imitate.
+    ``from_json`` also reads on past a broken field, which only the corrupt-record column reveals.
     """
-    marker = F.md5(text)
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{COMPANY_KEY}":"'), marker, F.lit('"}]'))
-    return _once(
-        F.from_json(listed, f"array<{schema}>", _STANDARD_JSON),
-        lambda items: F.when(F.get(items, 1)[COMPANY_KEY] == marker, F.get(items, 0)),
+    marker = f"""'{{"{COMPANY_KEY}":"', md5({text}), '"}}'"""
+    framed = f"""concat('{{"items":[', {marker}, ',', {text}, ',', {marker}, ']}}')"""
+    intact = " AND ".join(f"get(frame.items, {at})['{COMPANY_KEY}'] = md5({text})" for at in (0, 2))
+    return _let(
+        "frame",
+        f"from_json({framed}, 'items array<{schema}>, corrupt string', {_STANDARD_JSON})",
+        f"if(frame.corrupt IS NULL AND {intact}, get(frame.items, 1), NULL)",
     )
 
 
-def lot_texts(text: Column) -> Column:
-    """A struct of the two lot fields as text, or null if the element is not a JSON object."""
+def _lot_texts(text: str) -> str:
     return _json_object(text, f"struct<{COMPANY_KEY}: string, {SHARES_KEY}: string>")
 
 
-def share_count(text: Column) -> Column:
-    """The integer that ``text`` spells, or null if it is not a valid share count."""
-    return F.when(text.rlike(_SHARE_COUNT), text.cast("bigint"))
+def _share_count(text: str) -> str:
+    return f"if({text} RLIKE r'{_SHARE_COUNT}', bigint({text}), NULL)"
 
 
-def _usual_fields(text: Column) -> tuple[Column, Column]:
-    """The company id and share count of an element in the usual layout, cut out as text."""
-    company = F.substring_index(F.substring_index(text, '"', 4), '"', -1)
-    shares = F.substring_index(F.substring_index(text, ":", -1), "}", 1)
-    return company, F.ltrim(shares)
+def _usual_texts(text: str) -> tuple[str, str]:
+    """SQL that cuts the company id and the share count out of an element in the usual layout."""
+    return (
+        f"""substring_index(substring_index({text}, '"', 4), '"', -1)""",
+        f"""replace(ltrim(substring_index(substring_index({text}, ':', -1), '}}', 1)), '"')""",
+    )
 
 
-def parse_lot(text: Column) -> Column:
-    """An element as ``struct<company_id, shares, problem>``.
+def _lot(text: str) -> str:
+    company, shares = _usual_texts(text)
+    parsed = f"""struct(
+        fields.{COMPANY_KEY} AS company_id,
+        {_share_count(f"fields.{SHARES_KEY}")} AS shares,
+        CASE WHEN fields IS NULL THEN 'not_object'
+             WHEN fields.{COMPANY_KEY} IS NULL THEN 'no_company'
+             WHEN fields.{SHARES_KEY} NOT RLIKE r'{_SHARE_COUNT}' THEN 'bad_shares' END AS problem)"""
+    return f"""if({text} RLIKE r'{_USUAL_LAYOUT}',
+        struct({company} AS company_id, bigint({shares}) AS shares, string(NULL) AS problem),
+        {_let("fields", _lot_texts(text), parsed)})"""
 
-    ``problem`` is null for a lot, else ``not_object``, ``no_company`` or ``bad_shares``. Nearly
-    all elements have one layout, which is cut apart several times faster than it is parsed.
-    """
 
-    def lot(company: Column, shares: Column, problem: Column) -> Column:
-        return F.struct(
-            company.alias("company_id"), shares.alias("shares"), problem.alias("problem")
-        )
+def lot_texts(text: str) -> Column:
+    """A struct of the two lot fields as text, or null if the element is not a JSON object."""
+    return F.expr(_lot_texts(text))
 
-    def from_fields(fields: Column) -> Column:
-        company, shares = fields[COMPANY_KEY], fields[SHARES_KEY]
-        problem = (
-            F.when(F.isnull(fields), "not_object")
-            .when(F.isnull(company), "no_company")
-            .when(~shares.rlike(_SHARE_COUNT), "bad_shares")
-        )
-        return lot(company, share_count(shares), problem)
 
-    company, shares = _usual_fields(text)
-    usual = lot(company, shares.cast("bigint"), F.lit(None).cast("string"))
-    return F.when(text.rlike(_USUAL_LAYOUT), usual).otherwise(_once(lot_texts(text), from_fields))
+def share_count(text: str) -> Column:
+    """The integer that ``text`` spells, or null if it is not a valid share count."""
+    return F.expr(_share_count(text))
 
 
-def parse_portfolio(elements: Column) -> Column:
+def parse_lot(text: str) -> Column:
+    """An element as ``struct<company_id, shares, problem>``.
+
+    ``problem`` is null for a lot, else ``not_object``, ``no_company`` or ``bad_shares``.
+    """
+    return F.expr(_lot(text))
+
+
+def parse_portfolio(elements: str) -> Column:
     """Every element of a list as ``struct<element_no, company_id, shares, problem>``."""
-    return F.transform(
-        F.transform(elements, parse_lot),
-        lambda lot, place: F.struct(
-            (place + 1).alias("element_no"),
-            *(lot[name].alias(name) for name in ("company_id", "shares", "problem")),
-        ),
-    )
+    return F.expr(f"""transform(
+        transform({elements}, element -> {_lot("element")}),
+        (lot, place) -> struct(place + 1 AS element_no, lot.company_id AS company_id,
+                               lot.shares AS shares, lot.problem AS problem))""")
 
 
-def readable_lots(parsed: Column) -> Column:
+def readable_lots(parsed: str) -> Column:
     """The lots of a parsed portfolio, in order, as ``struct<element_no, company_id, shares>``."""
-    readable = F.filter(parsed, lambda element: F.isnull(element["problem"]))
-    return F.transform(readable, lambda element: element.dropFields("problem"))
+    return F.expr(f"""transform(
+        filter({parsed}, lot -> lot.problem IS NULL),
+        lot -> struct(lot.element_no AS element_no, lot.company_id AS company_id,
+                      lot.shares AS shares))""")
 
 
-def long_share_total(elements: Column) -> Column:
+def long_share_total(elements: str) -> Column:
     """The sum of the shares in a list's long lots, without flattening the list."""
-    return F.aggregate(
-        F.transform(elements, parse_lot),
-        F.lit(0).cast("bigint"),
-        lambda total, lot: F.when(
-            F.isnull(lot["problem"]) & (lot["shares"] > 0), total + lot["shares"]
-        ).otherwise(total),
-    )
+    return F.expr(f"""aggregate(
+        transform({elements}, element -> {_lot("element")}),
+        0L,
+        (total, lot) -> if(lot.problem IS NULL AND lot.shares > 0, total + lot.shares, total))""")
 
 
-def json_fields(text: Column) -> Column:
+def json_fields(text: str) -> Column:
     """The top-level fields of a JSON object as a list of ``struct<key, value>`` texts.
 
     A repeated key appears once, with its last value. Anything but an object gives null.
     """
-
-    def last_of_each_key(fields: Column) -> Column:
-        return _once(
-            F.reverse(F.map_keys(fields)),
-            lambda backwards: F.filter(
-                F.map_entries(fields),
-                lambda field, place: F.array_position(backwards, field["key"]) + place
-                == F.size(backwards),
-            ),
-        )
-
-    usual = F.array(
-        *(
-            F.struct(F.lit(key).alias("key"), value.alias("value"))
-            for key, value in zip((COMPANY_KEY, SHARES_KEY), _usual_fields(text))
-        )
+    company, shares = _usual_texts(text)
+    last_of_each_key = _let(
+        "backwards",
+        "reverse(map_keys(fields))",
+        """filter(map_entries(fields),
+                  (field, place) -> array_position(backwards, field.key) + place = size(fields))""",
     )
-    parsed = _once(_json_object(text, "map<string, string>"), last_of_each_key)
-    return F.when(text.rlike(_USUAL_LAYOUT), usual).otherwise(parsed)
+    return F.expr(f"""if({text} RLIKE r'{_USUAL_LAYOUT}',
+        array(struct('{COMPANY_KEY}' AS key, {company} AS value),
+              struct('{SHARES_KEY}' AS key, {shares} AS value)),
+        {_let("fields", _json_object(text, "map<string, string>"), last_of_each_key)})""")
 
 
 def lot_json(company_id: Column, shares: Column) -> Column:

@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def name_key(name: Column) -> Column:
-    """A key on which spellings that differ in case, spacing, punctuation or Unicode form group.
+def name_key(name: str) -> Column:
+    """A non-null name without its case, accents, punctuation, extra spaces or Unicode form.
 
-    Accents still count. The key is a collated string: group or join on it, but do not hash it.
+    Spark has no function for Unicode normalization, but ships a library that does it.
     """
-    words = F.trim(F.regexp_replace(name, r"[\s\p{Z}\p{P}]+", " "))
-    return F.collate(words, "UNICODE_CI")
+    plain = F.expr(f"java_method('org.apache.commons.lang3.StringUtils', 'stripAccents', {name})")
+    return F.trim(F.regexp_replace(F.lower(plain), r"[\s\p{Z}\p{P}]+", " "))

@@ -15,24 +15,26 @@ def _adopt(edges: DataFrame, edge_count: int, labels: DataFrame, side: str) -> D
     """Let each node of ``side`` join the community it has most edges to, beyond chance."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = lookup(labels.drop("degree"), volumes, "community")
-    surplus = f"count - {side}_degree * (volume / {edge_count}D)"
+    # The tiny hashed term breaks ties the same way in every run.
+    appeal = f"count - {side}_degree * (volume / {edge_count}D) + xxhash64(community) * 1e-28"
     return stage(
         edges.join(offers, labels.columns[0])
         .groupBy(side, f"{side}_degree", "community", "volume")
         .count()
         .groupBy(side, F.col(f"{side}_degree").alias("degree"))
-        .agg(F.expr(f"max(struct({surplus}, xxhash64(community), community)).community"))
-        .toDF(side, "degree", "community")
+        .agg(F.expr(f"max_by(community, {appeal}) AS community"))
     )
 
 
-def member_communities(edges: DataFrame, edge_count: int, passes: int) -> DataFrame:
+def member_communities(
+    edges: DataFrame, items: DataFrame, edge_count: int, passes: int
+) -> DataFrame:
     """``member, degree, community``, each community being named after one of its items.
 
     ``edges`` has the ``edge_count`` distinct ``member, item`` pairs with ``member_degree`` and
-    ``item_degree``, and is read twice per pass.
+    ``item_degree``, and is read twice per pass. ``items`` has each ``item, item_degree`` once.
     """
-    items = stage(edges.selectExpr("item", "item_degree AS degree", "item AS community").distinct())
+    items = items.selectExpr("item", "item_degree AS degree", "item AS community")
     members = _adopt(edges, edge_count, items, "member")
     for _ in range(passes - 1):
         items = _adopt(edges, edge_count, members, "item")

@@ -1,37 +1,28 @@
 """Recursive queries as loops of joins.
 
 Spark's ``WITH RECURSIVE`` cannot drop rows it has seen before, so it never ends on a cycle.
-These loops can. They plan several steps at a time and stage the result, which cuts the lineage
-and spreads the fixed cost of a job over those steps.
+These loops can. Every step is checkpointed, and only its row count leaves the cluster.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.operators.groups import union_all
-from stakebook.sources.scratch import stage_counted, stage_measured
+from stakebook.operators.groups import broadcast_if_few, union_all
+from stakebook.sources.scratch import checkpoint_counted
 
 Step = Callable[[DataFrame], DataFrame]
 
-STEPS_PER_JOB = 4
-_BROADCAST_ROWS = 200_000
-
-
-def _levels(frontier: DataFrame, step: Step, depth: int, last_depth: int) -> list[DataFrame]:
-    levels = []
-    for level_depth in range(depth + 1, last_depth + 1):
-        frontier = step(frontier)
-        levels.append(frontier.selectExpr("*", f"{level_depth} AS depth"))
-    return levels
+# Repeats among so few rows cost less than looking for them, so they are let run for some steps.
+_CHEAP_ROWS = 10_000
+_CHEAP_STEPS = 4
 
 
 def _least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order``, which names all the other columns."""
-    if not order:
-        return rows.distinct()
     if len(order) == 1:
         return rows.groupBy(*key).agg(F.min(order[0]).alias(order[0]))
     return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_row")).select(*key, "_row.*")
@@ -52,51 +43,45 @@ def fixpoint(
     they agree on ``key`` (by default, on all columns); of those at the least depth, the one with
     the least other columns is kept. ``origin`` is a column that ``step`` never changes.
 
-    ``known`` is a set whose consequences are already in it or in the seed: its rows are neither
-    followed nor returned. A new row beyond ``max_depth`` raises ``NotSettledError``.
+    ``known`` is a set whose consequences are already in it or in the seed. It is returned too, at
+    depth -1. A new row beyond ``max_depth`` raises ``NotSettledError``.
+
+    While each step yields fewer rows than the last, the loop is bound to end and a step is just
+    its join. Only when that fails are rows compared with all the earlier ones.
     """
     key = list(key or seed.columns)
-    others = [name for name in seed.columns if name not in key]
-    earlier = [] if known is None else [known.selectExpr(*key, "-1 AS depth")]
-    found: list[DataFrame] = []
-
-    def distinct_step(rows: DataFrame) -> DataFrame:
-        return _least(step(rows), key, others)
-
-    candidates, seen = [seed.selectExpr("*", "0 AS depth")], earlier
-    depth, last_depth = -1, 0
-    while True:
-        merged = _least(union_all(candidates + seen), key, ["depth", *others])
-        fresh, measured = stage_measured(
-            merged.where(f"depth > {depth}"),
-            frontier_rows=F.expr(f"count_if(depth = {last_depth})"),
-        )
-        found.append(fresh)
-        depth = last_depth
-        if not measured["frontier_rows"]:
-            return union_all(found).select(*seed.columns, "depth")
-        if max_depth is not None and depth > max_depth:
+    order = ["depth", *(name for name in seed.columns if name not in key)]
+
+    def at(depth: int, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*seed.columns, f"{depth} AS depth")
+
+    frontier, size = checkpoint_counted(seed)
+    found = [at(0, frontier)] + ([] if known is None else [at(-1, known)])
+    compared_at = 0
+    for depth in count(1):
+        if not size:
+            break
+        size_before = size
+        frontier, size = checkpoint_counted(step(broadcast_if_few(frontier, size)))
+        too_deep = max_depth is not None and depth > max_depth
+        cheap = size <= _CHEAP_ROWS and depth - compared_at < _CHEAP_STEPS
+        if size and (too_deep or (size >= size_before and not cheap)):
+            origins = broadcast_if_few(frontier.select(origin), size)
+            earlier = union_all(found).join(origins, origin, "left_semi")
+            first_seen = _least(earlier.unionByName(at(depth, frontier)), key, order)
+            frontier, size = checkpoint_counted(first_seen.where(f"depth = {depth}").drop("depth"))
+            compared_at = depth
+        if size and too_deep:
             raise NotSettledError(f"new rows still appear after {max_depth} steps")
-
-        last_depth = depth + STEPS_PER_JOB
-        if max_depth is not None:
-            last_depth = min(last_depth, max_depth + 1)
-        frontier = fresh.where(f"depth = {depth}").drop("depth")
-        candidates = _levels(frontier, distinct_step, depth, last_depth)
-        history = union_all(earlier + found).select(*key, "depth")
-        if measured["frontier_rows"] <= _BROADCAST_ROWS:
-            # Late steps concern few origins; the rows of all others need not be shuffled again.
-            history = history.join(F.broadcast(frontier.select(origin)), origin, "left_semi")
-        seen = [history]
+        found.append(at(depth, frontier))
+    return _least(union_all(found), key, order).select(*seed.columns, "depth")
 
 
 def unfold(seed: DataFrame, step: Step) -> DataFrame:
     """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry."""
-    found, frontier = [seed], seed
-    while True:
-        levels = union_all(_levels(frontier, step, 0, STEPS_PER_JOB))
-        levels, frontier_rows = stage_counted(levels, where=f"depth = {STEPS_PER_JOB}")
-        found.append(levels.drop("depth"))
-        if not frontier_rows:
-            return union_all(found)
-        frontier = levels.where(f"depth = {STEPS_PER_JOB}").drop("depth")
+    frontier, size = checkpoint_counted(seed)
+    found = [frontier]
+    while size:
+        frontier, size = checkpoint_counted(step(broadcast_if_few(frontier, size)))
+        found.append(frontier)
+    return union_all(found)

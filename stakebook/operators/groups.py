@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BROADCAST_ROWS = 50_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; missing columns are null."""
@@ -17,16 +19,26 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lookup(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just grouped by the join key.
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark counted rows for broadcast if there are few; otherwise the join is left to Spark."""
+    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS else rows
+
 
-    Adaptive execution splits a hot key only where both sides of a join come straight from a
-    shuffle. An aggregate would hand its partitioning on to the join and so pin the hot key to
-    one task. Rebalancing the summary, which is the small side, prevents that.
+def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one row per key.
+
+    Adaptive execution splits a hot key only in a join that shares its partitioning with no step
+    before or after it. A join or a grouping on the same key next to this one would pin the hot key
+    to one task. Passing the key through a generator prevents the sharing, and costs a broadcast
+    join nothing.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+
+    def detached(frame: DataFrame) -> DataFrame:
+        others = [name for name in frame.columns if name not in keys]
+        return frame.selectExpr(f"inline(array(struct({', '.join(keys)})))", *others)
+
+    return detached(detached(rows).join(detached(table), keys, how))
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str) -> DataFrame:

@@ -1,24 +1,32 @@
-"""PageRank among the members of overlapping groups, without expanding the groups into cliques."""
+"""PageRank among the members of overlapping groups, without expanding the groups into cliques.
+
+A member's neighbours are the rest of its *home*, which is its largest group, and those it meets
+only elsewhere. What the home gives is the same sum for all its members, so that sum is kept once,
+on a node of its own. A member's score is the value of its own node plus that of its home's.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.operators.groups import union_all
+from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
-from stakebook.sources.scratch import stage, stage_measured
+from stakebook.sources.scratch import checkpoint_counted, stage
 
-_STEPS_PER_JOB = 6
-_MAX_STEPS = 1200
+_STEPS_PER_JOB = 3
+_MAX_JOBS = 400
 
 
-def _routes(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each member's ``degree``, and the routes along which scores flow.
+def _own_node(member: str) -> str:
+    return f"concat('m', {member})"
 
-    A member's neighbours are the rest of its *home*, its largest group, plus those it meets only
-    elsewhere. The home's part arrives as one sum (a route with no ``receiver``), less the
-    member's own share. Only the neighbours from elsewhere need a route each.
-    """
+
+def _home_node(group: str) -> str:
+    return f"concat('g', {group})"
+
+
+def _network(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``member, home, degree``, and the ``source, target, weight`` routes between nodes."""
     homes = memberships.groupBy("member").agg(F.expr("max(struct(size, group)) AS home"))
     homes = stage(homes.selectExpr("member AS receiver", "home.group AS home", "home.size"))
     members = memberships.select("group", "member")
@@ -30,20 +38,23 @@ def _routes(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(members.toDF("home", "member"), ["home", "member"], "left_anti")
     )
     degrees = stage(
-        homes.selectExpr("receiver AS member", "size - 1 AS neighbours")
-        .union(met_elsewhere.selectExpr("receiver", "1"))
-        .groupBy("member")
+        homes.selectExpr("receiver AS member", "home", "size - 1 AS neighbours")
+        .union(met_elsewhere.selectExpr("receiver", "home", "1"))
+        .groupBy("member", "home")
         .agg(F.sum("neighbours").alias("degree"))
     )
-    routes = union_all(
-        [
-            met_elsewhere,
-            members.toDF("home", "member"),
-            homes.selectExpr("home", "receiver AS member", "receiver"),
-        ]
+    gifts = (
+        met_elsewhere.selectExpr("member", f"{_own_node('receiver')} AS target", "1 AS sign")
+        .union(members.selectExpr("member", _home_node("group"), "1"))
+        # The home's sum includes the member's own gift, which the member must not get back.
+        .union(homes.selectExpr("receiver", _own_node("receiver"), "-1"))
     )
-    weight = "if(member <=> receiver, -1D, 1D) / degree AS weight"
-    return degrees, stage(routes.join(degrees, "member").selectExpr(*routes.columns, weight))
+    # The last route gives nothing; it lets every node pass its own state on to the next step.
+    sources = f"""inline(array(({_own_node('member')}, sign / degree),
+                              ({_home_node('home')}, sign / degree),
+                              (target AS col1, 0D))) AS (source, weight)"""
+    routes = gifts.join(degrees, "member").selectExpr("target", sources).groupBy("source", "target")
+    return degrees, stage(routes.agg(F.sum("weight").alias("weight")))
 
 
 def group_pagerank(
@@ -55,37 +66,34 @@ def group_pagerank(
     average 1, and members without neighbours are left out.
 
     The graph is undirected, so Chebyshev acceleration applies and needs about a third of the
-    steps of plain iteration. The loop ends when no residual exceeds ``tolerance * (1 - damping)``,
-    which proves that every single score is within ``tolerance`` of the truth, relatively.
+    steps of plain iteration. The loop ends when no score's residual exceeds
+    ``tolerance * (1 - damping)``, which proves that each is within ``tolerance``, relatively.
     """
-    degrees, routes = _routes(memberships.where("size > 1"))
-    gathered = [
-        F.expr("sum(score * weight) AS inflow"),
-        F.expr("max(if(member = receiver, score, NULL)) AS score"),
-        F.expr("max(if(member = receiver, previous, NULL)) AS previous"),
+    degrees, routes = _network(memberships.where("size > 1"))
+    state = ["value", "previous", "boost"]
+    gathered = [F.expr("sum(value * weight) AS inflow")]
+    gathered += [F.expr(f"max(if(source = target, {name}, NULL)) AS {name}") for name in state]
+    base = "double(startswith(target, 'm'))"
+    plain = f"({1 - damping}D * {base} + {damping}D * inflow)"
+    advanced = [
+        "target AS source",
+        f"previous + boost * ({plain} - previous) AS value",
+        "value AS previous",
+        f"1 / (1 - {damping**2}D * if(boost = 1, 0.5D, boost / 4)) AS boost",
+        f"{plain} AS plain",
     ]
-    from_home = "sum(if(receiver IS NULL, inflow, 0)) OVER (PARTITION BY home)"
-    plain = f"{1 - damping}D + {damping}D * (inflow + {from_home}) AS plain"
+    unsettled = f"abs(plain - previous) > {tolerance * (1 - damping) / 2}D"
 
-    scores = degrees.selectExpr("member", "1D AS score", "1D AS previous")
-    boost = 1.0
-    for step in range(1, _MAX_STEPS + 1):
-        scores = (
-            scores.join(routes, "member")
-            .groupBy("home", "receiver")
-            .agg(*gathered)
-            .selectExpr("receiver", "score", "previous", plain)
-            .where("receiver IS NOT NULL")
-            .selectExpr(
-                "receiver AS member",
-                f"previous + {boost}D * (plain - previous) AS score",
-                "score AS previous",
-                "plain",
-            )
-        )
-        boost = 1 / (1 - damping**2 * (1 / 2 if step == 1 else boost / 4))
-        if step % _STEPS_PER_JOB == 0:
-            scores, measured = stage_measured(scores, residual=F.expr("max(abs(plain - previous))"))
-            if (measured["residual"] or 0) <= tolerance * (1 - damping):
-                return degrees.join(scores.selectExpr("member", "plain AS score"), "member")
-    raise NotSettledError(f"scores are not within {tolerance} after {_MAX_STEPS} steps")
+    nodes = routes.where("source = target").selectExpr(
+        "source", f"{base} AS value", f"{base} AS previous", "1D AS boost"
+    )
+    for _ in range(_MAX_JOBS):
+        for _ in range(_STEPS_PER_JOB):
+            nodes = lookup(routes, nodes, "source").groupBy("target").agg(*gathered)
+            nodes = nodes.selectExpr(*advanced)
+        nodes, still_moving = checkpoint_counted(nodes, where=unsettled)
+        if not still_moving:
+            parts = f"explode(array({_own_node('member')}, {_home_node('home')})) AS source"
+            scored = degrees.selectExpr("member", "degree", parts).join(nodes, "source")
+            return scored.groupBy("member", "degree").agg(F.sum("plain").alias("score"))
+    raise NotSettledError(f"scores do not come within {tolerance} of a solution")

@@ -20,7 +20,11 @@ def stated_queries() -> list[str]:
     return sorted(set(_files()) - {_VIEWS})
 
 
+def with_views(statement: str) -> str:
+    """A statement made ready to run where each table is a view under its own name."""
+    return f"{_files()[_VIEWS].read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql(query: str) -> str:
-    """A query's statement, ready to run where each table is a view under its own name."""
-    views, statement = (_files()[name].read_text(encoding="utf-8") for name in (_VIEWS, query))
-    return f"{views}\nSELECT * FROM (\n{statement})"
+    """A query's statement, ready to run."""
+    return with_views(_files()[query].read_text(encoding="utf-8"))

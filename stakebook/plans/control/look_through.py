@@ -24,7 +24,7 @@ def _corporate_chains(links: DataFrame) -> DataFrame:
         links.join(rings.toDF("owner_id", "ring"), "owner_id", "left")
         .join(rings.toDF("company_id", "next_ring"), "company_id", "left")
         .selectExpr("owner_id AS via_id", "company_id", "weight", "ring = next_ring AS in_ring")
-    ).where("company_id IS NOT NULL")
+    )
     totals = [F.sum("chains").alias("chains"), F.sum("value").alias("value")]
 
     def extend(chains: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stakebook.operators.graphs import roots
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.scratch import stage, stage_counted
+from stakebook.sources.scratch import checkpoint_counted, stage
 
 
 def _votes(register: Register) -> DataFrame:
@@ -44,7 +44,7 @@ def majority_control(spark: SparkSession, source: Source) -> DataFrame:
             .where("owner_id != company_id")
             .selectExpr("owner_id", "company_id", "half", "0L", "shares", "false")
         )
-        tally, gained = stage_counted(
+        tally, gained = checkpoint_counted(
             tally.withColumn("followed", F.expr("commanded_shares > half"))
             .union(gained_votes)
             .groupBy("owner_id", "company_id", "half")

@@ -19,12 +19,13 @@ from stakebook.sources.schemas import ENTITY_TABLES
 from stakebook.sources.scratch import stage
 from stakebook.sources.versions import publish
 
-STAKES_SCHEMA = "owner_id string, company_id string, units bigint, depth int, added boolean"
+# In a refreshed version, the stakes that were there before have a depth of -1.
+STAKES_SCHEMA = "owner_id string, company_id string, units bigint, depth int"
 _STAKE = ["owner_id", "company_id", "units"]
 
 
-def _added_stakes(register: Register, before: DataFrame, old_onward: DataFrame) -> DataFrame:
-    """The stakes that the filings add to ``before``, found by following only what is new."""
+def _refreshed(register: Register, before: DataFrame, old_onward: DataFrame) -> DataFrame:
+    """The stakes after the filings, found by following only what is new."""
     filings = stage(valid_filings(register).where("shares > 0"))
     new_onward = onward_lots(
         register, filings.join(register.company_ids("owner_id"), "owner_id", "left_semi")
@@ -39,7 +40,7 @@ def _added_stakes(register: Register, before: DataFrame, old_onward: DataFrame)
     except NotSettledError:
         # That bound is a cautious one. Only counting from the direct stakes is decisive.
         after = close_stakes(direct_stakes(register, register.lots).union(filed), onward)
-        return after.join(before, _STAKE, "left_anti")
+        return after.join(before, _STAKE, "left_anti").union(before.selectExpr(*_STAKE, "-1"))
 
 
 def control_refresh(
@@ -59,15 +60,13 @@ def control_refresh(
     onward = onward_lots(register, register.corporate_lots)
 
     def build_before() -> dict[str, DataFrame]:
-        stakes = close_stakes(direct_stakes(register, register.lots), onward)
-        return {"stakes": stakes.selectExpr("*", "false AS added")}
+        return {"stakes": close_stakes(direct_stakes(register, register.lots), onward)}
 
     change = register.change_id("stakes", stored)
     before = publish(spark, output_dir, change, build_before).read("stakes", STAKES_SCHEMA)
 
     def build_after() -> dict[str, DataFrame]:
-        added = _added_stakes(register, before, onward)
-        return {"stakes": before.union(added.selectExpr(*_STAKE, "NULL", "true"))}
+        return {"stakes": _refreshed(register, before, onward)}
 
     change = register.change_id("control_refresh", [*stored, "lot_filings"])
     after = publish(spark, output_dir, change, build_after).read("stakes", STAKES_SCHEMA)
@@ -75,7 +74,7 @@ def control_refresh(
     limit = percent_units(threshold)
     return (
         after.groupBy(F.col("owner_id").alias("person_id"), "company_id")
-        .agg(F.expr("sum(if(added, 0, units)) AS before"), F.sum("units").alias("after"))
+        .agg(F.expr("sum(if(depth < 0, units, 0)) AS before"), F.sum("units").alias("after"))
         .where(f"after > {limit} AND after != before")
         .join(register.person_ids(), "person_id", "left_semi")
         .select(

@@ -22,6 +22,7 @@ from stakebook.functions.fractions import (
     stake_units,
 )
 from stakebook.operators.fixpoint import Step, fixpoint
+from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage
@@ -36,20 +37,12 @@ def _or_overflow(units: Column) -> Column:
     return F.coalesce(units, F.raise_error(_OVERFLOW)).alias("units")
 
 
-def _direct_units() -> Column:
-    return stake_units(F.col("shares"), F.col("num_shares"))
-
-
-def _hop_units() -> Column:
-    return scale_units(F.col("units"), F.col("shares"), F.col("num_shares"))
-
-
 def direct_stakes(register: Register, lots: DataFrame) -> DataFrame:
     """``owner_id, company_id, units`` for the long ``lots`` that do not round to nothing."""
     return (
         lots.where("shares > 0")
         .join(register.issuers, "company_id")
-        .select("owner_id", "company_id", _or_overflow(_direct_units()))
+        .select("owner_id", "company_id", _or_overflow(stake_units()))
         .where("units > 0")
     )
 
@@ -61,12 +54,12 @@ def onward_lots(register: Register, lots: DataFrame) -> DataFrame:
         .selectExpr("owner_id AS via_id", "company_id", "shares")
         .distinct()
         .join(register.issuers, "company_id")
-    ).where("company_id IS NOT NULL")
+    )
 
 
 def hop_through(onward: DataFrame) -> Step:
     """The step that extends stakes through the ``onward`` lots of the companies they are in."""
-    units = _or_overflow(_hop_units())
+    units = _or_overflow(scale_units())
 
     def hop(stakes: DataFrame) -> DataFrame:
         return (
@@ -109,22 +102,23 @@ def summed(stakes: DataFrame) -> DataFrame:
     return stakes.groupBy("owner_id", "company_id").agg(F.sum("units").alias("units"))
 
 
-def _direct_fractions(register: Register) -> DataFrame:
+def _direct_fractions(register: Register, issuers: DataFrame) -> DataFrame:
     """Long lots with their ``fraction``, and their ``units`` unless these overflow.
 
     A fraction too large for units has no digits left for its eighth decimal place anyway.
     """
     fraction = F.coalesce(as_fraction(F.col("units")), F.expr("shares / num_shares"))
     return (
-        register.long_lots.join(register.issuers, "company_id")
-        .withColumn("units", _direct_units())
+        lookup(register.long_lots, issuers, "company_id")
+        .withColumn("units", stake_units())
         .withColumn("fraction", fraction)
     )
 
 
 def direct_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """Each long lot as a fraction of its company's issued shares. It may be 0 or exceed 1."""
-    fractions = _direct_fractions(open_register(spark, source))
+    register = open_register(spark, source)
+    fractions = _direct_fractions(register, register.issuers)
     return fractions.select("owner_id", "element_no", "company_id", "fraction")
 
 
@@ -132,15 +126,15 @@ def extend_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct stakes that owners hold through exactly one intermediary, ``via_id``."""
     register = open_register(spark, source)
     onward = onward_lots(register, register.corporate_lots)
-    direct = stage(
-        _direct_fractions(register)
-        .selectExpr("owner_id", "company_id AS via_id", "units", "fraction")
-        .join(onward, "via_id", "left_semi")
+    intermediaries = register.issuers.join(
+        onward.selectExpr("via_id AS company_id").distinct(), "company_id", "left_semi"
     )
+    direct = _direct_fractions(register, intermediaries)
+    direct = stage(direct.selectExpr("owner_id", "company_id AS via_id", "units", "fraction"))
     unscaled = F.expr("round(fraction * shares / num_shares, 8)")
     return (
         tiled_join(direct, onward, ["via_id"])
-        .withColumn("fraction", F.coalesce(as_fraction(_hop_units()), unscaled))
+        .withColumn("fraction", F.coalesce(as_fraction(scale_units()), unscaled))
         .where("fraction > 0")
         .select("owner_id", "via_id", "company_id", "fraction")
         .distinct()

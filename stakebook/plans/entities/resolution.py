@@ -45,7 +45,7 @@ def entity_resolution(spark: SparkSession, source: Source, max_chance: float = 0
     register = open_register(spark, source)
     entities, population = stage_measured(
         with_group_totals(
-            named_entities(register).withColumn("name_key", name_key(F.col("entity_name"))),
+            stage(named_entities(register).withColumn("name_key", name_key("entity_name"))),
             ["entity_kind", "name_key"],
             name_group=(F.min, "entity_id"),
             bearers=(F.sum, F.lit(1)),

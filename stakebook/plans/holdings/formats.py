@@ -29,8 +29,8 @@ def table_roundtrip(
                 element.problem AS reason)) AS unreadable"""
         parsed = stage(
             register.portfolios.withColumn(
-                "parsed", parse_portfolio(F.col("company_wise_shares"))
-            ).select("owner_id", readable_lots(F.col("parsed")).alias("lots"), F.expr(unreadable))
+                "parsed", parse_portfolio("company_wise_shares")
+            ).select("owner_id", readable_lots("parsed").alias("lots"), F.expr(unreadable))
         )
         return {
             "typed_portfolios": parsed.select("owner_id", "lots"),
@@ -48,7 +48,7 @@ def lot_fields(spark: SparkSession, source: Source) -> DataFrame:
     return (
         open_register(spark, source)
         .portfolios.selectExpr("owner_id", "posexplode(company_wise_shares) AS (place, text)")
-        .select("owner_id", "place", F.inline(json_fields(F.col("text"))))
+        .select("owner_id", "place", F.inline(json_fields("text")))
         .selectExpr(
             "owner_id", "place + 1 AS element_no", "key AS field_name", "value AS field_value"
         )

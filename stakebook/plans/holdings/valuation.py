@@ -55,8 +55,7 @@ def wealth_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """
     register = open_register(spark, source)
     worth = (
-        register.lots_of(register.person_ids("owner_id"))
-        .where("shares > 0")
+        register.personal_lots.where("shares > 0")
         .join(
             register.prices.where(is_finite()).selectExpr(
                 "company_id", "round(100 * double(share_price)) AS cents"

@@ -7,7 +7,7 @@ other queries join on the industry together with the person who makes the tie.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import flag_members
+from stakebook.operators.groups import flag_members, lookup
 from stakebook.operators.tiles import tiled_join
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.scratch import stage
@@ -56,11 +56,11 @@ def director_rival_holdings(spark: SparkSession, source: Source) -> DataFrame:
 def peer_common_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """How far two peers belong to the same holders: the sum of each one's smaller fraction."""
     register = open_register(spark, source)
+    held = register.long_lots.groupBy("owner_id", "company_id").agg(
+        F.expr("sum(double(shares)) AS shares")
+    )
     fractions = stage(
-        register.long_lots.groupBy("owner_id", "company_id")
-        .agg(F.expr("sum(double(shares)) AS shares"))
-        .join(register.industry_members.where("num_shares > 0"), "company_id")
-        .selectExpr(
+        lookup(held, register.industry_members.where("num_shares > 0"), "company_id").selectExpr(
             "owner_id", "industry", "company_id", "company_name", "shares / num_shares AS fraction"
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.prices import is_finite, market_value
+from stakebook.operators.groups import lookup
 from stakebook.sources.register import Source, open_register
 
 # 2^14 buckets give a standard error of 0.8%; small sets are counted almost exactly.
@@ -34,11 +35,11 @@ def industry_exposure(spark: SparkSession, source: Source) -> DataFrame:
     # window then sees one row per industry of a single stored portfolio.
     industry = "explode(concat(coalesce(industries, array()), array(string(NULL)))) AS industry"
     total = "max(if(industry IS NULL, market_value, NULL)) OVER (PARTITION BY person_id)"
+    lots = register.personal_lots.where("shares > 0").withColumnRenamed("owner_id", "person_id")
+    priced = register.prices.join(register.industry_lists, "company_id", "left")
     return (
-        register.lots_of(register.person_ids("owner_id"))
-        .where("shares > 0")
-        .join(register.prices.join(register.industry_lists, "company_id", "left"), "company_id")
-        .select(F.col("owner_id").alias("person_id"), market_value().alias("value"), F.expr(industry))
+        lookup(lots, priced, "company_id")
+        .select("person_id", market_value().alias("value"), F.expr(industry))
         .groupBy("person_id", "industry")
         .agg(F.sum("value").alias("market_value"))
         .selectExpr("*", f"try_divide(market_value, {total}) AS weight")

@@ -118,8 +118,7 @@ def net_worth_history(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("company_id", "closes.trading_day AS days", "closes.close_price AS prices")
     )
     positions = (
-        register.lots_of(register.person_ids("owner_id"))
-        .where("shares > 0")
+        register.personal_lots.where("shares > 0")
         .groupBy(F.col("owner_id").alias("person_id"), "company_id")
         .agg(F.count("*").alias("lots"), F.expr("sum(double(shares)) AS shares"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.operators.communities import member_communities
+from stakebook.operators.groups import lookup
 from stakebook.operators.ordered import Sliced
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import ENTITY_TABLES
@@ -30,40 +31,41 @@ _DISCOUNT = 0.75
 
 
 def _held(register: Register) -> tuple[DataFrame, DataFrame, int]:
-    """Who holds what, with both sides' degrees; each company's market ``place``; the pair count."""
+    """Which ``member`` holds which ``item``, the items of the market, and the number of holdings.
+
+    An item is a company's place among the most widely held.
+    """
     pairs, total = stage_counted(
-        register.lots_of(register.person_ids("owner_id"))
-        .where("shares > 0")
+        register.personal_lots.where("shares > 0")
         .join(register.company_ids(), "company_id", "left_semi")
         .groupBy(F.col("owner_id").alias("member"))
-        .agg(F.collect_set("company_id").alias("items"))
-        .selectExpr("member", "size(items) AS member_degree", "explode(items) AS item")
+        .agg(F.collect_set("company_id").alias("held"))
+        .selectExpr("member", "size(held) AS member_degree", "explode(held) AS company_id")
     )
-    holders = pairs.groupBy("item").agg(F.count("*").alias("item_degree"))
-    by_holders = Sliced.cut(holders.selectExpr("*", "-item_degree AS rarity"), [], ["rarity", "item"])
-    market = stage(by_holders.running_sum(place=F.lit(1)).drop("rarity"))
-    return stage(pairs.join(market, "item")), market, total
+    holders = pairs.groupBy("company_id").agg(F.count("*").alias("item_degree"))
+    holders = holders.selectExpr("*", "-item_degree AS rarity")
+    market = stage(Sliced.cut(holders, [], ["rarity", "company_id"]).running_sum(item=F.lit(1)))
+    return stage(pairs.join(market, "company_id").drop("company_id", "rarity")), market, total
 
 
 def _best_picks(held: DataFrame, market: DataFrame, total: int, picks: int) -> DataFrame:
-    circles = member_communities(held, total, _PASSES)
+    circles = member_communities(held, market, total, _PASSES)
     market_share = f"item_degree / {total}D"
+    score = f"(count - {_DISCOUNT}D) / {_MARKET_WEIGHT} + {market_share}"
     tastes = (
         held.join(circles, "member")
         .groupBy("community", "item", "item_degree")
         .count()
-        .selectExpr(
-            "community", "item", f"(count - {_DISCOUNT}D) / {_MARKET_WEIGHT} + {market_share} AS score"
-        )
-        .withColumn("weakness", -F.col("score"))
+        .selectExpr("community", "item", f"{score} AS score", f"-({score}) AS weakness")
     )
     tastes = Sliced.cut(tastes, ["community"], ["weakness", "item"]).running_sum(place=F.lit(1))
     # At most `degree` entries of a list are held already, so this many leave enough new ones.
     places = circles.selectExpr("*", f"explode(sequence(1L, degree + {picks})) AS place")
+    from_market = places.withColumnRenamed("place", "item").join(market, "item")
     offered = (
         places.join(tastes, ["community", "place"])
         .selectExpr("member", "item", "score", "false AS owned")
-        .union(places.join(market, "place").selectExpr("member", "item", market_share, "false"))
+        .union(from_market.selectExpr("member", "item", market_share, "false"))
         .union(held.selectExpr("member", "item", "NULL", "true"))
     )
     best_first = Window.partitionBy("member").orderBy(F.desc("score"), "item")
@@ -74,7 +76,8 @@ def _best_picks(held: DataFrame, market: DataFrame, total: int, picks: int) -> D
         .where("NOT owned")
         .withColumn("pick_rank", F.row_number().over(best_first))
         .where(f"pick_rank <= {picks}")
-        .selectExpr("member AS person_id", "pick_rank", "item AS company_id", "score")
+        .join(market, "item")
+        .selectExpr("member AS person_id", "pick_rank", "company_id", "score")
     )
 
 
@@ -85,17 +88,16 @@ def _evaluation(
     bought = (
         register.table("lot_filings")
         .where("shares > 0")
-        .selectExpr("owner_id AS member", "company_id AS item")
+        .selectExpr("owner_id AS person_id", "company_id")
         .distinct()
-        .join(market, "item")
+        .join(picked, ["person_id", "company_id"], "left")
+        .join(market, "company_id")
     )
-    held_places = held.groupBy("member").agg(F.collect_list("place").alias("held_places"))
-    hits = picked.selectExpr("person_id AS member", "company_id AS item", "pick_rank")
-    eligible_place = "place - size(filter(held_places, held_place -> held_place < place))"
+    owned = held.groupBy(F.col("member").alias("person_id")).agg(F.collect_list("item").alias("owned"))
+    eligible_place = "item - size(filter(owned, other -> other < item))"
     return (
-        bought.join(hits, ["member", "item"], "left")
-        .join(held_places.hint("rebalance"), "member")
-        .where("NOT array_contains(held_places, place)")
+        lookup(bought, owned, "person_id")
+        .where("NOT array_contains(owned, item)")
         .selectExpr(
             "count(*) AS test_pairs",
             "count(pick_rank) AS hit_by_picks",

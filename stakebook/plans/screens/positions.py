@@ -57,10 +57,10 @@ def short_positions(spark: SparkSession, source: Source) -> DataFrame:
 def named_positions(spark: SparkSession, source: Source) -> DataFrame:
     """Each priced long lot of a person in a known company, by name, as on an account statement."""
     register = open_register(spark, source)
-    return (
-        register.long_lots.join(register.persons.toDF("owner_id", "person"), "owner_id")
-        .join(register.companies.join(register.prices, "company_id").hint("rebalance"), "company_id")
-        .select("person", "company_name", "shares", market_value().alias("market_value"))
+    personal = register.long_lots.join(register.persons.toDF("owner_id", "person"), "owner_id")
+    priced = register.companies.join(register.prices, "company_id")
+    return lookup(personal, priced, "company_id").select(
+        "person", "company_name", "shares", market_value().alias("market_value")
     )
 
 
@@ -139,7 +139,7 @@ def disclosure_bands(spark: SparkSession, source: Source) -> DataFrame:
 def filed_fractions(spark: SparkSession, source: Source) -> DataFrame:
     """Each long filing as an exact 8-place fraction of its company's issued shares."""
     register = open_register(spark, source)
-    exact = as_fraction(stake_units(F.col("shares"), F.col("num_shares")))
+    exact = as_fraction(stake_units())
     return (
         register.table("lot_filings")
         .where("shares > 0")
@@ -151,7 +151,7 @@ def filed_fractions(spark: SparkSession, source: Source) -> DataFrame:
 
 def portfolio_readability(spark: SparkSession, source: Source) -> DataFrame:
     """How many elements each portfolio has, and how many of them are not lots."""
-    problems = parse_portfolio(F.col("company_wise_shares"))["problem"]
+    problems = parse_portfolio("company_wise_shares")["problem"]
     return open_register(spark, source).portfolios.select(
         "owner_id",
         F.array_size("company_wise_shares").alias("element_count"),
@@ -164,7 +164,7 @@ def raw_lot_fields(spark: SparkSession, source: Source) -> DataFrame:
     elements = open_register(spark, source).portfolios.selectExpr(
         "owner_id", "posexplode(company_wise_shares) AS (place, text)"
     )
-    return elements.select("*", F.inline(F.array(lot_texts(F.col("text"))))).selectExpr(
+    return elements.select("*", F.inline(F.array(lot_texts("text")))).selectExpr(
         "owner_id",
         "place + 1 AS element_no",
         f"{COMPANY_KEY} AS company_text",
@@ -179,5 +179,5 @@ def share_count_spellings(spark: SparkSession, source: Source) -> DataFrame:
         .where("shares_text IS NOT NULL")
         .groupBy("shares_text")
         .agg(F.count("*").alias("elements"))
-        .withColumn("shares", share_count(F.col("shares_text")))
+        .withColumn("shares", share_count("shares_text"))
     )

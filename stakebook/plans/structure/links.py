@@ -16,7 +16,7 @@ def _corporate_links(register: Register) -> DataFrame:
         .selectExpr("owner_id AS source", "company_id AS target")
         .distinct()
         .join(register.company_ids("target"), "target", "left_semi")
-    ).where("source IS NOT NULL AND target IS NOT NULL")
+    )
 
 
 def ownership_cycles(spark: SparkSession, source: Source) -> DataFrame:

@@ -23,7 +23,7 @@ from stakebook.sources.versions import Version
 _STEPS = {
     "insert": (statements.judge_inserts, statements.with_inserts),
     "update": (statements.judge_updates, statements.with_changes),
-    "delete": (statements.judge_deletes, statements.with_changes),
+    "delete": (statements.judge_deletes, statements.with_deletes),
 }
 
 
@@ -79,7 +79,7 @@ def _portfolio_listing(version: Version) -> DataFrame:
     return _written(version, "portfolios").select(
         "owner_id",
         F.array_size("company_wise_shares").alias("element_count"),
-        long_share_total(F.col("company_wise_shares")).alias("long_shares"),
+        long_share_total("company_wise_shares").alias("long_shares"),
         "statement_id",
     )
 

@@ -51,12 +51,12 @@ def _load(register: Register) -> dict[str, Output]:
     splits = run_together(register.spark, lambda name: _split(loaded, name, ()), _DEPENDENT_TABLES)
     prices, industries, portfolios = (good for good, _ in splits)
     entities = union_all(as_entities(table, loaded.table(table)) for table in ENTITY_TABLES)
-    lots = readable_lots(parse_portfolio(F.col("company_wise_shares")))
+    parsed = portfolios.withColumn("parsed", parse_portfolio("company_wise_shares"))
     return {
         "entities": entities.write.partitionBy("entity_kind"),
         "share_prices": prices,
         "company_industries": industries,
-        "typed_portfolios": portfolios.select("owner_id", lots.alias("lots")),
+        "typed_portfolios": parsed.select("owner_id", readable_lots("parsed").alias("lots")),
         "quarantine": union_all(quarantined + [bad for _, bad in splits]),
     }
 

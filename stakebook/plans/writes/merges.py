@@ -92,7 +92,7 @@ def append_filed_lots(
             "owner_id",
             F.array_size("company_wise_shares").alias("element_count"),
             "lots_added",
-            long_share_total(F.col("company_wise_shares")).alias("long_shares"),
-            parse_lot(F.col("last"))["company_id"].alias("last_company_id"),
+            long_share_total("company_wise_shares").alias("long_shares"),
+            parse_lot("last")["company_id"].alias("last_company_id"),
         )
     )

@@ -51,31 +51,31 @@ def _probes(register: Register, rows: DataFrame) -> DataFrame:
             THEN array('{_MATCH}', 'delete_guard')
         ELSE array('{_MATCH}') END) AS rule"""
     certain = rules.row_breaches(writes, STORED_TABLES, rules.row_rules(register.limits))
+    repeated = rows.where("op = 'insert'").groupBy(*_ROW).count().where("count > 1")
     return union_all(
         [
             rows.selectExpr(*_ROW, own_id, "row_id AS linked_id"),
             rules.links(writes, STORED_TABLES, _ROW),
             certain.select(*_ROW, "rule"),
+            repeated.selectExpr(*_ROW, "'primary_key' AS rule"),
         ]
     )
 
 
-def _timeline(register: Register, rows: DataFrame, probes: DataFrame) -> Sliced:
-    """Each probed id's stored rows, then by statement its probes followed by its events."""
-    stored = rules.stored_keys(register, STORED_TABLES).toDF("target_table", "linked_id")
-    probed = probes.select("linked_id").distinct()
-    events = union_all(
+def _with_stored_state(register: Register, probes: DataFrame, events: DataFrame) -> DataFrame:
+    """Tell each probe which stored tables hold its id, and if the log may have moved it by then."""
+    mentions = union_all(
         [
-            stored.join(probed, "linked_id", "left_semi").selectExpr("*", "'insert' AS op"),
-            rows.where("op != 'update'").selectExpr(*_ROW, "row_id AS linked_id"),
+            rules.stored_keys(register, STORED_TABLES).withColumnRenamed("stored_id", "linked_id"),
+            events.select("linked_id", "statement_id"),
         ]
     )
-    entries = union_all([probes, events]).where("linked_id IS NOT NULL")
-    return Sliced.cut(
-        entries.selectExpr("*", "rule IS NULL AS is_event"),
-        ["linked_id"],
-        ["statement_id", "is_event", "row_id"],
+    ids = mentions.groupBy("linked_id").agg(
+        F.min("statement_id").alias("first_event"),
+        *(F.expr(f"any(stored_in = '{table}') AS in_{table}") for table in STORED_TABLES),
     )
+    contested = F.expr("coalesce(first_event < statement_id, false)")
+    return lookup(probes, ids, "linked_id", "left").withColumn("contested", contested)
 
 
 def _firing_condition() -> str:
@@ -97,27 +97,37 @@ def _firing_condition() -> str:
         {dangling} END"""
 
 
-def _fired(timeline: Sliced, rejected: DataFrame, probes: str) -> DataFrame:
-    """Those of the chosen ``probes`` that fire if just the ``rejected`` statements do nothing."""
-    entries = timeline.rows
-    logged = "is_event AND statement_id IS NOT NULL"
-    effective = entries.where(logged).join(rejected, "statement_id", "left_anti")
-    others = entries.where(f"statement_id IS NULL OR (NOT is_event AND {probes})")
-    presence = {
-        f"in_{table}": F.expr(f"if(is_event AND target_table = '{table}', op = 'insert', NULL)")
+def _fired(timeline: Sliced, rejected: DataFrame) -> DataFrame:
+    """The probes of a timeline that fire if just the ``rejected`` statements do nothing."""
+    void = rejected.selectExpr("statement_id", "true AS is_event")
+    effective = timeline.rows.join(void, void.columns, "left_anti")
+    logged = {
+        f"logged_{table}": F.expr(f"if(is_event AND target_table = '{table}', op = 'insert', NULL)")
         for table in STORED_TABLES
     }
-    answered = timeline.with_rows(others.unionByName(effective)).carry_forward(**presence)
-    return answered.where(_firing_condition()).select(*_ROW, "rule")
+    current = (f"coalesce(logged_{table}, in_{table}) AS in_{table}" for table in STORED_TABLES)
+    return (
+        timeline.with_rows(effective)
+        .carry_forward(**logged)
+        .selectExpr(*_ROW, "rule", *current)
+        .where(_firing_condition())
+        .select(*_ROW, "rule")
+    )
+
+
+def _timeline(probes: DataFrame, events: DataFrame) -> Sliced:
+    """By id and statement, the probes followed by the events; ``row_id`` spreads large statements."""
+    relevant = lookup(events, probes.select("linked_id").distinct(), "linked_id", "left_semi")
+    entries = union_all([probes, relevant]).selectExpr("*", "rule IS NULL AS is_event")
+    return Sliced.cut(entries, ["linked_id"], ["statement_id", "is_event", "row_id"])
 
 
 def _settle(timeline: Sliced, doomed: DataFrame) -> DataFrame:
-    """The ids of the rejected inserts and deletes. Updates move no id, so they can wait."""
+    """The ids of the rejected statements: the ``doomed`` ones, and those whose probes fire."""
     rejected = doomed
     while True:
-        failing = _fired(timeline, rejected, f"op != 'update' AND rule != '{_MATCH}'")
         compared, overturned = stage_counted(
-            doomed.union(failing.select("statement_id"))
+            doomed.union(_fired(timeline, rejected).select("statement_id"))
             .selectExpr("statement_id", "true AS now", "false AS before")
             .union(rejected.selectExpr("statement_id", "false", "true"))
             .groupBy("statement_id")
@@ -129,19 +139,23 @@ def _settle(timeline: Sliced, doomed: DataFrame) -> DataFrame:
             return rejected
 
 
-def _replay(register: Register) -> dict[str, DataFrame]:
-    requests = stage(register.table("write_requests").distinct())
-    statements = stage(_statements(requests))
-    malformed = statements.where("NOT well_formed").select("statement_id")
-    rows = requests.where("op = 'insert' OR row_id IS NOT NULL")
-    rows = rows.join(malformed, "statement_id", "left_anti")
-
-    probes = stage(_probes(register, rows))
-    certain = probes.where("linked_id IS NULL").select(*_ROW, "rule")
-    timeline = _timeline(register, rows, probes)
-    doomed = certain.where("op = 'insert'").select("statement_id").distinct()
-    outcomes = stage(
-        _fired(timeline, _settle(timeline, doomed), "true")
+def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
+    """``statement_id, row_id, rule`` for the rows that take effect; ``rule`` is one they break."""
+    events = rows.where("op != 'update'").selectExpr(*_ROW, "row_id AS linked_id")
+    probes = stage(_with_stored_state(register, _probes(register, rows), events))
+    contested = probes.where("contested")
+    # Most probes concern an id that no earlier statement moves, and the stored tables answer them.
+    certain = stage(
+        probes.where(f"linked_id IS NULL OR (NOT contested AND {_firing_condition()})").select(
+            *_ROW, "rule"
+        )
+    )
+    # Updates move no id, so their verdicts can wait until the others have settled.
+    decisive = f"op != 'update' AND rule != '{_MATCH}'"
+    doomed = stage(certain.where(decisive).select("statement_id").distinct())
+    rejected = _settle(_timeline(contested.where(decisive), events), doomed)
+    return (
+        _fired(_timeline(contested, events), rejected)
         .union(certain)
         .groupBy("statement_id", "row_id")
         .agg(
@@ -150,6 +164,16 @@ def _replay(register: Register) -> dict[str, DataFrame]:
         )
         .where("applies")
     )
+
+
+def _replay(register: Register) -> dict[str, DataFrame]:
+    requests = stage(register.table("write_requests").distinct())
+    statements = stage(_statements(requests))
+    malformed = statements.where("NOT well_formed").select("statement_id")
+    rows = requests.where("op = 'insert' OR row_id IS NOT NULL")
+    rows = rows.join(malformed, "statement_id", "left_anti")
+
+    outcomes = stage(_outcomes(register, rows))
     rejected = stage(
         outcomes.where("rule IS NOT NULL")
         .groupBy("statement_id")

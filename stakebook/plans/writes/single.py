@@ -22,27 +22,30 @@ def _typed(table: str, rows: DataFrame) -> DataFrame:
     return as_requests(table, rows.select(*columns))
 
 
-def _applied(register: Register, table: str, verdict: statements.Verdict) -> Register:
+def _accepted(table: str, verdict: statements.Verdict) -> DataFrame:
     by_rule = verdict.rejected.select(F.explode("broken_rules").alias("rule")).groupBy("rule")
     if rows_by_rule := dict(by_rule.count().collect()):
         raise IntegrityError(table, rows_by_rule)
-    changed = statements.with_changes(register, table, verdict.accepted)
-    return register.with_tables(**{table: changed.drop("statement_id")})
+    return verdict.accepted
 
 
 def insert(register: Register, table: str, rows: DataFrame) -> Register:
     """Add ``rows``, which have the table's columns: all of them or none."""
-    batch = _statement("insert", _typed(table, rows))
-    return _applied(register, table, statements.judge_inserts(register, batch, [table]))
+    verdict = statements.judge_inserts(register, _statement("insert", _typed(table, rows)), [table])
+    after = statements.with_inserts(register, table, _accepted(table, verdict))
+    return register.with_tables(**{table: after.drop("statement_id")})
 
 
 def update(register: Register, table: str, rows: DataFrame) -> Register:
     """Replace the stored rows that have the keys of ``rows``. Other keys are ignored."""
-    batch = _statement("update", _typed(table, rows))
-    return _applied(register, table, statements.judge_updates(register, batch, [table]))
+    verdict = statements.judge_updates(register, _statement("update", _typed(table, rows)), [table])
+    after = statements.with_changes(register, table, _accepted(table, verdict))
+    return register.with_tables(**{table: after.drop("statement_id")})
 
 
 def delete(register: Register, table: str, ids: DataFrame, strict: bool = False) -> Register:
     """Remove the rows whose keys are in the one column of ``ids``, unless any is still in use."""
     batch = _statement("delete", ids.toDF("row_id").withColumn("target_table", F.lit(table)))
-    return _applied(register, table, statements.judge_deletes(register, batch, [table], strict))
+    verdict = statements.judge_deletes(register, batch, [table], strict)
+    after = statements.with_deletes(register, table, _accepted(table, verdict))
+    return register.with_tables(**{table: after})

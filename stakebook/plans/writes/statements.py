@@ -98,11 +98,15 @@ def with_inserts(register: Register, table: str, accepted: DataFrame) -> DataFra
     return union_all([register.table(table), _as_table(table, accepted)])
 
 
+def with_deletes(register: Register, table: str, accepted: DataFrame) -> DataFrame:
+    """The table without the rows that the accepted requests name."""
+    named = accepted.where(f"target_table = '{table}'").selectExpr(f"row_id AS {key_of(table)}")
+    return register.table(table).join(named.distinct(), key_of(table), "left_anti")
+
+
 def with_changes(register: Register, table: str, accepted: DataFrame) -> DataFrame:
     """The table after the last accepted insert, update or delete of each id."""
     changes = accepted.where(f"target_table = '{table}'")
     changes = changes.select(*_REQUEST, "op", "target_table", *rules.FIELDS[table])
-    last = latest(changes, ["row_id"], _REQUEST)
-    changed_ids = changes.selectExpr(f"row_id AS {key_of(table)}").distinct()
-    untouched = register.table(table).join(changed_ids, key_of(table), "left_anti")
-    return union_all([untouched, _as_table(table, last.where("op != 'delete'"))])
+    surviving = latest(changes, ["row_id"], _REQUEST).where("op != 'delete'")
+    return union_all([with_deletes(register, table, accepted), _as_table(table, surviving)])

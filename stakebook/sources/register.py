@@ -35,7 +35,7 @@ def portfolio_elements(rows: DataFrame, *keep: str) -> DataFrame:
     Adds ``element_no`` (from 1), ``element_text``, ``company_id``, ``shares`` and ``problem``.
     """
     elements = rows.selectExpr(*keep, "posexplode(company_wise_shares) AS (place, element_text)")
-    parsed = elements.withColumn("lot", parse_lot(F.col("element_text")))
+    parsed = elements.withColumn("lot", parse_lot("element_text"))
     # Filters are not pushed through a generator, so none of them repeats the parsing.
     return parsed.selectExpr(*keep, "place + 1 AS element_no", "element_text", "inline(array(lot))")
 
@@ -234,6 +234,11 @@ class Register:
         elements = portfolio_elements(chosen(self.portfolios), "owner_id")
         return elements.where("problem IS NULL").drop("element_text", "problem")
 
+    @cached_property
+    def personal_lots(self) -> DataFrame:
+        """The lots whose owner is a person."""
+        return self.lots_of(self.person_ids("owner_id"))
+
     @cached_property
     def corporate_lots(self) -> DataFrame:
         """The lots whose owner is a company."""

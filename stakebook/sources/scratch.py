@@ -81,3 +81,18 @@ def stage_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]
     """Stage ``rows`` and count those that meet a SQL condition in the same pass."""
     staged, measured = stage_measured(rows, rows_found=F.expr(f"count_if({where})"))
     return staged, measured["rows_found"]
+
+
+def checkpoint_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """Like ``stage_counted``, but through a reliable checkpoint, which has less fixed cost.
+
+    A checkpoint keeps the optimizer's estimate of its size instead of the true one. That suits
+    the state of a loop, unless the state is joined to itself: the estimate would then be squared
+    at every step.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    observation = Observation()
+    saved = rows.observe(observation, F.expr(f"count_if({where}) AS rows_found")).checkpoint()
+    return saved, observation.get["rows_found"]

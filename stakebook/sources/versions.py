@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from stakebook.errors import OutputConflictError
 from stakebook.session import run_together
 from stakebook.sources import files
 from stakebook.sources.scratch import scratch_path
@@ -50,6 +51,8 @@ def versions_in(spark: SparkSession, folder: str) -> Iterator[Version]:
 @contextmanager
 def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a hidden path to write to, which becomes ``path`` if the block succeeds."""
+    if files.exists(spark, path):
+        raise OutputConflictError(f"{path} already exists")
     parent, _, name = path.rpartition("/")
     workspace = files.OwnFolder(spark, parent, "_draft")
     try:

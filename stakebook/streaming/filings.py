@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.operators.groups import lookup
 from stakebook.operators.ordered import Sliced
 from stakebook.plans.holdings.shareholders import LONG_SHARES, SHORT_SHARES
 from stakebook.sources.feeds import FILING_ORDER, valid_filings
@@ -57,14 +58,14 @@ def stream_stake_alerts(
     alerts = job.keyed_table("alerts", ALERTS_SCHEMA, _PAIR)
     opening = stage(job.register.holdings)
 
-    def review(batch_id: int, arrived: DataFrame) -> None:
+    def recheck(batch_id: int, arrived: DataFrame) -> None:
         arrived = stage(arrived)
         ledger.write(batch_id, valid_filings(job.register, arrived))
-        touched = arrived.select(*_PAIR).distinct().hint("rebalance")
-        history = ledger.read().join(touched, _PAIR, "left_semi").distinct()
+        touched = arrived.select(*_PAIR).distinct()
+        history = lookup(ledger.read(), touched, _PAIR, "left_semi").distinct()
         alerts.write(batch_id, _crossings(job.register, opening, history))
 
-    job.run(job.feed("lot_filings").where("shares > 0"), review)
+    job.run(job.feed("lot_filings").where("shares > 0"), recheck)
     return alerts.read()
 
 

@@ -91,7 +91,7 @@ def stream_net_worth(
     register = job.register
     quotes = job.keyed_table("prices", PRICES_SCHEMA, ["company_id"])
     worth = job.keyed_table("net_worth", WORTH_SCHEMA, ["person_id"])
-    lots = register.lots_of(register.person_ids("owner_id")).where("shares > 0")
+    lots = register.personal_lots.where("shares > 0")
     lots = stage(lots.selectExpr("owner_id AS person_id", "company_id", "shares"))
 
     def valued(held: DataFrame) -> DataFrame:

@@ -3,15 +3,18 @@
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.sources.schemas import COLUMNS, INCOMING_TABLES, STORED_TABLES
+from stakebook.sources.versions import versions_in
 
 TABLES = (*STORED_TABLES, *INCOMING_TABLES)
 
@@ -43,6 +46,35 @@ def lot(company_id: str | None, shares: object) -> str:
     return json.dumps({"CompanyId": company_id, "SharesOwned": shares})
 
 
+def at(day: int, hour: int = 10, minute: int = 0) -> datetime:
+    """A moment in March 2025."""
+    return datetime(2025, 3, day, hour, minute)
+
+
+def strict_object(text: str | None) -> dict | None:
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        parsed = json.loads(text, parse_constant=refuse)
+    except (TypeError, ValueError):
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def read_lot(text: str | None) -> tuple | str:
+    """The company and shares of a lot, or else what is wrong with the element."""
+    fields = strict_object(text)
+    if fields is None:
+        return "not_object"
+    company, shares = fields.get("CompanyId"), fields.get("SharesOwned")
+    if company is None:
+        return "no_company"
+    if shares is not None and not re.fullmatch(" *[+-]?[0-9]{1,18} *", str(shares)):
+        return "bad_shares"
+    return str(company), None if shares is None else int(shares)
+
+
 def request(request_id: int, statement_id: int, op: str, table: str, row_id: str | None, **fields):
     """A row of ``write_requests``; fields that are not named are null."""
     payload = list(COLUMNS["write_requests"])[5:]
@@ -78,6 +110,15 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def newest(spark: SparkSession, folder: Path, table: str) -> DataFrame:
+    """A table of the newest version published in ``folder``."""
+    return spark.read.parquet(next(versions_in(spark, str(folder))).locations[table])
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
