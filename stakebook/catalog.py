@@ -73,6 +73,7 @@ _FUNCTIONS = (
     audits.check_holding_company,
     audits.check_lot_format,
     audits.check_delete_blockers,
+    audits.integrity_summary,
     history.daily_closing_prices,
     history.net_worth_history,
     history.filing_values_as_of,

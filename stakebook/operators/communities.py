@@ -17,9 +17,12 @@ def _adopt(edges: DataFrame, edge_count: int, labels: DataFrame, side: str) -> D
     offers = lookup(labels.drop("degree"), volumes, "community")
     # The tiny hashed term breaks ties the same way in every run.
     appeal = f"count - {side}_degree * (volume / {edge_count}D) + xxhash64(community) * 1e-28"
+    votes = edges.join(offers, labels.columns[0])
+    if side == "member":
+        # One shuffle serves both groupings. Items need two, as one item may be on most edges.
+        votes = votes.repartition("member")
     return stage(
-        edges.join(offers, labels.columns[0])
-        .groupBy(side, f"{side}_degree", "community", "volume")
+        votes.groupBy(side, f"{side}_degree", "community", "volume")
         .count()
         .groupBy(side, F.col(f"{side}_degree").alias("degree"))
         .agg(F.expr(f"max_by(community, {appeal}) AS community"))
@@ -33,6 +36,7 @@ def member_communities(
 
     ``edges`` has the ``edge_count`` distinct ``member, item`` pairs with ``member_degree`` and
     ``item_degree``, and is read twice per pass. ``items`` has each ``item, item_degree`` once.
+    The edges of any one member must fit a task.
     """
     items = items.selectExpr("item", "item_degree AS degree", "item AS community")
     members = _adopt(edges, edge_count, items, "member")

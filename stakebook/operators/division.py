@@ -30,7 +30,7 @@ def covering_pairs(
     )
     # An item is wrapped in a list, so that the empty list can stand for "nothing" in the join.
     wanted = stage(
-        seekers.join(scarcest, "seeker", "left").selectExpr(
+        lookup(seekers, scarcest, "seeker", "left").selectExpr(
             *seekers.columns, "needed", "needs", "if(needs > 0, array(item), array()) AS anchor"
         )
     )

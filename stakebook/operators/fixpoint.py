@@ -56,7 +56,7 @@ def fixpoint(
         return rows.selectExpr(*seed.columns, f"{depth} AS depth")
 
     frontier, size = checkpoint_counted(seed)
-    found = [at(0, frontier)] + ([] if known is None else [at(-1, known)])
+    found = at(0, frontier) if known is None else at(0, frontier).union(at(-1, known))
     compared_at = 0
     for depth in count(1):
         if not size:
@@ -67,14 +67,14 @@ def fixpoint(
         cheap = size <= _CHEAP_ROWS and depth - compared_at < _CHEAP_STEPS
         if size and (too_deep or (size >= size_before and not cheap)):
             origins = broadcast_if_few(frontier.select(origin), size)
-            earlier = union_all(found).join(origins, origin, "left_semi")
+            earlier = found.join(origins, origin, "left_semi")
             first_seen = _least(earlier.unionByName(at(depth, frontier)), key, order)
             frontier, size = checkpoint_counted(first_seen.where(f"depth = {depth}").drop("depth"))
             compared_at = depth
         if size and too_deep:
             raise NotSettledError(f"new rows still appear after {max_depth} steps")
-        found.append(at(depth, frontier))
-    return _least(union_all(found), key, order).select(*seed.columns, "depth")
+        found = found.union(at(depth, frontier))
+    return _least(found, key, order).select(*seed.columns, "depth")
 
 
 def unfold(seed: DataFrame, step: Step) -> DataFrame:

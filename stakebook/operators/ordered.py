@@ -8,7 +8,7 @@ amount to is carried in from one summary row per slice.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import union_all
@@ -25,11 +25,15 @@ class Sliced:
     slices: int
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Sliced":
-        """Slice and stage ``rows``. Staging fixes the sampled boundaries for all later reads."""
-        numbered = rows.repartitionByRange(*keys, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
+    def cut(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
+    ) -> "Sliced":
+        """Slice and stage ``rows``; by default, into as many slices as any shuffle would make.
+
+        Staging fixes the sampled boundaries for all later reads.
+        """
+        ranges = rows.repartitionByRange(*([slices] if slices else []), *keys, *order)
+        numbered = ranges.withColumn("_slice", F.spark_partition_id())
         staged, measured = stage_measured(numbered, last=F.max("_slice"))
         return cls(staged, keys, order, (measured["last"] or 0) + 1)
 
@@ -39,7 +43,8 @@ class Sliced:
 
     def running_sum(self, **amounts: Column) -> DataFrame:
         """Add, per name, the sum of a non-null amount up to and including each row."""
-        local = {name: F.sum(amount).over(self._up_to_row()) for name, amount in amounts.items()}
+        so_far = self._within_slice(until=Window.currentRow)
+        local = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         rows = self.rows.withColumns(local)
         if self.slices > 1:
             rows = self._carry_in(
@@ -51,11 +56,9 @@ class Sliced:
         return rows.drop("_slice")
 
     def carry_forward(self, **values: Column) -> DataFrame:
-        """Add, per name, the last non-null value up to and including each row."""
-        local = {
-            name: F.last(value, ignorenulls=True).over(self._up_to_row())
-            for name, value in values.items()
-        }
+        """Add, per name, the last non-null value among the rows before each row."""
+        before = self._within_slice(until=-1)
+        local = {name: F.last(value, True).over(before) for name, value in values.items()}
         rows = self.rows.withColumns(local)
         if self.slices > 1:
             place = F.struct(*self.order)
@@ -67,9 +70,18 @@ class Sliced:
             )
         return rows.drop("_slice")
 
-    def _up_to_row(self):
+    def _within_slice(self, until: int) -> WindowSpec:
         ordered = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return ordered.rowsBetween(Window.unboundedPreceding, until)
+
+    def _at_boundaries(self) -> DataFrame:
+        """Rows that include all groups that span slices, for such a group ends at least one."""
+        if not self.keys:
+            return self.rows
+        leading = self.keys[0]
+        one_per_slice = self.rows.groupBy("_slice", leading).count().groupBy("_slice")
+        last_keys = one_per_slice.agg(F.max(leading).alias(leading)).drop("_slice")
+        return self.rows.join(F.broadcast(last_keys), leading, "left_semi")
 
     def _carry_in(
         self, rows: DataFrame, of_slice: dict[str, Column], of_slices: dict[str, Column], merge: str
@@ -80,7 +92,8 @@ class Sliced:
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: f"_carried_{name}" for name in of_slice}
         carries = (
-            self.rows.groupBy(*group_slice)
+            self._at_boundaries()
+            .groupBy(*group_slice)
             .agg(*(summary.alias(name) for name, summary in of_slice.items()))
             .select(
                 *group_slice,
@@ -104,18 +117,8 @@ def asof_join(
     """
     history_time, *tie_breakers = order
     found = [name for name in history.columns if name not in keys]
-    timeline = union_all(
-        [
-            history.select(
-                *keys,
-                F.col(history_time).alias("_time"),
-                F.struct(*order).alias("_order") if tie_breakers else F.lit(0).alias("_order"),
-                F.struct(*found).alias("_entry"),
-            ),
-            # A null hash sorts the history first; the hashes spread rows of one instant.
-            rows.withColumns({"_time": F.col(time), "_hash": F.xxhash64(*rows.columns)}),
-        ]
-    )
-    sliced = Sliced.cut(timeline, keys, ["_time", "_hash", "_order"])
-    matched = sliced.carry_forward(_found=F.col("_entry")).where("_hash IS NOT NULL")
-    return matched.select(*rows.columns, "_found.*")
+    # The history has no hash and so sorts first; the hashes spread the rows of one instant.
+    probes = rows.withColumns({history_time: F.col(time), "_hash": F.xxhash64(*rows.columns)})
+    sliced = Sliced.cut(union_all([history, probes]), keys, [history_time, "_hash", *tie_breakers])
+    matched = sliced.carry_forward(_found=F.when(F.isnull("_hash"), F.struct(*found)))
+    return matched.where("_hash IS NOT NULL").select(*rows.columns, "_found.*")

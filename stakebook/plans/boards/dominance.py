@@ -56,8 +56,9 @@ def board_dominance(spark: SparkSession, source: Source) -> DataFrame:
     return (
         pairs.join(names.toDF("provider", "company1"), "provider")
         .join(names.toDF("seeker", "company2"), "seeker")
+        # The ids let the sort spread the rows of a very common name over several tasks.
+        .orderBy("company1", "company2", "provider", "seeker")
         .select("company1", "company2")
-        .orderBy("company1", "company2")
     )
 
 

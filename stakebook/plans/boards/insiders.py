@@ -32,8 +32,8 @@ def insider_owned_companies(spark: SparkSession, source: Source) -> DataFrame:
         .where("shares != num_shares")
         .select("company_id", "company_name")
         .distinct()
+        .orderBy("company_name", "company_id")
         .selectExpr("company_name AS company")
-        .orderBy("company")
     )
 
 
@@ -74,8 +74,8 @@ def top_board_holders(spark: SparkSession, source: Source) -> DataFrame:
         leaders.join(register.boards, "company_id")
         .join(names, "person_id")
         .withColumn("copy", F.expr("explode(sequence(1, count))"))
+        .orderBy("company_name", "entity_name", "company_id", "copy")
         .selectExpr("company_name AS company", "entity_name AS top_board_member")
-        .orderBy("company", "top_board_member")
     )
 
 

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.graphs import roots
+from stakebook.operators.groups import lookup
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import checkpoint_counted, stage
 
 
 def _votes(register: Register) -> DataFrame:
     """``owner_id, company_id, shares, half``. A company's shares in itself carry no vote."""
-    return (
-        register.holdings.where("owner_id != company_id")
-        .join(register.issuers, "company_id")
-        .selectExpr("owner_id", "company_id", "shares", "num_shares div 2 AS half")
+    outside = register.holdings.where("owner_id != company_id")
+    return lookup(outside, register.issuers, "company_id").selectExpr(
+        "owner_id", "company_id", "shares", "num_shares div 2 AS half"
     )
 
 

@@ -170,7 +170,11 @@ def control_percentage(
 def approx_control_screen(
     spark: SparkSession, source: Source, threshold: float = CONTROL_PERCENT
 ) -> DataFrame:
-    """The persons, by id, whose stakes in a company add up to more than ``threshold`` percent."""
+    """The persons, by id, whose stakes in a company add up to more than ``threshold`` percent.
+
+    A screen could do with estimates, but these figures are exact. Dropping small stakes would
+    have no safe error bound, because a lot larger than the issue multiplies whatever reaches it.
+    """
     register = open_register(spark, source)
     return (
         summed(stakes_of(register, register.person_ids("owner_id")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.prices import is_finite
-from stakebook.operators.groups import flag_members, union_all
+from stakebook.operators.groups import flag_members, lookup, union_all
 from stakebook.plans.integrity import rules
 from stakebook.sources.register import Register, Source, open_register, portfolio_elements
 from stakebook.sources.schemas import COMPANY_TABLES, STORED_TABLES
@@ -20,12 +20,12 @@ def _pending(register: Register, tables: Sequence[str]) -> DataFrame:
     return rules.requests_for(register.table("write_requests"), rules.WRITE_OPS, tables).distinct()
 
 
+def _stored(register: Register, tables: Sequence[str]) -> DataFrame:
+    return union_all(rules.as_requests(name, register.spread_table(name)) for name in tables)
+
+
 def _stored_and_pending(register: Register, *tables: str) -> DataFrame:
-    stored = (
-        rules.as_requests(name, register.portfolios if name == "portfolios" else register.table(name))
-        for name in tables
-    )
-    return union_all([_pending(register, tables), *stored])
+    return union_all([_pending(register, tables), _stored(register, tables)])
 
 
 def _breaking(register: Register, rule: str, rows: DataFrame, tables: Sequence[str]) -> DataFrame:
@@ -213,3 +213,23 @@ def check_delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
         .where("doomed AND company_id IS NOT NULL")
         .drop("doomed")
     )
+
+
+def integrity_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """How many stored rows of each table break each rule, with a key to start looking from.
+
+    This is the one audit to schedule: it applies every rule and parses the portfolios once.
+    """
+    register = open_register(spark, source)
+    row = ["target_table", "row_id"]
+    keys = rules.stored_keys(register, STORED_TABLES).toDF(*row)
+    keys = keys.withColumn("key_space", F.expr(rules.key_space_name("target_table")))
+    contested = keys.groupBy("key_space", "row_id").count().where("count > 1")
+    clashes = lookup(keys, contested, ["key_space", "row_id"], "left_semi")
+    return (
+        rules.breaches(register, _stored(register, STORED_TABLES), STORED_TABLES, row)
+        .union(clashes.selectExpr(*row, "'primary_key'"))
+        .distinct()
+        .groupBy(F.col("target_table").alias("table_name"), "rule")
+        .agg(F.count("*").alias("broken_rows"), F.min("row_id").alias("first_key"))
+    )

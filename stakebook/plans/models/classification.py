@@ -52,6 +52,7 @@ def _backed_companies(register: Register) -> tuple[DataFrame, DataFrame, int]:
 
 def _predictions(register: Register) -> DataFrame:
     backing, companies, most_labels = _backed_companies(register)
+    breadths = backing.groupBy("backer").agg(F.count("*").alias("breadth"))
     backing = backing.join(companies, "company_id")
     # Taking out one company lowers at most `most_labels` industries, so the winner that remains
     # is always among one more than that.
@@ -64,7 +65,7 @@ def _predictions(register: Register) -> DataFrame:
         .where(f"place <= {most_labels + 1}")
         .groupBy("backer")
         .agg(F.collect_list(F.struct("tally", "industry")).alias("leanings"))
-        .join(backing.groupBy("backer").agg(F.count("*").alias("breadth")), "backer")
+        .join(breadths, "backer")
     )
     vote = """array_max(transform(leanings, leaning -> struct(
         leaning.tally - if(array_contains(labels, leaning.industry), weight, 0) AS tally,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.prices import is_valid_price, market_value
+from stakebook.operators.groups import lookup
 from stakebook.operators.similarity import similar_sets
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.scratch import stage, stage_measured
@@ -26,7 +27,7 @@ def investor_segments(
     """Persons clustered by k-means on the size, breadth and concentration of their portfolios."""
     register = open_register(spark, source)
     investors, measured = stage_measured(
-        register.long_lots.join(register.prices.where(is_valid_price()), "company_id")
+        lookup(register.long_lots, register.prices.where(is_valid_price()), "company_id")
         .groupBy("owner_id", "company_id")
         .agg(F.sum(market_value()).alias("position"))
         .groupBy(F.col("owner_id").alias("person_id"))

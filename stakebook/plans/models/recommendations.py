@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 PICKS_SCHEMA = "person_id string, pick_rank int, company_id string, score double"
 EVALUATION_SCHEMA = "test_pairs bigint, hit_by_picks bigint, hit_by_most_held bigint"
 
-_PASSES = 4
+_PASSES = 3
 # The market as a whole weighs as much as this many holdings within a circle.
 _MARKET_WEIGHT = 150
 # Taken off a circle's count of holders, because a single one is mostly chance.

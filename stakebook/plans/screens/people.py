@@ -9,7 +9,7 @@ from stakebook.sources.register import Source, open_register
 
 def persons_by_name(spark: SparkSession, source: Source) -> DataFrame:
     """All persons, sorted by name in code point order."""
-    return open_register(spark, source).persons.orderBy("person_name")
+    return open_register(spark, source).persons.orderBy("person_name", "person_id")
 
 
 def investing_persons(spark: SparkSession, source: Source) -> DataFrame:

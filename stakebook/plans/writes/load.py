@@ -26,7 +26,7 @@ _LIST_COLUMNS = {
 
 def _split(loaded: Register, table: str, earlier: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """The good rows of a raw table, and the bad ones in request shape with their broken rules."""
-    raw = loaded.portfolios if table == "portfolios" else loaded.table(table)
+    raw = loaded.spread_table(table)
     rows = rules.as_requests(table, raw)
     repeated = rows.groupBy("row_id").count().where("count > 1")
     found = [

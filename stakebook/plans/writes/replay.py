@@ -1,44 +1,72 @@
 """Replaying a log of statements in order, without running them one after another.
 
-All that a statement can learn from earlier ones is which ids exist in which tables. So the log is
-laid out as one timeline per id, with *events* (the id is inserted or deleted) and *probes* (a row
-needs the id to exist, or not to). Given the set of rejected statements, one ordered pass answers
-every probe at once, and the answers give a new set. A statement depends only on earlier ones, so
-repeating this settles on exactly the verdicts of a serial replay. It takes as many passes as the
-longest chain of verdicts that overturn one another, not as many as there are statements.
+All that a statement can learn from earlier ones is which tables hold which ids. So every row is
+broken down into *probes*: an id, and the sets of tables holding it for which a rule is broken.
+Most probes concern an id that no earlier statement inserts or deletes, and one join with the
+stored keys answers them. Only the contested ones go through ``serial_states``.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import lookup, union_all
-from stakebook.operators.ordered import Sliced
+from stakebook.operators.transactions import serial_states
 from stakebook.plans.integrity import rules
 from stakebook.plans.writes.publishing import publish_register
 from stakebook.plans.writes.statements import with_changes
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import COMPANY_TABLES, STORED_TABLES
-from stakebook.sources.scratch import stage, stage_counted
+from stakebook.sources.scratch import stage
 
 _ROW = ["statement_id", "op", "target_table", "row_id"]
 
 # Not a rule, but probed like one: it fires if an update or delete finds its row.
 _MATCH = "match"
 
+# The state of an id has one flag for each table that holds it.
+_FLAGS = {table: 1 << place for place, table in enumerate(STORED_TABLES)}
+_PARENTS = {rule.name: rule.parents for rule in rules.LINK_RULES}
+
+
+def _fires(rule: str, target: str, held_in: set[str]) -> bool:
+    """Whether a probe from a row for ``target`` fires while its id is in the tables ``held_in``."""
+    if rule == _MATCH:
+        return target in held_in
+    if rule == "primary_key":
+        return not held_in.isdisjoint(rules.key_space(target))
+    if rule == "delete_guard":
+        return target in held_in and not held_in.isdisjoint(rules.DELETE_GUARDS)
+    return held_in.isdisjoint(_PARENTS[rule])
+
+
+def _firing_states() -> Column:
+    """For each probe, a bigint whose bit *s* says whether it fires in state *s*."""
+    states = [{table for table, flag in _FLAGS.items() if state & flag} for state in range(64)]
+    probes = [(rule.name, rule.table) for rule in rules.LINK_RULES]
+    probes += [(rule, t) for rule in (_MATCH, "primary_key", "delete_guard") for t in STORED_TABLES]
+
+    def case(rule: str, target: str) -> str:
+        bits = sum(_fires(rule, target, held_in) << state for state, held_in in enumerate(states))
+        signed = int.from_bytes(bits.to_bytes(8), signed=True)
+        return f"WHEN rule = '{rule}' AND target_table = '{target}' THEN {signed}L"
+
+    return F.expr(f"CASE {' '.join(case(*probe) for probe in probes)} END")
+
+
+def _flag_of(table_column: str) -> str:
+    cases = " ".join(f"WHEN '{table}' THEN {flag}" for table, flag in _FLAGS.items())
+    return f"CASE {table_column} {cases} END"
+
 
 def _statements(requests: DataFrame) -> DataFrame:
     """``statement_id, well_formed``: whether all rows have one known op and one known target."""
-    known = (
-        f"{rules.one_of('op', [*rules.WRITE_OPS, 'delete'])}"
-        f" AND {rules.one_of('target_table', STORED_TABLES)}"
-    )
+    known_op = rules.one_of("op", [*rules.WRITE_OPS, "delete"])
+    known_target = rules.one_of("target_table", STORED_TABLES)
     return (
         requests.select("statement_id", "op", "target_table")
         .distinct()
         .groupBy("statement_id")
-        .agg(F.expr(f"count(*) = 1 AND every({known}) AS well_formed"))
+        .agg(F.expr(f"count(*) = 1 AND every({known_op} AND {known_target}) AS well_formed"))
     )
 
 
@@ -47,7 +75,7 @@ def _probes(register: Register, rows: DataFrame) -> DataFrame:
     writes = rows.where("op != 'delete'")
     own_id = f"""explode(CASE
         WHEN op = 'insert' THEN array('primary_key')
-        WHEN op = 'delete' AND {rules.one_of('target_table', COMPANY_TABLES)}
+        WHEN op = 'delete' AND {rules.one_of("target_table", COMPANY_TABLES)}
             THEN array('{_MATCH}', 'delete_guard')
         ELSE array('{_MATCH}') END) AS rule"""
     certain = rules.row_breaches(writes, STORED_TABLES, rules.row_rules(register.limits))
@@ -62,101 +90,56 @@ def _probes(register: Register, rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_stored_state(register: Register, probes: DataFrame, events: DataFrame) -> DataFrame:
-    """Tell each probe which stored tables hold its id, and if the log may have moved it by then."""
+def _with_stored_state(register: Register, rows: DataFrame, probes: DataFrame) -> DataFrame:
+    """Give each probe its id's ``stored`` state, and mark it if the log may have moved the id."""
     mentions = union_all(
         [
             rules.stored_keys(register, STORED_TABLES).withColumnRenamed("stored_id", "linked_id"),
-            events.select("linked_id", "statement_id"),
+            rows.where("op != 'update'").selectExpr("row_id AS linked_id", "statement_id"),
         ]
     )
     ids = mentions.groupBy("linked_id").agg(
-        F.min("statement_id").alias("first_event"),
-        *(F.expr(f"any(stored_in = '{table}') AS in_{table}") for table in STORED_TABLES),
+        F.min("statement_id").alias("first_move"),
+        F.expr(f"bit_or({_flag_of('stored_in')}) AS stored"),
     )
-    contested = F.expr("coalesce(first_event < statement_id, false)")
-    return lookup(probes, ids, "linked_id", "left").withColumn("contested", contested)
-
-
-def _firing_condition() -> str:
-    """SQL for whether a probe fires, given the tables that hold its id at that moment."""
-
-    def in_any(tables: Iterable[str]) -> str:
-        return "(" + " OR ".join(f"in_{table} IS TRUE" for table in tables) + ")"
-
-    def by_target(tables_of) -> str:
-        cases = " ".join(f"WHEN '{t}' THEN {in_any(tables_of(t))}" for t in STORED_TABLES)
-        return f"CASE target_table {cases} END"
-
-    in_target = by_target(lambda table: [table])
-    dangling = " ".join(f"WHEN '{r.name}' THEN NOT {in_any(r.parents)}" for r in rules.LINK_RULES)
-    return f"""CASE rule
-        WHEN '{_MATCH}' THEN {in_target}
-        WHEN 'primary_key' THEN {by_target(rules.key_space)}
-        WHEN 'delete_guard' THEN {in_target} AND {in_any(rules.DELETE_GUARDS)}
-        {dangling} END"""
-
-
-def _fired(timeline: Sliced, rejected: DataFrame) -> DataFrame:
-    """The probes of a timeline that fire if just the ``rejected`` statements do nothing."""
-    void = rejected.selectExpr("statement_id", "true AS is_event")
-    effective = timeline.rows.join(void, void.columns, "left_anti")
-    logged = {
-        f"logged_{table}": F.expr(f"if(is_event AND target_table = '{table}', op = 'insert', NULL)")
-        for table in STORED_TABLES
-    }
-    current = (f"coalesce(logged_{table}, in_{table}) AS in_{table}" for table in STORED_TABLES)
-    return (
-        timeline.with_rows(effective)
-        .carry_forward(**logged)
-        .selectExpr(*_ROW, "rule", *current)
-        .where(_firing_condition())
-        .select(*_ROW, "rule")
+    return lookup(probes, ids, "linked_id", "left").select(
+        *probes.columns,
+        _firing_states().alias("fires_on"),
+        F.expr("coalesce(stored, 0) AS stored"),
+        F.expr("coalesce(first_move < statement_id, false) AS contested"),
     )
 
 
-def _timeline(probes: DataFrame, events: DataFrame) -> Sliced:
-    """By id and statement, the probes followed by the events; ``row_id`` spreads large statements."""
-    relevant = lookup(events, probes.select("linked_id").distinct(), "linked_id", "left_semi")
-    entries = union_all([probes, relevant]).selectExpr("*", "rule IS NULL AS is_event")
-    return Sliced.cut(entries, ["linked_id"], ["statement_id", "is_event", "row_id"])
-
-
-def _settle(timeline: Sliced, doomed: DataFrame) -> DataFrame:
-    """The ids of the rejected statements: the ``doomed`` ones, and those whose probes fire."""
-    rejected = doomed
-    while True:
-        compared, overturned = stage_counted(
-            doomed.union(_fired(timeline, rejected).select("statement_id"))
-            .selectExpr("statement_id", "true AS now", "false AS before")
-            .union(rejected.selectExpr("statement_id", "false", "true"))
-            .groupBy("statement_id")
-            .agg(F.max("now").alias("now"), F.max("before").alias("before")),
-            where="now != before",
+def _contested_states(probes: DataFrame, decisive: str) -> DataFrame:
+    """``statement_id, linked_id, state`` for the ids of the contested ``probes``."""
+    contested_ids = probes.where("contested").select("linked_id").distinct()
+    own_table = _flag_of("target_table")
+    entries = (
+        lookup(probes.where("contested OR op != 'update'"), contested_ids, "linked_id", "left_semi")
+        .groupBy(F.col("statement_id").alias("serial"), F.col("linked_id").alias("key"))
+        .agg(
+            F.max("stored").alias("initial"),
+            F.expr(f"bit_or(if({decisive}, fires_on, 0)) AS aborts_on"),
+            F.expr(f"max(if(rule = 'primary_key', {own_table}, 0)) AS sets"),
+            F.expr(f"max(if(op = 'delete', {own_table}, 0)) AS clears"),
         )
-        rejected = compared.where("now").select("statement_id")
-        if not overturned:
-            return rejected
+    )
+    return serial_states(entries, len(_FLAGS)).toDF("statement_id", "linked_id", "state")
 
 
 def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
-    """``statement_id, row_id, rule`` for the rows that take effect; ``rule`` is one they break."""
-    events = rows.where("op != 'update'").selectExpr(*_ROW, "row_id AS linked_id")
-    probes = stage(_with_stored_state(register, _probes(register, rows), events))
-    contested = probes.where("contested")
-    # Most probes concern an id that no earlier statement moves, and the stored tables answer them.
-    certain = stage(
-        probes.where(f"linked_id IS NULL OR (NOT contested AND {_firing_condition()})").select(
-            *_ROW, "rule"
-        )
-    )
-    # Updates move no id, so their verdicts can wait until the others have settled.
+    """``statement_id, row_id, rule`` for the rows that apply; ``rule`` is one that they break."""
+    probes = stage(_with_stored_state(register, rows, _probes(register, rows)))
+    certain = probes.where("linked_id IS NULL OR (NOT contested AND bit_get(fires_on, stored) = 1)")
+    # An update moves no id, so only the verdicts on inserts and deletes bear on later statements.
     decisive = f"op != 'update' AND rule != '{_MATCH}'"
     doomed = stage(certain.where(decisive).select("statement_id").distinct())
-    rejected = _settle(_timeline(contested.where(decisive), events), doomed)
+    undecided = probes.join(doomed, "statement_id", "left_anti")
+    states = _contested_states(undecided, decisive)
+    answered = lookup(undecided.where("contested"), states, ["statement_id", "linked_id"])
+    inserts = rows.where("op = 'insert'").select(*_ROW)
     return (
-        _fired(_timeline(contested, events), rejected)
-        .union(certain)
+        union_all([certain, answered.where("bit_get(fires_on, state) = 1"), inserts])
         .groupBy("statement_id", "row_id")
         .agg(
             F.expr(f"any(op = 'insert' OR rule = '{_MATCH}') AS applies"),
@@ -167,12 +150,11 @@ def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
 
 
 def _replay(register: Register) -> dict[str, DataFrame]:
-    requests = stage(register.table("write_requests").distinct())
+    requests = register.table("write_requests")
     statements = stage(_statements(requests))
     malformed = statements.where("NOT well_formed").select("statement_id")
     rows = requests.where("op = 'insert' OR row_id IS NOT NULL")
-    rows = rows.join(malformed, "statement_id", "left_anti")
-
+    rows = stage(lookup(rows, malformed, "statement_id", "left_anti").distinct())
     outcomes = stage(_outcomes(register, rows))
     rejected = stage(
         outcomes.where("rule IS NOT NULL")
@@ -181,17 +163,16 @@ def _replay(register: Register) -> dict[str, DataFrame]:
         .select("statement_id", "breach.*")
         .union(malformed.selectExpr("statement_id", "'statement_shape'", "NULL"))
     )
-    accepted = rows.join(rejected, "statement_id", "left_anti")
-    changes = stage(
-        accepted.where("op = 'insert'").unionByName(
-            accepted.where("op != 'insert'").join(outcomes, ["statement_id", "row_id"], "left_semi")
-        )
-    )
-    changed = changes.groupBy("statement_id").agg(F.count_distinct("row_id").alias("changed"))
+    applied = outcomes.join(rejected, "statement_id", "left_anti")
+    changes = stage(rows.join(applied, ["statement_id", "row_id"], "left_semi"))
     verdicts = (
         statements.join(rejected, "statement_id", "left")
-        .join(changed, "statement_id", "left")
-        .selectExpr("statement_id", "rule IS NULL AS accepted", "coalesce(changed, 0) AS rows_changed")
+        .join(outcomes.groupBy("statement_id").count(), "statement_id", "left")
+        .selectExpr(
+            "statement_id",
+            "rule IS NULL AS accepted",
+            "if(rule IS NULL, coalesce(count, 0), 0) AS rows_changed",
+        )
     )
     tables = {table: with_changes(register, table, changes) for table in STORED_TABLES}
     return {**tables, "verdicts": verdicts, "rejected": rejected}

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.functions.prices import is_valid_price
-from stakebook.operators.groups import flag_members, latest
+from stakebook.operators.groups import flag_members, latest, lookup
 from stakebook.sources.register import Register
 
 QUOTE_ORDER = ["quoted_at", "update_id"]
@@ -20,12 +20,6 @@ def sound_quotes(updates: DataFrame) -> DataFrame:
     return updates.where(is_valid_price()).where("company_id IS NOT NULL AND quoted_at IS NOT NULL")
 
 
-def valid_quotes(register: Register) -> DataFrame:
-    """The timed, positive, finite price updates of known companies, redeliveries included."""
-    quotes = sound_quotes(register.table("price_updates"))
-    return quotes.join(register.company_ids(), "company_id", "left_semi")
-
-
 def latest_quotes(updates: DataFrame) -> DataFrame:
     """Each id's newest sound update; on a stream, kept up to date as rows arrive.
 
@@ -51,13 +45,10 @@ def judge_quotes(register: Register, updates: DataFrame) -> DataFrame:
 def valid_filings(register: Register, filings: DataFrame | None = None) -> DataFrame:
     """The complete filings of known owners in known companies, each once."""
     filings = register.table("lot_filings") if filings is None else filings
-    return (
-        filings.where("shares IS NOT NULL AND filed_at IS NOT NULL")
-        .join(register.company_ids(), "company_id", "left_semi")
-        .join(register.owner_ids(), "owner_id", "left_semi")
-        .dropDuplicates(["filing_id"])
-        .select(filings.columns)
-    )
+    complete = filings.where("shares IS NOT NULL AND filed_at IS NOT NULL")
+    in_companies = complete.join(register.company_ids(), "company_id", "left_semi")
+    valid = lookup(in_companies, register.owner_ids(), "owner_id", "left_semi")
+    return valid.select(filings.columns).distinct()
 
 
 def judge_filings(register: Register) -> DataFrame:

@@ -25,6 +25,8 @@ from stakebook.sources.versions import MANIFEST, Version, versions_in
 # A Parquet row group is read by one task, and writers commonly let one grow to this size.
 _ROW_GROUP_BYTES = 128 << 20
 
+_SQL_VIEWS = ("companies", "seats", "industry_members", "lots", "long_lots", "holdings")
+
 # Where a loaded register keeps the rows of a raw table.
 _LOADED_AS = {**dict.fromkeys(ENTITY_KINDS, "entities"), "portfolios": "typed_portfolios"}
 
@@ -108,6 +110,24 @@ class Register:
         texts = F.transform("lots", lambda lot: lot_json(lot["company_id"], lot["shares"]))
         return rows.select("owner_id", texts.alias("company_wise_shares"))
 
+    def spread_table(self, name: str) -> DataFrame:
+        """Like ``table``, but JSON in too few row groups to keep the cores busy is spread out."""
+        rows = self.table(name)
+        if name != "portfolios" or name in self.frames or name not in self.locations:
+            return rows
+        row_groups = files.size_of(self.spark, self.locations[name]) / _ROW_GROUP_BYTES
+        wanted = self.spark.sparkContext.defaultParallelism / 2
+        if row_groups >= wanted or len(rows.inputFiles()) >= wanted:
+            return rows
+        return rows.repartition("owner_id")
+
+    def create_views(self, prefix: str = "") -> None:
+        """Make the stored tables and the main flat views available to ``spark.sql``."""
+        for name in STORED_TABLES:
+            self.table(name).createOrReplaceTempView(prefix + name)
+        for name in _SQL_VIEWS:
+            getattr(self, name).createOrReplaceTempView(prefix + name)
+
     def _kept_as(self, name: str) -> str:
         if name in self.frames or name in self.locations:
             return name
@@ -208,13 +228,8 @@ class Register:
 
     @cached_property
     def portfolios(self) -> DataFrame:
-        """``owner_id, company_wise_shares``, spread over enough tasks to be parsed in parallel."""
-        rows = self.table("portfolios")
-        if "portfolios" in self.frames or "portfolios" not in self.locations:
-            return rows
-        row_groups = files.size_of(self.spark, self.locations["portfolios"]) / _ROW_GROUP_BYTES
-        fills_cluster = row_groups >= self.spark.sparkContext.defaultParallelism / 2
-        return rows if fills_cluster else rows.repartition("owner_id")
+        """``owner_id, company_wise_shares``."""
+        return self.spread_table("portfolios")
 
     @cached_property
     def lots(self) -> DataFrame:

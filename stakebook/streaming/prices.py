@@ -30,7 +30,7 @@ def stream_current_prices(
     prices = job.keyed_table("prices", PRICES_SCHEMA, ["company_id"])
     job.run(
         latest_quotes(job.feed("price_updates")),
-        lambda batch_id, quotes: prices.write(batch_id, _of_known_companies(job, stage(quotes))),
+        lambda batch_id, quotes: prices.write(batch_id, _of_known_companies(job, quotes)),
     )
     return prices.read()
 
@@ -60,7 +60,7 @@ def stream_hourly_price_bars(
     bars = job.keyed_table("bars", BARS_SCHEMA, ["company_id", "hour_start"])
     # date_trunc would pass through the session's time zone, and through its clock changes.
     hour = "timestampadd(HOUR, hour(quoted_at), CAST(date(quoted_at) AS timestamp_ntz))"
-    changed_bars = (
+    changed = (
         sound_quotes(job.feed("price_updates"))
         .dropDuplicates(["update_id"])
         .groupBy("company_id", F.expr(hour).alias("hour_start"))
@@ -72,10 +72,7 @@ def stream_hourly_price_bars(
             F.count("*").alias("updates"),
         )
     )
-    job.run(
-        changed_bars,
-        lambda batch_id, rows: bars.write(batch_id, _of_known_companies(job, stage(rows))),
-    )
+    job.run(changed, lambda batch_id, rows: bars.write(batch_id, _of_known_companies(job, rows)))
     return bars.read()
 
 

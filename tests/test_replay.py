@@ -2,6 +2,7 @@
 
 import random
 
+from stakebook.operators import transactions
 from stakebook.plans.writes.replay import write_log_replay
 from stakebook.sources.schemas import STORED_TABLES
 from tests.serial_replay import SerialRegister
@@ -23,11 +24,12 @@ def test_generated_log(spark, dirty_register, tmp_path):
     assert_replays_serially(spark, dirty_register, tmp_path)
 
 
-def test_log_in_which_everything_depends_on_everything(spark, tmp_path, many_partitions):
+def test_tangled_log_in_several_blocks(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 150)
     chance = random.Random(5)
     ids = list("abcdefgh")
     log = []
-    for statement in range(150):
+    for statement in range(600):
         op = chance.choice(["insert", "insert", "update", "delete"])
         table = chance.choice(STORED_TABLES)
         for row_id in chance.choices(ids, k=chance.choice([1, 1, 2])):
@@ -46,8 +48,21 @@ def test_log_in_which_everything_depends_on_everything(spark, tmp_path, many_par
 def test_chain_of_inserts_that_each_clash_with_the_one_before(spark, tmp_path):
     log = [
         request(2 * n + step, n, "insert", "persons", f"p{n + step}", entity_name="Someone")
-        for n in range(6)
+        for n in range(2000)
         for step in (0, 1)
     ]
     verdicts = write_log_replay(spark, write_register(tmp_path, write_requests=log))
-    assert_same_rows(verdicts, [(n, n % 2 == 0, 0 if n % 2 else 2) for n in range(6)])
+    assert_same_rows(verdicts, [(n, n % 2 == 0, 0 if n % 2 else 2) for n in range(2000)])
+
+
+def test_a_statement_that_spans_blocks_fails_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 15)
+    ids = [f"p{number:02}" for number in range(20)]
+    statements = [ids[:1], ids, *([each] for each in reversed(ids))]
+    log = [
+        request(100 * n + place, n, "insert", "persons", row_id, entity_name=f"From {n}")
+        for n, row_ids in enumerate(statements)
+        for place, row_id in enumerate(row_ids)
+    ]
+    folder = write_register(tmp_path / "in", write_requests=log)
+    assert_replays_serially(spark, folder, tmp_path / "out")
