@@ -68,7 +68,8 @@ def _lot(text: str) -> str:
         {_share_count(f"fields.{SHARES_KEY}")} AS shares,
         CASE WHEN fields IS NULL THEN 'not_object'
              WHEN fields.{COMPANY_KEY} IS NULL THEN 'no_company'
-             WHEN fields.{SHARES_KEY} NOT RLIKE r'{_SHARE_COUNT}' THEN 'bad_shares' END AS problem)"""
+             WHEN fields.{SHARES_KEY} NOT RLIKE r'{_SHARE_COUNT}' THEN 'bad_shares'
+        END AS problem)"""
     return f"""if({text} RLIKE r'{_USUAL_LAYOUT}',
         struct({company} AS company_id, bigint({shares}) AS shares, string(NULL) AS problem),
         {_let("fields", _lot_texts(text), parsed)})"""

@@ -13,6 +13,7 @@ from stakebook.operators.groups import lookup, union_all, with_group_totals
 from stakebook.sources.scratch import stage, stage_counted
 
 _STEPS_PER_JOB = 4
+_WORTH_TRIMMING = 0.75
 
 
 def _reversed(edges: DataFrame) -> DataFrame:
@@ -63,17 +64,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return _named_components(_first_ancestors(edges, 0, undirected=True).drop("graph"))
 
 
-def _trimmed(edges: DataFrame) -> DataFrame:
-    """Drop edges that plainly lie on no cycle, because nothing leads to them or on from them."""
-    inner = (
-        edges.selectExpr("inline(array((source AS node, 1 AS way), (target AS node, 2 AS way)))")
-        .groupBy("node")
-        .agg(F.bit_or("way").alias("ways"))
-        .where("ways = 3")
-    )
-    for end in ("source", "target"):
-        edges = lookup(edges, inner.selectExpr(f"node AS {end}"), end, "left_semi")
-    return edges
+def _trimmed(edges: DataFrame, remaining: int) -> tuple[DataFrame, int]:
+    """Peel off edges that nothing leads to or on from, for as long as that removes many."""
+    ends = "inline(array((source AS node, 1 AS way), (target AS node, 2 AS way)))"
+    while remaining:
+        inner = edges.selectExpr(ends).groupBy("node").agg(F.bit_or("way").alias("ways"))
+        inner = inner.where("ways = 3").select("node")
+        for end in ("source", "target"):
+            edges = lookup(edges, inner.toDF(end), end, "left_semi")
+        before = remaining
+        edges, remaining = stage_counted(edges)
+        if remaining > before * _WORTH_TRIMMING:
+            break
+    return edges, remaining
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -83,10 +86,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     which the two are the same lies in that node's component. An edge whose ends differ in either
     label lies on no cycle, so the rest of the graph falls apart into ever smaller pieces.
     """
-    edges = stage(edges.where("source != target").select("source", "target"))
+    edges, remaining = stage_counted(edges.where("source != target").select("source", "target"))
     found = [edges.selectExpr("source AS node", "target AS label").limit(0)]
     for shuffle in count():
-        edges, remaining = stage_counted(_trimmed(edges))
+        edges, remaining = _trimmed(edges, remaining)
         if not remaining:
             break
         two_ways = edges.selectExpr("*", "0 AS graph").unionByName(
@@ -107,8 +110,6 @@ def strong_components(edges: DataFrame) -> DataFrame:
             "left_semi",
         )
         edges, remaining = stage_counted(edges.select("source", "target"))
-        if not remaining:
-            break
     return _named_components(stage(union_all(found))).where("size > 1")
 
 

@@ -39,6 +39,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Two sets are similar if they share at least this part of their two sizes together.
     overlap = threshold / (1 + threshold)
     smaller = prefixes.where(f"size - place >= {_ceiling('2 * size', overlap)}")
+    needed = _ceiling("size_a + size_b", overlap)
     candidates = (
         tiled_join(
             smaller.toDF("a", "size_a", "place_a", "item"),
@@ -46,7 +47,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
             ["item"],
         )
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(f"least(size_a - place_a, size_b - place_b) >= {_ceiling('size_a + size_b', overlap)}")
+        .where(f"least(size_a - place_a, size_b - place_b) >= {needed}")
         .selectExpr("least(a, b) AS id1", "greatest(a, b) AS id2")
         .distinct()
     )

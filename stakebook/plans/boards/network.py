@@ -64,7 +64,7 @@ def director_network_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each director's PageRank among those who sit on boards together, to within 0.1%."""
     memberships = (
         open_register(spark, source)
-        .boards.selectExpr("company_id", "array_compact(array_distinct(person_ids)) AS directors")
-        .selectExpr("company_id AS group", "size(directors) AS size", "explode(directors) AS member")
+        .boards.selectExpr("company_id", "array_compact(array_distinct(person_ids)) AS board")
+        .selectExpr("company_id AS group", "size(board) AS size", "explode(board) AS member")
     )
     return group_pagerank(memberships).toDF("person_id", "colleagues", "score")

@@ -92,7 +92,7 @@ def close_stakes(
 def stakes_of(
     register: Register, owner_ids: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
-    """All stakes of some owners. A hop never changes the owner, so the others are never followed."""
+    """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
     seed = direct_stakes(register, register.lots_of(owner_ids))
     return close_stakes(seed, onward_lots(register, register.corporate_lots), max_hops=max_hops)
 

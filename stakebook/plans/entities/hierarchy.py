@@ -43,7 +43,9 @@ def scan_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
 
     def shown(table: str) -> DataFrame:
         levels = ", ".join(
-            f"('{level}', {table == tables[0]})" for level, tables in LEVELS.items() if table in tables
+            f"('{level}', {table == tables[0]})"
+            for level, tables in LEVELS.items()
+            if table in tables
         )
         entities = as_entities(table, register.table(table))
         return entities.selectExpr("*", f"inline(array({levels})) AS (scan_level, own_row)")
@@ -103,7 +105,11 @@ def build_hierarchy(
     others = {t: path for t, path in register.stored_locations().items() if t not in ENTITY_TABLES}
     version = publish(spark, output_dir, change, lambda: _with_appointments(register), others)
     return version.read("entities", schema_of("entities")).selectExpr(
-        "entity_id", "entity_kind", "entity_name", "num_shares", "array_join(person_ids, ',') AS board"
+        "entity_id",
+        "entity_kind",
+        "entity_name",
+        "num_shares",
+        "array_join(person_ids, ',') AS board",
     )
 
 

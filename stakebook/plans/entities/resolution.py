@@ -68,7 +68,9 @@ def entity_resolution(spark: SparkSession, source: Source, max_chance: float = 0
             "struct(entity_kind, first_id AS entity_id) AS target",
         )
     )
-    merged = connected_components(ties).selectExpr("node.*", "component.entity_id AS first_id", "size")
+    merged = connected_components(ties).selectExpr(
+        "node.*", "component.entity_id AS first_id", "size"
+    )
     return entities.join(merged, _ENTITY, "left").selectExpr(
         *_ENTITY,
         "entity_name",

@@ -47,7 +47,9 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         claims.selectExpr(
-            f"{rules.key_space_name('target_table')} AS key_space", "row_id AS row_key", "request_id"
+            f"{rules.key_space_name('target_table')} AS key_space",
+            "row_id AS row_key",
+            "request_id",
         )
         .groupBy("key_space", "row_key")
         .agg(

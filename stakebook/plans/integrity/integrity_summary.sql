@@ -23,12 +23,14 @@ breaches AS (
     FROM (SELECT company_id, unnest(person_ids) AS person_id FROM board_companies)
     ANTI JOIN persons USING (person_id)
     UNION
-    SELECT 'portfolios', owner_id, 'ownership_owner' FROM portfolios ANTI JOIN owners USING (owner_id)
+    SELECT 'portfolios', owner_id, 'ownership_owner'
+    FROM portfolios ANTI JOIN owners USING (owner_id)
     UNION
     SELECT 'portfolios', row_id, 'lot_format'
     FROM elements WHERE request_id IS NULL AND problem IS NOT NULL
     UNION
-    SELECT 'portfolios', owner_id, 'holding_company' FROM lots ANTI JOIN companies USING (company_id)
+    SELECT 'portfolios', owner_id, 'holding_company'
+    FROM lots ANTI JOIN companies USING (company_id)
 )
 SELECT target_table AS table_name, rule, count(*) AS broken_rows, min(row_id) AS first_key
 FROM breaches

@@ -69,7 +69,11 @@ def row_rules(limits: Limits) -> list[RowRule]:
         RowRule("max_length", "row_id", f"length(row_id) > {ids}"),
         RowRule("max_length", "person_ids", f"exists(person_ids, id -> length(id) > {ids})"),
         RowRule("max_length", "entity_name", f"length(entity_name) > {names}"),
-        RowRule("max_length", "industry_names", f"exists(industry_names, n -> length(n) > {names})"),
+        RowRule(
+            "max_length",
+            "industry_names",
+            f"exists(industry_names, name -> length(name) > {names})",
+        ),
     ]
 
 

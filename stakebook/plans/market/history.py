@@ -135,7 +135,7 @@ def net_worth_history(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def filing_values_as_of(spark: SparkSession, source: Source) -> DataFrame:
-    """Each valid filing at the price in force when it was filed. A short lot is worth less than 0."""
+    """Each valid filing at the price in force when it was filed; negative for a short lot."""
     register = open_register(spark, source)
     # Filings are in known companies, so quotes for other ids match nothing and need no lookup.
     quotes = sound_quotes(register.table("price_updates")).distinct()

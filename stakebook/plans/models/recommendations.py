@@ -93,7 +93,7 @@ def _evaluation(
         .join(picked, ["person_id", "company_id"], "left")
         .join(market, "company_id")
     )
-    owned = held.groupBy(F.col("member").alias("person_id")).agg(F.collect_list("item").alias("owned"))
+    owned = held.groupBy("member").agg(F.collect_list("item")).toDF("person_id", "owned")
     eligible_place = "item - size(filter(owned, other -> other < item))"
     return (
         lookup(bought, owned, "person_id")

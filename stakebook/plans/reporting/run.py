@@ -61,8 +61,9 @@ def register_report_run(
     if missing:
         parsed, unreadable = register.with_staged_lots()
         if not started:
+            content = {"register": state, "unreadable_elements": unreadable}
             with draft_of(spark, record) as draft:
-                files.write_json(spark, draft, {"register": state, "unreadable_elements": unreadable})
+                files.write_json(spark, draft, content)
 
         def write(report: str) -> None:
             rows = REPORTS[report][0](spark, parsed)

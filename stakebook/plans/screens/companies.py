@@ -93,9 +93,9 @@ def reciprocal_holdings(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("owner_id", "company_id")
         .agg(F.sum("shares").alias("shares"))
     )
-    mirrored = "a.owner_id = b.company_id AND a.company_id = b.owner_id AND a.owner_id != b.owner_id"
+    mirrored = "a.owner_id = b.company_id AND a.company_id = b.owner_id"
     return (
         held.alias("a")
-        .join(held.alias("b"), F.expr(mirrored))
+        .join(held.alias("b"), F.expr(f"{mirrored} AND a.owner_id != b.owner_id"))
         .selectExpr("a.owner_id", "a.company_id", "a.shares", "b.shares AS shares_held_back")
     )

@@ -130,7 +130,8 @@ def disclosure_bands(spark: SparkSession, source: Source) -> DataFrame:
     rows = ", ".join(f"('{band}', {percent})" for band, percent in DISCLOSURE_BANDS)
     bands = spark.sql(f"SELECT * FROM VALUES {rows} AS bands(band, from_percent)")
     reached = (F.when(F.col("units") >= percent_units(p), p) for _, p in DISCLOSURE_BANDS)
-    counts = _direct_totals(spark, source).groupBy(F.greatest(*reached).alias("from_percent")).count()
+    highest = F.greatest(*reached).alias("from_percent")
+    counts = _direct_totals(spark, source).groupBy(highest).count()
     return bands.join(counts, "from_percent", "left").selectExpr(
         "band", "from_percent", "coalesce(count, 0) AS holdings"
     )

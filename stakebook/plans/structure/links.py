@@ -51,7 +51,9 @@ def corporate_groups(spark: SparkSession, source: Source) -> DataFrame:
     )
     groups = connected_components(ties).withColumnRenamed("node", "company_id")
     return register.companies.join(groups, "company_id", "left").selectExpr(
-        "company_id", "coalesce(component, company_id) AS group_id", "coalesce(size, 1) AS group_size"
+        "company_id",
+        "coalesce(component, company_id) AS group_id",
+        "coalesce(size, 1) AS group_size",
     )
 
 

@@ -87,7 +87,9 @@ def _portfolio_listing(version: Version) -> DataFrame:
 def _row_counts(version: Version) -> DataFrame:
     return union_all(
         _written(version, table).selectExpr(
-            f"'{table}' AS table_name", "count(*) AS row_count", "count(statement_id) AS rows_written"
+            f"'{table}' AS table_name",
+            "count(*) AS row_count",
+            "count(statement_id) AS rows_written",
         )
         for table in STORED_TABLES
     )

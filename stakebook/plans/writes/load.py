@@ -77,12 +77,9 @@ def register_load(spark: SparkSession, source: Source, output_dir: str | None =
         written = loaded.table("typed_portfolios" if table == "portfolios" else table)
         elements = f"sum(array_size({_LIST_COLUMNS[table]}))" if table in _LIST_COLUMNS else "0L"
         name = f"'{table}' AS table_name"
-        return union_all(
-            [
-                register.table(table).selectExpr(name, "count(*) AS rows_read"),
-                written.selectExpr(name, "count(*) AS rows_loaded", f"{elements} AS elements_loaded"),
-            ]
-        )
+        read = register.table(table).selectExpr(name, "count(*) AS rows_read")
+        kept = written.selectExpr(name, "count(*) AS rows_loaded", f"{elements} AS elements_loaded")
+        return union_all([read, kept])
 
     set_aside = version.read("quarantine", "target_table string").selectExpr(
         "target_table AS table_name", "1L AS rows_quarantined"

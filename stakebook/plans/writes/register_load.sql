@@ -25,7 +25,8 @@ loaded AS (
     SELECT 'plain_companies', count(*), 0 FROM good_plain
     UNION ALL
     SELECT 'share_prices', count(*), 0 FROM share_prices
-    WHERE company_id IN (SELECT id FROM good_companies) AND isfinite(share_price) AND share_price > 0
+    WHERE company_id IN (SELECT id FROM good_companies)
+      AND isfinite(share_price) AND share_price > 0
     UNION ALL
     SELECT 'company_industries', count(*), sum(len(industry_names)) FROM company_industries
     WHERE company_id IN (SELECT id FROM good_companies)

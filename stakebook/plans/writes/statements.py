@@ -59,7 +59,7 @@ def judge_inserts(register: Register, batch: DataFrame, tables: Sequence[str]) -
 
 
 def judge_updates(register: Register, batch: DataFrame, tables: Sequence[str]) -> Verdict:
-    """Only rows that match a stored row are judged. Ids that are stored already keep their length."""
+    """Only rows that match a stored row are judged, and stored ids may be of any length."""
     batch = _matching(register, batch, tables)
     unmeasured = ["row_id", "person_ids"]
     return _verdict(batch, rules.breaches(register, batch, tables, _REQUEST, unmeasured))

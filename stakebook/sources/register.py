@@ -141,7 +141,7 @@ class Register:
         return {name: path for name, path in self.locations.items() if name in stored}
 
     def change_id(self, job: str, tables: Iterable[str]) -> str | None:
-        """Identify a run of ``job`` on the present files of ``tables``; None if not all are files."""
+        """Identify a run of ``job`` on the present files of ``tables``; None for DataFrames."""
         digest = hashlib.sha256(repr(self.limits).encode())
         for name in sorted(tables):
             if name in self.frames:
@@ -186,8 +186,8 @@ class Register:
 
     def company_ids(self, name: str = "company_id") -> DataFrame:
         """The ids in both company tables, for semi and anti joins. An id may appear twice."""
-        column = f"company_id AS {name}"
-        return self.boards.selectExpr(column).union(self.table("plain_companies").selectExpr(column))
+        plain = self.table("plain_companies").select("company_id")
+        return self.boards.selectExpr(f"company_id AS {name}").union(plain)
 
     def owner_ids(self, name: str = "owner_id") -> DataFrame:
         """The ids of persons and companies, for semi and anti joins."""

@@ -38,7 +38,7 @@ def stream_current_prices(
 def stream_price_rejects(
     spark: SparkSession, source: Source, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Pass each update once to ``accepted`` or, with a reason, to ``quarantine``; return the latter."""
+    """Log each update once, in ``accepted`` or with a reason in the returned ``quarantine``."""
     job = StreamJob(spark, source, output_dir, pace)
     accepted = job.log_table("accepted", schema_of("price_updates"))
     quarantine = job.log_table("quarantine", f"{schema_of('price_updates')}, reason string")

@@ -77,7 +77,7 @@ class StreamJob:
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def run(self, stream: DataFrame, handle: Callable[[int, DataFrame], None]) -> None:
-        """Pass each micro-batch's id and new or changed rows to ``handle``, until the stream ends."""
+        """Pass each micro-batch's id and its new or changed rows to ``handle``, to the end."""
 
         def handle_batch(rows: DataFrame, batch_id: int) -> None:
             with scratch_scope(self.spark):

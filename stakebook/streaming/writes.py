@@ -32,7 +32,8 @@ def stream_write_validation(
 
     def screen(batch_id: int, rows: DataFrame) -> None:
         rows = stage(rows)
-        faults = stage(rules.broken_rules(rules.breaches(job.register, rows, STORED_TABLES, _REQUEST)))
+        breaches = rules.breaches(job.register, rows, STORED_TABLES, _REQUEST)
+        faults = stage(rules.broken_rules(breaches))
         bad_rows.write(batch_id, rows.join(faults, _REQUEST))
         arrived = rows.groupBy("statement_id").agg(F.count("*").alias("row_count"))
         tallies = [

@@ -106,7 +106,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in TABLES:
         path = Path(folder, f"{table}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        parts = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(parts)).create_view(table)
     return connection
 
 

@@ -118,9 +118,10 @@ def test_picks_foresee_more_purchases_than_popularity_does(spark, data, tmp_path
         held[person].add(company)
     holders = Counter(company for companies in held.values() for company in companies)
     popular = sorted(holders, key=lambda company: (-holders[company], company))
+    filings = exact(data, "SELECT owner_id, company_id FROM lot_filings WHERE shares > 0")
     bought = {
         (person, company)
-        for person, company in exact(data, "SELECT owner_id, company_id FROM lot_filings WHERE shares > 0")
+        for person, company in filings
         if person in held and company in holders and company not in held[person]
     }
 
@@ -138,7 +139,8 @@ def test_picks_foresee_more_purchases_than_popularity_does(spark, data, tmp_path
         company in [each for each in popular if each not in held[person]][:10]
         for person, company in bought
     )
-    assert rows_of(newest(spark, tmp_path, "evaluation")) == [(len(bought), by_picks, by_popularity)]
+    evaluation = newest(spark, tmp_path, "evaluation")
+    assert rows_of(evaluation) == [(len(bought), by_picks, by_popularity)]
     assert by_picks > by_popularity
 
 

@@ -53,7 +53,8 @@ def test_a_written_lot_reads_back_unchanged(spark):
 
 def test_scaled_units_are_exact_at_every_magnitude(spark):
     chance = random.Random(3)
-    cases = [(1, 1, 2), (1, 1, 3), (3, 1, 2), (2**63 - 1, 10**18 - 1, 2**63 - 1), (10**18, 10**18, 1)]
+    cases = [(1, 1, 2), (1, 1, 3), (3, 1, 2)]
+    cases += [(2**63 - 1, 10**18 - 1, 2**63 - 1), (10**18, 10**18, 1)]
     cases += [
         tuple(chance.randint(1, 10 ** chance.randint(1, 18)) for _ in range(3)) for _ in range(3000)
     ]

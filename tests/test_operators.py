@@ -130,7 +130,8 @@ def test_asof_join_reaches_back_over_slices_without_history(frame, chance, many_
 
 def test_covering_pairs(frame, chance):
     def amounts(most: int) -> dict:
-        return {item: chance.randint(1, 4) for item in chance.sample("abcde", chance.randint(0, most))}
+        items = chance.sample("abcde", chance.randint(0, most))
+        return {item: chance.randint(1, 4) for item in items}
 
     pools = {party: chance.sample(range(3), chance.randint(0, 2)) for party in range(40)}
     needs = {party: amounts(3) for party in pools} | {0: {"nobody has this": 1}}
@@ -211,7 +212,7 @@ def test_pagerank_is_within_its_tolerance_of_the_solved_system(frame, chance):
     size = len(members)
     solved = np.linalg.solve(np.eye(size) - 0.85 * adjacent / degrees, np.full(size, 0.15))
 
-    seats = [(str(n), len(group), str(member)) for n, group in enumerate(groups) for member in group]
+    seats = [(str(n), len(group), str(each)) for n, group in enumerate(groups) for each in group]
     ranked = group_pagerank(frame(seats, "group string, size int, member string"))
     rows = sorted((int(member), degree, score) for member, degree, score in rows_of(ranked))
     assert [row[:2] for row in rows] == list(zip(members, degrees))

@@ -73,11 +73,14 @@ def test_a_late_filing_moves_an_alert(spark, tmp_path):
         portfolios=[("p", [lot("X", 4)])],
     )
     register = Register.read(spark, source, incoming=tmp_path)
-    feed = tmp_path / "lot_filings.parquet"
-    write_table(feed / "0.parquet", "lot_filings", [(1, "p", "X", 6, at(4)), (2, "p", "X", 6, at(5))])
-    assert rows_of(stream_stake_alerts(spark, register, tmp_path / "out")) == [("p", "X", 2, at(5), 16)]
-    write_table(feed / "1.parquet", "lot_filings", [(3, "p", "X", 1, at(3))])
-    assert rows_of(stream_stake_alerts(spark, register, tmp_path / "out")) == [("p", "X", 1, at(4), 11)]
+
+    def alerts_after(file_name: str, *filings: tuple) -> list[tuple]:
+        write_table(tmp_path / "lot_filings.parquet" / file_name, "lot_filings", filings)
+        return rows_of(stream_stake_alerts(spark, register, tmp_path / "out"))
+
+    on_time = (1, "p", "X", 6, at(4)), (2, "p", "X", 6, at(5))
+    assert alerts_after("on-time.parquet", *on_time) == [("p", "X", 2, at(5), 16)]
+    assert alerts_after("late.parquet", (3, "p", "X", 1, at(3))) == [("p", "X", 1, at(4), 11)]
 
 
 def test_net_worth_stands_at_stored_prices_until_the_feed_speaks(spark, tmp_path):
@@ -96,7 +99,8 @@ def test_keyed_table_reads_through_its_snapshots(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
     table = tables.KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"])
     for batch in (0, 1, 2, 2, 3):
-        table.write(batch, spark.range(batch, batch + 2, 1, 1).selectExpr("id", f"{batch} AS batch"))
+        ids = spark.range(batch, batch + 2, numPartitions=1)
+        table.write(batch, ids.selectExpr("id", f"{batch} AS batch"))
     assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000002"]
     assert_same_rows(table.read(), [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)])
     assert_same_rows(table.read(before=2), [(0, 0), (1, 1), (2, 1)])

@@ -1,4 +1,4 @@
-"""A register of eight made-up persons and nine made-up companies, and its reports worked by hand."""
+"""A made-up register of eight persons and nine companies, and its reports worked by hand."""
 
 from tests.support import lot
 
