@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 
 def name_key(name: str) -> Column:
-    """A non-null name without its case, accents, punctuation, extra spaces or Unicode form.
+    """The words of a non-null name, whatever their order, case, accents and Unicode form.
 
     Spark has no function for Unicode normalization, but ships a library that does it.
     """
     plain = F.expr(f"java_method('org.apache.commons.lang3.StringUtils', 'stripAccents', {name})")
-    return F.trim(F.regexp_replace(F.lower(plain), r"[\s\p{Z}\p{P}]+", " "))
+    words = F.array_remove(F.split(F.lower(plain), r"[\s\p{Z}\p{P}]+"), "")
+    return F.array_join(F.sort_array(words), " ")

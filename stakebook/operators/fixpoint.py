@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.operators.groups import broadcast_if_few, union_all
+from stakebook.operators.groups import broadcast_if_few, shuffle_partitions, union_all
 from stakebook.sources.scratch import checkpoint_counted
 
 Step = Callable[[DataFrame], DataFrame]
@@ -23,6 +23,8 @@ _CHEAP_STEPS = 4
 
 def _least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order``, which names all the other columns."""
+    # A union of many steps has as many times the partitions, most of them tiny.
+    rows = rows.coalesce(shuffle_partitions(rows))
     if len(order) == 1:
         return rows.groupBy(*key).agg(F.min(order[0]).alias(order[0]))
     return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_row")).select(*key, "_row.*")

@@ -1,5 +1,7 @@
 """Keeping the stored stakes current as new lots are filed."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,12 @@ def _refreshed(register: Register, before: DataFrame, old_onward: DataFrame) ->
     seed = filed.union(hop_through(new_onward)(before.select(_STAKE)))
     # A seed may lie one hop past the deepest stored stake, which leaves this many to go.
     hops_left = MAX_HOPS - 1 - (before.agg(F.max("depth")).first()[0] or 0)
-    try:
-        return close_stakes(seed, onward, known=before, max_hops=hops_left)
-    except NotSettledError:
-        # That bound is a cautious one. Only counting from the direct stakes is decisive.
-        after = close_stakes(direct_stakes(register, register.lots).union(filed), onward)
-        return after.join(before, _STAKE, "left_anti").union(before.selectExpr(*_STAKE, "-1"))
+    if hops_left >= 0:
+        with suppress(NotSettledError):
+            return close_stakes(seed, onward, known=before, max_hops=hops_left)
+    # That bound is a cautious one. Only counting from the direct stakes is decisive.
+    after = close_stakes(direct_stakes(register, register.lots).union(filed), onward)
+    return after.join(before, _STAKE, "left_anti").union(before.selectExpr(*_STAKE, "-1"))
 
 
 def control_refresh(

@@ -85,23 +85,18 @@ def _evaluation(
     register: Register, held: DataFrame, market: DataFrame, picked: DataFrame, picks: int
 ) -> DataFrame:
     """How many later purchases the picks foresaw, and how many the most held companies would."""
-    bought = (
-        register.table("lot_filings")
-        .where("shares > 0")
-        .selectExpr("owner_id AS person_id", "company_id")
-        .distinct()
-        .join(picked, ["person_id", "company_id"], "left")
-        .join(market, "company_id")
-    )
-    owned = held.groupBy("member").agg(F.collect_list("item")).toDF("person_id", "owned")
-    eligible_place = "item - size(filter(owned, other -> other < item))"
+    bought = register.table("lot_filings").where("shares > 0")
+    bought = bought.selectExpr("owner_id AS member", "company_id").distinct()
+    test_pairs = bought.join(market, "company_id").join(held, ["member", "item"], "left_anti")
+    free_places = f"array_except(sequence(1L, count(*) + {picks}), collect_list(item))"
+    cutoffs = held.groupBy("member").agg(F.expr(f"{free_places}[{picks - 1}] AS last_offered"))
     return (
-        lookup(bought, owned, "person_id")
-        .where("NOT array_contains(owned, item)")
+        lookup(test_pairs, cutoffs, "member")
+        .join(picked.withColumnRenamed("person_id", "member"), ["member", "company_id"], "left")
         .selectExpr(
             "count(*) AS test_pairs",
             "count(pick_rank) AS hit_by_picks",
-            f"count_if({eligible_place} <= {picks}) AS hit_by_most_held",
+            "count_if(item <= last_offered) AS hit_by_most_held",
         )
     )
 

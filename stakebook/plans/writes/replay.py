@@ -16,7 +16,7 @@ from stakebook.plans.writes.publishing import publish_register
 from stakebook.plans.writes.statements import with_changes
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import COMPANY_TABLES, STORED_TABLES
-from stakebook.sources.scratch import stage
+from stakebook.sources.scratch import stage, stage_counted
 
 _ROW = ["statement_id", "op", "target_table", "row_id"]
 
@@ -151,10 +151,12 @@ def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
 
 def _replay(register: Register) -> dict[str, DataFrame]:
     requests = register.table("write_requests")
-    statements = stage(_statements(requests))
+    statements, malformed_count = stage_counted(_statements(requests), where="NOT well_formed")
     malformed = statements.where("NOT well_formed").select("statement_id")
     rows = requests.where("op = 'insert' OR row_id IS NOT NULL")
-    rows = stage(lookup(rows, malformed, "statement_id", "left_anti").distinct())
+    if malformed_count:
+        rows = lookup(rows, malformed, "statement_id", "left_anti")
+    rows = stage(rows.distinct())
     outcomes = stage(_outcomes(register, rows))
     rejected = stage(
         outcomes.where("rule IS NOT NULL")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.prices import is_valid_price
 from stakebook.operators.groups import flag_members, latest, lookup
 from stakebook.sources.register import Register
+from stakebook.sources.scratch import stage
 
 QUOTE_ORDER = ["quoted_at", "update_id"]
 FILING_ORDER = ["filed_at", "filing_id"]
@@ -29,16 +30,21 @@ def latest_quotes(updates: DataFrame) -> DataFrame:
 
 
 def judge_quotes(register: Register, updates: DataFrame) -> DataFrame:
-    """``updates`` with a ``reason``: the first test that the row fails, or null."""
-    known = register.companies.select("company_id")
+    """``updates`` with a ``reason``: the first test that the row fails, or null.
+
+    The feed is joined to its unknown ids rather than to the companies. Those are usually few
+    enough to be broadcast, and then the feed is not shuffled at all.
+    """
+    quoted = updates.select("company_id").distinct()
+    unknown = stage(quoted.join(register.company_ids(), "company_id", "left_anti"))
     reason = (
         F.when(F.isnull("company_id"), "null_company")
-        .when(~F.col("known_company"), "unknown_company")
+        .when(F.col("is_unknown"), "unknown_company")
         .when(F.isnull("share_price"), "null_price")
         .when(~is_valid_price(), "bad_price")
         .when(F.isnull("quoted_at"), "null_time")
     )
-    flagged = flag_members(updates, known, "known_company")
+    flagged = flag_members(updates, unknown, "is_unknown")
     return flagged.select(*updates.columns, reason.alias("reason"))
 
 

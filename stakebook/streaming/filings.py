@@ -10,7 +10,7 @@ from stakebook.sources.feeds import FILING_ORDER, valid_filings
 from stakebook.sources.register import Register, Source
 from stakebook.sources.schemas import schema_of
 from stakebook.sources.scratch import stage
-from stakebook.streaming.runner import Pace, StreamJob
+from stakebook.streaming.runner import Pace, StreamJob, first_deliveries
 
 ALERTS_SCHEMA = (
     "owner_id string, company_id string, filing_id bigint, filed_at timestamp_ntz,"
@@ -76,11 +76,9 @@ def stream_insider_filings(
     job = StreamJob(spark, source, output_dir, pace)
     days = job.keyed_table("insider_days", INSIDER_DAYS_SCHEMA, ["company_id", "filing_day"])
     directors = job.register.directorships.selectExpr("person_id AS owner_id", "company_id")
+    complete = job.feed("lot_filings").where("shares IS NOT NULL AND filed_at IS NOT NULL")
     changed_days = (
-        job.feed("lot_filings")
-        .where("shares IS NOT NULL AND filed_at IS NOT NULL")
-        .join(directors, _PAIR)
-        .dropDuplicates(["filing_id"])
+        first_deliveries(complete.join(directors, _PAIR), "filing_id")
         .groupBy("company_id", F.expr("date(filed_at) AS filing_day"))
         .agg(
             F.count("*").alias("filings"),

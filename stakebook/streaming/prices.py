@@ -8,7 +8,7 @@ from stakebook.sources.feeds import QUOTE_ORDER, judge_quotes, latest_quotes, so
 from stakebook.sources.register import Source
 from stakebook.sources.schemas import schema_of
 from stakebook.sources.scratch import stage
-from stakebook.streaming.runner import Pace, StreamJob
+from stakebook.streaming.runner import Pace, StreamJob, first_deliveries
 
 PRICES_SCHEMA = "company_id string, share_price float, quoted_at timestamp_ntz, update_id bigint"
 BARS_SCHEMA = (
@@ -48,7 +48,7 @@ def stream_price_rejects(
         accepted.write(batch_id, judged.where("reason IS NULL").drop("reason"))
         quarantine.write(batch_id, judged.where("reason IS NOT NULL"))
 
-    job.run(job.feed("price_updates").dropDuplicates(["update_id"]), route)
+    job.run(first_deliveries(job.feed("price_updates"), "update_id"), route)
     return quarantine.read().drop("share_price")
 
 
@@ -61,8 +61,7 @@ def stream_hourly_price_bars(
     # date_trunc would pass through the session's time zone, and through its clock changes.
     hour = "timestampadd(HOUR, hour(quoted_at), CAST(date(quoted_at) AS timestamp_ntz))"
     changed = (
-        sound_quotes(job.feed("price_updates"))
-        .dropDuplicates(["update_id"])
+        first_deliveries(sound_quotes(job.feed("price_updates")), "update_id")
         .groupBy("company_id", F.expr(hour).alias("hour_start"))
         .agg(
             F.min_by("share_price", F.struct(*QUOTE_ORDER)).alias("open_price"),

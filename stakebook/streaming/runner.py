@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.sources import files
@@ -35,6 +37,20 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """The stream without its redelivered rows, however long after the first they come.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. Copies that arrive close
+    together are therefore dropped before that shuffle, so a flood of them cannot stall it.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it has not chosen itself."""

@@ -8,7 +8,7 @@ from stakebook.plans.integrity import rules
 from stakebook.sources.register import Source
 from stakebook.sources.schemas import STORED_TABLES, schema_of
 from stakebook.sources.scratch import stage
-from stakebook.streaming.runner import Pace, StreamJob
+from stakebook.streaming.runner import Pace, StreamJob, first_deliveries
 
 VERDICTS_SCHEMA = (
     "statement_id bigint, row_count bigint, bad_rows bigint, first_bad_request bigint,"
@@ -49,5 +49,5 @@ def stream_write_validation(
         verdicts.write(batch_id, revised.selectExpr("*", "bad_rows = 0 AS passed"))
 
     requests = rules.requests_for(job.feed("write_requests"), rules.WRITE_OPS, STORED_TABLES)
-    job.run(requests.dropDuplicates(["request_id"]), screen)
+    job.run(first_deliveries(requests, "request_id"), screen)
     return verdicts.read()

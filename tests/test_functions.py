@@ -71,6 +71,6 @@ def test_percentages_are_rounded_half_up(spark):
 
 
 def test_name_keys_ignore_spelling(spark):
-    names = ["Zo\u00eb Ash", " ZOE\u0308\u00a0 ash", "zoe-ash.", "Zoa Ash", "名 前"]
+    names = ["Zo\u00eb Ash", " ZOE\u0308\u00a0 ash", "Ash, Zoe", "Zoa Ash", "名 前"]
     rows = spark.createDataFrame([(name,) for name in names], "name string")
-    assert rows_of(rows.select(name_key("name"))) == [("zoe ash",)] * 3 + [("zoa ash",), ("名 前",)]
+    assert rows_of(rows.select(name_key("name"))) == [("ash zoe",)] * 3 + [("ash zoa",), ("前 名",)]

@@ -1,5 +1,8 @@
 """Every query that has a plain SQL statement must return exactly what that statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stakebook.catalog import QUERIES
@@ -17,15 +20,29 @@ EAGER_QUERIES = [
     "ultimate_parents",
     "wealth_ranking",
 ]
+CASES = [(name, "dirty") for name in stated_queries()] + [(name, "empty") for name in EAGER_QUERIES]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, dirty_register, tmp_path_factory, request) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, run a few at a time because each is too small to fill the cores."""
+    folders = {"dirty": dirty_register, "empty": write_register(tmp_path_factory.mktemp("empty"))}
 
+    def compare(name: str, data: str) -> int:
+        folder = folders[data]
+        return assert_matches_sql(QUERIES[name](spark, folder), plain_sql(name), folder)
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, dirty_register, name):
-    result = QUERIES[name](spark, dirty_register)
-    assert assert_matches_sql(result, plain_sql(name), dirty_register) > 0
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EAGER_QUERIES)
-def test_query_matches_its_statement_on_empty_tables(spark, tmp_path, name):
-    folder = write_register(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, folder), plain_sql(name), folder)
+@pytest.mark.parametrize("name, data", CASES)
+def test_query_matches_its_statement(comparisons, name, data):
+    rows_compared = comparisons[name, data].result()
+    assert rows_compared > 0 or data == "empty"

@@ -2,10 +2,12 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from stakebook import IntegrityError, OutputConflictError, Register
+from stakebook.plans.control import refresh
 from stakebook.plans.holdings.formats import table_roundtrip
 from stakebook.plans.holdings.valuation import net_worth
 from stakebook.plans.integrity.audits import check_max_length
@@ -15,7 +17,7 @@ from stakebook.plans.writes.batches import validated_insert_entities, validated_
 from stakebook.plans.writes.load import register_load
 from stakebook.plans.writes.merges import append_filed_lots, price_feed_upsert
 from stakebook.sources.schemas import Limits
-from stakebook.sources.scratch import scratch_scope, stage
+from stakebook.sources.scratch import scratch_scope, shared_folder, stage
 from stakebook.sources.versions import publish, versions_in
 from tests.support import (
     assert_same_rows,
@@ -71,6 +73,14 @@ def test_scratch_tables_are_freed_with_their_scope(spark):
     assert not path.exists()
 
 
+def test_a_cluster_must_name_its_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
+
+
 def test_rejected_statements_are_written_whole_with_reasons(spark, tmp_path):
     requests = [
         request(1, 1, "insert", "persons", "q", entity_name="Fine"),
@@ -177,6 +187,19 @@ def test_one_day_of_closes_is_replaced_alone(spark, tmp_path):
     assert [path.name for path in rewritten] == ["trading_day=2025-03-04"]
 
 
+@pytest.mark.parametrize("hop_budget", [100, 1], ids=["incremental", "from_scratch"])
+def test_a_refresh_keeps_the_earlier_stakes_readable(spark, tmp_path, monkeypatch, hop_budget):
+    monkeypatch.setattr(refresh, "MAX_HOPS", hop_budget)
+    filings = [(1, "p", "X", 20, at(3)), (2, "X", "Y", 50, at(3)), (3, "p", "Y", -90, at(3))]
+    source = write_register(tmp_path / "in", **STORED, lot_filings=filings)
+    assert_same_rows(
+        refresh.control_refresh(spark, source, tmp_path / "out"),
+        [("p", "X", 10.0, 30.0, "gained"), ("p", "Y", 1.0, 16.0, "gained")],
+    )
+    versions = versions_in(spark, str(tmp_path / "out"))
+    assert [each.read("stakes", refresh.STAKES_SCHEMA).count() for each in versions] == [6, 2]
+
+
 def test_single_writes_apply_whole_or_raise(spark, tmp_path):
     register = Register.read(spark, write_register(tmp_path, **STORED))
 
