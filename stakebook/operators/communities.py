@@ -11,35 +11,35 @@ from stakebook.operators.groups import lookup
 from stakebook.sources.scratch import stage
 
 
+def _best(choices: DataFrame, side: str, appeal: str) -> DataFrame:
+    """Stage each node's most appealing community. A tiny hashed term breaks ties repeatably."""
+    return stage(
+        choices.groupBy(side, F.col(f"{side}_degree").alias("degree")).agg(
+            F.expr(f"max_by(community, {appeal} + xxhash64(community) * 1e-26) AS community")
+        )
+    )
+
+
 def _adopt(edges: DataFrame, edge_count: int, labels: DataFrame, side: str) -> DataFrame:
     """Let each node of ``side`` join the community it has most edges to, beyond chance."""
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = lookup(labels.drop("degree"), volumes, "community")
-    # The tiny hashed term breaks ties the same way in every run.
-    appeal = f"count - {side}_degree * (volume / {edge_count}D) + xxhash64(community) * 1e-28"
+    appeal = f"count - {side}_degree * (volume / {edge_count}D)"
     votes = edges.join(offers, labels.columns[0])
     if side == "member":
         # One shuffle serves both groupings. Items need two, as one item may be on most edges.
         votes = votes.repartition("member")
-    return stage(
-        votes.groupBy(side, f"{side}_degree", "community", "volume")
-        .count()
-        .groupBy(side, F.col(f"{side}_degree").alias("degree"))
-        .agg(F.expr(f"max_by(community, {appeal}) AS community"))
-    )
+    return _best(votes.groupBy(side, f"{side}_degree", "community", "volume").count(), side, appeal)
 
 
-def member_communities(
-    edges: DataFrame, items: DataFrame, edge_count: int, passes: int
-) -> DataFrame:
+def member_communities(edges: DataFrame, edge_count: int, passes: int) -> DataFrame:
     """``member, degree, community``, each community being named after one of its items.
 
     ``edges`` has the ``edge_count`` distinct ``member, item`` pairs with ``member_degree`` and
-    ``item_degree``, and is read twice per pass. ``items`` has each ``item, item_degree`` once.
-    The edges of any one member must fit a task.
+    ``item_degree``, and is read twice per pass. The edges of any one member must fit a task.
     """
-    items = items.selectExpr("item", "item_degree AS degree", "item AS community")
-    members = _adopt(edges, edge_count, items, "member")
+    # Every item starts as a community of its own, so a member first joins its rarest item's.
+    members = _best(edges.withColumnRenamed("item", "community"), "member", "-item_degree")
     for _ in range(passes - 1):
         items = _adopt(edges, edge_count, members, "item")
         members = _adopt(edges, edge_count, items, "member")

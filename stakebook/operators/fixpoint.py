@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.operators.groups import broadcast_if_few, shuffle_partitions, union_all
+from stakebook.operators.groups import broadcast_if_few, union_all
 from stakebook.sources.scratch import checkpoint_counted
 
 Step = Callable[[DataFrame], DataFrame]
@@ -20,11 +20,17 @@ Step = Callable[[DataFrame], DataFrame]
 _CHEAP_ROWS = 10_000
 _CHEAP_STEPS = 4
 
+_TASK_ROWS = 20_000
+
+
+def _saved(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint and count a step's rows. A dwindling frontier is read by ever fewer tasks."""
+    saved, size = checkpoint_counted(rows)
+    return saved.coalesce(1 + size // _TASK_ROWS), size
+
 
 def _least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order``, which names all the other columns."""
-    # A union of many steps has as many times the partitions, most of them tiny.
-    rows = rows.coalesce(shuffle_partitions(rows))
     if len(order) == 1:
         return rows.groupBy(*key).agg(F.min(order[0]).alias(order[0]))
     return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_row")).select(*key, "_row.*")
@@ -57,21 +63,21 @@ def fixpoint(
     def at(depth: int, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*seed.columns, f"{depth} AS depth")
 
-    frontier, size = checkpoint_counted(seed)
+    frontier, size = _saved(seed)
     found = at(0, frontier) if known is None else at(0, frontier).union(at(-1, known))
     compared_at = 0
     for depth in count(1):
         if not size:
             break
         size_before = size
-        frontier, size = checkpoint_counted(step(broadcast_if_few(frontier, size)))
+        frontier, size = _saved(step(broadcast_if_few(frontier, size)))
         too_deep = max_depth is not None and depth > max_depth
         cheap = size <= _CHEAP_ROWS and depth - compared_at < _CHEAP_STEPS
         if size and (too_deep or (size >= size_before and not cheap)):
             origins = broadcast_if_few(frontier.select(origin), size)
             earlier = found.join(origins, origin, "left_semi")
             first_seen = _least(earlier.unionByName(at(depth, frontier)), key, order)
-            frontier, size = checkpoint_counted(first_seen.where(f"depth = {depth}").drop("depth"))
+            frontier, size = _saved(first_seen.where(f"depth = {depth}").drop("depth"))
             compared_at = depth
         if size and too_deep:
             raise NotSettledError(f"new rows still appear after {max_depth} steps")
@@ -81,9 +87,9 @@ def fixpoint(
 
 def unfold(seed: DataFrame, step: Step) -> DataFrame:
     """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry."""
-    frontier, size = checkpoint_counted(seed)
+    frontier, size = _saved(seed)
     found = [frontier]
     while size:
-        frontier, size = checkpoint_counted(step(broadcast_if_few(frontier, size)))
+        frontier, size = _saved(step(broadcast_if_few(frontier, size)))
         found.append(frontier)
     return union_all(found)

@@ -70,8 +70,13 @@ def serial_states(entries: DataFrame, flags: int) -> DataFrame:
     state *s* aborts the whole transaction; otherwise the entry ``sets`` and ``clears`` flags.
     """
     entries, count = stage_counted(entries)
-    blocks = Sliced.cut(entries, [], ["serial", "key"], max(1, math.ceil(count / BLOCK_ENTRIES)))
-    timeline = Sliced.cut(blocks.rows.withColumnRenamed("_slice", "block"), ["key"], ["serial"])
+    blocks = math.ceil(count / BLOCK_ENTRIES)
+    if blocks > 1:
+        by_time = Sliced.cut(entries, [], ["serial", "key"], blocks)
+        entries = by_time.rows.withColumnRenamed("_slice", "block")
+    else:
+        entries = entries.withColumn("block", F.lit(0))
+    timeline = Sliced.cut(entries, ["key"], ["serial"])
     deciding = timeline.with_rows(timeline.rows.where("aborts_on != 0 OR sets > 0 OR clears > 0"))
 
     # Whether another block is involved shows in the lowest and the highest of them.
@@ -84,5 +89,5 @@ def serial_states(entries: DataFrame, flags: int) -> DataFrame:
             where="abort_blocks IS DISTINCT FROM before",
         )
         aborts = compared.where("abort_blocks IS NOT NULL").drop("before")
-        if not revised or blocks.slices == 1:
+        if not revised or blocks <= 1:
             return _states(timeline, aborts, flags).select("serial", "key", "state")

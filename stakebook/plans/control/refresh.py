@@ -18,7 +18,7 @@ from stakebook.plans.control.stakes import (
 from stakebook.sources.feeds import valid_filings
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import ENTITY_TABLES
-from stakebook.sources.scratch import stage
+from stakebook.sources.scratch import scratch_path, stage
 from stakebook.sources.versions import publish
 
 # In a refreshed version, the stakes that were there before have a depth of -1.
@@ -58,6 +58,7 @@ def control_refresh(
     on passing ``threshold`` percent, and ``raised`` it if they were above that already.
     """
     register = open_register(spark, source)
+    folder = output_dir or scratch_path(spark)
     stored = [*ENTITY_TABLES, "portfolios"]
     onward = onward_lots(register, register.corporate_lots)
 
@@ -65,13 +66,13 @@ def control_refresh(
         return {"stakes": close_stakes(direct_stakes(register, register.lots), onward)}
 
     change = register.change_id("stakes", stored)
-    before = publish(spark, output_dir, change, build_before).read("stakes", STAKES_SCHEMA)
+    before = publish(spark, folder, change, build_before).read("stakes", STAKES_SCHEMA)
 
     def build_after() -> dict[str, DataFrame]:
         return {"stakes": _refreshed(register, before, onward)}
 
     change = register.change_id("control_refresh", [*stored, "lot_filings"])
-    after = publish(spark, output_dir, change, build_after).read("stakes", STAKES_SCHEMA)
+    after = publish(spark, folder, change, build_after).read("stakes", STAKES_SCHEMA)
 
     limit = percent_units(threshold)
     return (

@@ -31,19 +31,21 @@ def industry_market_value(spark: SparkSession, source: Source) -> DataFrame:
 def industry_exposure(spark: SparkSession, source: Source) -> DataFrame:
     """The value that each person holds in each industry, and its weight in their portfolio."""
     register = open_register(spark, source)
-    # Every lot also counts once under a null industry, which yields the portfolio's total. The
-    # window then sees one row per industry of a single stored portfolio.
+    # Every lot also counts once under a null industry, which yields the portfolio's total. A
+    # portfolio is one stored row, so a single shuffle by owner can serve all that follows.
     industry = "explode(concat(coalesce(industries, array()), array(string(NULL)))) AS industry"
     total = "max(if(industry IS NULL, market_value, NULL)) OVER (PARTITION BY person_id)"
-    lots = register.personal_lots.where("shares > 0").withColumnRenamed("owner_id", "person_id")
+    lots = register.long_lots.withColumnRenamed("owner_id", "person_id")
     priced = register.prices.join(register.industry_lists, "company_id", "left")
     return (
         lookup(lots, priced, "company_id")
         .select("person_id", market_value().alias("value"), F.expr(industry))
+        .repartition("person_id")
         .groupBy("person_id", "industry")
         .agg(F.sum("value").alias("market_value"))
         .selectExpr("*", f"try_divide(market_value, {total}) AS weight")
         .where("industry IS NOT NULL")
+        .join(register.person_ids(), "person_id")
     )
 
 

@@ -107,8 +107,8 @@ def daily_closing_prices(
 def net_worth_history(spark: SparkSession, source: Source) -> DataFrame:
     """What each person's stored portfolio was worth at the close of each trading day.
 
-    A position is joined to its company's whole series, and unrolled into days only once it is
-    with the rest of its owner's portfolio. So one row per position is shuffled, not one per day.
+    A lot is joined to its company's whole series, and unrolled into days only once it is with the
+    rest of its owner's portfolio. So one row per lot is shuffled, not one per lot and day.
     """
     register = open_register(spark, source)
     series = (
@@ -117,18 +117,15 @@ def net_worth_history(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.collect_list(F.struct("trading_day", "close_price")).alias("closes"))
         .selectExpr("company_id", "closes.trading_day AS days", "closes.close_price AS prices")
     )
-    positions = (
-        register.personal_lots.where("shares > 0")
-        .groupBy(F.col("owner_id").alias("person_id"), "company_id")
-        .agg(F.count("*").alias("lots"), F.expr("sum(double(shares)) AS shares"))
-    )
+    lots = register.long_lots.selectExpr("owner_id AS person_id", "company_id", "shares")
     return (
-        lookup(positions, series, "company_id")
+        lookup(lots, series, "company_id")
         .repartition("person_id")
+        .join(register.person_ids(), "person_id")
         .selectExpr("*", "posexplode(days) AS (place, trading_day)")
         .groupBy("person_id", "trading_day")
         .agg(
-            F.sum("lots").alias("priced_lots"),
+            F.count("*").alias("priced_lots"),
             F.sum(market_value(price="prices[place]")).alias("net_worth"),
         )
     )

@@ -2,12 +2,12 @@
 
 Persons fall into *circles* that hold the same companies. A person is offered what their circle
 holds, blended with what everyone holds. A score depends only on circle and company, so the best
-picks are found exactly from the heads of two ranked lists, without scoring every company.
+picks are found exactly at the head of one ranked list per circle, without scoring every company.
 """
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.communities import member_communities
@@ -26,8 +26,6 @@ EVALUATION_SCHEMA = "test_pairs bigint, hit_by_picks bigint, hit_by_most_held bi
 _PASSES = 3
 # The market as a whole weighs as much as this many holdings within a circle.
 _MARKET_WEIGHT = 150
-# Taken off a circle's count of holders, because a single one is mostly chance.
-_DISCOUNT = 0.75
 
 
 def _held(register: Register) -> tuple[DataFrame, DataFrame, int]:
@@ -48,36 +46,48 @@ def _held(register: Register) -> tuple[DataFrame, DataFrame, int]:
     return stage(pairs.join(market, "company_id").drop("company_id", "rarity")), market, total
 
 
-def _best_picks(held: DataFrame, market: DataFrame, total: int, picks: int) -> DataFrame:
-    circles = member_communities(held, market, total, _PASSES)
-    market_share = f"item_degree / {total}D"
-    score = f"(count - {_DISCOUNT}D) / {_MARKET_WEIGHT} + {market_share}"
-    tastes = (
-        held.join(circles, "member")
-        .groupBy("community", "item", "item_degree")
-        .count()
-        .selectExpr("community", "item", f"{score} AS score", f"-({score}) AS weakness")
-    )
-    tastes = Sliced.cut(tastes, ["community"], ["weakness", "item"]).running_sum(place=F.lit(1))
-    # At most `degree` entries of a list are held already, so this many leave enough new ones.
-    places = circles.selectExpr("*", f"explode(sequence(1L, degree + {picks})) AS place")
-    from_market = places.withColumnRenamed("place", "item").join(market, "item")
-    offered = (
-        places.join(tastes, ["community", "place"])
-        .selectExpr("member", "item", "score", "false AS owned")
-        .union(from_market.selectExpr("member", "item", market_share, "false"))
-        .union(held.selectExpr("member", "item", "NULL", "true"))
+def _circle_lists(
+    held: DataFrame, circles: DataFrame, market: DataFrame, total: int, picks: int
+) -> DataFrame:
+    """Stage each circle's companies with their ``score`` and their ``place`` by it.
+
+    Beside the circle's own favourites, a list has enough of the market's to leave ``picks`` new
+    ones even for the member who holds the most.
+    """
+    # A company's first holder in a circle is mostly chance, and casts no vote.
+    favourites = held.groupBy("community", "item").agg(F.expr("count(*) - 1 AS votes"))
+    popular = circles.groupBy("community").agg(F.max("degree").alias("most_held"))
+    popular = popular.selectExpr("community", f"explode(sequence(1L, most_held + {picks}))", "0")
+    listed = favourites.where("votes > 0").union(popular)
+    votes = listed.groupBy("community", "item").agg(F.sum("votes").alias("votes"))
+    scored = votes.join(market, "item").selectExpr(
+        "community",
+        "item",
+        "company_id",
+        f"votes / {_MARKET_WEIGHT} + item_degree / {total}D AS score",
+        "-score AS weakness",
     )
-    best_first = Window.partitionBy("member").orderBy(F.desc("score"), "item")
+    ranked = Sliced.cut(scored, ["community"], ["weakness", "item"]).running_sum(place=F.lit(1))
+    return stage(ranked.drop("weakness"))
+
+
+def _free_places(taken: str, picks: int) -> str:
+    """An aggregate for the first ``picks`` places of a list that are not among the ``taken``."""
+    places = f"sequence(1L, count({taken}) + {picks})"
+    return f"slice(array_except({places}, collect_list({taken})), 1, {picks})"
+
+
+def _best_picks(held: DataFrame, market: DataFrame, total: int, picks: int) -> DataFrame:
+    circles = member_communities(held, total, _PASSES)
+    held = held.join(circles, "member")
+    lists = _circle_lists(held, circles, market, total, picks)
     return (
-        offered.repartition("member")
-        .groupBy("member", "item")
-        .agg(F.max("score").alias("score"), F.max("owned").alias("owned"))
-        .where("NOT owned")
-        .withColumn("pick_rank", F.row_number().over(best_first))
-        .where(f"pick_rank <= {picks}")
-        .join(market, "item")
-        .selectExpr("member AS person_id", "pick_rank", "company_id", "score")
+        held.join(lists, ["community", "item"], "left")
+        .groupBy("member", "community")
+        .agg(F.expr(_free_places("place", picks)).alias("free"))
+        .selectExpr("member", "community", "posexplode(free) AS (earlier_picks, place)")
+        .join(lists, ["community", "place"])
+        .selectExpr("member AS person_id", "earlier_picks + 1 AS pick_rank", "company_id", "score")
     )
 
 
@@ -88,8 +98,8 @@ def _evaluation(
     bought = register.table("lot_filings").where("shares > 0")
     bought = bought.selectExpr("owner_id AS member", "company_id").distinct()
     test_pairs = bought.join(market, "company_id").join(held, ["member", "item"], "left_anti")
-    free_places = f"array_except(sequence(1L, count(*) + {picks}), collect_list(item))"
-    cutoffs = held.groupBy("member").agg(F.expr(f"{free_places}[{picks - 1}] AS last_offered"))
+    last_offered = F.array_max(F.expr(_free_places("item", picks)))
+    cutoffs = held.groupBy("member").agg(last_offered.alias("last_offered"))
     return (
         lookup(test_pairs, cutoffs, "member")
         .join(picked.withColumnRenamed("person_id", "member"), ["member", "company_id"], "left")
