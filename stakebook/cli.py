@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stakebook.catalog import QUERIES
@@ -44,7 +45,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--output", help="new folder for the result, as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         for limit, default in Limits()._asdict().items():
-            command.add_argument(f"--max-{limit.replace('_', '-')}", type=int, default=default)
+            flag = f"--max-{limit.replace('_', '-')}"
+            command.add_argument(flag, type=int, default=default, help="default: %(default)s")
         if _takes(query, "pace"):
             command.add_argument("--every", help="keep polling at this interval, e.g. '1 minute'")
             command.add_argument("--files-per-batch", type=int)
@@ -87,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stakebook").setLevel(logging.INFO)
     try:
         _run(args)
-    except (NotSettledError, OutputConflictError) as error:
+    except (AnalysisException, NotSettledError, OutputConflictError) as error:
         print(f"stakebook: {error}", file=sys.stderr)
         return 1
     return 0

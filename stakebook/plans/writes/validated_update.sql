@@ -1,5 +1,9 @@
-SELECT table_name, count(row_id) AS row_count, count(statement_id) AS rows_written
+WITH replaced AS (
+    SELECT DISTINCT target_table, row_id, true AS written FROM matching_updates
+    QUALIFY NOT bool_or(bad_content) OVER (PARTITION BY statement_id)
+)
+SELECT table_name, count(row_id) AS row_count, count(written) AS rows_written
 FROM (SELECT unnest(['persons', 'plain_companies', 'board_companies', 'share_prices',
                      'company_industries', 'portfolios']) AS table_name)
-LEFT JOIN rows_after_updates ON target_table = table_name
+LEFT JOIN (stored_rows LEFT JOIN replaced USING (target_table, row_id)) ON target_table = table_name
 GROUP BY ALL

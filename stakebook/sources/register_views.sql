@@ -187,11 +187,12 @@ judged_inserts AS (
            OR (key_space = 'entities' AND row_id IN (SELECT owner_id FROM owners)) AS bad
     FROM judged_requests r WHERE op = 'insert'
 ),
+-- In both views of the rows afterwards, the requests for each key space form a batch of their own.
 rows_after_inserts AS (
     SELECT * FROM stored_rows
     UNION ALL BY NAME
     SELECT * FROM judged_inserts
-    WHERE statement_id NOT IN (SELECT statement_id FROM judged_inserts WHERE bad)
+    QUALIFY NOT bool_or(bad) OVER (PARTITION BY statement_id, key_space)
 ),
 matching_updates AS (
     SELECT * FROM judged_requests SEMI JOIN stored_rows USING (target_table, row_id)
@@ -202,7 +203,7 @@ rows_after_updates AS (
         SELECT * FROM stored_rows
         UNION ALL BY NAME
         SELECT * FROM matching_updates
-        WHERE statement_id NOT IN (SELECT statement_id FROM matching_updates WHERE bad_content)
+        QUALIFY NOT bool_or(bad_content) OVER (PARTITION BY statement_id, key_space)
     )
     QUALIFY row_number() OVER (
         PARTITION BY target_table, row_id

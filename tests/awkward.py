@@ -117,7 +117,8 @@ AWKWARD_ROWS = {
         request(-18, -14, "delete", "plain_companies", "_A"),
         request(-19, -15, "delete", "board_companies", None),
         request(-20, -16, "insert", "company_industries", "_zero", industry_names=[None, None]),
-        request(-21, -17, "insert", "share_prices", "_zero", share_price=nan),
+        request(-21, -16, "insert", "share_prices", "_nope", share_price=1.0),
+        request(-22, -17, "insert", "share_prices", "_zero", share_price=nan),
     ],
     "price_updates": [
         (-1, "_A", 1.0, at(3)),

@@ -38,3 +38,8 @@ def test_a_job_needs_an_output_folder_and_publishes_in_it(source, tmp_path):
         main(["person_board_index", "--input", source])
     assert main(["person_board_index", "--input", source, "--output", str(tmp_path / "out")]) == 0
     assert (tmp_path / "out/version-00000001/boards_by_person.parquet").is_dir()
+
+
+def test_a_missing_input_is_reported_without_a_traceback(spark, tmp_path, capsys):
+    assert main(["net_worth", "--input", str(tmp_path)]) == 1
+    assert "PATH_NOT_FOUND" in capsys.readouterr().err
