@@ -77,7 +77,9 @@ def _lot(text: str) -> str:
 
 def lot_texts(text: str) -> Column:
     """A struct of the two lot fields as text, or null if the element is not a JSON object."""
-    return F.expr(_lot_texts(text))
+    company, shares = _usual_texts(text)
+    usual = f"struct({company} AS {COMPANY_KEY}, {shares} AS {SHARES_KEY})"
+    return F.expr(f"if({text} RLIKE r'{_USUAL_LAYOUT}', {usual}, {_lot_texts(text)})")
 
 
 def share_count(text: str) -> Column:

@@ -5,13 +5,12 @@ These loops can. Every step is checkpointed, and only its row count leaves the c
 """
 
 from collections.abc import Callable, Sequence
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.operators.groups import broadcast_if_few, union_all
+from stakebook.operators.groups import broadcast_if_few, lookup, union_all
 from stakebook.sources.scratch import checkpoint_counted
 
 Step = Callable[[DataFrame], DataFrame]
@@ -23,10 +22,14 @@ _CHEAP_STEPS = 4
 _TASK_ROWS = 20_000
 
 
-def _saved(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint and count a step's rows. A dwindling frontier is read by ever fewer tasks."""
-    saved, size = checkpoint_counted(rows)
-    return saved.coalesce(1 + size // _TASK_ROWS), size
+def _packed(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows of a checkpoint; a dwindling frontier is read by ever fewer tasks."""
+    return rows.coalesce(1 + size // _TASK_ROWS)
+
+
+def _advance(frontier: DataFrame, size: int, step: Step) -> tuple[DataFrame, int]:
+    following, size = checkpoint_counted(step(broadcast_if_few(frontier, size)))
+    return _packed(following, size), size
 
 
 def _least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -63,21 +66,22 @@ def fixpoint(
     def at(depth: int, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*seed.columns, f"{depth} AS depth")
 
-    frontier, size = _saved(seed)
+    frontier, size = checkpoint_counted(seed)
     found = at(0, frontier) if known is None else at(0, frontier).union(at(-1, known))
-    compared_at = 0
-    for depth in count(1):
-        if not size:
-            break
-        size_before = size
-        frontier, size = _saved(step(broadcast_if_few(frontier, size)))
+    # The rows that a new one could repeat. Finished origins drop out of it at each comparison.
+    history = found
+    depth = compared_at = 0
+    while size:
+        depth, size_before = depth + 1, size
+        frontier, size = _advance(frontier, size, step)
+        history = history.unionByName(at(depth, frontier))
         too_deep = max_depth is not None and depth > max_depth
         cheap = size <= _CHEAP_ROWS and depth - compared_at < _CHEAP_STEPS
         if size and (too_deep or (size >= size_before and not cheap)):
-            origins = broadcast_if_few(frontier.select(origin), size)
-            earlier = found.join(origins, origin, "left_semi")
-            first_seen = _least(earlier.unionByName(at(depth, frontier)), key, order)
-            frontier, size = _saved(first_seen.where(f"depth = {depth}").drop("depth"))
+            origins = broadcast_if_few(frontier.select(origin).distinct(), size)
+            first_seen = _least(lookup(history, origins, origin, "left_semi"), key, order)
+            history, size = checkpoint_counted(first_seen, where=f"depth = {depth}")
+            frontier = history.where(f"depth = {depth}").drop("depth")
             compared_at = depth
         if size and too_deep:
             raise NotSettledError(f"new rows still appear after {max_depth} steps")
@@ -87,9 +91,9 @@ def fixpoint(
 
 def unfold(seed: DataFrame, step: Step) -> DataFrame:
     """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry."""
-    frontier, size = _saved(seed)
+    frontier, size = checkpoint_counted(seed)
     found = [frontier]
     while size:
-        frontier, size = _saved(step(broadcast_if_few(frontier, size)))
+        frontier, size = _advance(frontier, size, step)
         found.append(frontier)
     return union_all(found)

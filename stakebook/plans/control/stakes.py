@@ -156,7 +156,7 @@ def control_percentage(
     """
     register = open_register(spark, source)
     return (
-        summed(stakes_of(register, register.person_ids("owner_id")))
+        stakes_of(register, register.person_ids("owner_id"))
         .join(register.companies.selectExpr("company_id", "company_name AS company"), "company_id")
         .join(register.persons.toDF("owner_id", "person"), "owner_id")
         .groupBy("person", "company")
