@@ -5,17 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stakebook.plans.boards import dominance, insiders, network
-from stakebook.plans.control import look_through, majority, refresh, stakes
+from stakebook.plans.control import beneficial, look_through, majority, refresh, stakes
 from stakebook.plans.entities import hierarchy, resolution
 from stakebook.plans.holdings import formats, shareholders, valuation
 from stakebook.plans.industries import peers, totals
 from stakebook.plans.integrity import audits
-from stakebook.plans.market import history
+from stakebook.plans.market import history, spikes
 from stakebook.plans.models import classification, investors, recommendations
 from stakebook.plans.reporting import run
 from stakebook.plans.screens import companies, people, positions
 from stakebook.plans.structure import links
-from stakebook.plans.writes import batches, load, merges, replay
+from stakebook.plans.writes import batches, changes, load, merges, repair, replay
 from stakebook.streaming import filings, prices, writes
 
 _FUNCTIONS = (
@@ -30,6 +30,7 @@ _FUNCTIONS = (
     network.person_board_index,
     network.board_interlocks,
     network.director_network_rank,
+    beneficial.beneficial_owners,
     look_through.look_through_stakes,
     majority.majority_control,
     majority.ultimate_parents,
@@ -51,6 +52,7 @@ _FUNCTIONS = (
     shareholders.top_shareholders,
     shareholders.ownership_concentration,
     shareholders.share_reconciliation,
+    shareholders.free_float,
     shareholders.approx_widely_held,
     valuation.position_values,
     valuation.net_worth,
@@ -77,6 +79,7 @@ _FUNCTIONS = (
     history.daily_closing_prices,
     history.net_worth_history,
     history.filing_values_as_of,
+    spikes.price_spikes,
     classification.industry_prediction,
     investors.investor_segments,
     investors.similar_portfolios,
@@ -135,6 +138,8 @@ _FUNCTIONS = (
     merges.price_feed_upsert,
     merges.append_filed_lots,
     replay.write_log_replay,
+    repair.register_repair,
+    changes.register_changes,
     filings.stream_stake_alerts,
     filings.stream_insider_filings,
     prices.stream_current_prices,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 def name_key(name: str) -> Column:
     """The words of a non-null name, whatever their order, case, accents and Unicode form.
 
-    Spark has no function for Unicode normalization, but ships a library that does it.
+    Spark has no function for Unicode normalization, but ships a library that does it. The call is
+    slow, so names in plain ASCII skip it.
     """
-    plain = F.expr(f"java_method('org.apache.commons.lang3.StringUtils', 'stripAccents', {name})")
+    stripped = f"java_method('org.apache.commons.lang3.StringUtils', 'stripAccents', {name})"
+    plain = F.expr(f"if(octet_length({name}) = length({name}), {name}, {stripped})")
     words = F.array_remove(F.split(F.lower(plain), r"[\s\p{Z}\p{P}]+"), "")
     return F.array_join(F.sort_array(words), " ")

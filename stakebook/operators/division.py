@@ -9,14 +9,20 @@ from stakebook.sources.scratch import stage
 
 
 def covering_pairs(
-    seekers: DataFrame, needs: DataFrame, providers: DataFrame, offers: DataFrame, eligible: str
+    seekers: DataFrame,
+    needs: DataFrame,
+    providers: DataFrame,
+    offers: DataFrame,
+    eligible: str,
+    vacuous: bool = True,
 ) -> DataFrame:
     """The ``provider, seeker`` pairs of a common pool where the provider meets every need.
 
     ``seekers`` has ``seeker, pool`` and ``providers`` has ``provider, pool``; the SQL condition
     ``eligible`` may use their further columns. ``needs`` has ``seeker, item, needed`` and
     ``offers`` has ``provider, item, offered``, one row per party and item. A need is met by an
-    offer of at least that amount, and a seeker without needs is covered by its whole pool.
+    offer of at least that amount, and a seeker without needs is covered by its whole pool; such
+    ``vacuous`` pairs can be left out.
 
     Pools are never paired up and then tested. A provider can only cover a seeker if it meets the
     seeker's scarcest need, so candidates come from a join on pool and that one item.
@@ -30,7 +36,7 @@ def covering_pairs(
     )
     # An item is wrapped in a list, so that the empty list can stand for "nothing" in the join.
     wanted = stage(
-        lookup(seekers, scarcest, "seeker", "left").selectExpr(
+        lookup(seekers, scarcest, "seeker", "left" if vacuous else "inner").selectExpr(
             *seekers.columns, "needed", "needs", "if(needs > 0, array(item), array()) AS anchor"
         )
     )

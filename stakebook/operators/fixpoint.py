@@ -4,6 +4,7 @@ Spark's ``WITH RECURSIVE`` cannot drop rows it has seen before, so it never ends
 These loops can. Every step is checkpointed, and only its row count leaves the cluster.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -89,11 +90,16 @@ def fixpoint(
     return _least(found, key, order).select(*seed.columns, "depth")
 
 
-def unfold(seed: DataFrame, step: Step) -> DataFrame:
-    """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry."""
+def unfold(seed: DataFrame, step: Step, max_growth: float = math.inf) -> DataFrame:
+    """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry.
+
+    A step that yields over ``max_growth`` times the seed's rows raises ``NotSettledError``.
+    """
     frontier, size = checkpoint_counted(seed)
-    found = [frontier]
+    found, seed_size = [frontier], size
     while size:
         frontier, size = _advance(frontier, size, step)
+        if size > max_growth * seed_size:
+            raise NotSettledError(f"{seed_size} rows have grown to {size}")
         found.append(frontier)
     return union_all(found)

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.division import covering_pairs
+from stakebook.operators.groups import union_all
+from stakebook.operators.overlaps import overlap_join
 from stakebook.operators.tiles import tiled_join
+from stakebook.plans.industries.peers import classified_companies
+from stakebook.session import at_once
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage
 
@@ -32,30 +36,39 @@ def _lot_ranges(register: Register) -> tuple[DataFrame, DataFrame]:
     return of_directors, of_boards
 
 
-def _covered_by_boards(
-    members: DataFrame, of_boards: DataFrame, seekers: DataFrame, needs: DataFrame, eligible: str
-) -> DataFrame:
-    providers = members.selectExpr("company_id AS provider", "industry AS pool", "company_name")
-    offers = of_boards.selectExpr("board_id AS provider", "item", "offered")
-    return covering_pairs(seekers, needs, providers, offers, eligible)
+def _by_pool(companies: DataFrame) -> DataFrame:
+    return companies.withColumn("pool", F.explode("industries")).drop("industries")
 
 
 def board_dominance(spark: SparkSession, source: Source) -> DataFrame:
-    """The names of peers where the first company's board covers all the second's directors."""
+    """The names of peers where the first company's board covers all the second's directors.
+
+    A board that holds nothing is covered by all its peers. In a large industry those pairs are
+    nearly the whole result, so they go from the join that makes them straight to the sort.
+    """
     register = open_register(spark, source)
-    members = stage(register.industry_members)
-    _, of_boards = _lot_ranges(register)
-    pairs = _covered_by_boards(
-        members,
-        of_boards,
-        members.selectExpr("company_id AS seeker", "industry AS pool", "company_name AS peer_name"),
-        of_boards.selectExpr("board_id AS seeker", "item", "needed"),
-        eligible="company_name != peer_name",
+    (classified, longest), (_, of_boards) = at_once(
+        spark, lambda: classified_companies(register), lambda: _lot_ranges(register)
     )
-    names = register.companies.select("company_id", "company_name")
+    first = classified.toDF("provider", "company1", "industries")
+    second = classified.toDF("seeker", "company2", "industries")
+    offers = of_boards.selectExpr("board_id AS provider", "item", "offered")
+    needs = of_boards.selectExpr("board_id AS seeker", "item", "needed")
+    peers = "company1 != company2"
+
+    def earned() -> DataFrame:
+        return (
+            covering_pairs(_by_pool(second), needs, _by_pool(first), offers, peers, vacuous=False)
+            .join(first.drop("industries"), "provider")
+            .join(second.drop("industries"), "seeker")
+        )
+
+    def unopposed() -> DataFrame:
+        idle = stage(second.join(needs.select("seeker").distinct(), "seeker", "left_anti"))
+        return overlap_join(first, idle, "industries", longest, peers).drop("shared")
+
     return (
-        pairs.join(names.toDF("provider", "company1"), "provider")
-        .join(names.toDF("seeker", "company2"), "seeker")
+        union_all(at_once(spark, earned, unopposed))
         # The ids let the sort spread the rows of a very common name over several tasks.
         .orderBy("company1", "company2", "provider", "seeker")
         .select("company1", "company2")
@@ -65,8 +78,9 @@ def board_dominance(spark: SparkSession, source: Source) -> DataFrame:
 def covered_directors(spark: SparkSession, source: Source) -> DataFrame:
     """For each company, the directors of its peers whom its own board covers."""
     register = open_register(spark, source)
-    members = stage(register.industry_members)
-    of_directors, of_boards = _lot_ranges(register)
+    members, (of_directors, of_boards) = at_once(
+        spark, lambda: stage(register.industry_members), lambda: _lot_ranges(register)
+    )
     # A director serves a peer unless all their companies in the industry bear the board's name.
     seekers = (
         register.directorships.select("company_id", "person_id")
@@ -74,10 +88,10 @@ def covered_directors(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(F.col("person_id").alias("seeker"), F.col("industry").alias("pool"))
         .agg(F.min("company_name").alias("first_name"), F.max("company_name").alias("last_name"))
     )
-    return _covered_by_boards(
-        members,
-        of_boards,
+    return covering_pairs(
         seekers,
         of_directors.selectExpr("owner_id AS seeker", "item", "needed"),
+        members.selectExpr("company_id AS provider", "industry AS pool", "company_name"),
+        of_boards.selectExpr("board_id AS provider", "item", "offered"),
         eligible="company_name != first_name OR company_name != last_name",
     ).toDF("board_id", "person_id")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.operators.overlaps import overlap_join, stage_lists
 from stakebook.operators.pagerank import group_pagerank
-from stakebook.operators.tiles import tiled_join
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.versions import publish
 
@@ -39,32 +39,25 @@ def person_board_index(
 def board_interlocks(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of companies with a director in common, and whether they share an industry too."""
     register = open_register(spark, source)
-    directors = register.directorships.select("person_id", "company_id")
-    return (
-        tiled_join(
-            directors.toDF("person_id", "company1_id"),
-            directors.toDF("person_id", "company2_id"),
-            ["person_id"],
-        )
-        .where("company1_id < company2_id")
-        .groupBy("company1_id", "company2_id")
-        .count()
-        .join(register.industry_lists.toDF("company1_id", "industries1"), "company1_id", "left")
-        .join(register.industry_lists.toDF("company2_id", "industries2"), "company2_id", "left")
-        .selectExpr(
-            "company1_id",
-            "company2_id",
-            "count AS shared_directors",
-            "coalesce(arrays_overlap(industries1, industries2), false) AS same_industry",
-        )
+    boards = register.director_lists.join(register.industry_lists, "company_id", "left")
+    boards, largest = stage_lists(boards, "directors")
+    return overlap_join(
+        boards.toDF("company1_id", "directors", "industries1"),
+        boards.toDF("company2_id", "directors", "industries2"),
+        "directors",
+        largest,
+        eligible="company1_id < company2_id",
+    ).selectExpr(
+        "company1_id",
+        "company2_id",
+        "shared AS shared_directors",
+        "coalesce(arrays_overlap(industries1, industries2), false) AS same_industry",
     )
 
 
 def director_network_rank(spark: SparkSession, source: Source) -> DataFrame:
     """Each director's PageRank among those who sit on boards together, to within 0.1%."""
-    memberships = (
-        open_register(spark, source)
-        .boards.selectExpr("company_id", "array_compact(array_distinct(person_ids)) AS board")
-        .selectExpr("company_id AS group", "size(board) AS size", "explode(board) AS member")
+    memberships = open_register(spark, source).director_lists.selectExpr(
+        "company_id AS group", "size(directors) AS size", "explode(directors) AS member"
     )
     return group_pagerank(memberships).toDF("person_id", "colleagues", "score")

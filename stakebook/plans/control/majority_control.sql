@@ -1,25 +1 @@
--- Each step restates the whole relation of the owners for whom it has just grown.
-WITH RECURSIVE votes AS (
-    SELECT * FROM holdings JOIN companies USING (company_id)
-    WHERE num_shares > 0 AND owner_id <> company_id
-),
-spheres AS (
-    SELECT DISTINCT owner_id, [owner_id] AS voters FROM votes
-    UNION
-    SELECT owner_id, list_sort(list_append(list(company_id), owner_id))
-    FROM (
-        SELECT s.owner_id, v.company_id
-        FROM (SELECT owner_id, unnest(voters) AS voter FROM spheres) s
-        JOIN votes v ON v.owner_id = voter AND v.company_id <> s.owner_id
-        GROUP BY s.owner_id, v.company_id, num_shares
-        HAVING 2 * sum(shares) > num_shares
-    )
-    GROUP BY owner_id
-)
-SELECT s.owner_id, v.company_id,
-       coalesce(max(shares) FILTER (voter = s.owner_id), 0) AS direct_shares,
-       CAST(sum(shares) AS BIGINT) AS commanded_shares
-FROM (SELECT DISTINCT owner_id, unnest(voters) AS voter FROM spheres) s
-JOIN votes v ON v.owner_id = voter AND v.company_id <> s.owner_id
-GROUP BY s.owner_id, v.company_id, num_shares
-HAVING 2 * sum(shares) > num_shares
+SELECT * FROM commanded

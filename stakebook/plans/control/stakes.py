@@ -167,6 +167,16 @@ def control_percentage(
     )
 
 
+def large_personal_stakes(register: Register, threshold: float) -> DataFrame:
+    """``person_id, company_id, percentage`` where a person's stakes exceed ``threshold``."""
+    return (
+        summed(stakes_of(register, register.person_ids("owner_id")))
+        .where(f"units > {percent_units(threshold)}")
+        .select("owner_id", "company_id", as_percentage(F.col("units")))
+        .toDF("person_id", "company_id", "percentage")
+    )
+
+
 def approx_control_screen(
     spark: SparkSession, source: Source, threshold: float = CONTROL_PERCENT
 ) -> DataFrame:
@@ -175,10 +185,4 @@ def approx_control_screen(
     A screen could do with estimates, but these figures are exact. Dropping small stakes would
     have no safe error bound, because a lot larger than the issue multiplies whatever reaches it.
     """
-    register = open_register(spark, source)
-    return (
-        summed(stakes_of(register, register.person_ids("owner_id")))
-        .where(f"units > {percent_units(threshold)}")
-        .select("owner_id", "company_id", as_percentage(F.col("units")))
-        .toDF("person_id", "company_id", "percentage")
-    )
+    return large_personal_stakes(open_register(spark, source), threshold)

@@ -6,6 +6,7 @@ One company may have a third of all lots, so nothing here gathers a company's ho
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.prices import is_valid_price, market_value
 from stakebook.operators.groups import lookup, top_with_ties
 from stakebook.operators.ordered import Sliced
 from stakebook.sources.register import Source, open_register
@@ -111,6 +112,38 @@ def share_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def free_float(spark: SparkSession, source: Source, block_percent: int = 5) -> DataFrame:
+    """How many of each company's issued shares are free to trade, and what those are worth.
+
+    A holding is not free if it is the company's own (``treasury``), else a director's
+    (``insider``), else at least ``block_percent`` of the issue (``block``). Companies without a
+    positive share count are left out, and one that is held beyond its issue has no float.
+    """
+    register = open_register(spark, source)
+    directors = register.directorships.selectExpr(
+        "person_id AS owner_id", "company_id", "true AS on_board"
+    )
+    holder = f"""CASE WHEN owner_id = company_id THEN 'treasury'
+                      WHEN on_board THEN 'insider'
+                      WHEN shares * 100BD >= num_shares * {block_percent}BD THEN 'block' END"""
+    totals = {f"{kind}_shares": kind for kind in ("treasury", "insider", "block")}
+    holdings = register.holdings.join(directors, ["owner_id", "company_id"], "left")
+    closely_held = (
+        lookup(holdings, register.issuers, "company_id")
+        .withColumn("holder", F.expr(holder))
+        .groupBy("company_id")
+        .agg(*(F.expr(f"sum(if(holder = '{totals[n]}', shares, 0)) AS {n}") for n in totals))
+    )
+    return (
+        register.issuers.join(closely_held, "company_id", "left")
+        .fillna(dict.fromkeys(totals, 0))
+        .withColumn("float_shares", F.expr(f"greatest(num_shares - {' - '.join(totals)}, 0)"))
+        .join(register.prices.where(is_valid_price()), "company_id", "left")
+        .withColumn("float_value", market_value("float_shares"))
+        .drop("share_price")
+    )
+
+
 def approx_widely_held(spark: SparkSession, source: Source, min_share: float = 0.002) -> DataFrame:
     """The companies that account for at least ``min_share`` of all long lots.
 

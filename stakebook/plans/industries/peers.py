@@ -8,25 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import flag_members, lookup
+from stakebook.operators.overlaps import overlap_join, stage_lists
 from stakebook.operators.tiles import tiled_join
-from stakebook.sources.register import Source, open_register
+from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage
 
 
+def classified_companies(register: Register) -> tuple[DataFrame, int]:
+    """Stage ``company_id, company_name, industries``, and find the most industries of any."""
+    classified = register.companies.drop("num_shares").join(register.industry_lists, "company_id")
+    return stage_lists(classified, "industries")
+
+
 def industry_peers(spark: SparkSession, source: Source) -> DataFrame:
     """Every ordered pair of peers, once however many industries the two share."""
-    members = open_register(spark, source).industry_members
-    members = stage(members.select("industry", "company_id", "company_name"))
-    return (
-        tiled_join(
-            members.toDF("industry", "company1_id", "name1"),
-            members.toDF("industry", "company2_id", "name2"),
-            ["industry"],
-        )
-        .where("name1 != name2")
-        .select("company1_id", "company2_id")
-        .distinct()
-    )
+    classified, longest = classified_companies(open_register(spark, source))
+    return overlap_join(
+        classified.toDF("company1_id", "name1", "industries"),
+        classified.toDF("company2_id", "name2", "industries"),
+        "industries",
+        longest,
+        eligible="name1 != name2",
+    ).select("company1_id", "company2_id")
 
 
 def director_rival_holdings(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,8 @@
 Each job publishes a version that holds the tables it rewrote and a table ``rejected`` with every
 row of every rejected statement. ``reason`` is a rule that the statement broke, and
 ``broken_rules`` lists those that the row itself broke. In a rewritten table, ``statement_id`` is
-the statement that wrote the row, or null.
+the statement that wrote the row, or null. All requests of the batch enter the version's ledger, so
+no job that reads this version, or a later one, judges them again.
 """
 
 from collections.abc import Sequence
@@ -40,7 +41,7 @@ def write_batch(
         written = {table: apply(register, table, accepted) for table in tables}
         if op == "delete":
             written["deleted"] = accepted.select("target_table", "row_id").distinct()
-        return {**written, "rejected": rejected}
+        return {**written, "rejected": rejected, **register.ledger_with("write_requests", batch)}
 
     job = f"{op} {' '.join(tables)}"
     return publish_register(register, output_dir, job, "write_requests", build)

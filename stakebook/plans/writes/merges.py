@@ -64,17 +64,18 @@ def append_filed_lots(
 ) -> DataFrame:
     """Append each valid filing to its owner's portfolio as a new lot, in order of filing.
 
-    An owner's filings become part of one stored row, so together they must fit a task.
+    The version remembers which filings it holds, so one that is delivered again on a later day is
+    not appended twice, while one that was invalid gets another chance. An owner's filings become
+    part of one stored row, so together they must fit a task.
     """
     register = open_register(spark, source)
 
     def build() -> dict[str, DataFrame]:
         filings = stage(judge_filings(register))
         lot = lot_json(F.col("company_id"), F.col("shares")).alias("lot")
-        filed = (
-            filings.where("reason IS NULL")
-            .groupBy("owner_id")
-            .agg(F.sort_array(F.collect_list(F.struct(*FILING_ORDER, lot)))["lot"].alias("filed"))
+        valid = filings.where("reason IS NULL")
+        filed = valid.groupBy("owner_id").agg(
+            F.sort_array(F.collect_list(F.struct(*FILING_ORDER, lot)))["lot"].alias("filed")
         )
         portfolios = register.portfolios.join(filed, "owner_id", "full").selectExpr(
             "owner_id",
@@ -82,7 +83,11 @@ def append_filed_lots(
             " AS company_wise_shares",
             "coalesce(array_size(filed), 0) AS lots_added",
         )
-        return {"portfolios": portfolios, "quarantine": filings.where("reason IS NOT NULL")}
+        return {
+            "portfolios": portfolios,
+            "quarantine": filings.where("reason IS NOT NULL"),
+            **register.ledger_with("lot_filings", valid),
+        }
 
     version = publish_register(register, output_dir, "append_filed_lots", "lot_filings", build)
     return (

@@ -13,13 +13,13 @@ def publish_register(
     register: Register,
     output_dir: str | None,
     job: str,
-    feed: str,
+    feed: str | None,
     build: Callable[[], Mapping[str, Output]],
 ) -> Version:
     """Publish the tables that ``job`` makes of a ``feed``; the others are inherited, not copied.
 
     A job may not publish into the folder it reads, because a rerun would then take its own
-    output for the input and apply the feed a second time.
+    output for the input instead of recognizing the work as done.
     """
     if output_dir and files.absolute(register.spark, str(output_dir)) == register.folder:
         raise OutputConflictError(
@@ -30,5 +30,5 @@ def publish_register(
         unsaved = {name: rows for name, rows in register.frames.items() if name in STORED_TABLES}
         return {**unsaved, **build()}
 
-    change = register.change_id(job, [*STORED_TABLES, feed])
+    change = register.change_id(job, [*STORED_TABLES, feed] if feed else STORED_TABLES)
     return publish(register.spark, output_dir, change, build_whole, register.stored_locations())

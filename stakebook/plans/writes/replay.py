@@ -9,7 +9,7 @@ stored keys answers them. Only the contested ones go through ``serial_states``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import lookup, union_all
+from stakebook.operators.groups import flag_members, lookup, union_all
 from stakebook.operators.transactions import serial_states
 from stakebook.plans.integrity import rules
 from stakebook.plans.writes.publishing import publish_register
@@ -58,16 +58,25 @@ def _flag_of(table_column: str) -> str:
     return f"CASE {table_column} {cases} END"
 
 
-def _statements(requests: DataFrame) -> DataFrame:
-    """``statement_id, well_formed``: whether all rows have one known op and one known target."""
+def _statements(requests: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """``statement_id, flaw``: why the statement cannot be run at all, or null.
+
+    All its rows must have one known op and one known target, and none may have been settled
+    before: rows that come after the verdict on their statement cannot be applied apart from it.
+    """
     known_op = rules.one_of("op", [*rules.WRITE_OPS, "delete"])
     known_target = rules.one_of("target_table", STORED_TABLES)
-    return (
+    well_formed = f"count(*) = 1 AND every({known_op} AND {known_target})"
+    statements = (
         requests.select("statement_id", "op", "target_table")
         .distinct()
         .groupBy("statement_id")
-        .agg(F.expr(f"count(*) = 1 AND every({known_op} AND {known_target}) AS well_formed"))
+        .agg(F.expr(f"if({well_formed}, NULL, 'statement_shape') AS flaw"))
     )
+    if ledger is None:
+        return statements
+    flagged = flag_members(statements, ledger.select("statement_id").distinct(), "settled")
+    return flagged.selectExpr("statement_id", "if(settled, 'late_rows', flaw) AS flaw")
 
 
 def _probes(register: Register, rows: DataFrame) -> DataFrame:
@@ -151,11 +160,13 @@ def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
 
 def _replay(register: Register) -> dict[str, DataFrame]:
     requests = register.table("write_requests")
-    statements, malformed_count = stage_counted(_statements(requests), where="NOT well_formed")
-    malformed = statements.where("NOT well_formed").select("statement_id")
+    statements, flawed_count = stage_counted(
+        _statements(requests, register.ledger("write_requests")), where="flaw IS NOT NULL"
+    )
+    flawed = statements.where("flaw IS NOT NULL")
     rows = requests.where("op = 'insert' OR row_id IS NOT NULL")
-    if malformed_count:
-        rows = lookup(rows, malformed, "statement_id", "left_anti")
+    if flawed_count:
+        rows = lookup(rows, flawed, "statement_id", "left_anti")
     rows = stage(rows.distinct())
     outcomes = stage(_outcomes(register, rows))
     rejected = stage(
@@ -163,7 +174,7 @@ def _replay(register: Register) -> dict[str, DataFrame]:
         .groupBy("statement_id")
         .agg(F.min(F.struct("rule", "row_id")).alias("breach"))
         .select("statement_id", "breach.*")
-        .union(malformed.selectExpr("statement_id", "'statement_shape'", "NULL"))
+        .union(flawed.selectExpr("statement_id", "flaw", "NULL"))
     )
     applied = outcomes.join(rejected, "statement_id", "left_anti")
     changes = stage(rows.join(applied, ["statement_id", "row_id"], "left_semi"))
@@ -177,7 +188,8 @@ def _replay(register: Register) -> dict[str, DataFrame]:
         )
     )
     tables = {table: with_changes(register, table, changes) for table in STORED_TABLES}
-    return {**tables, "verdicts": verdicts, "rejected": rejected}
+    ledger = register.ledger_with("write_requests", requests)
+    return {**tables, **ledger, "verdicts": verdicts, "rejected": rejected}
 
 
 def write_log_replay(
@@ -187,6 +199,7 @@ def write_log_replay(
 
     Publishes the final state of all six tables as one version, with the ``verdicts`` that are
     returned and a table ``rejected`` that gives a broken rule and a row for each failed statement.
+    A replay that starts from that version takes up a growing log where this one left off.
     """
     register = open_register(spark, source)
     version = publish_register(

@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and a way to run independent jobs together."""
 
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextvars import copy_context
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,5 +47,13 @@ def run_together(
     Every job is allowed to end before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
     return [run.result() for run in runs]
+
+
+def at_once(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of steps that do not depend on each other, run side by side."""
+    return run_together(spark, operator.call, steps)

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.lots import lot_json, parse_lot
+from stakebook.operators.groups import lookup
 from stakebook.sources import files
 from stakebook.sources.schemas import (
     COLUMNS,
     ENTITY_KINDS,
     INCOMING_TABLES,
+    LEDGERS,
     STORED_TABLES,
     Limits,
+    key_of,
     schema_of,
 )
 from stakebook.sources.scratch import stage_counted
@@ -97,7 +100,10 @@ class Register:
         return replace(self, staged_lots=lots), unreadable
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
+        """A table with its declared schema; of a feed, the rows that are not yet taken in."""
+        return self.unsettled(name, self._scan(name))
+
+    def _scan(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
         kept_as = self._kept_as(name)
@@ -121,6 +127,22 @@ class Register:
             return rows
         return rows.repartition("owner_id")
 
+    def ledger(self, feed: str) -> DataFrame | None:
+        """The ids of the rows of a feed that led to this state, if any did."""
+        return self._scan(LEDGERS[feed]) if LEDGERS.get(feed) in self.locations else None
+
+    def unsettled(self, feed: str, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of a feed that are not in its ledger."""
+        ledger = self.ledger(feed)
+        if ledger is None:
+            return rows
+        return lookup(rows, ledger, key_of(LEDGERS[feed]), "left_anti").select(rows.columns)
+
+    def ledger_with(self, feed: str, taken: DataFrame) -> dict[str, DataFrame]:
+        """The ledger to publish, under its name, once the unsettled rows ``taken`` are in."""
+        earlier, added = self.ledger(feed), taken.select(*COLUMNS[LEDGERS[feed]]).distinct()
+        return {LEDGERS[feed]: added if earlier is None else earlier.union(added)}
+
     def create_views(self, prefix: str = "") -> None:
         """Make the stored tables and the main flat views available to ``spark.sql``."""
         for name in STORED_TABLES:
@@ -135,18 +157,22 @@ class Register:
             raise KeyError(f"this register has no table {name}")
         return _LOADED_AS[name]
 
+    def location_of(self, name: str) -> str | None:
+        """Where a table's rows are read from; None if it was given as a DataFrame."""
+        return None if name in self.frames else self.locations[self._kept_as(name)]
+
     def stored_locations(self) -> dict[str, str]:
-        """Where the stored tables lie, for a new version to inherit."""
-        stored = {*STORED_TABLES, *_LOADED_AS.values()}
+        """Where the stored tables and the ledgers lie, for a new version to inherit."""
+        stored = {*STORED_TABLES, *_LOADED_AS.values(), *LEDGERS.values()}
         return {name: path for name, path in self.locations.items() if name in stored}
 
     def change_id(self, job: str, tables: Iterable[str]) -> str | None:
         """Identify a run of ``job`` on the present files of ``tables``; None for DataFrames."""
         digest = hashlib.sha256(repr(self.limits).encode())
         for name in sorted(tables):
-            if name in self.frames:
+            path = self.location_of(name)
+            if path is None:
                 return None
-            path = self.locations[self._kept_as(name)]
             digest.update(path.encode())
             if files.exists(self.spark, path):
                 state = files.size_of(self.spark, path), files.modified_at(self.spark, path)
@@ -212,6 +238,13 @@ class Register:
             "explode(array_distinct(person_ids)) AS person_id",
         ).where("person_id IS NOT NULL")
 
+    @cached_property
+    def director_lists(self) -> DataFrame:
+        """``company_id, directors``: the distinct non-null ids on each board."""
+        return self.boards.selectExpr(
+            "company_id", "array_except(person_ids, array(string(NULL))) AS directors"
+        )
+
     @cached_property
     def industry_lists(self) -> DataFrame:
         """``company_id, industries``: the distinct non-null names, for known companies or not."""

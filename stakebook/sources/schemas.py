@@ -7,6 +7,10 @@ COMPANY_TABLES = ("plain_companies", "board_companies")
 STORED_TABLES = (*ENTITY_TABLES, "share_prices", "company_industries", "portfolios")
 INCOMING_TABLES = ("write_requests", "price_updates", "lot_filings", "board_appointments")
 
+# A version keeps a ledger of the feed rows that it has taken in, so that it knows a redelivery.
+# The other two feeds need none, as taking their rows in twice changes nothing.
+LEDGERS = {"write_requests": "settled_requests", "lot_filings": "settled_filings"}
+
 # The kind under which each entity table's rows are filed in the combined `entities` table.
 ENTITY_KINDS = {
     "persons": "person",
@@ -54,6 +58,8 @@ COLUMNS = {
         "filed_at": "timestamp_ntz",
     },
     "board_appointments": {"company_id": "string", "person_id": "string"},
+    "settled_requests": {"request_id": "bigint", "statement_id": "bigint"},
+    "settled_filings": {"filing_id": "bigint"},
     # A loaded register keeps these two in place of the entity tables and `portfolios`.
     "entities": {
         "entity_id": "string",

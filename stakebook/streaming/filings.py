@@ -59,7 +59,7 @@ def stream_stake_alerts(
     opening = stage(job.register.holdings)
 
     def recheck(batch_id: int, arrived: DataFrame) -> None:
-        arrived = stage(arrived)
+        arrived = job.register.unsettled("lot_filings", stage(arrived))
         ledger.write(batch_id, valid_filings(job.register, arrived))
         touched = arrived.select(*_PAIR).distinct()
         history = lookup(ledger.read(), touched, _PAIR, "left_semi").distinct()

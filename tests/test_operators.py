@@ -14,6 +14,7 @@ from stakebook.operators.fixpoint import fixpoint
 from stakebook.operators.graphs import connected_components, roots, strong_components
 from stakebook.operators.groups import lookup, not_in, top_with_ties, with_group_totals
 from stakebook.operators.ordered import Sliced, asof_join
+from stakebook.operators.overlaps import SHORT_LIST, overlap_join, stage_lists
 from stakebook.operators.pagerank import group_pagerank
 from stakebook.operators.similarity import similar_sets
 from stakebook.operators.tiles import tiled_join
@@ -60,6 +61,18 @@ def test_tiled_join_is_whole_and_spreads_a_hot_key(frame, chance):
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
 
 
+@pytest.mark.parametrize("long_lists", [0, 3])
+def test_overlap_join_gives_each_pair_once(frame, chance, long_lists):
+    lists = [list(set(skewed_keys(chance, chance.randint(0, 5)))) for _ in range(60)]
+    lists += [chance.sample(range(100), SHORT_LIST + n) for n in range(1 + long_lists)]
+    chance.shuffle(lists)
+    rows, longest = stage_lists(frame(enumerate([*lists, None]), "id int, tags array<int>"), "tags")
+    pairs = overlap_join(rows.toDF("a", "tags"), rows.toDF("b", "tags"), "tags", longest, "a < b")
+    shared = [(m, n, len({*a} & {*b})) for (m, a), (n, b) in combinations(enumerate(lists), 2)]
+    assert_same_rows(pairs, [row for row in shared if row[2]])
+    assert ("Aggregate" in plan_of(pairs)) == bool(long_lists)
+
+
 def test_lookup_lets_spark_split_a_hot_key(spark, settings):
     settings(
         {

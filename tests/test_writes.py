@@ -155,7 +155,7 @@ def test_a_loaded_register_can_be_queried_and_changed(spark, tmp_path):
     validated_update_prices(spark, loaded, tmp_path / "repriced")
     assert rows_of(net_worth(spark, tmp_path / "repriced")) == [("Pat", 40.0)]
     written = {path.stem for path in (tmp_path / "repriced").glob("*/*.parquet")}
-    assert written == {"share_prices", "rejected"}
+    assert written == {"share_prices", "rejected", "settled_requests"}
 
 
 def test_every_element_is_either_typed_or_quarantined(spark, dirty_register, tmp_path):
