@@ -7,6 +7,8 @@ from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
 from stakebook.sources.scratch import stage
 
+_PAIR = ["provider", "seeker"]
+
 
 def covering_pairs(
     seekers: DataFrame,
@@ -34,30 +36,23 @@ def covering_pairs(
         .agg(F.expr("min(struct(supply, item, needed)) AS need"), F.count("*").alias("needs"))
         .select("seeker", "need.item", "need.needed", "needs")
     )
-    # An item is wrapped in a list, so that the empty list can stand for "nothing" in the join.
-    wanted = stage(
-        lookup(seekers, scarcest, "seeker", "left" if vacuous else "inner").selectExpr(
-            *seekers.columns, "needed", "needs", "if(needs > 0, array(item), array()) AS anchor"
-        )
-    )
-    available = (
-        providers.join(offers, "provider")
-        .selectExpr(*providers.columns, "offered", "array(item) AS anchor")
-        .union(providers.selectExpr("*", "NULL", "array()"))
-    )
+    wanted = stage(lookup(seekers, scarcest, "seeker", "left"))
     candidates = stage(
-        tiled_join(wanted, available, ["pool", "anchor"])
-        .where(f"(needs IS NULL OR offered >= needed) AND ({eligible})")
-        .select("provider", "seeker", "needs")
+        tiled_join(wanted.where("needs > 0"), providers.join(offers, "provider"), ["pool", "item"])
+        .where(f"offered >= needed AND ({eligible})")
+        .select(*_PAIR, "needs")
         .distinct()
     )
     verified = (
         tiled_join(candidates.where("needs > 1"), needs, ["seeker"])
         .join(offers, ["provider", "item"])
         .where("offered >= needed")
-        .groupBy("provider", "seeker", "needs")
+        .groupBy(*_PAIR, "needs")
         .count()
         .where("count = needs")
     )
-    settled = candidates.where("needs IS NULL OR needs = 1")
-    return settled.select("provider", "seeker").union(verified.select("provider", "seeker"))
+    covering = candidates.where("needs = 1").select(_PAIR).union(verified.select(_PAIR))
+    if not vacuous:
+        return covering
+    whole_pools = tiled_join(wanted.where("needs IS NULL"), providers, ["pool"])
+    return covering.union(whole_pools.where(eligible).select(_PAIR).distinct())

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
-from stakebook.sources.scratch import stage
+from stakebook.sources.scratch import stage, stage_measured
+
+# With no more copies of any set than this, handing results on to the copies needs no tiles.
+_FEW_COPIES = 30
 
 
 def _ceiling(size: str, share: Fraction) -> str:
     return f"((({size}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator})"
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``id1, id2, common, similarity`` for all pairs at or above ``threshold``, ``id1 < id2``.
-
-    ``sets`` has a unique ``id`` and a list of distinct ``items``, and is read several times.
+def _search(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``id1, id2, common, similarity`` for the similar pairs of ``sets``.
 
     With items listed from rare to common, two similar sets must share an item near the start of
     both lists. Only those items are joined on, so an item that everyone has pairs nobody.
@@ -63,3 +64,29 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(f"common >= {_ceiling('sizes', overlap)}")
         .selectExpr("id1", "id2", "common", "common / (sizes - common) AS similarity")
     )
+
+
+def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``id1, id2, common, similarity`` for all pairs at or above ``threshold``, ``id1 < id2``.
+
+    ``sets`` has a unique ``id`` and a list of distinct ``items``, and is read several times.
+
+    Equal sets are searched for once, as their *original*, the one with the least id. What is found
+    is handed on to the copies last, so the pairs of a crowd of copies are never shuffled.
+    """
+    sets = sets.where("size(items) > 0").withColumn("items", F.sort_array("items"))
+    originals, measured = stage_measured(
+        sets.groupBy("items").agg(F.min("id").alias("id"), F.count("*").alias("copies")),
+        most_copies=F.max("copies"),
+    )
+    copies = lookup(sets, originals.selectExpr("items", "id AS original"), "items")
+    copies = stage(copies.select("original", "id"))
+    with_itself = originals.where("copies > 1").selectExpr("id", "id", "size(items)", "1D")
+    pairs = _search(originals, threshold).union(with_itself)
+    crowded = (measured["most_copies"] or 0) > _FEW_COPIES
+    for key, copy in (("id1", "a"), ("id2", "b")):
+        side = copies.toDF(key, copy)
+        pairs = tiled_join(stage(pairs), side, [key]) if crowded else pairs.join(side, key)
+    return pairs.where("id1 != id2 OR a < b").selectExpr(
+        "least(a, b) AS id1", "greatest(a, b) AS id2", "common", "similarity"
+    )

@@ -1,48 +1,86 @@
-"""Keeping the stored stakes current as new lots are filed."""
+"""Keeping the stored stakes current as new lots are filed.
+
+Stakes depend on nothing but the long lots and the issued shares. Each version of them is filed
+under a *fingerprint* of those: a sum of hashes, to which filings simply add. Once today's filings
+have been appended to the portfolios, tomorrow's refresh therefore finds today's result and goes
+on from it. After any other change to the lots it finds none, and starts afresh.
+"""
 
 from contextlib import suppress
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
 from stakebook.functions.fractions import as_percentage, percent_units
+from stakebook.operators.groups import flag_members, lookup
 from stakebook.plans.control.stakes import (
     CONTROL_PERCENT,
     MAX_HOPS,
     close_stakes,
     direct_stakes,
     hop_through,
+    issued_lots,
     onward_lots,
 )
+from stakebook.session import at_once
 from stakebook.sources.feeds import valid_filings
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import ENTITY_TABLES
-from stakebook.sources.scratch import scratch_path, stage
-from stakebook.sources.versions import publish
+from stakebook.sources.scratch import scratch_path, stage_measured
+from stakebook.sources.versions import publish, versions_in
 
-# In a refreshed version, the stakes that were there before have a depth of -1.
-STAKES_SCHEMA = "owner_id string, company_id string, units bigint, depth int"
+# A stake needs at most `depth` hops, and `is_new` if the version's filings brought it about.
+STAKES_SCHEMA = "owner_id string, company_id string, units bigint, depth int, is_new boolean"
 _STAKE = ["owner_id", "company_id", "units"]
 
 
-def _refreshed(register: Register, before: DataFrame, old_onward: DataFrame) -> DataFrame:
+class _Lots:
+    """Lots staged with their issued shares, their fingerprint, and what stakes are made of."""
+
+    def __init__(self, register: Register, lots: DataFrame):
+        issued = issued_lots(register, lots)
+        hashes = F.xxhash64(*issued.columns).cast("decimal(20, 0)")
+        self._issued, measured = stage_measured(issued, total=F.sum(hashes).cast("string"))
+        self._company_ids = register.company_ids("owner_id")
+        self.fingerprint = int(measured["total"] or 0)
+        self.direct = direct_stakes(self._issued)
+
+    @cached_property
+    def onward(self) -> DataFrame:
+        return onward_lots(lookup(self._issued, self._company_ids, "owner_id", "left_semi"))
+
+
+def _stored_stakes(spark: SparkSession, folder: str, stored: _Lots) -> DataFrame:
+    """The stakes of the stored lots, published now unless some version has them already."""
+    change = f"stakes {stored.fingerprint}"
+    for version in versions_in(spark, folder):
+        if str(version.change).startswith(f"{change} from "):
+            return version.read("stakes", STAKES_SCHEMA)
+
+    def build() -> dict[str, DataFrame]:
+        stakes = close_stakes(stored.direct, stored.onward)
+        return {"stakes": stakes.withColumn("is_new", F.lit(False))}
+
+    return publish(spark, folder, change, build).read("stakes", STAKES_SCHEMA)
+
+
+def _refreshed(before: DataFrame, stored: _Lots, filed: _Lots) -> DataFrame:
     """The stakes after the filings, found by following only what is new."""
-    filings = stage(valid_filings(register).where("shares > 0"))
-    new_onward = onward_lots(
-        register, filings.join(register.company_ids("owner_id"), "owner_id", "left_semi")
-    )
-    onward = old_onward.unionByName(new_onward)
-    filed = direct_stakes(register, filings)
-    seed = filed.union(hop_through(new_onward)(before.select(_STAKE)))
-    # A seed may lie one hop past the deepest stored stake, which leaves this many to go.
-    hops_left = MAX_HOPS - 1 - (before.agg(F.max("depth")).first()[0] or 0)
-    if hops_left >= 0:
+    onward = stored.onward.union(filed.onward)
+    seed = filed.direct.union(hop_through(filed.onward)(before.select(_STAKE)))
+    # A seed may lie one hop past the deepest stored stake.
+    seed_depth = 1 + (before.agg(F.max("depth")).first()[0] or 0)
+    if seed_depth <= MAX_HOPS:
         with suppress(NotSettledError):
-            return close_stakes(seed, onward, known=before, max_hops=hops_left)
+            after = close_stakes(seed, onward, known=before, max_hops=MAX_HOPS - seed_depth)
+            return after.withColumns(
+                {"depth": F.col("depth") + seed_depth, "is_new": F.col("depth") >= 0}
+            )
     # That bound is a cautious one. Only counting from the direct stakes is decisive.
-    after = close_stakes(direct_stakes(register, register.lots).union(filed), onward)
-    return after.join(before, _STAKE, "left_anti").union(before.selectExpr(*_STAKE, "-1"))
+    after = close_stakes(stored.direct.union(filed.direct), onward)
+    flagged = flag_members(after, before.select(_STAKE), "was_there")
+    return flagged.selectExpr(*after.columns, "NOT was_there AS is_new")
 
 
 def control_refresh(
@@ -53,31 +91,26 @@ def control_refresh(
 ) -> DataFrame:
     """Add the valid filings to the stored stakes, and report whose control they changed.
 
-    The ``stakes`` of the stored portfolios are published as one version and the refreshed ones as
-    the next. A later run on the same portfolios reuses the first. A person has ``gained`` control
-    on passing ``threshold`` percent, and ``raised`` it if they were above that already.
+    The ``stakes`` of the stored portfolios are published as one version, unless an earlier run
+    left them in the same folder, and the refreshed ones as the next. A person has ``gained``
+    control on passing ``threshold`` percent, and ``raised`` it if they were above that already.
     """
     register = open_register(spark, source)
-    folder = output_dir or scratch_path(spark)
-    stored = [*ENTITY_TABLES, "portfolios"]
-    onward = onward_lots(register, register.corporate_lots)
-
-    def build_before() -> dict[str, DataFrame]:
-        return {"stakes": close_stakes(direct_stakes(register, register.lots), onward)}
-
-    change = register.change_id("stakes", stored)
-    before = publish(spark, folder, change, build_before).read("stakes", STAKES_SCHEMA)
-
-    def build_after() -> dict[str, DataFrame]:
-        return {"stakes": _refreshed(register, before, onward)}
-
-    change = register.change_id("control_refresh", [*stored, "lot_filings"])
-    after = publish(spark, folder, change, build_after).read("stakes", STAKES_SCHEMA)
+    folder = str(output_dir or scratch_path(spark))
+    stored, filed = at_once(
+        spark,
+        lambda: _Lots(register, register.lots),
+        lambda: _Lots(register, valid_filings(register)),
+    )
+    before = _stored_stakes(spark, folder, stored)
+    change = f"stakes {stored.fingerprint + filed.fingerprint} from {stored.fingerprint}"
+    version = publish(spark, folder, change, lambda: {"stakes": _refreshed(before, stored, filed)})
 
     limit = percent_units(threshold)
     return (
-        after.groupBy(F.col("owner_id").alias("person_id"), "company_id")
-        .agg(F.expr("sum(if(depth < 0, units, 0)) AS before"), F.sum("units").alias("after"))
+        version.read("stakes", STAKES_SCHEMA)
+        .groupBy(F.col("owner_id").alias("person_id"), "company_id")
+        .agg(F.expr("sum(if(is_new, 0, units)) AS before"), F.sum("units").alias("after"))
         .where(f"after > {limit} AND after != before")
         .join(register.person_ids(), "person_id", "left_semi")
         .select(

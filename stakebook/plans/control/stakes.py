@@ -37,24 +37,20 @@ def _or_overflow(units: Column) -> Column:
     return F.coalesce(units, F.raise_error(_OVERFLOW)).alias("units")
 
 
-def direct_stakes(register: Register, lots: DataFrame) -> DataFrame:
-    """``owner_id, company_id, units`` for the long ``lots`` that do not round to nothing."""
-    return (
-        lots.where("shares > 0")
-        .join(register.issuers, "company_id")
-        .select("owner_id", "company_id", _or_overflow(stake_units()))
-        .where("units > 0")
-    )
+def issued_lots(register: Register, lots: DataFrame) -> DataFrame:
+    """``owner_id, company_id, shares, num_shares`` for the long ``lots`` that make a fraction."""
+    issued = lookup(lots.where("shares > 0"), register.issuers, "company_id")
+    return issued.select("owner_id", "company_id", "shares", "num_shares")
 
 
-def onward_lots(register: Register, lots: DataFrame) -> DataFrame:
-    """Stage ``via_id, company_id, shares, num_shares`` for the distinct long ``lots``."""
-    return stage(
-        lots.where("shares > 0")
-        .selectExpr("owner_id AS via_id", "company_id", "shares")
-        .distinct()
-        .join(register.issuers, "company_id")
-    )
+def direct_stakes(issued: DataFrame) -> DataFrame:
+    """``owner_id, company_id, units`` for the ``issued`` lots that do not round to nothing."""
+    return issued.select("owner_id", "company_id", _or_overflow(stake_units())).where("units > 0")
+
+
+def onward_lots(issued: DataFrame) -> DataFrame:
+    """Stage ``via_id, company_id, shares, num_shares`` for the distinct ``issued`` lots."""
+    return stage(issued.withColumnRenamed("owner_id", "via_id").distinct())
 
 
 def hop_through(onward: DataFrame) -> Step:
@@ -93,8 +89,9 @@ def stakes_of(
     register: Register, owner_ids: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
-    seed = direct_stakes(register, register.lots_of(owner_ids))
-    return close_stakes(seed, onward_lots(register, register.corporate_lots), max_hops=max_hops)
+    seed = direct_stakes(issued_lots(register, register.lots_of(owner_ids)))
+    onward = onward_lots(issued_lots(register, register.corporate_lots))
+    return close_stakes(seed, onward, max_hops=max_hops)
 
 
 def summed(stakes: DataFrame) -> DataFrame:
@@ -125,7 +122,7 @@ def direct_ownership(spark: SparkSession, source: Source) -> DataFrame:
 def extend_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct stakes that owners hold through exactly one intermediary, ``via_id``."""
     register = open_register(spark, source)
-    onward = onward_lots(register, register.corporate_lots)
+    onward = onward_lots(issued_lots(register, register.corporate_lots))
     intermediaries = register.issuers.join(
         onward.selectExpr("via_id AS company_id").distinct(), "company_id", "left_semi"
     )

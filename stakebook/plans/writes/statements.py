@@ -95,13 +95,13 @@ def _as_table(table: str, requests: DataFrame) -> DataFrame:
 
 def with_inserts(register: Register, table: str, accepted: DataFrame) -> DataFrame:
     """The table with new rows added; ``statement_id`` tells where each came from."""
-    return union_all([register.table(table), _as_table(table, accepted)])
+    return union_all([register.spread_table(table), _as_table(table, accepted)])
 
 
 def with_deletes(register: Register, table: str, accepted: DataFrame) -> DataFrame:
     """The table without the rows that the accepted requests name."""
     named = accepted.where(f"target_table = '{table}'").selectExpr(f"row_id AS {key_of(table)}")
-    return register.table(table).join(named.distinct(), key_of(table), "left_anti")
+    return register.spread_table(table).join(named.distinct(), key_of(table), "left_anti")
 
 
 def with_changes(register: Register, table: str, accepted: DataFrame) -> DataFrame:

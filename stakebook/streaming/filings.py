@@ -63,7 +63,9 @@ def stream_stake_alerts(
         ledger.write(batch_id, valid_filings(job.register, arrived))
         touched = arrived.select(*_PAIR).distinct()
         history = lookup(ledger.read(), touched, _PAIR, "left_semi").distinct()
-        alerts.write(batch_id, _crossings(job.register, opening, history))
+        # For a small batch this is a scan, where the outer join would shuffle every holding.
+        held = opening.join(touched, _PAIR, "left_semi")
+        alerts.write(batch_id, _crossings(job.register, held, history))
 
     job.run(job.feed("lot_filings").where("shares > 0"), recheck)
     return alerts.read()

@@ -232,9 +232,12 @@ def test_pagerank_is_within_its_tolerance_of_the_solved_system(frame, chance):
     assert [row[2] for row in rows] == pytest.approx(solved, rel=1e-3)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)], ids=str)
-def test_similar_sets_misses_no_pair(frame, chance, threshold):
+@pytest.mark.parametrize(
+    "threshold, copies", [(Fraction(4, 5), 0), (Fraction(1, 2), 0), (Fraction(4, 5), 70)], ids=str
+)
+def test_similar_sets_misses_no_pair(frame, chance, threshold, copies):
     sets = [{0, *chance.sample(range(14), chance.randint(1, 12))} for _ in range(120)]
+    sets += [set(range(11)), set(range(12))] * copies
     table = frame([(n, list(items)) for n, items in enumerate(sets)], "id int, items array<int>")
     expected = [
         (m, n, len(a & b), len(a & b) / len(a | b))

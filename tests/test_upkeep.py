@@ -5,6 +5,8 @@ from collections import defaultdict
 from statistics import median_low
 
 from stakebook import Register
+from stakebook.plain_sql import with_views
+from stakebook.plans.control.refresh import control_refresh
 from stakebook.plans.integrity.audits import integrity_summary
 from stakebook.plans.market.spikes import price_spikes
 from stakebook.plans.writes.batches import guarded_delete, validated_insert_entities
@@ -18,6 +20,7 @@ from tests.serial_replay import SerialRegister
 from tests.support import (
     assert_same_rows,
     at,
+    duckdb_over,
     lot,
     newest,
     read_lot,
@@ -46,6 +49,30 @@ def test_a_filing_delivered_again_on_a_later_day_counts_once(spark, tmp_path):
     assert Register.read(spark, tmp_path / "out", grown).table("lot_filings").isEmpty()
 
 
+def test_a_refresh_goes_on_from_the_stakes_of_the_day_before(spark, tmp_path):
+    entities = {"persons": [("p", "Pat")], "plain_companies": [(each, each, 100) for each in "XYZ"]}
+    monday = [(1, "X", "Y", 50, at(3)), (2, "p", "Z", -5, at(3))]
+    tuesday = [(3, "Y", "Z", 80, at(4)), (4, "p", "Y", 1, at(4))]
+    source = write_register(
+        tmp_path / "in", **entities, portfolios=[("p", [lot("X", 40)])], lot_filings=monday
+    )
+    stakes = tmp_path / "stakes"
+    assert rows_of(control_refresh(spark, source, stakes)) == [("p", "Y", 0.0, 20.0, "gained")]
+    append_filed_lots(spark, source, tmp_path / "filed")
+
+    feeds = write_register(tmp_path / "feeds", lot_filings=monday + tuesday)
+    assert_same_rows(
+        control_refresh(spark, Register.read(spark, tmp_path / "filed", feeds), stakes),
+        [("p", "Y", 20.0, 21.0, "raised"), ("p", "Z", 0.0, 16.8, "gained")],
+    )
+    assert len(list(stakes.glob("version-*"))) == 3
+
+    held = [("p", [lot("X", 40), lot("Y", 1)]), ("X", [lot("Y", 50)]), ("Y", [lot("Z", 80)])]
+    with duckdb_over(write_register(tmp_path / "whole", **entities, portfolios=held)) as whole:
+        at_one_go = whole.sql(with_views("SELECT * FROM stakes")).fetchall()
+    assert_same_rows(newest(spark, stakes, "stakes").drop("depth", "is_new"), at_one_go)
+
+
 def test_an_old_insert_does_not_bring_a_deleted_company_back(spark, tmp_path):
     requests = [
         request(1, 1, "insert", "plain_companies", "X", entity_name="Ex"),
