@@ -23,8 +23,7 @@ def _lot_ranges(register: Register) -> tuple[DataFrame, DataFrame]:
     """What each director, and each board, must have matched and can match in a held ``item``."""
     directors = register.directorships.selectExpr("company_id AS board_id", "person_id AS owner_id")
     of_directors = stage(
-        register.lots_of(directors.select("owner_id"))
-        .where("shares > 0")
+        register.directors_lots.where("shares > 0")
         .groupBy("owner_id", F.col("company_id").alias("item"))
         .agg(F.min("shares").alias("needed"), F.max("shares").alias("offered"))
     )

@@ -111,7 +111,6 @@ def board_portfolio(spark: SparkSession, source: Source) -> DataFrame:
     """Every lot of every director, long or not, listed under each seat that the director has."""
     register = open_register(spark, source)
     seats = register.seats.selectExpr("company_id AS board_id", "seat_no", "person_id AS owner_id")
-    lots = stage(register.lots_of(seats.select("owner_id")))
-    return tiled_join(seats, lots, ["owner_id"]).selectExpr(
+    return tiled_join(seats, stage(register.directors_lots), ["owner_id"]).selectExpr(
         "board_id", "owner_id AS person_id", "company_id", "shares"
     )

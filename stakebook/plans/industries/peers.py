@@ -39,8 +39,7 @@ def director_rival_holdings(spark: SparkSession, source: Source) -> DataFrame:
     directors = register.directorships.select("company_id", "person_id")
     serves = directors.join(members, "company_id").toDF("board_id", "person_id", "name", "industry")
     holds = stage(
-        register.lots_of(directors.selectExpr("person_id AS owner_id"))
-        .where("shares > 0")
+        register.directors_lots.where("shares > 0")
         .groupBy("company_id", "owner_id")
         .agg(F.sum("shares"))
         .join(members, "company_id")

@@ -18,7 +18,7 @@ from stakebook.functions.lots import (
 )
 from stakebook.functions.prices import market_value
 from stakebook.operators.groups import lookup, top_with_ties
-from stakebook.plans.control.stakes import CONTROL_PERCENT, direct_stakes, summed
+from stakebook.plans.control.stakes import CONTROL_PERCENT, direct_stakes, issued_lots, summed
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.scratch import stage
 
@@ -102,7 +102,7 @@ def largest_lot_holders(spark: SparkSession, source: Source) -> DataFrame:
 
 def _direct_totals(spark: SparkSession, source: Source) -> DataFrame:
     register = open_register(spark, source)
-    return summed(direct_stakes(register, register.lots))
+    return summed(direct_stakes(issued_lots(register, register.lots)))
 
 
 def summed_direct_stakes(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from stakebook.functions.lots import long_share_total
 from stakebook.operators.groups import flag_members, union_all
-from stakebook.plans.integrity.rules import FIELDS, requests_for
+from stakebook.plans.integrity.rules import FIELDS, one_of, requests_for
 from stakebook.plans.writes import statements
 from stakebook.plans.writes.publishing import publish_register
-from stakebook.sources.register import Source, open_register
+from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import COMPANY_TABLES, ENTITY_TABLES, STORED_TABLES, schema_of
 from stakebook.sources.versions import Version
 
@@ -28,6 +28,18 @@ _STEPS = {
 }
 
 
+def _flag_late(register: Register, batch: DataFrame, op: str, tables: Sequence[str]) -> DataFrame:
+    """Add ``late``: whether the row's statement got its verdict in an earlier batch of this kind.
+
+    Such rows are rejected, as applying them apart from the others would split the statement.
+    """
+    ledger = register.ledger("write_requests")
+    if ledger is None:
+        return batch.withColumn("late", F.lit(False))
+    judged = ledger.where(f"op = '{op}' AND {one_of('target_table', tables)}")
+    return flag_members(batch, judged.select("statement_id").distinct(), "late")
+
+
 def write_batch(
     spark: SparkSession, source: Source, output_dir: str | None, op: str, tables: Sequence[str]
 ) -> Version:
@@ -37,7 +49,10 @@ def write_batch(
 
     def build() -> dict[str, DataFrame]:
         batch = requests_for(register.table("write_requests"), [op], tables).distinct()
-        accepted, rejected = judge(register, batch, tables)
+        flagged = _flag_late(register, batch, op, tables)
+        accepted, rejected = judge(register, flagged.where("NOT late").drop("late"), tables)
+        late = flagged.where("late").drop("late").withColumn("reason", F.lit("late_rows"))
+        rejected = union_all([rejected, late])
         written = {table: apply(register, table, accepted) for table in tables}
         if op == "delete":
             written["deleted"] = accepted.select("target_table", "row_id").distinct()

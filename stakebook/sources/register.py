@@ -292,6 +292,11 @@ class Register:
         """The lots whose owner is a company."""
         return self.lots_of(self.company_ids("owner_id"))
 
+    @cached_property
+    def directors_lots(self) -> DataFrame:
+        """The lots whose owner sits on a board."""
+        return self.lots_of(self.seats.selectExpr("person_id AS owner_id").distinct())
+
     @cached_property
     def long_lots(self) -> DataFrame:
         """The lots with shares above zero. Analyses ignore short lots; they never net them."""

@@ -58,7 +58,12 @@ COLUMNS = {
         "filed_at": "timestamp_ntz",
     },
     "board_appointments": {"company_id": "string", "person_id": "string"},
-    "settled_requests": {"request_id": "bigint", "statement_id": "bigint"},
+    "settled_requests": {
+        "request_id": "bigint",
+        "statement_id": "bigint",
+        "op": "string",
+        "target_table": "string",
+    },
     "settled_filings": {"filing_id": "bigint"},
     # A loaded register keeps these two in place of the entity tables and `portfolios`.
     "entities": {

@@ -46,7 +46,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables that this thread stages inside the block as soon as the block ends.
+    """Free the tables that are staged inside the block as soon as the block ends.
 
     Long-running applications wrap each unit of work in this. The tables are read through
     ``spark``, whichever session wrote them.

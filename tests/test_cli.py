@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from stakebook.catalog import QUERIES
@@ -19,6 +22,11 @@ def test_help_names_every_query(capsys):
     assert set(QUERIES) <= set(capsys.readouterr().out.split())
 
 
+def test_the_list_of_jobs_names_every_query():
+    listing = (Path(__file__).parent.parent / "JOBS.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", listing, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_a_query_prints_its_result(source, capsys):
     assert main(["net_worth", "--input", source, "--show", "1"]) == 0
     assert "Anne Smyle" in capsys.readouterr().out

@@ -87,6 +87,21 @@ def test_an_old_insert_does_not_bring_a_deleted_company_back(spark, tmp_path):
     assert companies == [1, 0, 0, 0]
 
 
+def test_late_rows_of_a_rejected_statement_are_not_applied_alone(spark, tmp_path):
+    nameless = request(1, 1, "insert", "persons", "p")
+    later = [
+        request(2, 1, "insert", "persons", "q", entity_name="Straggler"),
+        request(3, 2, "insert", "persons", "r", entity_name="Fine"),
+    ]
+    source = write_register(tmp_path / "in", write_requests=[nameless])
+    grown = write_register(tmp_path / "grown", write_requests=[nameless, *later])
+    validated_insert_entities(spark, source, tmp_path / "a")
+    validated_insert_entities(spark, Register.read(spark, tmp_path / "a", grown), tmp_path / "b")
+    assert rows_of(Register.read(spark, tmp_path / "b").persons) == [("r", "Fine")]
+    rejected = newest(spark, tmp_path / "b", "rejected")
+    assert rows_of(rejected.select("request_id", "reason")) == [(2, "late_rows")]
+
+
 def test_a_replay_takes_up_a_growing_log_where_it_left_off(spark, tmp_path):
     early = [
         request(1, 1, "insert", "share_prices", "X", share_price=1.0),

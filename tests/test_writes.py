@@ -16,6 +16,7 @@ from stakebook.plans.writes import single
 from stakebook.plans.writes.batches import validated_insert_entities, validated_update_prices
 from stakebook.plans.writes.load import register_load
 from stakebook.plans.writes.merges import append_filed_lots, price_feed_upsert
+from stakebook.session import at_once
 from stakebook.sources.schemas import Limits
 from stakebook.sources.scratch import scratch_scope, shared_folder, stage
 from stakebook.sources.versions import publish, versions_in
@@ -68,9 +69,10 @@ def test_of_two_concurrent_publishers_one_is_told_that_it_lost(spark, tmp_path):
 
 def test_scratch_tables_are_freed_with_their_scope(spark):
     with scratch_scope(spark):
-        path = Path(stage(spark.range(1)).inputFiles()[0].removeprefix("file://"))
-        assert path.exists()
-    assert not path.exists()
+        staged = [stage(spark.range(1)), *at_once(spark, lambda: stage(spark.range(1)))]
+        paths = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in staged]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths)
 
 
 def test_a_cluster_must_name_its_scratch_folder():
