@@ -48,6 +48,7 @@ def fixpoint(
     key: Sequence[str] | None = None,
     known: DataFrame | None = None,
     max_depth: int | None = None,
+    seed_size: int | None = None,
 ) -> DataFrame:
     """The smallest set that holds ``seed`` and everything ``step`` derives from its rows.
 
@@ -56,7 +57,8 @@ def fixpoint(
     the least other columns is kept. ``origin`` is a column that ``step`` never changes.
 
     ``known`` is a set whose consequences are already in it or in the seed. It is returned too, at
-    depth -1. A new row beyond ``max_depth`` raises ``NotSettledError``.
+    depth -1. A new row beyond ``max_depth`` raises ``NotSettledError``. A seed that comes with its
+    ``seed_size`` is taken to be checkpointed already.
 
     While each step yields fewer rows than the last, the loop is bound to end and a step is just
     its join. Only when that fails are rows compared with all the earlier ones.
@@ -67,7 +69,7 @@ def fixpoint(
     def at(depth: int, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*seed.columns, f"{depth} AS depth")
 
-    frontier, size = checkpoint_counted(seed)
+    frontier, size = checkpoint_counted(seed) if seed_size is None else (seed, seed_size)
     found = at(0, frontier) if known is None else at(0, frontier).union(at(-1, known))
     # The rows that a new one could repeat. Finished origins drop out of it at each comparison.
     history = found

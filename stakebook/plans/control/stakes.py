@@ -7,6 +7,9 @@ followed until its rounded fractions repeat or vanish. ``look_through_stakes`` i
 that counts every chain and never circles.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +27,9 @@ from stakebook.functions.fractions import (
 from stakebook.operators.fixpoint import Step, fixpoint
 from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
+from stakebook.session import at_once
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.scratch import stage
+from stakebook.sources.scratch import checkpoint_counted, stage
 
 CONTROL_PERCENT = 10.0
 MAX_HOPS = 100
@@ -37,6 +41,16 @@ def _or_overflow(units: Column) -> Column:
     return F.coalesce(units, F.raise_error(_OVERFLOW)).alias("units")
 
 
+@contextmanager
+def _overflow_reported() -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if _OVERFLOW in str(error) and "USER_RAISED_EXCEPTION" in str(error):
+            raise NotSettledError(_OVERFLOW) from error
+        raise
+
+
 def issued_lots(register: Register, lots: DataFrame) -> DataFrame:
     """``owner_id, company_id, shares, num_shares`` for the long ``lots`` that make a fraction."""
     issued = lookup(lots.where("shares > 0"), register.issuers, "company_id")
@@ -69,29 +83,35 @@ def hop_through(onward: DataFrame) -> Step:
 
 
 def close_stakes(
-    stakes: DataFrame, onward: DataFrame, known: DataFrame | None = None, max_hops: int = MAX_HOPS
+    stakes: DataFrame,
+    onward: DataFrame,
+    known: DataFrame | None = None,
+    max_hops: int = MAX_HOPS,
+    seed_size: int | None = None,
 ) -> DataFrame:
     """``stakes`` and all that they extend to, with the ``depth`` in hops of each.
 
     Raises ``NotSettledError`` rather than return stakes that are still growing.
     """
-    try:
+    hop = hop_through(onward)
+    with _overflow_reported():
         return fixpoint(
-            stakes, hop_through(onward), origin="owner_id", known=known, max_depth=max_hops
+            stakes, hop, origin="owner_id", known=known, max_depth=max_hops, seed_size=seed_size
         )
-    except (PySparkException, Py4JJavaError) as error:
-        if _OVERFLOW in str(error) and "USER_RAISED_EXCEPTION" in str(error):
-            raise NotSettledError(_OVERFLOW) from error
-        raise
 
 
 def stakes_of(
     register: Register, owner_ids: DataFrame | None = None, max_hops: int = MAX_HOPS
 ) -> DataFrame:
     """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
-    seed = direct_stakes(issued_lots(register, register.lots_of(owner_ids)))
-    onward = onward_lots(issued_lots(register, register.corporate_lots))
-    return close_stakes(seed, onward, max_hops=max_hops)
+    direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)))
+    with _overflow_reported():
+        (seed, size), onward = at_once(
+            register.spark,
+            lambda: checkpoint_counted(direct),
+            lambda: onward_lots(issued_lots(register, register.corporate_lots)),
+        )
+    return close_stakes(seed, onward, max_hops=max_hops, seed_size=size)
 
 
 def summed(stakes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from stakebook.plans.entities.hierarchy import as_entities
 from stakebook.plans.integrity import rules
 from stakebook.session import run_together
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import ENTITY_TABLES, LEDGERS, STORED_TABLES, key_of
+from stakebook.sources.schemas import ENTITY_TABLES, LEDGER_TABLES, STORED_TABLES, key_of
 from stakebook.sources.scratch import stage
 from stakebook.sources.versions import Output, publish
 
@@ -70,7 +70,7 @@ def register_load(spark: SparkSession, source: Source, output_dir: str | None =
     """
     register = open_register(spark, source)
     change = register.change_id("register_load", STORED_TABLES)
-    ledgers = {name: path for name, path in register.locations.items() if name in LEDGERS.values()}
+    ledgers = {name: path for name, path in register.locations.items() if name in LEDGER_TABLES}
     version = publish(spark, output_dir, change, lambda: _load(register), ledgers)
     loaded = Register(spark, version.locations)
 

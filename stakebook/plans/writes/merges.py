@@ -8,21 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.lots import long_share_total, lot_json, parse_lot
+from stakebook.operators.groups import latest, union_all
 from stakebook.plans.writes.publishing import publish_register
-from stakebook.sources.feeds import FILING_ORDER, judge_filings, judge_quotes, latest_quotes
+from stakebook.session import at_once
+from stakebook.sources.feeds import (
+    FILING_ORDER,
+    QUOTE_ORDER,
+    judge_filings,
+    judge_quotes,
+    latest_quotes,
+)
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import schema_of
+from stakebook.sources.schemas import COLUMNS, QUOTE_LEDGER, schema_of
 from stakebook.sources.scratch import stage
 
-_QUOTED_PRICES = f"{schema_of('share_prices')}, quoted_at timestamp_ntz, update_id bigint"
+_MERGED_PRICES = f"{schema_of('share_prices')}, update_id bigint, outcome string"
 
 
-def _quoted_prices(register: Register) -> DataFrame:
-    """The stored prices with the quote that each came from, if an earlier merge recorded it."""
-    if "share_prices" in register.frames:
-        unquoted = ["CAST(NULL AS timestamp_ntz) AS quoted_at", "bigint(NULL) AS update_id"]
-        return register.prices.selectExpr("*", *unquoted)
-    return register.spark.read.schema(_QUOTED_PRICES).parquet(register.locations["share_prices"])
+def _newest_quotes(register: Register, updates: DataFrame) -> DataFrame:
+    """Stage each company's newest valid quote; without its price if that was merged before."""
+    newest = latest_quotes(updates).join(register.company_ids(), "company_id", "left_semi")
+    if QUOTE_LEDGER in register.locations:
+        both = union_all([newest, register.table(QUOTE_LEDGER)])
+        both = both.withColumn("settled", F.isnull("share_price"))
+        newest = latest(both, ["company_id"], [*QUOTE_ORDER, "settled"]).drop("settled")
+    return stage(newest)
 
 
 def price_feed_upsert(
@@ -30,33 +40,39 @@ def price_feed_upsert(
 ) -> DataFrame:
     """Make each company's newest valid quote its price: ``inserted``, ``updated`` or ``kept``.
 
-    The published prices remember their quote. When they are the input of the next merge, an
-    older quote cannot displace them, so slices of the feed may come in any order or twice.
+    The version remembers those quotes, and a later merge takes only newer ones. So slices of the
+    feed may come in any order or twice, and an old quote never undoes a price corrected since.
     """
     register = open_register(spark, source)
 
     def build() -> dict[str, DataFrame]:
         updates = register.table("price_updates")
-        quote = "struct(quoted_at, update_id, share_price)"
-        newest = latest_quotes(updates).join(register.company_ids(), "company_id", "left_semi")
+        quotes, judged = at_once(
+            spark,
+            lambda: _newest_quotes(register, updates),
+            lambda: judge_quotes(register, updates),
+        )
         merged = (
-            _quoted_prices(register)
-            .selectExpr("company_id", f"{quote} AS stored")
-            .join(newest.selectExpr("company_id", f"{quote} AS newest"), "company_id", "full")
+            register.prices.toDF("company_id", "stored_price")
+            .withColumn("stored", F.lit(True))
+            .join(quotes, "company_id", "full")
+            .where("stored OR share_price IS NOT NULL")
             .selectExpr(
                 "company_id",
-                "greatest(stored, newest) AS winner",
-                """CASE WHEN stored IS NULL THEN 'inserted'
-                        WHEN newest > stored THEN 'updated' ELSE 'kept' END AS outcome""",
+                "coalesce(share_price, stored_price) AS share_price",
+                "update_id",
+                """CASE WHEN share_price IS NULL THEN 'kept'
+                        WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome""",
             )
         )
         return {
-            "share_prices": merged.select("company_id", "winner.*", "outcome"),
-            "quarantine": judge_quotes(register, updates).where("reason IS NOT NULL").distinct(),
+            "share_prices": merged,
+            "quarantine": judged.where("reason IS NOT NULL").distinct(),
+            QUOTE_LEDGER: quotes.select(*COLUMNS[QUOTE_LEDGER]),
         }
 
     version = publish_register(register, output_dir, "price_feed_upsert", "price_updates", build)
-    return version.read("share_prices", f"{_QUOTED_PRICES}, outcome string").drop("quoted_at")
+    return version.read("share_prices", _MERGED_PRICES)
 
 
 def append_filed_lots(

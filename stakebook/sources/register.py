@@ -16,6 +16,7 @@ from stakebook.sources.schemas import (
     COLUMNS,
     ENTITY_KINDS,
     INCOMING_TABLES,
+    LEDGER_TABLES,
     LEDGERS,
     STORED_TABLES,
     Limits,
@@ -163,7 +164,7 @@ class Register:
 
     def stored_locations(self) -> dict[str, str]:
         """Where the stored tables and the ledgers lie, for a new version to inherit."""
-        stored = {*STORED_TABLES, *_LOADED_AS.values(), *LEDGERS.values()}
+        stored = {*STORED_TABLES, *_LOADED_AS.values(), *LEDGER_TABLES}
         return {name: path for name, path in self.locations.items() if name in stored}
 
     def change_id(self, job: str, tables: Iterable[str]) -> str | None:

@@ -8,8 +8,10 @@ STORED_TABLES = (*ENTITY_TABLES, "share_prices", "company_industries", "portfoli
 INCOMING_TABLES = ("write_requests", "price_updates", "lot_filings", "board_appointments")
 
 # A version keeps a ledger of the feed rows that it has taken in, so that it knows a redelivery.
-# The other two feeds need none, as taking their rows in twice changes nothing.
+# Of the price feed, each company's newest quote is enough.
 LEDGERS = {"write_requests": "settled_requests", "lot_filings": "settled_filings"}
+QUOTE_LEDGER = "settled_quotes"
+LEDGER_TABLES = (*LEDGERS.values(), QUOTE_LEDGER)
 
 # The kind under which each entity table's rows are filed in the combined `entities` table.
 ENTITY_KINDS = {
@@ -65,6 +67,7 @@ COLUMNS = {
         "target_table": "string",
     },
     "settled_filings": {"filing_id": "bigint"},
+    "settled_quotes": {"company_id": "string", "quoted_at": "timestamp_ntz", "update_id": "bigint"},
     # A loaded register keeps these two in place of the entity tables and `portfolios`.
     "entities": {
         "entity_id": "string",

@@ -73,6 +73,26 @@ def test_a_refresh_goes_on_from_the_stakes_of_the_day_before(spark, tmp_path):
     assert_same_rows(newest(spark, stakes, "stakes").drop("depth", "is_new"), at_one_go)
 
 
+def test_old_quotes_do_not_undo_later_corrections(spark, tmp_path):
+    early = [(number, company, 500.0, at(3)) for number, company in enumerate("XYZ")]
+    source = write_register(
+        tmp_path / "in",
+        plain_companies=[(each, each, 100) for each in "XYZ"],
+        price_updates=early,
+        write_requests=[
+            request(1, 1, "update", "share_prices", "X", share_price=5.0),
+            request(2, 2, "delete", "share_prices", "Y"),
+        ],
+    )
+    price_feed_upsert(spark, source, tmp_path / "priced")
+    write_log_replay(spark, Register.read(spark, tmp_path / "priced", source), tmp_path / "edited")
+    grown = write_register(tmp_path / "grown", price_updates=[*early, (9, "Z", 6.0, at(4))])
+    assert_same_rows(
+        price_feed_upsert(spark, Register.read(spark, tmp_path / "edited", grown)),
+        [("X", 5.0, 0, "kept"), ("Z", 6.0, 9, "updated")],
+    )
+
+
 def test_an_old_insert_does_not_bring_a_deleted_company_back(spark, tmp_path):
     requests = [
         request(1, 1, "insert", "plain_companies", "X", entity_name="Ex"),
