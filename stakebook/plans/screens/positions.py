@@ -112,7 +112,7 @@ def summed_direct_stakes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def direct_percentages(spark: SparkSession, source: Source) -> DataFrame:
-    """Those sums as percentages, rounded half up to 4 places."""
+    """Each owner's direct stake in each company as a percentage, rounded half up to 4 places."""
     percentage = as_rounded_percentage(F.col("units")).alias("percentage")
     return _direct_totals(spark, source).select("owner_id", "company_id", percentage)
 
