@@ -55,16 +55,20 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Write a small JSON file that does not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content, indent=2, sort_keys=True).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    write_bytes(spark, path, json.dumps(content, indent=2, sort_keys=True).encode())
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give ``source`` its final name in one step, failing if another writer took that name."""
     system, old = _locate(spark, source)

@@ -4,10 +4,9 @@ A staged table survives the loss of any executor, cuts the lineage of loops, and
 optimizer its true size, so that Spark broadcasts it only while it really is small.
 """
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -21,14 +20,18 @@ _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Where that is unset, the session's warehouse serves, if every executor can reach it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.split("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stakebook-"))
+    context.setCheckpointDir(_session_folder(spark, warehouse))
     return context.getCheckpointDir()
 
 
@@ -70,6 +73,13 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and free every table that it staged on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(stage, compute())
+
+
 def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Stage ``rows`` and evaluate aggregates over them in the same pass."""
     observation = Observation()

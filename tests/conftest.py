@@ -9,11 +9,12 @@ from tests.support import TABLES, read_table, sample_data, write_register
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
