@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import lookup, union_all, with_group_totals
-from stakebook.sources.scratch import stage, stage_counted
+from stakebook.sources.scratch import free, stage, stage_counted
 
 _STEPS_PER_JOB = 4
 _WORTH_TRIMMING = 0.75
@@ -31,6 +31,7 @@ def _first_ancestors(edges: DataFrame, shuffle: int, undirected: bool) -> DataFr
     first = F.expr(f"min(struct(xxhash64({shuffle}, label), label)).label AS label")
     previous = F.expr("max(if(node = target, label, NULL)) AS previous")
     while True:
+        replaced = labels
         shortcuts = ["(node AS source, node AS target)", "(label AS source, node AS target)"]
         if undirected:
             shortcuts.append("(node AS source, label AS target)")
@@ -44,6 +45,7 @@ def _first_ancestors(edges: DataFrame, shuffle: int, undirected: bool) -> DataFr
                 .withColumnRenamed("target", "node")
             )
         labels, changed = stage_counted(labels, where="label != previous")
+        free(replaced)
         if not changed:
             return labels.drop("previous")
 
@@ -54,14 +56,19 @@ def _named_components(labels: DataFrame) -> DataFrame:
     ).drop("label")
 
 
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, label`` for every node on an edge; a component is labelled by any node of it."""
+    both_ways = "inline(array((source, target), (target AS source, source AS target)))"
+    edges = stage(edges.selectExpr("0 AS graph", both_ways))
+    return _first_ancestors(edges, 0, undirected=True).drop("graph")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component, size`` for every node on an edge, whatever the edges' direction.
 
     A component is named after its smallest node.
     """
-    both_ways = "inline(array((source, target), (target AS source, source AS target)))"
-    edges = stage(edges.selectExpr("0 AS graph", both_ways))
-    return _named_components(_first_ancestors(edges, 0, undirected=True).drop("graph"))
+    return _named_components(component_labels(edges))
 
 
 def _trimmed(edges: DataFrame, remaining: int) -> tuple[DataFrame, int]:
@@ -133,7 +140,8 @@ def roots(parents: DataFrame) -> DataFrame:
                 "coalesce(next_arrived, true) AS arrived",
             )
         )
-        before = arrived
+        replaced, before = pointers, arrived
         pointers, arrived = stage_counted(pointers.where("arrived").union(jumped), where="arrived")
+        free(replaced)
         if arrived == before:
             return pointers.where("arrived").drop("arrived")

@@ -10,6 +10,7 @@ from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from stakebook.sources.files import OwnFolder
 
 _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+_staged_in: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,12 +67,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return a scan of the result."""
-    if scope := _scope.get():
-        spark, path = scope[0], f"{scope[1]}/{uuid4().hex}"
-    else:
-        spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    spark, parent = _scope.get() or (spark, _session_folder(spark, shared_folder(spark)))
+    folder = OwnFolder(spark, parent, "table")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.mode("append").parquet(folder.path)
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _staged_in[staged] = folder
+    return staged
+
+
+def free(staged: DataFrame) -> None:
+    """Give up a table that ``stage`` returned, as a loop does with the state it has replaced."""
+    if folder := _staged_in.pop(staged, None):
+        folder.remove()
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
