@@ -12,6 +12,7 @@ UNITS_PER_PERCENT = WHOLE // 100
 
 # Just under the greatest bigint, so that the error of a test made in doubles does not matter.
 _BIGINT_LIMIT = 9.2e18
+_WIDE = "decimal(28, 0)"
 
 
 def scale_units(units: str = "units", shares: str = "shares", issued: str = "num_shares") -> Column:
@@ -28,6 +29,18 @@ def stake_units(shares: str = "shares", issued: str = "num_shares") -> Column:
     return scale_units(f"{WHOLE}L", shares, issued)
 
 
+def wide_stake_units(shares: str = "shares", issued: str = "num_shares") -> Column:
+    """Like ``stake_units``, as a decimal that holds the units of any lot."""
+    scaled = f"(CAST({shares} AS decimal(19, 0)) * {WHOLE} + {issued} div 2)"
+    exact = F.expr(f"({scaled} - {scaled} % {issued}) / {issued}").cast(_WIDE)
+    return F.coalesce(stake_units(shares, issued).cast(_WIDE), exact)
+
+
+def wide_sum(column: str) -> Column:
+    """The exact sum of whole numbers, under the column's own name, however far beyond 64 bits."""
+    return F.sum(F.col(column).cast(_WIDE)).alias(column)
+
+
 def as_fraction(units: Column) -> Column:
     return units / float(WHOLE)
 

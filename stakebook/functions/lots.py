@@ -112,11 +112,11 @@ def readable_lots(parsed: str) -> Column:
 
 
 def long_share_total(elements: str) -> Column:
-    """The sum of the shares in a list's long lots, without flattening the list."""
+    """The sum of the shares in a list's long lots, without flattening it; null beyond 64 bits."""
     return F.expr(f"""aggregate(
         transform({elements}, element -> {_lot("element")}),
         0L,
-        (total, lot) -> if(lot.problem IS NULL AND lot.shares > 0, total + lot.shares, total))""")
+        (total, lot) -> try_add(total, if(lot.problem IS NULL, greatest(lot.shares, 0), 0)))""")
 
 
 def json_fields(text: str) -> Column:

@@ -6,31 +6,53 @@ These loops can. Every step is checkpointed, and only its row count leaves the c
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
 from stakebook.operators.groups import broadcast_if_few, lookup, union_all
-from stakebook.sources.scratch import checkpoint_counted
+from stakebook.operators.tiles import SMALL_JOIN_ROWS, tiled_join
+from stakebook.sources.scratch import checkpoint_counted, stage
 
-Step = Callable[[DataFrame], DataFrame]
+# A step derives new rows from a frontier, and is told how many rows that has.
+Step = Callable[[DataFrame, int], DataFrame]
 
-# Repeats among so few rows cost less than looking for them, so they are let run for some steps.
-_CHEAP_ROWS = 10_000
-_CHEAP_STEPS = 4
+_ROWS_PER_READER = 20_000
 
-_TASK_ROWS = 20_000
 
+@dataclass(frozen=True)
+class Links:
+    """Rows that lead on from a ``via_id``, and the most that any one id has."""
 
-def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """The ``size`` rows of a checkpoint; a dwindling frontier is read by ever fewer tasks."""
-    return rows.coalesce(1 + size // _TASK_ROWS)
+    rows: DataFrame
+    widest: int
+
+    @classmethod
+    def stage(cls, rows: DataFrame) -> "Links":
+        rows = stage(rows)
+        (widest,) = rows.groupBy("via_id").count().agg(F.max("count")).first()
+        return cls(rows, widest or 0)
+
+    def union(self, other: "Links") -> "Links":
+        return Links(self.rows.union(other.rows), self.widest + other.widest)
+
+    def follow(self, frontier: DataFrame, head: str, size: float = math.inf) -> DataFrame:
+        """Join the ``size`` rows of a frontier to the links that start at their ``head``.
+
+        Many rows may arrive at an id with many links, so the join is cut into tasks by the size of
+        its output, unless that is sure to be small.
+        """
+        arriving = frontier.withColumnRenamed(head, "via_id")
+        if size * self.widest <= SMALL_JOIN_ROWS:
+            return broadcast_if_few(arriving, size).join(self.rows, "via_id")
+        return tiled_join(arriving, self.rows, ["via_id"])
 
 
 def _advance(frontier: DataFrame, size: int, step: Step) -> tuple[DataFrame, int]:
-    following, size = checkpoint_counted(step(broadcast_if_few(frontier, size)))
-    return _packed(following, size), size
+    following, size = checkpoint_counted(step(frontier, size))
+    return following.coalesce(1 + size // _ROWS_PER_READER), size
 
 
 def _least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -61,7 +83,7 @@ def fixpoint(
     ``seed_size`` is taken to be checkpointed already.
 
     While each step yields fewer rows than the last, the loop is bound to end and a step is just
-    its join. Only when that fails are rows compared with all the earlier ones.
+    its join. As soon as that fails, rows are compared with all the earlier ones.
     """
     key = list(key or seed.columns)
     order = ["depth", *(name for name in seed.columns if name not in key)]
@@ -73,35 +95,28 @@ def fixpoint(
     found = at(0, frontier) if known is None else at(0, frontier).union(at(-1, known))
     # The rows that a new one could repeat. Finished origins drop out of it at each comparison.
     history = found
-    depth = compared_at = 0
+    depth = 0
     while size:
         depth, size_before = depth + 1, size
         frontier, size = _advance(frontier, size, step)
         history = history.unionByName(at(depth, frontier))
         too_deep = max_depth is not None and depth > max_depth
-        cheap = size <= _CHEAP_ROWS and depth - compared_at < _CHEAP_STEPS
-        if size and (too_deep or (size >= size_before and not cheap)):
+        if size and (too_deep or size >= size_before):
             origins = broadcast_if_few(frontier.select(origin).distinct(), size)
             first_seen = _least(lookup(history, origins, origin, "left_semi"), key, order)
             history, size = checkpoint_counted(first_seen, where=f"depth = {depth}")
             frontier = history.where(f"depth = {depth}").drop("depth")
-            compared_at = depth
         if size and too_deep:
             raise NotSettledError(f"new rows still appear after {max_depth} steps")
         found = found.union(at(depth, frontier))
     return _least(found, key, order).select(*seed.columns, "depth")
 
 
-def unfold(seed: DataFrame, step: Step, max_growth: float = math.inf) -> DataFrame:
-    """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry.
-
-    A step that yields over ``max_growth`` times the seed's rows raises ``NotSettledError``.
-    """
+def unfold(seed: DataFrame, step: Step) -> DataFrame:
+    """``seed`` and all the rows of repeated steps, for a ``step`` that is sure to run dry."""
     frontier, size = checkpoint_counted(seed)
-    found, seed_size = [frontier], size
+    found = [frontier]
     while size:
         frontier, size = _advance(frontier, size, step)
-        if size > max_growth * seed_size:
-            raise NotSettledError(f"{seed_size} rows have grown to {size}")
         found.append(frontier)
     return union_all(found)

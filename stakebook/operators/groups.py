@@ -20,8 +20,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark counted rows for broadcast if there are few; otherwise the join is left to Spark."""
-    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS else rows
+    """Mark counted rows for broadcast if there are few; otherwise the join is left to Spark.
+
+    A list can be of any length, so the number of rows says nothing about rows that hold one.
+    """
+    has_lists = any("array<" in kind or "map<" in kind for _, kind in rows.dtypes)
+    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS and not has_lists else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

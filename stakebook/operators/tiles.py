@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from stakebook.operators.groups import shuffle_partitions
 from stakebook.sources.scratch import stage
 
-MIN_TILE_ROWS = 100_000
+MIN_TILE_ROWS = 10_000
 _TASK_ROWS = 20_000_000
 _MAX_TASKS = 50_000
-_TILES_PER_TASK = 8
+_TILES_PER_TASK = 16
+
+# A join with no more output than this is not worth spreading.
+SMALL_JOIN_ROWS = MIN_TILE_ROWS * _TILES_PER_TASK
 
 
 def tiled_join(

@@ -1,43 +1,40 @@
 """Economic ownership: the value of all chains of holdings that visit no owner twice."""
 
-import math
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.errors import NotSettledError
-from stakebook.operators.fixpoint import unfold
+from stakebook.operators.fixpoint import Links, unfold
 from stakebook.operators.graphs import strong_components
 from stakebook.operators.groups import flag_members
 from stakebook.operators.tiles import tiled_join
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.scratch import stage
 
-# Chains are followed one by one for as long as those of one length number at most this many times
-# the links.
-_LISTED_GROWTH = 4
-
 
-def _marked_by_ring(steps: DataFrame) -> DataFrame:
+def _marked_by_ring(steps: DataFrame) -> Links:
     """Stage the steps with ``in_ring``: whether each stays within a ring of cross-holdings."""
     rings = strong_components(steps.selectExpr("via_id AS source", "company_id AS target"))
     rings = rings.select("node", "component")
-    return stage(
+    return Links.stage(
         steps.join(rings.toDF("via_id", "ring"), "via_id", "left")
         .join(rings.toDF("company_id", "next_ring"), "company_id", "left")
         .selectExpr(*steps.columns, "ring = next_ring AS in_ring")
     )
 
 
-def _chains(steps: DataFrame, max_growth: float = math.inf) -> DataFrame:
-    """The totals of all chains of ``steps``. One that is not ``in_ring`` never leads back."""
+def _corporate_chains(links: DataFrame) -> DataFrame:
+    """``owner_id, company_id, chains, value`` over all chains from one company to another.
+
+    A chain can only return to a company of the ring of cross-holdings that it is in, so it forgets
+    where it has been whenever it leaves one. Chains that agree on the rest then merge, however
+    many diamonds they passed.
+    """
+    steps = _marked_by_ring(links.selectExpr("owner_id AS via_id", "company_id", "weight"))
     totals = [F.sum("chains").alias("chains"), F.sum("value").alias("value")]
 
-    def extend(chains: DataFrame) -> DataFrame:
+    def extend(chains: DataFrame, size: int) -> DataFrame:
         return (
-            chains.withColumnRenamed("company_id", "via_id")
-            .join(steps, "via_id")
+            steps.follow(chains, "company_id", size)
             .where("NOT array_contains(passed, company_id)")
             .selectExpr(
                 "owner_id",
@@ -50,28 +47,14 @@ def _chains(steps: DataFrame, max_growth: float = math.inf) -> DataFrame:
             .agg(*totals)
         )
 
-    single_links = steps.selectExpr(
+    single_links = steps.rows.selectExpr(
         "via_id AS owner_id",
         "company_id",
         "if(in_ring, array(via_id), array()) AS passed",
         "1L AS chains",
         "weight AS value",
     )
-    return unfold(single_links, extend, max_growth).groupBy("owner_id", "company_id").agg(*totals)
-
-
-def _corporate_chains(links: DataFrame) -> DataFrame:
-    """``owner_id, company_id, chains, value`` over all chains from one company to another.
-
-    Where holdings are mostly trees, each chain simply remembers every company that it passed. If
-    chains multiply instead, it pays to find the rings of cross-holdings first. A chain can only
-    return to a company of the ring that it is in, so it forgets where it has been whenever it
-    leaves one. Chains that agree on the rest then merge, however many diamonds they passed.
-    """
-    steps = stage(links.selectExpr("owner_id AS via_id", "company_id", "weight"))
-    with suppress(NotSettledError):
-        return _chains(steps.withColumn("in_ring", F.lit(True)), _LISTED_GROWTH)
-    return _chains(_marked_by_ring(steps))
+    return unfold(single_links, extend).groupBy("owner_id", "company_id").agg(*totals)
 
 
 def look_through_stakes(spark: SparkSession, source: Source) -> DataFrame:

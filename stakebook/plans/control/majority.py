@@ -3,60 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.fractions import wide_sum
+from stakebook.operators.fixpoint import Links
 from stakebook.operators.graphs import roots
-from stakebook.operators.groups import lookup
+from stakebook.operators.groups import broadcast_if_few, lookup, union_all
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import checkpoint_counted, stage
 
 
 def _votes(register: Register) -> DataFrame:
     """``owner_id, company_id, shares, half``. A company's shares in itself carry no vote."""
-    outside = register.holdings.where("owner_id != company_id")
+    outside = register.wide_holdings.where("owner_id != company_id")
     return lookup(outside, register.issuers, "company_id").selectExpr(
         "owner_id", "company_id", "shares", "num_shares div 2 AS half"
     )
 
 
+def _votes_gained(controlled: DataFrame, count: int, onward: Links) -> DataFrame:
+    """The votes that owners command through the ``count`` companies in ``controlled``."""
+    gained = onward.follow(controlled.select("owner_id", "company_id"), "company_id", count)
+    return gained.where("owner_id != company_id").drop("via_id")
+
+
+def _controlled(own: DataFrame, onward: Links) -> tuple[DataFrame, int]:
+    """The ``owner_id, company_id`` pairs of control, and their number.
+
+    Each pass adds the votes of the newly controlled companies to their controller's tally, exactly
+    once. An owner who has just gained nothing never will again, and leaves the tally.
+    """
+    newly = "shares > half AND NOT followed"
+    tally, count = checkpoint_counted(own.withColumn("followed", F.lit(False)), where=newly)
+    found, total = [tally.where(newly)], count
+    while count:
+        gainers = broadcast_if_few(found[-1].select("owner_id").distinct(), count)
+        carried = lookup(tally, gainers, "owner_id", "left_semi")
+        carried = carried.withColumn("followed", F.expr("shares > half"))
+        gained = _votes_gained(found[-1], count, onward).withColumn("followed", F.lit(False))
+        tally, count = checkpoint_counted(
+            carried.unionByName(gained)
+            .groupBy("owner_id", "company_id", "half")
+            .agg(wide_sum("shares"), F.max("followed").alias("followed")),
+            where=newly,
+        )
+        found.append(tally.where(newly))
+        total += count
+    return union_all(rows.select("owner_id", "company_id") for rows in found), total
+
+
 def majority_control(spark: SparkSession, source: Source) -> DataFrame:
     """Who commands a majority of each company, alone or with the companies they control.
 
-    Control starts from a direct majority, so only owners who have one are followed. Each pass
-    adds the votes of the newly controlled companies to their controller's tally, exactly once.
+    Control starts from a direct majority, so only owners who have one are followed. A number of
+    shares beyond 64 bits counts in full, but is reported as null.
     """
     votes = stage(_votes(open_register(spark, source)))
-    controllers = votes.where("shares > half").select("owner_id")
-    tally = votes.join(controllers, "owner_id", "left_semi").selectExpr(
-        "owner_id",
-        "company_id",
-        "half",
-        "shares AS direct_shares",
-        "shares AS commanded_shares",
-        "false AS followed",
-    )
+    controllers = votes.where("shares > half").select("owner_id").distinct()
+    own = lookup(votes, controllers, "owner_id", "left_semi")
     held = votes.selectExpr("company_id AS via_id").distinct()
-    onward = stage(votes.withColumnRenamed("owner_id", "via_id").join(held, "via_id", "left_semi"))
-    newly_controlled = "commanded_shares > half AND NOT followed"
-    while True:
-        gained_votes = (
-            tally.where(newly_controlled)
-            .selectExpr("owner_id", "company_id AS via_id")
-            .join(onward, "via_id")
-            .where("owner_id != company_id")
-            .selectExpr("owner_id", "company_id", "half", "0L", "shares", "false")
-        )
-        tally, gained = checkpoint_counted(
-            tally.withColumn("followed", F.expr("commanded_shares > half"))
-            .union(gained_votes)
-            .groupBy("owner_id", "company_id", "half")
-            .agg(
-                F.sum("direct_shares").alias("direct_shares"),
-                F.sum("commanded_shares").alias("commanded_shares"),
-                F.max("followed").alias("followed"),
-            ),
-            where=newly_controlled,
+    onward = votes.withColumnRenamed("owner_id", "via_id")
+    onward = Links.stage(lookup(onward, held, "via_id", "left_semi"))
+    gained = _votes_gained(*_controlled(own, onward), onward)
+    return (
+        union_all([own.withColumn("direct", F.col("shares")), gained])
+        .groupBy("owner_id", "company_id", "half")
+        .agg(wide_sum("direct"), wide_sum("shares"))
+        .where("shares > half")
+        .selectExpr(
+            "owner_id",
+            "company_id",
+            "try_cast(coalesce(direct, 0) AS bigint) AS direct_shares",
+            "try_cast(shares AS bigint) AS commanded_shares",
         )
-        if not gained:
-            return tally.where("followed").drop("half", "followed")
+    )
 
 
 def ultimate_parents(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
 from stakebook.functions.fractions import as_percentage, percent_units
+from stakebook.operators.fixpoint import Links
 from stakebook.operators.groups import flag_members, lookup
 from stakebook.plans.control.stakes import (
     CONTROL_PERCENT,
@@ -47,7 +48,7 @@ class _Lots:
         self.direct = direct_stakes(self._issued)
 
     @cached_property
-    def onward(self) -> DataFrame:
+    def onward(self) -> Links:
         return onward_lots(lookup(self._issued, self._company_ids, "owner_id", "left_semi"))
 
 
@@ -59,7 +60,7 @@ def _stored_stakes(spark: SparkSession, folder: str, stored: _Lots) -> DataFrame
             return version.read("stakes", STAKES_SCHEMA)
 
     def build() -> dict[str, DataFrame]:
-        stakes = close_stakes(stored.direct, stored.onward)
+        stakes = close_stakes(stored.direct, hop_through(stored.onward))
         return {"stakes": stakes.withColumn("is_new", F.lit(False))}
 
     return publish(spark, folder, change, build).read("stakes", STAKES_SCHEMA)
@@ -67,18 +68,18 @@ def _stored_stakes(spark: SparkSession, folder: str, stored: _Lots) -> DataFrame
 
 def _refreshed(before: DataFrame, stored: _Lots, filed: _Lots) -> DataFrame:
     """The stakes after the filings, found by following only what is new."""
-    onward = stored.onward.union(filed.onward)
+    hop = hop_through(stored.onward.union(filed.onward))
     seed = filed.direct.union(hop_through(filed.onward)(before.select(_STAKE)))
     # A seed may lie one hop past the deepest stored stake.
     seed_depth = 1 + (before.agg(F.max("depth")).first()[0] or 0)
     if seed_depth <= MAX_HOPS:
         with suppress(NotSettledError):
-            after = close_stakes(seed, onward, known=before, max_hops=MAX_HOPS - seed_depth)
+            after = close_stakes(seed, hop, known=before, max_hops=MAX_HOPS - seed_depth)
             return after.withColumns(
                 {"depth": F.col("depth") + seed_depth, "is_new": F.col("depth") >= 0}
             )
     # That bound is a cautious one. Only counting from the direct stakes is decisive.
-    after = close_stakes(stored.direct.union(filed.direct), onward)
+    after = close_stakes(stored.direct.union(filed.direct), hop)
     flagged = flag_members(after, before.select(_STAKE), "was_there")
     return flagged.selectExpr(*after.columns, "NOT was_there AS is_new")
 
@@ -100,7 +101,7 @@ def control_refresh(
     stored, filed = at_once(
         spark,
         lambda: _Lots(register, register.lots),
-        lambda: _Lots(register, valid_filings(register)),
+        lambda: _Lots(register, valid_filings(register, register.pending("lot_filings"))),
     )
     before = _stored_stakes(spark, folder, stored)
     change = f"stakes {stored.fingerprint + filed.fingerprint} from {stored.fingerprint}"

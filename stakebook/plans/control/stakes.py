@@ -7,6 +7,7 @@ followed until its rounded fractions repeat or vanish. ``look_through_stakes`` i
 that counts every chain and never circles.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -23,8 +24,9 @@ from stakebook.functions.fractions import (
     percent_units,
     scale_units,
     stake_units,
+    wide_sum,
 )
-from stakebook.operators.fixpoint import Step, fixpoint
+from stakebook.operators.fixpoint import Links, Step, fixpoint
 from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
 from stakebook.session import at_once
@@ -37,8 +39,9 @@ MAX_HOPS = 100
 _OVERFLOW = "an ownership fraction overflows; look for a cycle that holds more than was issued"
 
 
-def _or_overflow(units: Column) -> Column:
-    return F.coalesce(units, F.raise_error(_OVERFLOW)).alias("units")
+def _or_overflow(units: Column, saturate: bool) -> Column:
+    """Units that overflow fail the job, or with ``saturate`` become the greatest bigint."""
+    return F.coalesce(units, F.lit(2**63 - 1) if saturate else F.raise_error(_OVERFLOW))
 
 
 @contextmanager
@@ -57,34 +60,31 @@ def issued_lots(register: Register, lots: DataFrame) -> DataFrame:
     return issued.select("owner_id", "company_id", "shares", "num_shares")
 
 
-def direct_stakes(issued: DataFrame) -> DataFrame:
+def direct_stakes(issued: DataFrame, saturate: bool = False) -> DataFrame:
     """``owner_id, company_id, units`` for the ``issued`` lots that do not round to nothing."""
-    return issued.select("owner_id", "company_id", _or_overflow(stake_units())).where("units > 0")
+    units = _or_overflow(stake_units(), saturate).alias("units")
+    return issued.select("owner_id", "company_id", units).where("units > 0")
 
 
-def onward_lots(issued: DataFrame) -> DataFrame:
+def onward_lots(issued: DataFrame) -> Links:
     """Stage ``via_id, company_id, shares, num_shares`` for the distinct ``issued`` lots."""
-    return stage(issued.withColumnRenamed("owner_id", "via_id").distinct())
+    return Links.stage(issued.withColumnRenamed("owner_id", "via_id").distinct())
 
 
-def hop_through(onward: DataFrame) -> Step:
+def hop_through(onward: Links, saturate: bool = False) -> Step:
     """The step that extends stakes through the ``onward`` lots of the companies they are in."""
-    units = _or_overflow(scale_units())
-
-    def hop(stakes: DataFrame) -> DataFrame:
-        return (
-            stakes.withColumnRenamed("company_id", "via_id")
-            .join(onward, "via_id")
-            .select("owner_id", "company_id", units)
-            .where("units > 0")
-        )
+    units = _or_overflow(scale_units(), saturate).alias("units")
+
+    def hop(stakes: DataFrame, size: float = math.inf) -> DataFrame:
+        extended = onward.follow(stakes, "company_id", size)
+        return extended.select("owner_id", "company_id", units).where("units > 0")
 
     return hop
 
 
 def close_stakes(
     stakes: DataFrame,
-    onward: DataFrame,
+    hop: Step,
     known: DataFrame | None = None,
     max_hops: int = MAX_HOPS,
     seed_size: int | None = None,
@@ -93,7 +93,6 @@ def close_stakes(
 
     Raises ``NotSettledError`` rather than return stakes that are still growing.
     """
-    hop = hop_through(onward)
     with _overflow_reported():
         return fixpoint(
             stakes, hop, origin="owner_id", known=known, max_depth=max_hops, seed_size=seed_size
@@ -101,22 +100,25 @@ def close_stakes(
 
 
 def stakes_of(
-    register: Register, owner_ids: DataFrame | None = None, max_hops: int = MAX_HOPS
+    register: Register,
+    owner_ids: DataFrame | None = None,
+    max_hops: int = MAX_HOPS,
+    saturate: bool = False,
 ) -> DataFrame:
     """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
-    direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)))
+    direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)), saturate)
     with _overflow_reported():
         (seed, size), onward = at_once(
             register.spark,
             lambda: checkpoint_counted(direct),
             lambda: onward_lots(issued_lots(register, register.corporate_lots)),
         )
-    return close_stakes(seed, onward, max_hops=max_hops, seed_size=size)
+    return close_stakes(seed, hop_through(onward, saturate), max_hops=max_hops, seed_size=size)
 
 
 def summed(stakes: DataFrame) -> DataFrame:
     """``owner_id, company_id, units``: the exact total of each owner's stakes in each company."""
-    return stakes.groupBy("owner_id", "company_id").agg(F.sum("units").alias("units"))
+    return stakes.groupBy("owner_id", "company_id").agg(wide_sum("units"))
 
 
 def _direct_fractions(register: Register, issuers: DataFrame) -> DataFrame:
@@ -142,7 +144,7 @@ def direct_ownership(spark: SparkSession, source: Source) -> DataFrame:
 def extend_ownership(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct stakes that owners hold through exactly one intermediary, ``via_id``."""
     register = open_register(spark, source)
-    onward = onward_lots(issued_lots(register, register.corporate_lots))
+    onward = onward_lots(issued_lots(register, register.corporate_lots)).rows
     intermediaries = register.issuers.join(
         onward.selectExpr("via_id AS company_id").distinct(), "company_id", "left_semi"
     )
@@ -177,17 +179,19 @@ def control_percentage(
         .join(register.companies.selectExpr("company_id", "company_name AS company"), "company_id")
         .join(register.persons.toDF("owner_id", "person"), "owner_id")
         .groupBy("person", "company")
-        .agg(F.sum("units").alias("units"))
+        .agg(wide_sum("units"))
         .where(f"units > {percent_units(threshold)}")
         .select("person", "company", as_rounded_percentage(F.col("units")).alias("percentage"))
         .orderBy("person", "company")
     )
 
 
-def large_personal_stakes(register: Register, threshold: float) -> DataFrame:
+def large_personal_stakes(
+    register: Register, threshold: float, saturate: bool = False
+) -> DataFrame:
     """``person_id, company_id, percentage`` where a person's stakes exceed ``threshold``."""
     return (
-        summed(stakes_of(register, register.person_ids("owner_id")))
+        summed(stakes_of(register, register.person_ids("owner_id"), saturate=saturate))
         .where(f"units > {percent_units(threshold)}")
         .select("owner_id", "company_id", as_percentage(F.col("units")))
         .toDF("person_id", "company_id", "percentage")

@@ -17,7 +17,8 @@ from stakebook.sources.schemas import COMPANY_TABLES, STORED_TABLES
 
 
 def _pending(register: Register, tables: Sequence[str]) -> DataFrame:
-    return rules.requests_for(register.table("write_requests"), rules.WRITE_OPS, tables).distinct()
+    requests = register.pending("write_requests")
+    return rules.requests_for(requests, rules.WRITE_OPS, tables).distinct()
 
 
 def _stored(register: Register, tables: Sequence[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     Persons and companies share one key space, ``entities``.
     """
     register = open_register(spark, source)
-    inserts = rules.requests_for(register.table("write_requests"), ["insert"], STORED_TABLES)
+    inserts = rules.requests_for(register.pending("write_requests"), ["insert"], STORED_TABLES)
     claims = (
         inserts.select("target_table", "row_id", "request_id")
         .distinct()
@@ -63,7 +64,7 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Pending rows without the name, board, price or list of holdings that their table requires."""
     register = open_register(spark, source)
-    pending = rules.requests_for(register.table("write_requests"), rules.WRITE_OPS, STORED_TABLES)
+    pending = rules.requests_for(register.pending("write_requests"), rules.WRITE_OPS, STORED_TABLES)
     return (
         _breaking(register, "not_null", pending, STORED_TABLES)
         .selectExpr(
@@ -196,7 +197,7 @@ def check_delete_blockers(spark: SparkSession, source: Source) -> DataFrame:
     in it, do not block it and would be left dangling.
     """
     register = open_register(spark, source)
-    doomed = rules.requests_for(register.table("write_requests"), ["delete"], COMPANY_TABLES)
+    doomed = rules.requests_for(register.pending("write_requests"), ["delete"], COMPANY_TABLES)
     mentions = (
         rules.stored_keys(register, [*rules.DELETE_GUARDS, "portfolios"])
         .union(register.lots.selectExpr("'lots'", "company_id"))

@@ -136,8 +136,9 @@ def filing_values_as_of(spark: SparkSession, source: Source) -> DataFrame:
     register = open_register(spark, source)
     # Filings are in known companies, so quotes for other ids match nothing and need no lookup.
     quotes = sound_quotes(register.table("price_updates")).distinct()
+    filings = valid_filings(register, register.table("lot_filings"))
     return (
-        asof_join(valid_filings(register), quotes, ["company_id"], "filed_at", QUOTE_ORDER)
+        asof_join(filings, quotes, ["company_id"], "filed_at", QUOTE_ORDER)
         .join(register.prices.toDF("company_id", "stored_price"), "company_id", "left")
         .withColumn("share_price", F.coalesce("share_price", "stored_price"))
         .select("filing_id", "company_id", "shares", "update_id", "share_price")

@@ -8,6 +8,7 @@ from stakebook.functions.fractions import (
     as_rounded_percentage,
     percent_units,
     stake_units,
+    wide_stake_units,
 )
 from stakebook.functions.lots import (
     COMPANY_KEY,
@@ -18,7 +19,7 @@ from stakebook.functions.lots import (
 )
 from stakebook.functions.prices import market_value
 from stakebook.operators.groups import lookup, top_with_ties
-from stakebook.plans.control.stakes import CONTROL_PERCENT, direct_stakes, issued_lots, summed
+from stakebook.plans.control.stakes import CONTROL_PERCENT, issued_lots, summed
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.scratch import stage
 
@@ -65,9 +66,12 @@ def named_positions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_up_filings(spark: SparkSession, source: Source) -> DataFrame:
-    """The long filings in a company that their owner already holds, with that holding."""
+    """The pending long filings in a company that their owner already holds, with that holding.
+
+    A filing that is already part of the portfolios is left out, as it would top up itself.
+    """
     register = open_register(spark, source)
-    filings = register.table("lot_filings").where("shares > 0").distinct()
+    filings = register.pending("lot_filings").where("shares > 0").distinct()
     held = register.holdings.withColumnRenamed("shares", "shares_held")
     return lookup(filings, held, ["owner_id", "company_id"]).select(
         "filing_id", "owner_id", "company_id", "shares", "shares_held"
@@ -102,7 +106,8 @@ def largest_lot_holders(spark: SparkSession, source: Source) -> DataFrame:
 
 def _direct_totals(spark: SparkSession, source: Source) -> DataFrame:
     register = open_register(spark, source)
-    return summed(direct_stakes(issued_lots(register, register.lots)))
+    lots = issued_lots(register, register.lots).withColumn("units", wide_stake_units())
+    return summed(lots).where("units > 0")
 
 
 def summed_direct_stakes(spark: SparkSession, source: Source) -> DataFrame:

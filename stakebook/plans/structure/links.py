@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.operators.fixpoint import fixpoint
+from stakebook.functions.fractions import wide_sum
+from stakebook.operators.fixpoint import Links, fixpoint
 from stakebook.operators.graphs import connected_components, strong_components
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage
 
+_ONWARD = "source AS via_id", "target"
+
 
 def _corporate_links(register: Register) -> DataFrame:
-    """Stage the distinct ``source, target`` pairs where one company is long in another."""
-    return stage(
+    """The distinct ``source, target`` pairs where one company is long in another."""
+    return (
         register.corporate_lots.where("shares > 0")
         .selectExpr("owner_id AS source", "company_id AS target")
         .distinct()
@@ -24,7 +27,7 @@ def ownership_cycles(spark: SparkSession, source: Source) -> DataFrame:
 
     A ring is a set of companies that all reach each other; it is named after its smallest id.
     """
-    links = _corporate_links(open_register(spark, source))
+    links = stage(_corporate_links(open_register(spark, source)))
     self_holders = links.where("source = target").selectExpr("source AS node", "true AS direct")
     return (
         strong_components(links)
@@ -44,7 +47,7 @@ def corporate_groups(spark: SparkSession, source: Source) -> DataFrame:
     ties = (
         register.corporate_lots.where("shares > 0 AND owner_id != company_id")
         .groupBy("owner_id", "company_id")
-        .agg(F.expr("sum(CAST(shares AS decimal(19, 0))) AS shares"))
+        .agg(wide_sum("shares"))
         .join(register.issuers, "company_id")
         .where("shares > num_shares div 10")
         .selectExpr("owner_id AS source", "company_id AS target")
@@ -59,30 +62,30 @@ def corporate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def corporate_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Every company that a company holds directly or indirectly, itself included if it does."""
-    links = _corporate_links(open_register(spark, source))
-    onward = links.selectExpr("source AS company_id", "target")
+    links = Links.stage(_corporate_links(open_register(spark, source)).selectExpr(*_ONWARD))
 
-    def follow(reached: DataFrame) -> DataFrame:
-        return reached.join(onward, "company_id").selectExpr("owner_id", "target AS company_id")
+    def follow(reached: DataFrame, size: int) -> DataFrame:
+        onward = links.follow(reached, "company_id", size)
+        return onward.selectExpr("owner_id", "target AS company_id")
 
-    direct = links.selectExpr("source AS owner_id", "target AS company_id")
+    direct = links.rows.selectExpr("via_id AS owner_id", "target AS company_id")
     return fixpoint(direct, follow, origin="owner_id").drop("depth")
 
 
 def shortest_ownership_chains(spark: SparkSession, source: Source) -> DataFrame:
     """The shortest chain from each company to each other one it reaches; the first by ids."""
-    links = _corporate_links(open_register(spark, source)).where("source != target")
-    onward = links.selectExpr("source AS company_id", "target")
+    between = _corporate_links(open_register(spark, source)).where("source != target")
+    links = Links.stage(between.selectExpr(*_ONWARD))
 
-    def extend(chains: DataFrame) -> DataFrame:
+    def extend(chains: DataFrame, size: int) -> DataFrame:
         return (
-            chains.join(onward, "company_id")
+            links.follow(chains, "company_id", size)
             .where("NOT array_contains(chain, target)")
             .selectExpr("owner_id", "target AS company_id", "array_append(chain, target) AS chain")
         )
 
-    direct = links.selectExpr(
-        "source AS owner_id", "target AS company_id", "array(source, target) AS chain"
+    direct = links.rows.selectExpr(
+        "via_id AS owner_id", "target AS company_id", "array(via_id, target) AS chain"
     )
     return fixpoint(direct, extend, origin="owner_id", key=["owner_id", "company_id"]).selectExpr(
         "owner_id", "company_id", "depth + 1 AS hops", "array_join(chain, '>') AS chain_ids"

@@ -48,7 +48,7 @@ def write_batch(
     judge, apply = _STEPS[op]
 
     def build() -> dict[str, DataFrame]:
-        batch = requests_for(register.table("write_requests"), [op], tables).distinct()
+        batch = requests_for(register.pending("write_requests"), [op], tables).distinct()
         flagged = _flag_late(register, batch, op, tables)
         accepted, rejected = judge(register, flagged.where("NOT late").drop("late"), tables)
         late = flagged.where("late").drop("late").withColumn("reason", F.lit("late_rows"))
@@ -59,7 +59,7 @@ def write_batch(
         return {**written, "rejected": rejected, **register.ledger_with("write_requests", batch)}
 
     job = f"{op} {' '.join(tables)}"
-    return publish_register(register, output_dir, job, "write_requests", build)
+    return publish_register(register, output_dir, job, ["write_requests"], build)
 
 
 def _written(version: Version, table: str) -> DataFrame:

@@ -4,6 +4,8 @@ Feed rows are judged one by one. Those that are not valid go to the version's ``
 table with a ``reason``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,33 @@ def _newest_quotes(register: Register, updates: DataFrame) -> DataFrame:
     return stage(newest)
 
 
+def with_newest_prices(register: Register) -> dict[str, DataFrame]:
+    """``share_prices`` and the ledger of quotes after the price feed, and its ``quarantine``."""
+    updates = register.table("price_updates")
+    quotes, judged = at_once(
+        register.spark,
+        lambda: _newest_quotes(register, updates),
+        lambda: judge_quotes(register, updates),
+    )
+    merged = (
+        register.prices.toDF("company_id", "stored_price")
+        .withColumn("stored", F.lit(True))
+        .join(quotes.where("share_price IS NOT NULL"), "company_id", "full")
+        .selectExpr(
+            "company_id",
+            "coalesce(share_price, stored_price) AS share_price",
+            "update_id",
+            """CASE WHEN share_price IS NULL THEN 'kept'
+                    WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome""",
+        )
+    )
+    return {
+        "share_prices": merged,
+        "quarantine": judged.where("reason IS NOT NULL").distinct(),
+        QUOTE_LEDGER: quotes.select(*COLUMNS[QUOTE_LEDGER]),
+    }
+
+
 def price_feed_upsert(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,37 +71,33 @@ def price_feed_upsert(
 
     The version remembers those quotes, and a later merge takes only newer ones. So slices of the
     feed may come in any order or twice, and an old quote never undoes a price corrected since.
+    ``update_id`` is the quote that won in this merge, and so null for a price that is kept.
     """
     register = open_register(spark, source)
+    build = partial(with_newest_prices, register)
+    version = publish_register(register, output_dir, "price_feed_upsert", ["price_updates"], build)
+    return version.read("share_prices", _MERGED_PRICES)
 
-    def build() -> dict[str, DataFrame]:
-        updates = register.table("price_updates")
-        quotes, judged = at_once(
-            spark,
-            lambda: _newest_quotes(register, updates),
-            lambda: judge_quotes(register, updates),
-        )
-        merged = (
-            register.prices.toDF("company_id", "stored_price")
-            .withColumn("stored", F.lit(True))
-            .join(quotes, "company_id", "full")
-            .where("stored OR share_price IS NOT NULL")
-            .selectExpr(
-                "company_id",
-                "coalesce(share_price, stored_price) AS share_price",
-                "update_id",
-                """CASE WHEN share_price IS NULL THEN 'kept'
-                        WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome""",
-            )
-        )
-        return {
-            "share_prices": merged,
-            "quarantine": judged.where("reason IS NOT NULL").distinct(),
-            QUOTE_LEDGER: quotes.select(*COLUMNS[QUOTE_LEDGER]),
-        }
 
-    version = publish_register(register, output_dir, "price_feed_upsert", "price_updates", build)
-    return version.read("share_prices", _MERGED_PRICES)
+def with_filed_lots(register: Register) -> dict[str, DataFrame]:
+    """``portfolios`` and the ledger of filings after the pending ones, and their ``quarantine``."""
+    filings = stage(judge_filings(register))
+    lot = lot_json(F.col("company_id"), F.col("shares")).alias("lot")
+    valid = filings.where("reason IS NULL")
+    filed = valid.groupBy("owner_id").agg(
+        F.sort_array(F.collect_list(F.struct(*FILING_ORDER, lot)))["lot"].alias("filed")
+    )
+    portfolios = register.portfolios.join(filed, "owner_id", "full").selectExpr(
+        "owner_id",
+        "concat(coalesce(company_wise_shares, array()), coalesce(filed, array()))"
+        " AS company_wise_shares",
+        "coalesce(array_size(filed), 0) AS lots_added",
+    )
+    return {
+        "portfolios": portfolios,
+        "quarantine": filings.where("reason IS NOT NULL"),
+        **register.ledger_with("lot_filings", valid),
+    }
 
 
 def append_filed_lots(
@@ -85,27 +110,8 @@ def append_filed_lots(
     part of one stored row, so together they must fit a task.
     """
     register = open_register(spark, source)
-
-    def build() -> dict[str, DataFrame]:
-        filings = stage(judge_filings(register))
-        lot = lot_json(F.col("company_id"), F.col("shares")).alias("lot")
-        valid = filings.where("reason IS NULL")
-        filed = valid.groupBy("owner_id").agg(
-            F.sort_array(F.collect_list(F.struct(*FILING_ORDER, lot)))["lot"].alias("filed")
-        )
-        portfolios = register.portfolios.join(filed, "owner_id", "full").selectExpr(
-            "owner_id",
-            "concat(coalesce(company_wise_shares, array()), coalesce(filed, array()))"
-            " AS company_wise_shares",
-            "coalesce(array_size(filed), 0) AS lots_added",
-        )
-        return {
-            "portfolios": portfolios,
-            "quarantine": filings.where("reason IS NOT NULL"),
-            **register.ledger_with("lot_filings", valid),
-        }
-
-    version = publish_register(register, output_dir, "append_filed_lots", "lot_filings", build)
+    build = partial(with_filed_lots, register)
+    version = publish_register(register, output_dir, "append_filed_lots", ["lot_filings"], build)
     return (
         version.read("portfolios", f"{schema_of('portfolios')}, lots_added int")
         .selectExpr("*", "if(lots_added > 0, element_at(company_wise_shares, -1), NULL) AS last")

@@ -1,6 +1,6 @@
 """Publishing the register that a write leaves, so that the next job can read it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from stakebook.errors import OutputConflictError
 from stakebook.sources import files
@@ -13,10 +13,10 @@ def publish_register(
     register: Register,
     output_dir: str | None,
     job: str,
-    feed: str | None,
+    feeds: Sequence[str],
     build: Callable[[], Mapping[str, Output]],
 ) -> Version:
-    """Publish the tables that ``job`` makes of a ``feed``; the others are inherited, not copied.
+    """Publish the tables that ``job`` makes of ``feeds``; the others are inherited, not copied.
 
     A job may not publish into the folder it reads, because a rerun would then take its own
     output for the input instead of recognizing the work as done.
@@ -30,5 +30,5 @@ def publish_register(
         unsaved = {name: rows for name, rows in register.frames.items() if name in STORED_TABLES}
         return {**unsaved, **build()}
 
-    change = register.change_id(job, [*STORED_TABLES, feed] if feed else STORED_TABLES)
+    change = register.change_id(job, [*STORED_TABLES, *feeds])
     return publish(register.spark, output_dir, change, build_whole, register.stored_locations())

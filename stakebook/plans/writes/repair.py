@@ -78,5 +78,5 @@ def register_repair(
         repaired = {table: _without(register, table, removed) for table in _LINKING_TABLES}
         return {**repaired, "removed": removed}
 
-    version = publish_register(register, output_dir, "register_repair", None, build)
+    version = publish_register(register, output_dir, "register_repair", [], build)
     return version.read("removed", REMOVED_SCHEMA)

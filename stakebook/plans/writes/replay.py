@@ -158,8 +158,9 @@ def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
     )
 
 
-def _replay(register: Register) -> dict[str, DataFrame]:
-    requests = register.table("write_requests")
+def replayed(register: Register) -> dict[str, DataFrame]:
+    """The tables and ledger after the pending statements, with ``verdicts`` and ``rejected``."""
+    requests = register.pending("write_requests")
     statements, flawed_count = stage_counted(
         _statements(requests, register.ledger("write_requests")), where="flaw IS NOT NULL"
     )
@@ -203,6 +204,6 @@ def write_log_replay(
     """
     register = open_register(spark, source)
     version = publish_register(
-        register, output_dir, "write_log_replay", "write_requests", lambda: _replay(register)
+        register, output_dir, "write_log_replay", ["write_requests"], lambda: replayed(register)
     )
     return version.read("verdicts", "statement_id bigint, accepted boolean, rows_changed bigint")

@@ -48,9 +48,8 @@ def judge_quotes(register: Register, updates: DataFrame) -> DataFrame:
     return flagged.select(*updates.columns, reason.alias("reason"))
 
 
-def valid_filings(register: Register, filings: DataFrame | None = None) -> DataFrame:
-    """The complete filings of known owners in known companies, each once."""
-    filings = register.table("lot_filings") if filings is None else filings
+def valid_filings(register: Register, filings: DataFrame) -> DataFrame:
+    """The complete ``filings`` of known owners in known companies, each once."""
     complete = filings.where("shares IS NOT NULL AND filed_at IS NOT NULL")
     in_companies = complete.join(register.company_ids(), "company_id", "left_semi")
     valid = lookup(in_companies, register.owner_ids(), "owner_id", "left_semi")
@@ -58,8 +57,8 @@ def valid_filings(register: Register, filings: DataFrame | None = None) -> DataF
 
 
 def judge_filings(register: Register) -> DataFrame:
-    """Each filing once, with a ``reason``: the first test that it fails, or null."""
-    filings = register.table("lot_filings").distinct()
+    """Each pending filing once, with a ``reason``: the first test that it fails, or null."""
+    filings = register.pending("lot_filings").distinct()
     flagged = flag_members(filings, register.owner_ids().distinct(), "known_owner")
     flagged = flag_members(flagged, register.companies.select("company_id"), "known_company")
     reason = """CASE WHEN NOT known_owner THEN 'unknown_owner'

@@ -1,6 +1,7 @@
 """The few folder operations that publishing needs, on any file system Spark can reach."""
 
 import json
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,14 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int:
+    """A hash of the path, length and time of every data file at or below ``paths``."""
+    present = [path for path in paths if exists(spark, path)]
+    listing = spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+    # No content is read, so the tasks that the files' sizes would call for are not needed.
+    hashes = listing.selectExpr("xxhash64(path, length, modificationTime) AS hash")
+    tasks = spark.sparkContext.defaultParallelism
+    return hashes.coalesce(tasks).selectExpr("bit_xor(hash)").first()[0] or 0
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.fractions import wide_sum
 from stakebook.functions.lots import lot_json, parse_lot
 from stakebook.operators.groups import lookup
 from stakebook.sources import files
@@ -101,10 +102,7 @@ class Register:
         return replace(self, staged_lots=lots), unreadable
 
     def table(self, name: str) -> DataFrame:
-        """A table with its declared schema; of a feed, the rows that are not yet taken in."""
-        return self.unsettled(name, self._scan(name))
-
-    def _scan(self, name: str) -> DataFrame:
+        """All rows of a table or a feed, with its declared schema."""
         if name in self.frames:
             return self.frames[name]
         kept_as = self._kept_as(name)
@@ -130,17 +128,18 @@ class Register:
 
     def ledger(self, feed: str) -> DataFrame | None:
         """The ids of the rows of a feed that led to this state, if any did."""
-        return self._scan(LEDGERS[feed]) if LEDGERS.get(feed) in self.locations else None
+        return self.table(LEDGERS[feed]) if LEDGERS.get(feed) in self.locations else None
 
-    def unsettled(self, feed: str, rows: DataFrame) -> DataFrame:
-        """The ``rows`` of a feed that are not in its ledger."""
+    def pending(self, feed: str, rows: DataFrame | None = None) -> DataFrame:
+        """The ``rows`` of a feed, by default all, that this state has not taken in yet."""
+        rows = self.table(feed) if rows is None else rows
         ledger = self.ledger(feed)
         if ledger is None:
             return rows
         return lookup(rows, ledger, key_of(LEDGERS[feed]), "left_anti").select(rows.columns)
 
     def ledger_with(self, feed: str, taken: DataFrame) -> dict[str, DataFrame]:
-        """The ledger to publish, under its name, once the unsettled rows ``taken`` are in."""
+        """The ledger to publish, under its name, once the pending rows ``taken`` are in."""
         earlier, added = self.ledger(feed), taken.select(*COLUMNS[LEDGERS[feed]]).distinct()
         return {LEDGERS[feed]: added if earlier is None else earlier.union(added)}
 
@@ -169,16 +168,11 @@ class Register:
 
     def change_id(self, job: str, tables: Iterable[str]) -> str | None:
         """Identify a run of ``job`` on the present files of ``tables``; None for DataFrames."""
-        digest = hashlib.sha256(repr(self.limits).encode())
-        for name in sorted(tables):
-            path = self.location_of(name)
-            if path is None:
-                return None
-            digest.update(path.encode())
-            if files.exists(self.spark, path):
-                state = files.size_of(self.spark, path), files.modified_at(self.spark, path)
-                digest.update(repr(state).encode())
-        return f"{job}:{digest.hexdigest()}"
+        paths = {self.location_of(name) for name in tables}
+        if None in paths:
+            return None
+        state = self.limits, sorted(paths), files.fingerprint(self.spark, paths)
+        return f"{job}:{hashlib.sha256(repr(state).encode()).hexdigest()}"
 
     @cached_property
     def persons(self) -> DataFrame:
@@ -305,8 +299,17 @@ class Register:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        """``owner_id, company_id, shares``: the sum of each owner's long lots in each company."""
-        return self.long_lots.groupBy("owner_id", "company_id").agg(F.sum("shares").alias("shares"))
+        """``owner_id, company_id, shares``: the sum of each owner's long lots in each company.
+
+        This is for jobs that report the sum as a bigint, and fails them if it is too large for one.
+        """
+        total = F.coalesce(F.try_sum("shares"), F.raise_error("a holding exceeds 64 bits"))
+        return self.long_lots.groupBy("owner_id", "company_id").agg(total.alias("shares"))
+
+    @cached_property
+    def wide_holdings(self) -> DataFrame:
+        """Like ``holdings``, with decimal sums that no number of lots can overflow."""
+        return self.long_lots.groupBy("owner_id", "company_id").agg(wide_sum("shares"))
 
 
 Source = str | os.PathLike | Register

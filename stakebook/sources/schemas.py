@@ -20,6 +20,13 @@ ENTITY_KINDS = {
     "board_companies": "board_company",
 }
 
+# The column in which a stored table has its list, if it has one.
+LIST_COLUMNS = {
+    "board_companies": "person_ids",
+    "company_industries": "industry_names",
+    "portfolios": "company_wise_shares",
+}
+
 # The first column of a stored table is its key.
 COLUMNS = {
     "persons": {"person_id": "string", "person_name": "string"},

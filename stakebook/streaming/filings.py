@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import lookup
+from stakebook.functions.fractions import wide_sum
 from stakebook.operators.ordered import Sliced
 from stakebook.plans.holdings.shareholders import LONG_SHARES, SHORT_SHARES
 from stakebook.sources.feeds import FILING_ORDER, valid_filings
@@ -11,6 +11,7 @@ from stakebook.sources.register import Register, Source
 from stakebook.sources.schemas import schema_of
 from stakebook.sources.scratch import stage
 from stakebook.streaming.runner import Pace, StreamJob, first_deliveries
+from stakebook.streaming.tables import Buckets
 
 ALERTS_SCHEMA = (
     "owner_id string, company_id string, filing_id bigint, filed_at timestamp_ntz,"
@@ -30,7 +31,7 @@ def _crossings(register: Register, opening: DataFrame, filings: DataFrame) -> Da
     """
     crossing = stage(
         filings.groupBy(*_PAIR)
-        .agg(F.sum("shares").alias("filed"))
+        .agg(wide_sum("shares").alias("filed"))
         .join(register.issuers, "company_id")
         .join(opening, _PAIR, "left")
         .selectExpr(*_PAIR, "filed", "coalesce(shares, 0) AS opening", "num_shares div 10 AS tenth")
@@ -38,10 +39,10 @@ def _crossings(register: Register, opening: DataFrame, filings: DataFrame) -> Da
     )
     return (
         Sliced.cut(filings.join(crossing, _PAIR), _PAIR, FILING_ORDER)
-        .running_sum(so_far=F.col("shares"))
+        .running_sum(so_far=F.col("shares").cast("decimal(19, 0)"))
         .withColumn("shares_after", F.expr("opening + so_far"))
         .where("shares_after > tenth AND shares_after - shares <= tenth")
-        .select(*_PAIR, "filing_id", "filed_at", "shares_after")
+        .select(*_PAIR, "filing_id", "filed_at", F.col("shares_after").try_cast("bigint"))
     )
 
 
@@ -51,20 +52,20 @@ def stream_stake_alerts(
     """Keep ``alerts`` on the filings that lift an owner's direct holding above 10% of a company.
 
     A late filing can move a crossing to an earlier one. So valid long filings are kept in the
-    table ``filings``, and the holdings that a batch touches are worked through again.
+    table ``filings``, and the holdings that a batch touches, and only those, are read again. The
+    stream resumes only on the state of the register that it started from.
     """
     job = StreamJob(spark, source, output_dir, pace)
-    ledger = job.log_table("filings", schema_of("lot_filings"))
+    job.pin_register()
+    by_pair = Buckets(*_PAIR)
+    log = job.indexed_log("filings", schema_of("lot_filings"), by_pair)
     alerts = job.keyed_table("alerts", ALERTS_SCHEMA, _PAIR)
-    opening = stage(job.register.holdings)
+    opening = job.index("holdings", job.register.wide_holdings, by_pair)
 
     def recheck(batch_id: int, arrived: DataFrame) -> None:
-        arrived = job.register.unsettled("lot_filings", stage(arrived))
-        ledger.write(batch_id, valid_filings(job.register, arrived))
-        touched = arrived.select(*_PAIR).distinct()
-        history = lookup(ledger.read(), touched, _PAIR, "left_semi").distinct()
-        # For a small batch this is a scan, where the outer join would shuffle every holding.
-        held = opening.join(touched, _PAIR, "left_semi")
+        arrived = job.register.pending("lot_filings", stage(arrived))
+        log.write(batch_id, valid_filings(job.register, arrived))
+        held, history = by_pair.matching(opening, arrived), log.matching(arrived).distinct()
         alerts.write(batch_id, _crossings(job.register, held, history))
 
     job.run(job.feed("lot_filings").where("shares > 0"), recheck)

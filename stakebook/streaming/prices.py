@@ -9,6 +9,7 @@ from stakebook.sources.register import Source
 from stakebook.sources.schemas import schema_of
 from stakebook.sources.scratch import stage
 from stakebook.streaming.runner import Pace, StreamJob, first_deliveries
+from stakebook.streaming.tables import Buckets
 
 PRICES_SCHEMA = "company_id string, share_price float, quoted_at timestamp_ntz, update_id bigint"
 BARS_SCHEMA = (
@@ -80,15 +81,19 @@ def stream_net_worth(
 ) -> DataFrame:
     """Keep each person's ``net_worth`` at the newest prices, falling back on the stored ones.
 
-    A batch revalues only the holders of the companies that it quotes. It values them afresh
-    instead of adding differences, so that rounding errors do not build up.
+    A batch reads and revalues only the lots of those who hold a company that it quotes. It values
+    them afresh instead of adding differences, so that rounding errors do not build up. The stream
+    resumes only on the state of the register that it started from.
     """
     job = StreamJob(spark, source, output_dir, pace)
+    job.pin_register()
     register = job.register
     quotes = job.keyed_table("prices", PRICES_SCHEMA, ["company_id"])
     worth = job.keyed_table("net_worth", WORTH_SCHEMA, ["person_id"])
+    by_person, by_company = Buckets("person_id"), Buckets("company_id")
     lots = register.personal_lots.where("shares > 0")
-    lots = stage(lots.selectExpr("owner_id AS person_id", "company_id", "shares"))
+    lots = lots.selectExpr("owner_id AS person_id", "company_id", "shares")
+    lots = job.index("lots", lots, by_person)
 
     def valued(held: DataFrame) -> DataFrame:
         prices = (
@@ -108,8 +113,9 @@ def stream_net_worth(
         if worth.is_new(before=batch_id):
             worth.write(batch_id, valued(lots))
         else:
-            holders = lots.join(changed, "company_id", "left_semi").select("person_id").distinct()
-            worth.write(batch_id, valued(lots.join(holders, "person_id", "left_semi")))
+            held = job.index("holders", lots.select("company_id", "person_id"), by_company)
+            holders = stage(by_company.matching(held, changed))
+            worth.write(batch_id, valued(by_person.matching(lots, holders)))
 
     job.run(latest_quotes(job.feed("price_updates")), revalue)
     return valued(lots) if worth.is_new() else worth.read()

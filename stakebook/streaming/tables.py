@@ -1,32 +1,63 @@
 """Parquet tables that a stream writes exactly once, one folder per micro-batch."""
 
 from collections.abc import Sequence
+from itertools import chain, groupby, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import latest, union_all
+from stakebook.operators.groups import latest, lookup, union_all
 from stakebook.sources import files
 from stakebook.sources.versions import draft_of
 
 SNAPSHOT_EVERY = 16
 
+_BUCKETS = 1024
+_PAGE_ROWS = 1024
+_TIERS = ("batch", *(f"merged{level}" for level in range(1, 8)))
+
+
+class Buckets:
+    """A layout for tables of which a micro-batch needs only the rows with certain keys.
+
+    Rows are sorted by a hash of the key, in short Parquet pages, whose statistics let a scan skip
+    all but the buckets asked for.
+    """
+
+    def __init__(self, *key: str):
+        self.key = list(key)
+        self._bucket = F.pmod(F.hash(*key), F.lit(_BUCKETS)).alias("_bucket")
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        # A hot key is rebalanced over several tasks.
+        dealt = rows.drop("_bucket").select("*", self._bucket).hint("rebalance", "_bucket")
+        writer = dealt.sortWithinPartitions("_bucket").write
+        writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
+
+    def matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The rows of a scan of this layout that have the key of a row of ``wanted``."""
+        buckets = sorted(bucket for (bucket,) in wanted.select(self._bucket).distinct().collect())
+        runs = [list(run) for _, run in groupby(enumerate(buckets), lambda at: at[1] - at[0])]
+        ranges = (f"_bucket >= {run[0][1]} AND _bucket <= {run[-1][1]}" for run in runs)
+        nearby = stored.where(" OR ".join(ranges) or "false").drop("_bucket")
+        return lookup(nearby, wanted.select(self.key).distinct(), self.key, "left_semi")
+
 
 class LogTable:
     """A table to which each micro-batch adds rows."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
+        # A table has one writer, which therefore lists the folder only once.
+        self._names: list[str] | None = None
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, unless an attempt before a restart got that far already."""
-        path = self._path("batch", batch_id)
-        if files.exists(self.spark, path):
+        if files.exists(self.spark, self._path("batch", batch_id)):
             # The stream saves its state only for batches that are read to their end.
             rows.write.format("noop").mode("append").save()
-            return
-        with draft_of(self.spark, path) as draft:
-            rows.write.parquet(draft)
+        else:
+            self._add("batch", batch_id, rows)
 
     def read(self) -> DataFrame:
         """All rows written so far."""
@@ -37,15 +68,59 @@ class LogTable:
     def _path(self, kind: str, batch_id: int) -> str:
         return f"{self.folder}/{kind}-{batch_id:010d}"
 
+    def _add(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        names, path = self._listing(), self._path(kind, batch_id)
+        with draft_of(self.spark, path) as draft:
+            self._save(rows, draft)
+        self._names = [*names, path.rpartition("/")[2]]
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _listing(self) -> list[str]:
+        return self._names or files.names_in(self.spark, self.folder, "[a-z]*-*")
+
     def _ids(self, kind: str, before: int | None = None) -> list[int]:
-        names = files.names_in(self.spark, self.folder, f"{kind}-*")
-        ids = (int(name.partition("-")[2]) for name in names)
+        ids = (int(n.partition("-")[2]) for n in self._listing() if n.startswith(f"{kind}-"))
         return sorted(batch_id for batch_id in ids if before is None or batch_id < before)
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
+class IndexedLog(LogTable):
+    """A log in which the rows of some keys can be found without reading the others.
+
+    Every ``SNAPSHOT_EVERY`` batches are merged into one folder, as are that many merged folders,
+    and so on. A search thus opens a number of folders that grows with the logarithm of the age.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, buckets: Buckets):
+        super().__init__(spark, folder, f"{schema}, _bucket int")
+        self.buckets = buckets
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        super().write(batch_id, rows)
+        for tier, merged in pairwise(_TIERS):
+            if len(paths := self._unmerged()[tier]) >= SNAPSHOT_EVERY:
+                self._add(merged, batch_id, self._scan(*paths))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that have the key of a row of ``wanted``."""
+        return self.buckets.matching(self._scan(*chain(*self._unmerged().values())), wanted)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        self.buckets.write(rows, path)
+
+    def _unmerged(self) -> dict[str, list[str]]:
+        """By tier, the folders that between them hold each row once."""
+        paths, covered = {}, -1
+        for tier in reversed(_TIERS):
+            ids = [each for each in self._ids(tier) if each > covered]
+            paths[tier], covered = [self._path(tier, each) for each in ids], max([covered, *ids])
+        return paths
+
+
 class KeyedTable(LogTable):
     """A table in which each micro-batch replaces the rows that have its rows' keys.
 
@@ -60,8 +135,7 @@ class KeyedTable(LogTable):
     def write(self, batch_id: int, rows: DataFrame) -> None:
         super().write(batch_id, rows)
         if len(self._parts(before=batch_id + 1)) > SNAPSHOT_EVERY:
-            with draft_of(self.spark, self._path("snapshot", batch_id)) as draft:
-                self.read(before=batch_id + 1).write.parquet(draft)
+            self._add("snapshot", batch_id, self.read(before=batch_id + 1))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current when batch ``before`` began."""
