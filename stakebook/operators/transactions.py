@@ -1,65 +1,106 @@
 """The outcome of all-or-nothing transactions in order, without running the log in one task.
 
 Each key has a small state, a set of flags. A transaction looks at the state of its keys and
-either aborts or changes them. Two views of the log are taken in turn:
+either aborts or changes them. The log is cut into blocks, which run side by side. A block starts
+each key from a guess at what the earlier blocks leave of it, and reports its own net effect.
 
-* By key: given which transactions abort, a running window yields the state before every entry.
-* By time: the log is cut into blocks, and each task works through one block in order, starting
-  every key from the state that the first view gave it. That yields a new set of aborts.
-
-A transaction depends only on earlier ones, so this settles on exactly the serial outcome. Chains
-of dependence within a block cost nothing, and each pass carries them at least one block further.
+The first guess is that nothing aborts. After each pass the effects give better guesses, and only
+a block whose guess was wrong runs again. A transaction depends only on earlier ones, so each pass
+settles at least one more block for good, and the result is exactly the serial outcome.
 """
 
 import math
-from itertools import groupby
+from collections.abc import Collection, Mapping
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import lookup
+from stakebook.operators.groups import union_all
 from stakebook.operators.ordered import Sliced
-from stakebook.sources.scratch import stage_counted
+from stakebook.sources.scratch import stage, stage_counted, stage_measured
 
 BLOCK_ENTRIES = 200_000
+# Longer blocks take longer to run and more blocks need more passes, so both grow with the log.
+_LENGTH_PER_BLOCK = 1_000
+
+_OUTCOME = """block int, key string, serial bigint, state int,
+              incoming int, sets int, clears int, veto bigint"""
+
 
+def _among(blocks: Collection[int]) -> Column:
+    return F.expr(f"block IN ({', '.join(map(str, [-1, *blocks]))})")
 
-def _states(timeline: Sliced, aborts: DataFrame, flags: int) -> DataFrame:
-    """The entries with the ``state`` that each finds if exactly the ``aborts`` change nothing."""
-    last_writes = {
-        f"flag{bit}": F.expr(f"""CASE WHEN abort_blocks IS NOT NULL THEN NULL
-                                      WHEN sets & {1 << bit} > 0 THEN {1 << bit}
-                                      WHEN clears & {1 << bit} > 0 THEN 0 END""")
-        for bit in range(flags)
+
+def _last_writes(flags: int) -> dict[int, str]:
+    """For each flag, SQL for the value that a row gives it, or null if the row leaves it alone."""
+    return {
+        flag: f"CASE WHEN sets & {flag} > 0 THEN {flag} WHEN clears & {flag} > 0 THEN 0 END"
+        for flag in (1 << bit for bit in range(flags))
     }
-    state = " + ".join(f"coalesce(flag{bit}, initial & {1 << bit})" for bit in range(flags))
-    entries = lookup(timeline.rows, aborts, "serial", "left")
-    written = timeline.with_rows(entries).carry_forward(**last_writes)
-    return written.selectExpr("*", f"{state} AS state").drop(*last_writes)
 
 
-def _aborts(states: DataFrame) -> DataFrame:
-    """``serial, block`` for every block in which a transaction meets a state that aborts it."""
+def _hoped_effects(entries: DataFrame, flags: int) -> DataFrame:
+    """``block, key, initial, sets, clears``: each block's net effect if nothing aborts."""
+    sets = " + ".join(
+        f"coalesce(max_by({value}, if({value} IS NULL, NULL, serial)), 0)"
+        for value in _last_writes(flags).values()
+    )
+    return entries.groupBy("block", "key", "initial").agg(
+        F.expr(f"{sets} AS sets"), F.expr("bit_or(clears) AS clears")
+    )
+
+
+def _with_incoming(effects: DataFrame, flags: int) -> DataFrame:
+    """Add the state that the earlier blocks leave. A key has at most one row per block."""
+    earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    values = (
+        F.coalesce(F.last(F.expr(value), True).over(earlier), F.expr(f"initial & {flag}"))
+        for flag, value in _last_writes(flags).items()
+    )
+    return effects.withColumn("incoming", sum(values))
+
+
+def _run(entries: DataFrame, guesses: DataFrame, vetoed: Mapping[int, set[int]]) -> DataFrame:
+    """Run blocks: a ``state`` per entry, an effect per key, and a ``veto`` per aborted end.
+
+    A block's first and last transaction may reach into other blocks, and must abort there too.
+    """
 
     # Defined here so that it is shipped by value, and executors need no copy of this package.
-    def work_through(block: pa.Table) -> pa.Table:
-        current, aborted = {}, []
-        in_order = block.sort_by("serial").to_pylist()
-        for _, group in groupby(in_order, key=lambda entry: entry["serial"]):
-            entries = [(entry, current.setdefault(entry["key"], entry["state"])) for entry in group]
-            first = entries[0][0]
-            if any(entry["aborts_on"] >> state & 1 for entry, state in entries):
-                aborted.append(first)
-            elif not first["aborted_elsewhere"]:
-                for entry, state in entries:
-                    current[entry["key"]] = state & ~entry["clears"] | entry["sets"]
-        return pa.Table.from_pylist(aborted, block.select(["serial", "block"]).schema)
-
-    # A transaction larger than a block learns from the last pass how its other parts fared.
-    elsewhere = "exists(abort_blocks, other -> other != block) AS aborted_elsewhere"
-    entries = states.selectExpr("*", elsewhere).drop("abort_blocks", "initial")
-    return entries.groupBy("block").applyInArrow(work_through, "serial bigint, block int")
+    def run_block(block: tuple, log: pa.Table, keys: pa.Table) -> pa.Table:
+        log = log.sort_by("serial")
+        serials, aborts_on, sets, clears = (
+            log[name].to_pylist() for name in ("serial", "aborts_on", "sets", "clears")
+        )
+        places = pc.index_in(log["key"], keys["key"]).to_pylist()
+        current, touched = keys["incoming"].to_pylist(), [0] * len(keys)
+        found, aborted = [], set()
+        for start, stop in pairwise([*np.unique(serials, return_index=True)[1], len(log)]):
+            found += [current[place] for place in places[start:stop]]
+            if any(aborts_on[at] >> found[at] & 1 for at in range(start, stop)):
+                aborted.add(serials[start])
+            elif serials[start] not in vetoed.get(block[0].as_py(), ()):
+                for at in range(start, stop):
+                    current[places[at]] = current[places[at]] & ~clears[at] | sets[at]
+                    touched[places[at]] |= clears[at] | sets[at]
+        effects = {
+            "key": keys["key"],
+            "state": keys["initial"],
+            "incoming": keys["incoming"],
+            "sets": np.int32(current) & np.int32(touched),
+            "clears": np.int32(touched),
+        }
+        states = {"key": log["key"], "serial": log["serial"], "state": np.int32(found)}
+        vetoes = {"veto": np.int64(list(aborted & {serials[0], serials[-1]}))}
+        rows = pa.concat_tables(map(pa.table, (effects, states, vetoes)), promote_options="default")
+        return rows.append_column("block", pa.repeat(block[0], len(rows)))
+
+    blocks = entries.groupBy("block").cogroup(guesses.groupBy("block"))
+    return blocks.applyInArrow(run_block, _OUTCOME)
 
 
 def serial_states(entries: DataFrame, flags: int) -> DataFrame:
@@ -68,26 +109,42 @@ def serial_states(entries: DataFrame, flags: int) -> DataFrame:
     ``entries`` has one row per ``serial`` and ``key``. States are bit masks of at most six
     ``flags``, and ``initial`` is the key's state before the log. Bit *s* of ``aborts_on`` says that
     state *s* aborts the whole transaction; otherwise the entry ``sets`` and ``clears`` flags.
+    Only a few numbers per block leave the cluster.
     """
     entries, count = stage_counted(entries)
-    blocks = math.ceil(count / BLOCK_ENTRIES)
-    if blocks > 1:
-        by_time = Sliced.cut(entries, [], ["serial", "key"], blocks)
-        entries = by_time.rows.withColumnRenamed("_slice", "block")
-    else:
-        entries = entries.withColumn("block", F.lit(0))
-    timeline = Sliced.cut(entries, ["key"], ["serial"])
-    deciding = timeline.with_rows(timeline.rows.where("aborts_on != 0 OR sets > 0 OR clears > 0"))
-
-    # Whether another block is involved shows in the lowest and the highest of them.
-    aborts = timeline.rows.selectExpr("serial", "array(block, block) AS abort_blocks").limit(0)
-    while True:
-        found = _aborts(_states(deciding, aborts, flags)).groupBy("serial")
-        found = found.agg(F.array(F.min("block"), F.max("block")).alias("abort_blocks"))
-        compared, revised = stage_counted(
-            found.join(aborts.toDF("serial", "before"), "serial", "full"),
-            where="abort_blocks IS DISTINCT FROM before",
+    wanted = math.ceil(max(1, count / BLOCK_ENTRIES, math.sqrt(count / _LENGTH_PER_BLOCK)))
+    entries = Sliced.cut(entries, [], ["serial", "key"], wanted).rows
+    entries = entries.withColumnRenamed("_slice", "block")
+
+    ends = entries.groupBy("block").agg(F.min("serial"), F.max("serial")).collect()
+    ends = {block: {first, last} for block, first, last in ends}
+    guesses = stage(_with_incoming(_hoped_effects(entries, flags), flags))
+    raised: dict[int, set[int]] = {}
+    vetoed: dict[int, set[int]] = {block: set() for block in ends}
+    due, passes = set(ends), []
+    while due:
+        outcome, measured = stage_measured(
+            _run(entries.where(_among(due)), guesses.where(_among(due)), vetoed),
+            vetoes=F.expr("collect_list(if(veto IS NULL, NULL, array(block, veto)))"),
+        )
+        passes.append((outcome, due))
+        raised = {serial: blocks - due for serial, blocks in raised.items()}
+        for block, serial in measured["vetoes"]:
+            raised.setdefault(serial, set()).add(block)
+
+        effects = outcome.where("incoming IS NOT NULL").withColumnRenamed("state", "initial")
+        effects = guesses.where(~_among(due)).unionByName(effects.select(guesses.columns))
+        guesses, measured = stage_measured(
+            _with_incoming(effects.withColumnRenamed("incoming", "guessed"), flags),
+            wrong=F.expr("collect_set(if(incoming = guessed, NULL, block))"),
         )
-        aborts = compared.where("abort_blocks IS NOT NULL").drop("before")
-        if not revised or blocks <= 1:
-            return _states(timeline, aborts, flags).select("serial", "key", "state")
+        guesses, before = guesses.drop("guessed"), vetoed
+        vetoed = {b: {s for s in ends[b] if raised.get(s, set()) - {b}} for b in ends}
+        due = {*measured["wrong"], *(block for block in ends if vetoed[block] != before[block])}
+
+    states, superseded = [entries.selectExpr("serial", "key", "initial AS state").limit(0)], set()
+    for outcome, ran in reversed(passes):
+        final = outcome.where(_among(ran - superseded) & F.isnotnull("serial"))
+        states.append(final.select("serial", "key", "state"))
+        superseded |= ran
+    return union_all(states)

@@ -55,6 +55,24 @@ def test_chain_of_inserts_that_each_clash_with_the_one_before(spark, tmp_path):
     assert_same_rows(verdicts, [(n, n % 2 == 0, 0 if n % 2 else 2) for n in range(2000)])
 
 
+def test_only_a_block_that_started_from_a_wrong_state_runs_again(spark, monkeypatch):
+    # Entry 0 aborts, and so fails to set the flag that would abort entry 399. The rest are alone.
+    entries = [(n, str(n), 0, 0, 1, 0) for n in range(1, 399)]
+    entries += [(0, "shared", 0, 0b01, 1, 0), (399, "shared", 0, 0b10, 1, 0)]
+    schema = "serial long, key string, initial int, aborts_on long, sets int, clears int"
+    passes, run = [], transactions._run
+
+    def recorded(due, *others):
+        passes.append({block for (block,) in rows_of(due.select("block"))})
+        return run(due, *others)
+
+    monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 100)
+    monkeypatch.setattr(transactions, "_run", recorded)
+    states = transactions.serial_states(spark.createDataFrame(entries, schema), flags=1)
+    assert_same_rows(states, [entry[:3] for entry in entries])
+    assert passes == [{0, 1, 2, 3}, {3}]
+
+
 def test_a_statement_that_spans_blocks_fails_as_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 15)
     ids = [f"p{number:02}" for number in range(20)]
