@@ -133,5 +133,6 @@ class TokenFile:
         if len(continuing):
             (before_block,) = self._section(f"directory{level}", block, block + 1)
             rank = int(before_block) + np.count_nonzero(marks[:skipped])
-            values[continuing] |= self._values(level + 1, rank, rank + len(continuing)) << _CHUNK_BITS
+            higher = self._values(level + 1, rank, rank + len(continuing))
+            values[continuing] |= higher << _CHUNK_BITS
         return values

@@ -6,7 +6,7 @@ corpus may share one too, so the lists are closed in steps that never spell out
 1. Documents with the same set of shingles become one node.
 2. Each node is compared with the most central node of each of its lists. That joins a crowd of
    near copies in linear time, and a list whose nodes are now all in one class is finished.
-3. A long list that is still open loses the nodes that have too many shingles of their own to
+3. A list that is still open loses the nodes that have too many shingles of their own to
    resemble any other. That clears the lists of a passage shared by unrelated documents.
 4. What remains is compared across classes, in tiles of bounded size that return only merges.
 
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from stakebook.llm.shingles import Resemblance
 from stakebook.llm.tables import keep_rows, row_key, with_texts
 from stakebook.llm.workers import over_texts
-from stakebook.operators.graphs import connected_components
+from stakebook.operators.graphs import component_labels
 from stakebook.operators.groups import lookup
 from stakebook.operators.ordered import Sliced
 from stakebook.operators.tiles import tiled_join
-from stakebook.sources.scratch import stage, stage_counted, stage_measured, stage_result
+from stakebook.sources.scratch import stage, stage_counted, stage_result
 
 BLOCK_NODES = 256
 _SHINGLES_PER_NODE = 4096
@@ -135,13 +135,12 @@ def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _open_lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists that span several classes, with the list's length and smallest set."""
+    """The postings of lists that span several classes, with the size of their smallest set."""
     lists = postings.groupBy("key").agg(
         F.expr("min(label) != max(label) AS open"),
-        F.count("*").alias("length"),
         F.min("n_shingles").alias("smallest"),
     )
-    return lookup(postings.drop("length", "smallest"), lists.where("open").drop("open"), "key")
+    return lookup(postings.drop("smallest"), lists.where("open").drop("open"), "key")
 
 
 def _without_loners(postings: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -223,14 +222,11 @@ def _remaining_links(
     postings: DataFrame, texts: DataFrame, sketch: Sketch, block_nodes: int
 ) -> DataFrame:
     """``source, target``: labels of classes that a pair of nodes in some list still joins."""
-    measures = {"count": F.count("*"), "longest": F.max("length")}
-    postings, found = stage_measured(_open_lists(postings), **measures)
-    if found["count"] and found["longest"] > block_nodes:
-        long = F.col("length") > block_nodes
-        thinned = _without_loners(postings.where(long), texts, sketch.resemblance)
-        postings = _open_lists(stage(postings.where(~long).unionByName(thinned)))
-        postings, found = stage_measured(postings, **measures)
-    if not found["count"]:
+    postings, count = stage_counted(_open_lists(postings))
+    if count:
+        thinned = stage(_without_loners(postings, texts, sketch.resemblance))
+        postings, count = stage_counted(_open_lists(thinned))
+    if not count:
         return postings.selectExpr("label AS source", "label AS target")
     members = _tile_members(stage(_in_blocks(postings, block_nodes)))
     tiles = lookup(members, texts, "node").groupBy("low", "high")
@@ -240,9 +236,7 @@ def _remaining_links(
 
 def _components(links: DataFrame) -> DataFrame:
     links, count = stage_counted(links)
-    if not count:
-        return links.toDF("node", "component")
-    return stage(connected_components(links).select("node", "component"))
+    return (component_labels(links) if count else links).toDF("node", "component")
 
 
 def _classes(docs: DataFrame, sketch: Sketch, block_nodes: int) -> DataFrame:

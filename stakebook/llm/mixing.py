@@ -35,7 +35,8 @@ def cyclic_weights(cycle: Sequence[float]) -> Weights:
     """The weights of ``cycle`` over and over, along the sources by code point, null last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        lined_up = Sliced.cut(sources.withColumn("last", F.isnull("source")), [], ["last", "source"])
+        marked = sources.withColumn("last", F.isnull("source"))
+        lined_up = Sliced.cut(marked, [], ["last", "source"])
         turn = ((F.col("place") - 1) % len(cycle)).cast("int")
         weight = F.get(F.lit([float(each) for each in cycle]), turn).alias("weight")
         return lined_up.running_sum(place=F.lit(1)).select(*sources.columns, weight)

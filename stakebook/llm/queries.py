@@ -103,7 +103,9 @@ def content_sort_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_documents(spark, sf_dir), keep="largest")
 
 
-def addressable_tokens(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def addressable_tokens(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all token ids, by default to scratch space, and list what the files then hold."""
     folder = output_dir or scratch_path(spark)
     write_token_files(read_documents(spark, sf_dir), folder, vocabulary_path(TOKENIZER))

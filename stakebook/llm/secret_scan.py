@@ -37,7 +37,7 @@ SHAPES = {
 # Strings that look random but give nothing away.
 _WORD = "(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z]))"
 _HARMLESS = {
-    "hex digest": "(?:0x)?(?i:" + "|".join(f"[0-9a-f]{{{n}}}" for n in (32, 40, 56, 64, 96, 128)) + ")",
+    "hex digest": "|".join(f"(?:0x)?[0-9a-fA-F]{{{n}}}" for n in (32, 40, 56, 64, 96, 128)),
     "named digest": "(?i:md5|sha-?(?:1|224|256|384|512))[-_].+",
     "content address": "Qm[1-9A-HJ-NP-Za-km-z]{44}|baf[a-z2-7]{56}",
     "UUID": "(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})",

@@ -79,9 +79,10 @@ def write_token_files(
         raise OutputConflictError(f"{folder} already holds token files")
     ship_library(spark)
     block_bytes = min(BLOCK_BYTES, text_bytes_per_file)
+    blocks_per_file = text_bytes_per_file // block_bytes
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in batched(text_blocks(batches, block_bytes), text_bytes_per_file // block_bytes):
+        for blocks in batched(text_blocks(batches, block_bytes), blocks_per_file):
             encode = encoder_for(tokenizer_path).encode
             ids, bounds = zip(*(encode(block["text"], end_id) for block in blocks))
             ids, bounds = np.concatenate(ids), np.concatenate([[0], *map(np.diff, bounds)]).cumsum()
