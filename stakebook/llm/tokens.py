@@ -1,11 +1,12 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library.
 
 The library encodes about a megabyte a second, yet a corpus repeats the same words all the time.
-Where a tokenizer discards white space, a text's ids are those of its words one after another, so
-each executor encodes a word once and remembers it.
+Where a tokenizer discards white space and splits off punctuation, a text's ids are those of its
+words one after another, so each executor encodes a word once and remembers it.
 """
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -16,10 +17,22 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 4 << 20
 
+_ID_LISTS = pa.list_(pa.uint32())
 _MEMO_WORDS = 750_000
 _MEMO_WORD_BYTES = 48
-_CALL_SIZE = 2048
-_PROBE = "One two,  three\n\n4 five\t's é 中文 . "
+_CALL_SIZE = 256
+
+# Latin and Cyrillic letters that a tokenizer treats alike wherever they stand.
+_CODE_POINTS = [*range(0x80), *range(0xC0, 0x100), *range(0x410, 0x450)]
+_LETTERS = "".join(filter(str.isalpha, map(chr, _CODE_POINTS)))
+_LETTERS_AND_TAIL = f"^(?P<letters>[{_LETTERS}]+)(?P<tail>[[:punct:]]*)$"
+_PROBE = " ".join(
+    [
+        "One two,  THREE\n\n4 five\t's é 中文 . ",
+        *(f"{letter} {letter}a{letter}" for letter in _LETTERS),
+        *(f"word{mark} Word{mark}{mark}." for mark in string.punctuation),
+    ]
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -35,7 +48,10 @@ def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class Encoder:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
+
+    It goes ``by_word`` only if that gives the tokenizer's own ids on a text of tricky cases.
+    """
 
     def __init__(self, path: str):
         # Spark already runs one worker per core.
@@ -43,33 +59,38 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
         self._memo = self._entries(pa.array([], pa.string()))
-        self.by_word = self._discards_white_space()
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = pa.array([_PROBE, *(f"{token} a{token}b" for token in added)])
+        self.by_word = self._word_by_word(probes) == self._whole(probes)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the bounds between the texts."""
-        if self.by_word:
-            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            coded = words.flatten().dictionary_encode()
-            lists = self._recall(coded.dictionary).take(coded.indices)
-            bounds = lists.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            lists = self._call_tokenizer(texts)
-            bounds = lists.offsets.to_numpy()
+        lists = self._word_by_word(texts) if self.by_word else self._whole(texts)
+        # Arrow would otherwise hold on to several times the block in freed working memory.
+        pa.default_memory_pool().release_unused()
+        bounds = lists.offsets.to_numpy()
         ids = np.insert(lists.flatten().to_numpy(), bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
-    def _call_tokenizer(self, texts: pa.Array) -> pa.ListArray:
-        kind = pa.list_(pa.uint32())
-        parts = [pa.array([], kind)]
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], _ID_LISTS)]
         for first in range(0, len(texts), _CALL_SIZE):
             some = texts[first : first + _CALL_SIZE].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], kind))
+            parts.append(pa.array([each.ids for each in encoded], _ID_LISTS))
         return pa.concat_arrays(parts)
 
-    def _entries(self, words: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch({"word": words, "ids": self._call_tokenizer(words)})
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        letters, tails = pc.extract_regex(words.dictionary, _LETTERS_AND_TAIL).flatten()
+        halves = pa.concat_arrays([pc.coalesce(letters, words.dictionary), tails.fill_null("")])
+        halves = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel()).dictionary_encode()
+        of_halves = self._recall(halves.dictionary).take(halves.indices)
+        of_words = _joined(of_halves, np.arange(0, len(halves) + 1, 2)).take(words.indices)
+        return _joined(of_words, split.offsets)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The memo keeps the short words that were used last."""
@@ -82,10 +103,29 @@ class Encoder:
         current = pa.concat_batches([known, new])
         return current["ids"].take(pc.index_in(words, current["word"]))
 
-    def _discards_white_space(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        whole, apart = (self._call_tokenizer(pa.array(t)) for t in ([_PROBE], _PROBE.split()))
-        return whole.flatten() == apart.flatten() and all(t.split() == [t] for t in added)
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        """``word, ids``. Plain letters skip normalizing and splitting, which cost the most."""
+        is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$")
+        plain, others = words.filter(is_plain), words.filter(pc.invert(is_plain))
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for word in plain.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            bounds.append(len(ids))
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(ids, pa.uint32())), self._whole(others)]
+        words = pa.concat_arrays([plain, others])
+        return pa.record_batch({"word": words, "ids": pa.concat_arrays(lists)})
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        if splitter is None:
+            return letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter))
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """One list for all the ``lists`` between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
 @lru_cache(maxsize=1)
