@@ -1,16 +1,60 @@
 """Comparing names the way a reader does, rather than byte by byte."""
 
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Words for legal forms, and the abbreviation that each is compared as.
+LEGAL_FORMS = {
+    "aktiengesellschaft": "ag",
+    "company": "co",
+    "corporation": "corp",
+    "incorporated": "inc",
+    "limited": "ltd",
+}
+
+# Accents, and the voicing marks of kana.
+_MARKS = r"[\p{InCombiningDiacriticalMarks}\x{3099}\x{309A}]"
+# Blocks with letters that decompose: Latin to Cyrillic, their extensions, kana, and full width.
+_BLOCKS = range(0xC0, 0x500), range(0x1E00, 0x2000), range(0x3040, 0x3100), range(0xFF00, 0xFFA0)
+
+
+@cache
+def _base_letters() -> dict[str, str]:
+    """The letter that remains of each one that decomposes into a letter and marks."""
+    bases = {}
+    for letter in (chr(code) for block in _BLOCKS for code in block):
+        base, *marks = unicodedata.normalize("NFKD", letter)
+        if base != letter and all(map(unicodedata.combining, marks)):
+            bases[letter] = base
+    return bases
+
+
+def _as_jamo(character: Column) -> Column:
+    """A Hangul syllable as its two or three letters, by the arithmetic of the Unicode standard."""
+    index = F.ascii(character) - 0xAC00
+
+    def letter(first: int, count: int, place: Column) -> Column:
+        letters = F.lit("".join(map(chr, range(first, first + count))))
+        return F.when(place >= 0, F.substr(letters, place.cast("int") + 1, F.lit(1)))
+
+    lead, vowel = letter(0x1100, 19, index / 588), letter(0x1161, 21, index % 588 / 28)
+    spelled = F.concat_ws("", lead, vowel, letter(0x11A8, 27, index % 28 - 1))
+    return F.when(index.between(0, 19 * 588 - 1), spelled).otherwise(character)
+
 
 def name_key(name: str) -> Column:
     """The words of a non-null name, whatever their order, case, accents and Unicode form.
 
-    Spark has no function for Unicode normalization, but ships a library that does it. The call is
-    slow, so names in plain ASCII skip it.
+    Legal forms are abbreviated, and "and" is dropped like the ampersand.
     """
-    stripped = f"java_method('org.apache.commons.lang3.StringUtils', 'stripAccents', {name})"
-    plain = F.expr(f"if(octet_length({name}) = length({name}), {name}, {stripped})")
-    words = F.array_remove(F.split(F.lower(plain), r"[\s\p{Z}\p{P}]+"), "")
-    return F.array_join(F.sort_array(words), " ")
+    bases = _base_letters()
+    plain = F.translate(name, "".join(bases), "".join(bases.values()))
+    hangul = F.array_join(F.transform(F.split(plain, ""), _as_jamo), "")
+    plain = F.when(F.col(name).rlike(r"\p{InHangulSyllables}"), hangul).otherwise(plain)
+    words = F.split(F.regexp_replace(F.lower(plain), _MARKS, ""), r"[\s\p{Z}\p{P}]+")
+    short = F.create_map(*(F.lit(word) for pair in LEGAL_FORMS.items() for word in pair))
+    words = F.transform(words, lambda word: F.coalesce(F.try_element_at(short, word), word))
+    return F.array_join(F.sort_array(F.filter(words, lambda word: ~word.isin("", "and"))), " ")

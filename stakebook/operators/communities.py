@@ -8,39 +8,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import lookup
-from stakebook.sources.scratch import stage
+from stakebook.sources.scratch import free, stage_measured
 
 
-def _best(choices: DataFrame, side: str, appeal: str) -> DataFrame:
-    """Stage each node's most appealing community. A tiny hashed term breaks ties repeatably."""
-    return stage(
+def _best(choices: DataFrame, side: str, appeal: str) -> tuple[DataFrame, float]:
+    """Stage each node's most appealing community, and total those appeals.
+
+    A tiny hashed term breaks ties repeatably.
+    """
+    chosen, measured = stage_measured(
         choices.groupBy(side, F.col(f"{side}_degree").alias("degree")).agg(
-            F.expr(f"max_by(community, {appeal} + xxhash64(community) * 1e-26) AS community")
-        )
+            F.expr(f"max_by(community, {appeal} + xxhash64(community) * 1e-26) AS community"),
+            F.expr(f"max({appeal}) AS appeal"),
+        ),
+        total=F.sum("appeal"),
     )
+    return chosen, measured["total"] or 0
+
 
+def _adopt(
+    edges: DataFrame, edge_count: int, labels: DataFrame, side: str
+) -> tuple[DataFrame, float]:
+    """Let each node of ``side`` join the community it has most edges to, beyond chance.
 
-def _adopt(edges: DataFrame, edge_count: int, labels: DataFrame, side: str) -> DataFrame:
-    """Let each node of ``side`` join the community it has most edges to, beyond chance."""
+    Also returns the number of such edges beyond chance, which is the modularity times all edges.
+    """
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offers = lookup(labels.drop("degree"), volumes, "community")
+    offers = lookup(labels.drop("degree", "appeal"), volumes, "community")
     appeal = f"count - {side}_degree * (volume / {edge_count}D)"
     votes = edges.join(offers, labels.columns[0])
     if side == "member":
         # One shuffle serves both groupings. Items need two, as one item may be on most edges.
         votes = votes.repartition("member")
-    return _best(votes.groupBy(side, f"{side}_degree", "community", "volume").count(), side, appeal)
+    choices = votes.groupBy(side, f"{side}_degree", "community", "volume").count()
+    found = _best(choices, side, appeal)
+    free(labels)
+    return found
 
 
-def member_communities(edges: DataFrame, edge_count: int, passes: int) -> DataFrame:
+def member_communities(edges: DataFrame, edge_count: int, tolerance: float = 0.01) -> DataFrame:
     """``member, degree, community``, each community being named after one of its items.
 
+    No pass lowers the modularity, which cannot exceed 1. The labels have settled once a pass
+    raises it by no more than ``tolerance``.
+
     ``edges`` has the ``edge_count`` distinct ``member, item`` pairs with ``member_degree`` and
     ``item_degree``, and is read twice per pass. The edges of any one member must fit a task.
     """
     # Every item starts as a community of its own, so a member first joins its rarest item's.
-    members = _best(edges.withColumnRenamed("item", "community"), "member", "-item_degree")
-    for _ in range(passes - 1):
-        items = _adopt(edges, edge_count, members, "item")
-        members = _adopt(edges, edge_count, items, "member")
-    return members
+    members, _ = _best(edges.withColumnRenamed("item", "community"), "member", "-item_degree")
+    before = 0.0
+    while True:
+        items, _ = _adopt(edges, edge_count, members, "item")
+        members, reached = _adopt(edges, edge_count, items, "member")
+        if reached - before <= tolerance * edge_count:
+            return members.drop("appeal")
+        before = reached

@@ -1,9 +1,11 @@
 """Telling rows that are one real person or company from rows that merely share a name.
 
-Rows are candidates if their names agree once spelling is set aside. A name alone never merges
-them: they must also share a *trace* in the register, which for persons is a board or a held
-company, and for companies a director or a held company. A trace counts only if so few entities
-leave it that the bearers of one name are unlikely to share it by chance.
+Two names are *alike* if they agree, but for one slip of the pen, once spelling and legal form are
+set aside. A name alone never merges rows: they must also share *traces* in the register, which
+for persons are boards and held companies, and for companies directors and held companies.
+
+A trace weighs the more the fewer entities leave it, and the weights of all shared traces add up.
+The more rows bear a name, the more weight it takes to rule out chance among them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +14,85 @@ from pyspark.sql import functions as F
 from stakebook.functions.names import name_key
 from stakebook.operators.graphs import connected_components
 from stakebook.operators.groups import lookup, union_all, with_group_totals
+from stakebook.operators.ordered import Sliced
+from stakebook.operators.tiles import tiled_join
 from stakebook.plans.entities.hierarchy import named_entities
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage, stage_measured
 
 _ENTITY = ["entity_kind", "entity_id"]
-_TRACE = ["entity_kind", "relation", "other_id"]
+_NAME = ["entity_kind", "name_key"]
+_TRACE = ["entity_kind", "trace"]
+
+# In a shorter name, another letter makes another name. Twice the usual limit bounds the search.
+_SLIP_LENGTHS = 6, 100
+
+
+def _alike_names(names: DataFrame) -> DataFrame:
+    """``entity_kind, name_key, other_key`` for each name with itself and with those like it.
+
+    Names that differ by one letter added, changed or moved are equal once each loses a letter.
+    """
+    shortened = """explode(array_distinct(transform(
+        sequence(0, length(name_key)), at -> left(name_key, at) || substring(name_key, at + 2)
+    ))) AS shortened"""
+    digits = "regexp_replace(name_key, '[^0-9]', '') AS digits"
+    variants = names.where(F.length("name_key").between(*_SLIP_LENGTHS))
+    variants = variants.selectExpr(*_NAME, digits, shortened)
+    others = variants.withColumnRenamed("name_key", "other_key")
+    slips = variants.join(others, ["entity_kind", "digits", "shortened"])
+    slips = slips.where("levenshtein(name_key, other_key, 2) > 0").select(*_NAME, "other_key")
+    return stage(slips.distinct().union(names.select(*_NAME, "name_key")))
 
 
-def _traces(register: Register) -> DataFrame:
-    """``entity_kind, entity_id, relation, other_id``. An owner's lots count for either kind."""
-    seats = register.directorships
-    return union_all(
-        frame.toDF(*_ENTITY, "relation", "other_id")
+def _weighted_traces(register: Register, entities: DataFrame, population: dict) -> DataFrame:
+    """Each entity's shared traces; ``weight`` is minus the log of the odds that another has it."""
+    seats, lots = register.directorships, register.long_lots
+    either_kind = "explode(array('person', 'company'))"
+    found = union_all(
+        frame.toDF(*_ENTITY, "trace")
         for frame in (
-            seats.selectExpr("'person'", "person_id", "'board'", "company_id"),
-            seats.selectExpr("'company'", "company_id", "'board'", "person_id"),
-            register.holdings.selectExpr(
-                "explode(array('person', 'company'))", "owner_id", "'holding'", "company_id"
-            ),
+            seats.selectExpr("'person'", "person_id", "'board ' || company_id"),
+            seats.selectExpr("'company'", "company_id", "'director ' || person_id"),
+            lots.selectExpr(either_kind, "owner_id", "'lot ' || company_id"),
+        )
+    )
+    traces = stage(lookup(found, entities.select(_ENTITY), _ENTITY, "left_semi").distinct())
+    of_kind = f"if(entity_kind = 'person', {population['person']}D, {population['company']}D)"
+    weights = traces.groupBy(*_TRACE).count().where("count > 1")
+    weights = weights.selectExpr(*_TRACE, f"ln({of_kind} / (count - 1)) AS weight")
+    return lookup(traces, weights, _TRACE)
+
+
+def _matching_pairs(traces: DataFrame, alike: DataFrame) -> DataFrame:
+    """``entity_kind, entity_id, other_id`` for rows with alike names and enough in common.
+
+    The rarest trace that such a pair shares must, with all the commoner ones, reach the weight
+    ``needed``. Only those traces are joined on, so a widely held company pairs up nobody.
+    """
+    ordered = Sliced.cut(traces, _ENTITY, ["weight", "trace"])
+    leading = ordered.running_sum(at_most=F.col("weight")).where("at_most >= needed")
+    leading = stage(leading.select(*_TRACE, "name_key", "entity_id", "needed", "total"))
+    others = leading.toDF(*_TRACE, "other_key", "other_id", "other_needed", "other_total")
+    candidates = stage(
+        tiled_join(leading.join(alike, _NAME), others, [*_TRACE, "other_key"])
+        .where("entity_id > other_id")
+        .selectExpr(
+            *_ENTITY,
+            "other_id",
+            "greatest(needed, other_needed, least(total, other_total) / 2) AS needed",
         )
+        .distinct()
+    )
+    weights = ordered.rows.select(*_ENTITY, "trace", "weight")
+    held_too = weights.selectExpr(*_TRACE, "entity_id AS other_id")
+    return (
+        tiled_join(candidates, weights, _ENTITY)
+        .join(held_too, [*_TRACE, "other_id"], "left_semi")
+        .groupBy(candidates.columns)
+        .agg(F.sum("weight").alias("shared"))
+        .where("shared >= needed")
+        .select(*_ENTITY, "other_id")
     )
 
 
@@ -40,38 +101,44 @@ def entity_resolution(spark: SparkSession, source: Source, max_chance: float = 0
 
     ``verdict`` is ``duplicate`` if other rows are the same entity (``rows`` counts them all),
     ``namesake`` if others only bear the name, else ``unique``. ``max_chance`` bounds the odds that
-    a row shares a trace with one of its namesakes by accident; lower it to merge less.
+    a row shares its traces with some bearer of a like name by accident; lower it to merge less.
+    Large portfolios always overlap a little, so the shared traces must also make half the weight
+    of the row that has less.
     """
     register = open_register(spark, source)
     entities, population = stage_measured(
-        with_group_totals(
-            stage(named_entities(register).withColumn("name_key", name_key("entity_name"))),
-            ["entity_kind", "name_key"],
-            name_group=(F.min, "entity_id"),
-            bearers=(F.sum, F.lit(1)),
-        ).drop("name_key"),
+        named_entities(register).withColumn("name_key", name_key("entity_name")),
         person=F.expr("count_if(entity_kind = 'person')"),
         company=F.expr("count_if(entity_kind = 'company')"),
     )
-    traces = stage(_traces(register).join(entities.drop("entity_name"), _ENTITY))
-    sharers = traces.groupBy(*_TRACE).agg(F.count("*").alias("sharers"))
-    of_kind = f"if(entity_kind = 'person', {population['person']}D, {population['company']}D)"
-    telling = lookup(traces.where("bearers > 1"), sharers, _TRACE).where(
-        f"(bearers - 1D) * (sharers - 1) <= {max_chance}D * ({of_kind} - 1)"
+    names = stage(entities.groupBy(*_NAME).agg(F.count("*").alias("bearers")))
+    alike = _alike_names(names)
+    demands = (
+        alike.join(names.withColumnRenamed("name_key", "other_key"), ["entity_kind", "other_key"])
+        .groupBy(*_NAME)
+        .agg(F.expr("sum(bearers) - 1 AS rivals"))
+        .where("rivals > 0")
+        .selectExpr(*_NAME, f"ln(rivals / {max_chance}D) AS needed")
     )
-    # Each row is tied to the first row with its name and trace, so that no group is paired up.
-    ties = (
-        with_group_totals(stage(telling), [*_TRACE, "name_group"], first_id=(F.min, "entity_id"))
-        .where("entity_id != first_id")
-        .selectExpr(
-            "struct(entity_kind, entity_id) AS source",
-            "struct(entity_kind, first_id AS entity_id) AS target",
-        )
+    contested = lookup(entities.drop("entity_name"), demands, _NAME)
+    traces = stage(lookup(_weighted_traces(register, entities, population), contested, _ENTITY))
+
+    # Rows with the very same name and traces are tied to the first of them, which stands for all.
+    profiles = traces.groupBy(*_ENTITY, "name_key", "needed").agg(
+        F.sum("weight").alias("total"), F.bit_xor(F.xxhash64("trace")).alias("profile")
+    )
+    profiles = stage(profiles.where("total >= needed"))
+    profiles = with_group_totals(profiles, [*_NAME, "profile"], other_id=(F.min, "entity_id"))
+    firsts = profiles.where("entity_id = other_id").select(*_ENTITY, "total")
+    copies = profiles.where("entity_id != other_id").select(*_ENTITY, "other_id")
+    ties = copies.union(_matching_pairs(lookup(traces, firsts, _ENTITY), alike)).selectExpr(
+        "struct(entity_kind, entity_id) AS source",
+        "struct(entity_kind, other_id AS entity_id) AS target",
     )
     merged = connected_components(ties).selectExpr(
         "node.*", "component.entity_id AS first_id", "size"
     )
-    return entities.join(merged, _ENTITY, "left").selectExpr(
+    return lookup(entities, names, _NAME).join(merged, _ENTITY, "left").selectExpr(
         *_ENTITY,
         "entity_name",
         "coalesce(first_id, entity_id) AS resolved_id",

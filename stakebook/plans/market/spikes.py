@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import lookup
+from stakebook.operators.ordered import Sliced
 from stakebook.sources.feeds import sound_quotes
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.scratch import stage
 
-# Of two quotes that disagree, either could be the wrong one.
-_FEWEST_QUOTES = 3
-# The median comes from a mergeable sketch, and lies within 1/accuracy of the middle rank.
-_MEDIAN_ACCURACY = 1000
+_PERIOD = ["company_id", "month"]
 
 
 def price_spikes(spark: SparkSession, source: Source, factor: float = 10.0) -> DataFrame:
@@ -19,29 +17,29 @@ def price_spikes(spark: SparkSession, source: Source, factor: float = 10.0) -> D
 
     A misplaced decimal point or a price in cents is finite and positive, so the merges and
     streams accept it, and every holder's worth jumps with it. Run this before merging a feed.
+
+    ``usual_price`` is the exact median; of an even number of quotes, the mean of the middle two.
+    Only a month whose prices lie over ``factor`` apart can have a spike, so only those are sorted.
     """
     register = open_register(spark, source)
     quotes = sound_quotes(register.table("price_updates"))
     quotes = quotes.withColumn("month", F.expr("trunc(date(quoted_at), 'month')"))
-
-    def far_off(price: str) -> str:
-        return f"({price} > usual_price * {factor}D OR {price} * {factor}D < usual_price)"
-
     disturbed = stage(
-        quotes.distinct()
-        .groupBy("company_id", "month")
-        .agg(
-            F.percentile_approx("share_price", 0.5, _MEDIAN_ACCURACY).alias("usual_price"),
-            F.min("share_price").alias("lowest"),
-            F.max("share_price").alias("highest"),
-            F.count("*").alias("quotes"),
-        )
-        .where(f"quotes >= {_FEWEST_QUOTES} AND ({far_off('lowest')} OR {far_off('highest')})")
+        quotes.groupBy(*_PERIOD)
+        .agg(F.expr(f"max(share_price) > min(share_price) * {factor}D AS wide"))
+        .where("wide")
         .join(register.company_ids(), "company_id", "left_semi")
     )
+    suspects = stage(lookup(quotes, disturbed, _PERIOD, "left_semi").distinct())
+    ranked = Sliced.cut(suspects, _PERIOD, ["share_price", "update_id"]).running_sum(place=F.lit(1))
+    medians = (
+        lookup(ranked, suspects.groupBy(*_PERIOD).count(), _PERIOD)
+        .where("2 * place - count BETWEEN 0 AND 2")
+        .groupBy(*_PERIOD)
+        .agg(F.avg("share_price").alias("usual_price"))
+    )
     return (
-        lookup(quotes, disturbed, ["company_id", "month"])
-        .where(far_off("share_price"))
+        lookup(suspects, medians, _PERIOD)
+        .where(f"share_price > usual_price * {factor}D OR share_price * {factor}D < usual_price")
         .select("update_id", "company_id", "quoted_at", "share_price", "usual_price")
-        .distinct()
     )

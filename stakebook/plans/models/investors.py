@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.errors import NotSettledError
 from stakebook.functions.prices import is_valid_price, market_value
 from stakebook.operators.groups import lookup
 from stakebook.operators.similarity import similar_sets
@@ -17,14 +18,37 @@ _FEATURES = {"size": "ln(net_worth)", "breadth": "ln(companies)", "focus": "top_
 
 # A spread this small is rounding noise, and the feature is taken as constant.
 _NO_SPREAD = 1e-12
-# In standard deviations: training ends once no centre moves farther than this.
-_SETTLED_MOVE = 0.02
+# In standard deviations, per attempt: training pauses once no centre moves farther than this.
+_SETTLED_MOVES = (0.02, 0.002, 0.0002, 0.0)
+# A segmentation has settled if this share of persons lies nearest the mean of their own segment.
+_SETTLED_SHARE = 0.97
+
+
+def _is_settled(assigned: DataFrame, segments: int) -> bool:
+    """Whether no segment is left idle, and nearly all persons would stay where they are."""
+    averages = (F.avg(F.col("point")[axis]) for axis in range(len(_FEATURES)))
+    means = dict(assigned.groupBy("segment").agg(F.array(*averages)).collect())
+
+    def distance(mean: list[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - ({at!r}D), 2)" for axis, at in enumerate(mean))
+
+    choices = ", ".join(f"({distance(means[each])} AS gap, {each} AS segment)" for each in means)
+    staying, widest_gap = (
+        assigned.selectExpr("segment", f"array_min(array({choices})) AS nearest")
+        .selectExpr("avg(int(segment = nearest.segment))", "max(nearest.gap)")
+        .first()
+    )
+    return staying >= _SETTLED_SHARE and (len(means) == segments or widest_gap < _NO_SPREAD)
 
 
 def investor_segments(
     spark: SparkSession, source: Source, segments: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Persons clustered by k-means on the size, breadth and concentration of their portfolios."""
+    """Persons clustered by k-means on the size, breadth and concentration of their portfolios.
+
+    A clustering that has not settled is tried again, longer and from another start. If none
+    settles, ``NotSettledError`` is raised.
+    """
     register = open_register(spark, source)
     investors, measured = stage_measured(
         lookup(register.long_lots, register.prices.where(is_valid_price()), "company_id")
@@ -50,9 +74,14 @@ def investor_segments(
         else F.lit(0.0)
         for name, value in _FEATURES.items()
     ]
-    points = investors.withColumn("features", array_to_vector(F.array(*standardized)))
-    kmeans = KMeans(k=segments, seed=seed, tol=_SETTLED_MOVE, maxIter=100, predictionCol="segment")
-    return kmeans.fit(points).transform(points).drop("features")
+    points = investors.withColumn("point", F.array(*standardized))
+    points = points.withColumn("features", array_to_vector("point"))
+    for attempt, move in enumerate(_SETTLED_MOVES):
+        kmeans = KMeans(k=segments, seed=seed + attempt, tol=move, maxIter=100 << attempt)
+        assigned = kmeans.setPredictionCol("segment").fit(points).transform(points)
+        if _is_settled(assigned, segments):
+            return assigned.drop("point", "features")
+    raise NotSettledError(f"k-means found no stable {segments} segments")
 
 
 def similar_portfolios(

@@ -23,7 +23,6 @@ logger = logging.getLogger(__name__)
 PICKS_SCHEMA = "person_id string, pick_rank int, company_id string, score double"
 EVALUATION_SCHEMA = "test_pairs bigint, hit_by_picks bigint, hit_by_most_held bigint"
 
-_PASSES = 3
 # The market as a whole weighs as much as this many holdings within a circle.
 _MARKET_WEIGHT = 150
 
@@ -78,7 +77,7 @@ def _free_places(taken: str, picks: int) -> str:
 
 
 def _best_picks(held: DataFrame, market: DataFrame, total: int, picks: int) -> DataFrame:
-    circles = member_communities(held, total, _PASSES)
+    circles = member_communities(held, total)
     held = held.join(circles, "member")
     lists = _circle_lists(held, circles, market, total, picks)
     return (

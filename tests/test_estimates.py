@@ -1,16 +1,22 @@
 """Estimated and learned results, held to exact figures or to data that they never saw."""
 
+import random
+import string
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from stakebook import NotSettledError
+from stakebook.functions.names import name_key
 from stakebook.plain_sql import with_views
 from stakebook.plans.control.stakes import approx_control_screen
 from stakebook.plans.entities.resolution import entity_resolution
 from stakebook.plans.holdings.shareholders import approx_widely_held
 from stakebook.plans.holdings.valuation import QUANTILES_PER_MILLE, approx_net_worth_quantiles
 from stakebook.plans.industries.totals import approx_industry_holders
+from stakebook.plans.models import investors as investor_models
 from stakebook.plans.models.classification import industry_prediction
 from stakebook.plans.models.investors import investor_segments
 from stakebook.plans.models.recommendations import holding_recommendations
@@ -96,6 +102,13 @@ def test_segments_are_tight_and_settled(spark, data):
     assert (nearest == segments).mean() >= 0.95
 
 
+def test_segments_that_have_not_settled_are_not_returned(spark, data, monkeypatch):
+    monkeypatch.setattr(investor_models, "_SETTLED_MOVES", [100.0])
+    monkeypatch.setattr(investor_models, "_SETTLED_SHARE", 1.0)
+    with pytest.raises(NotSettledError):
+        investor_segments(spark, data)
+
+
 @pytest.mark.parametrize("investors", [0, 1, 3])
 def test_segments_of_few_identical_investors(spark, tmp_path, investors):
     ids = [f"p{number}" for number in range(investors)]
@@ -206,3 +219,55 @@ def test_only_a_rare_shared_trace_makes_namesakes_one_entity(spark, tmp_path):
     assert [resolved[each] for each in ("a1", "a2", "a3")] == [("a1", 3, "duplicate")] * 3
     assert [resolved[each] for each in ("C1", "C2")] == [("C1", 2, "duplicate")] * 2
     assert [resolved[each][2] for each in ("a4", "C3", "b")] == ["namesake", "namesake", "unique"]
+
+
+def test_names_are_compared_without_form_order_and_legal_suffix(spark):
+    groups = [
+        ["Zoë Ångström-Núñez", "nunez,  ZOE angstrom"],
+        ["김민준 한", "한 김민준"],
+        ["ガス Ｃｏ", "ガス Company"],
+        ["Acme & Sons, Inc.", "ACME and Sons Incorporated"],
+        ["Acme Sons Ltd"],
+    ]
+    rows = [
+        (number, unicodedata.normalize(form, name))
+        for number, names in enumerate(groups)
+        for name in names
+        for form in ("NFC", "NFD")
+    ]
+    keys = set(rows_of(spark.createDataFrame(rows, ["id", "name"]).select("id", name_key("name"))))
+    assert len(keys) == len({key for _, key in keys}) == len(groups)
+
+
+def test_planted_duplicates_merge_and_namesakes_stay_apart(spark, tmp_path):
+    chance = random.Random(9)
+    market = [f"m{number}" for number in range(300)]
+
+    def word() -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=7))
+
+    def mistyped(name: str) -> str:
+        at = chance.randrange(2, 6)
+        return name[:at] + chance.choice(["", "x", name[at] * 2]) + name[at + 1 :]
+
+    names = {f"p{n}": "Common Name" if n % 3 == 0 else f"{word()} {word()}" for n in range(600)}
+    names |= {f"c{n}": f"{word()} Inc." for n in range(30)}
+    held = {each: chance.sample(market, 8) for each in names}
+    planted = {f"{each}d": each for each in [*list(names)[:90], *list(names)[-15:]]}
+    for copy, original in planted.items():
+        name = names[original]
+        names[copy] = name.replace("Inc.", "Incorporated") if copy[0] == "c" else mistyped(name)
+        held[copy] = held[original][:6] + chance.sample(market, 2)
+        # One stranger bears the name, and another has the very same portfolio.
+        names[f"{original}n"], held[f"{original}n"] = name, chance.sample(market, 8)
+        names[f"{original}s"], held[f"{original}s"] = word(), held[original]
+    folder = write_register(
+        tmp_path,
+        persons=[row for row in names.items() if row[0][0] == "p"],
+        plain_companies=[(*row, 1) for row in names.items() if row[0][0] == "c"],
+        portfolios=[(owner, [lot(each, 1) for each in own]) for owner, own in held.items()],
+    )
+    resolved = entity_resolution(spark, folder).select("entity_id", "resolved_id")
+    merged = set(rows_of(resolved.where("entity_id != resolved_id")))
+    right = len(merged & planted.items())
+    assert right >= 0.98 * len(merged) and right >= 0.98 * len(planted)
