@@ -11,20 +11,14 @@ _PAIR = ["provider", "seeker"]
 
 
 def covering_pairs(
-    seekers: DataFrame,
-    needs: DataFrame,
-    providers: DataFrame,
-    offers: DataFrame,
-    eligible: str,
-    vacuous: bool = True,
+    seekers: DataFrame, needs: DataFrame, providers: DataFrame, offers: DataFrame, eligible: str
 ) -> DataFrame:
     """The ``provider, seeker`` pairs of a common pool where the provider meets every need.
 
     ``seekers`` has ``seeker, pool`` and ``providers`` has ``provider, pool``; the SQL condition
     ``eligible`` may use their further columns. ``needs`` has ``seeker, item, needed`` and
     ``offers`` has ``provider, item, offered``, one row per party and item. A need is met by an
-    offer of at least that amount, and a seeker without needs is covered by its whole pool; such
-    ``vacuous`` pairs can be left out.
+    offer of at least that amount. Seekers without needs, whom anyone covers, are left out.
 
     Pools are never paired up and then tested. A provider can only cover a seeker if it meets the
     seeker's scarcest need, so candidates come from a join on pool and that one item.
@@ -36,9 +30,9 @@ def covering_pairs(
         .agg(F.expr("min(struct(supply, item, needed)) AS need"), F.count("*").alias("needs"))
         .select("seeker", "need.item", "need.needed", "needs")
     )
-    wanted = stage(lookup(seekers, scarcest, "seeker", "left"))
+    wanted = stage(lookup(seekers, scarcest, "seeker"))
     candidates = stage(
-        tiled_join(wanted.where("needs > 0"), providers.join(offers, "provider"), ["pool", "item"])
+        tiled_join(wanted, providers.join(offers, "provider"), ["pool", "item"])
         .where(f"offered >= needed AND ({eligible})")
         .select(*_PAIR, "needs")
         .distinct()
@@ -51,8 +45,4 @@ def covering_pairs(
         .count()
         .where("count = needs")
     )
-    covering = candidates.where("needs = 1").select(_PAIR).union(verified.select(_PAIR))
-    if not vacuous:
-        return covering
-    whole_pools = tiled_join(wanted.where("needs IS NULL"), providers, ["pool"])
-    return covering.union(whole_pools.where(eligible).select(_PAIR).distinct())
+    return candidates.where("needs = 1").select(_PAIR).union(verified.select(_PAIR))

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.division import covering_pairs
-from stakebook.operators.groups import union_all
-from stakebook.operators.overlaps import overlap_join
+from stakebook.operators.groups import lookup, union_all, with_group_totals
+from stakebook.operators.overlaps import SHORT_LIST, overlap_join
 from stakebook.operators.tiles import tiled_join
 from stakebook.plans.industries.peers import classified_companies
 from stakebook.session import at_once
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.scratch import stage
+from stakebook.sources.scratch import stage, stage_measured
+
+# A director serves a peer unless all their companies in the industry bear the board's own name.
+_IS_PEER = "NOT sole_name <=> company_name"
 
 
 def _lot_ranges(register: Register) -> tuple[DataFrame, DataFrame]:
@@ -57,7 +60,7 @@ def board_dominance(spark: SparkSession, source: Source) -> DataFrame:
 
     def earned() -> DataFrame:
         return (
-            covering_pairs(_by_pool(second), needs, _by_pool(first), offers, peers, vacuous=False)
+            covering_pairs(_by_pool(second), needs, _by_pool(first), offers, peers)
             .join(first.drop("industries"), "provider")
             .join(second.drop("industries"), "seeker")
         )
@@ -74,23 +77,51 @@ def board_dominance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _peers_of_idle(idle: DataFrame, boards: DataFrame, longest: int) -> DataFrame:
+    """``provider, seeker`` for every board and every ``idle`` director of one of its peers.
+
+    These pairs are quadratic in an industry, so they are not shuffled to drop repeats: both sides
+    bring their industries along, and a pair is kept at the first in which it meets. Only the pairs
+    of a side with too many industries to bring along are grouped.
+    """
+    idle, measured = stage_measured(
+        with_group_totals(idle, ["seeker"], pools=(F.sum, F.lit(1))), most=F.max("pools")
+    )
+    lists = idle.where(F.col("pools") <= SHORT_LIST).groupBy("seeker")
+    lists = lists.agg(F.collect_list(F.struct("pool", "sole_name")).alias("seats"))
+    short = f"if(size(industries) <= {SHORT_LIST}, industries, NULL) AS industries"
+    boards = boards.selectExpr("provider", "company_name", "explode(industries) AS pool", short)
+    meetings = tiled_join(lookup(idle, lists, "seeker", "left"), boards, ["pool"]).where(_IS_PEER)
+
+    listed = F.isnotnull("seats") & F.isnotnull("industries")
+    met_before = F.expr("""exists(seats, seat -> seat.pool < pool
+        AND array_contains(industries, seat.pool) AND NOT seat.sole_name <=> company_name)""")
+    pairs = meetings.where(listed & ~met_before).select("provider", "seeker")
+    if max(longest, measured["most"] or 0) <= SHORT_LIST:
+        return pairs
+    return pairs.union(meetings.where(~listed).select(pairs.columns).distinct())
+
+
 def covered_directors(spark: SparkSession, source: Source) -> DataFrame:
     """For each company, the directors of its peers whom its own board covers."""
     register = open_register(spark, source)
-    members, (of_directors, of_boards) = at_once(
-        spark, lambda: stage(register.industry_members), lambda: _lot_ranges(register)
+    (classified, longest), (of_directors, of_boards) = at_once(
+        spark, lambda: classified_companies(register), lambda: _lot_ranges(register)
     )
-    # A director serves a peer unless all their companies in the industry bear the board's name.
-    seekers = (
-        register.directorships.select("company_id", "person_id")
-        .join(members, "company_id")
-        .groupBy(F.col("person_id").alias("seeker"), F.col("industry").alias("pool"))
-        .agg(F.min("company_name").alias("first_name"), F.max("company_name").alias("last_name"))
+    boards = classified.toDF("provider", "company_name", "industries")
+    sole_name = "if(min(company_name) = max(company_name), min(company_name), NULL) AS sole_name"
+    seekers = stage(
+        register.directorships.selectExpr("company_id AS provider", "person_id AS seeker")
+        .join(_by_pool(boards), "provider")
+        .groupBy("seeker", "pool")
+        .agg(F.expr(sole_name))
+    )
+    needs = of_directors.selectExpr("owner_id AS seeker", "item", "needed")
+    offers = of_boards.selectExpr("board_id AS provider", "item", "offered")
+    idle = lookup(seekers, needs.select("seeker").distinct(), "seeker", "left_anti")
+    pairs = at_once(
+        spark,
+        lambda: covering_pairs(seekers, needs, _by_pool(boards), offers, _IS_PEER),
+        lambda: _peers_of_idle(idle, boards, longest),
     )
-    return covering_pairs(
-        seekers,
-        of_directors.selectExpr("owner_id AS seeker", "item", "needed"),
-        members.selectExpr("company_id AS provider", "industry AS pool", "company_name"),
-        of_boards.selectExpr("board_id AS provider", "item", "offered"),
-        eligible="company_name != first_name OR company_name != last_name",
-    ).toDF("board_id", "person_id")
+    return union_all(pairs).toDF("board_id", "person_id")

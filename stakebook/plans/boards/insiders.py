@@ -13,13 +13,17 @@ from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage
 
 
-def _own_company_lots(seats: DataFrame, lots: DataFrame) -> DataFrame:
-    """Each seat with the lots that its director holds in that same company."""
-    return seats.join(lots.withColumnRenamed("owner_id", "person_id"), ["company_id", "person_id"])
+def _own_company_lots(register: Register, seats: DataFrame, which: str = "shares > 0") -> DataFrame:
+    """Each seat with the lots that its director holds in that same company.
+
+    Only the portfolios of directors are parsed.
+    """
+    lots = register.directors_lots.where(which).withColumnRenamed("owner_id", "person_id")
+    return seats.join(lots, ["company_id", "person_id"])
 
 
 def _insider_lots(register: Register) -> DataFrame:
-    return _own_company_lots(register.directorships, register.long_lots)
+    return _own_company_lots(register, register.directorships)
 
 
 def insider_owned_companies(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,7 +44,7 @@ def insider_owned_companies(spark: SparkSession, source: Source) -> DataFrame:
 def board_holdings(spark: SparkSession, source: Source) -> DataFrame:
     """One row per seat and long lot in the seat's own company, with the company's largest one."""
     register = open_register(spark, source)
-    own = stage(_own_company_lots(register.seats, register.long_lots))
+    own = stage(_own_company_lots(register, register.seats))
     return with_group_totals(own, ["company_id"], max_shares=(F.max, "shares")).select(
         "company_id", "person_id", "shares", "max_shares"
     )
@@ -63,7 +67,7 @@ def top_board_holders(spark: SparkSession, source: Source) -> DataFrame:
     # task's leaders to the window.
     by_size = Window.partitionBy("company_id").orderBy(F.desc("shares"))
     leaders = (
-        _own_company_lots(register.seats, register.long_lots)
+        _own_company_lots(register, register.seats)
         .groupBy("company_id", "person_id", "shares")
         .count()
         .withColumn("rank", F.rank().over(by_size))
@@ -83,7 +87,7 @@ def insider_stakes(spark: SparkSession, source: Source) -> DataFrame:
     """How much of each company its board holds, and how many directors are long or short in it."""
     register = open_register(spark, source)
     held = (
-        _own_company_lots(register.directorships, register.lots.where("shares != 0"))
+        _own_company_lots(register, register.directorships, "shares != 0")
         .groupBy("company_id", "person_id")
         .agg(F.expr("sum(greatest(shares, 0)) AS long_shares"), F.min("shares").alias("least"))
         .groupBy("company_id")

@@ -7,56 +7,91 @@ from stakebook.functions.lots import parse_portfolio, readable_lots
 from stakebook.operators.groups import union_all
 from stakebook.plans.entities.hierarchy import as_entities
 from stakebook.plans.integrity import rules
-from stakebook.session import run_together
+from stakebook.session import at_once
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import ENTITY_TABLES, LEDGER_TABLES, STORED_TABLES, key_of
+from stakebook.sources.schemas import (
+    ENTITY_TABLES,
+    LEDGER_TABLES,
+    LIST_COLUMNS,
+    STORED_TABLES,
+    key_of,
+)
 from stakebook.sources.scratch import stage
 from stakebook.sources.versions import Output, publish
 
 # Of an id in several entity tables, the row of the earliest table here is the one loaded.
 _ENTITY_ORDER = ("persons", "board_companies", "plain_companies")
-_DEPENDENT_TABLES = ("share_prices", "company_industries", "portfolios")
+_LIST_COLUMNS = {**LIST_COLUMNS, "portfolios": "lots"}
 
-_LIST_COLUMNS = {
-    "board_companies": "person_ids",
-    "company_industries": "industry_names",
-    "portfolios": "lots",
-}
 
+def _split(
+    loaded: Register, table: str, typed: DataFrame, rows: DataFrame, *more_breaches: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The good ``typed`` rows of a table, and the bad raw ones with their broken rules.
 
-def _split(loaded: Register, table: str, earlier: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """The good rows of a raw table, and the bad ones in request shape with their broken rules."""
-    raw = loaded.spread_table(table)
-    rows = rules.as_requests(table, raw)
+    ``rows`` is the table in request shape, as it is to be judged.
+    """
     repeated = rows.groupBy("row_id").count().where("count > 1")
     found = [
         rules.breaches(loaded, rows, [table], ["row_id"]),
         repeated.selectExpr("row_id", "'primary_key' AS rule"),
+        *more_breaches,
     ]
-    if earlier:
-        found.append(rules.key_clashes(rows, rules.stored_keys(loaded, earlier), ["row_id"]))
     faults = stage(rules.broken_rules(union_all(found)).withColumnRenamed("row_id", "bad_id"))
+    raw = rules.as_requests(table, loaded.table(table))
     return (
-        raw.join(faults, F.expr(f"{key_of(table)} <=> bad_id"), "left_anti"),
-        rows.join(faults, F.expr("row_id <=> bad_id")).drop("bad_id"),
+        typed.join(faults, F.expr(f"{key_of(table)} <=> bad_id"), "left_anti"),
+        raw.join(faults, F.expr("row_id <=> bad_id")).drop("bad_id"),
+    )
+
+
+def _split_table(
+    loaded: Register, table: str, earlier: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Split a table that is loaded as it is. Its ids must not be in the ``earlier`` tables."""
+    rows = rules.as_requests(table, loaded.table(table))
+    taken = [rules.stored_keys(loaded, earlier)] if earlier else []
+    clashes = (rules.key_clashes(rows, keys, ["row_id"]) for keys in taken)
+    return _split(loaded, table, loaded.table(table), rows, *clashes)
+
+
+def _split_portfolios(loaded: Register) -> tuple[DataFrame, DataFrame]:
+    """Split the portfolios. One parse gives both the typed lots and what is wrong with them."""
+    parsed = loaded.portfolios.select("owner_id", parse_portfolio("company_wise_shares").alias("p"))
+    unreadable = F.exists("p.problem", F.isnotnull).alias("unreadable")
+    typed = stage(parsed.select("owner_id", readable_lots("p").alias("lots"), unreadable))
+    held = typed.selectExpr("owner_id AS row_id", "explode(lots.company_id) AS company_id")
+    dangling = held.join(loaded.company_ids(), "company_id", "left_anti")
+    without_lots = typed.selectExpr("owner_id", "CAST(array() AS array<string>)")
+    return _split(
+        loaded,
+        "portfolios",
+        typed.drop("unreadable"),
+        rules.as_requests("portfolios", without_lots),
+        typed.where("unreadable").selectExpr("owner_id AS row_id", "'lot_format' AS rule"),
+        dangling.selectExpr("row_id", "'holding_company' AS rule"),
     )
 
 
 def _load(register: Register) -> dict[str, Output]:
     loaded, quarantined = register, []
     for place, table in enumerate(_ENTITY_ORDER):
-        good, bad = _split(loaded, table, _ENTITY_ORDER[:place])
+        good, bad = _split_table(loaded, table, _ENTITY_ORDER[:place])
         loaded = loaded.with_tables(**{table: good})
         quarantined.append(bad)
-    splits = run_together(register.spark, lambda name: _split(loaded, name, ()), _DEPENDENT_TABLES)
+    splits = at_once(
+        register.spark,
+        lambda: _split_table(loaded, "share_prices"),
+        lambda: _split_table(loaded, "company_industries"),
+        lambda: _split_portfolios(loaded),
+    )
     prices, industries, portfolios = (good for good, _ in splits)
     entities = union_all(as_entities(table, loaded.table(table)) for table in ENTITY_TABLES)
-    parsed = portfolios.withColumn("parsed", parse_portfolio("company_wise_shares"))
     return {
         "entities": entities.write.partitionBy("entity_kind"),
         "share_prices": prices,
         "company_industries": industries,
-        "typed_portfolios": parsed.select("owner_id", readable_lots("parsed").alias("lots")),
+        "typed_portfolios": portfolios,
         "quarantine": union_all(quarantined + [bad for _, bad in splits]),
     }
 

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stakebook.operators.communities import member_communities
 from stakebook.operators.division import covering_pairs
-from stakebook.operators.fixpoint import fixpoint
+from stakebook.operators.fixpoint import Links, fixpoint
 from stakebook.operators.graphs import connected_components, roots, strong_components
 from stakebook.operators.groups import lookup, not_in, top_with_ties, with_group_totals
 from stakebook.operators.ordered import Sliced, asof_join
@@ -18,7 +19,8 @@ from stakebook.operators.overlaps import SHORT_LIST, overlap_join, stage_lists
 from stakebook.operators.pagerank import group_pagerank
 from stakebook.operators.similarity import similar_sets
 from stakebook.operators.tiles import tiled_join
-from stakebook.sources.scratch import stage
+from stakebook.sources import files
+from stakebook.sources.scratch import free, stage, stage_result
 from tests.support import assert_same_rows, plan_of, rows_of
 
 
@@ -166,6 +168,7 @@ def test_covering_pairs(frame, chance):
         for provider in pools
         for seeker in pools
         if provider != seeker
+        and needs[seeker]
         and set(pools[provider]) & set(pools[seeker])
         and all(offers[provider].get(item, 0) >= least for item, least in needs[seeker].items())
     ]
@@ -174,10 +177,10 @@ def test_covering_pairs(frame, chance):
 
 def test_fixpoint_finds_each_row_at_its_least_depth(frame, chance):
     edges = [(chance.randrange(25), chance.randrange(25)) for _ in range(70)]
-    onward = frame(edges, "node int, next int")
+    onward = Links.stage(frame(edges, "via_id int, next int"))
     closure = fixpoint(
-        onward.toDF("start", "node"),
-        lambda rows: rows.join(onward, "node").selectExpr("start", "next AS node"),
+        onward.rows.toDF("start", "node"),
+        lambda rows, size: onward.follow(rows, "node", size).selectExpr("start", "next AS node"),
         origin="start",
     )
     distances = reachable(edges)
@@ -246,3 +249,26 @@ def test_similar_sets_misses_no_pair(frame, chance, threshold, copies):
     ]
     assert len(expected) > 20
     assert_same_rows(similar_sets(table, threshold), expected)
+
+
+def test_labels_spread_until_no_member_would_gain_by_moving(frame, chance):
+    edges = {(m, 12 * (m % 3) + item) for m in range(90) for item in chance.sample(range(12), 7)}
+    degrees = Counter(item for _, item in edges)
+    rows = [(member, 7, item, degrees[item]) for member, item in edges]
+    table = frame(rows, "member int, member_degree int, item int, item_degree int")
+    found = rows_of(member_communities(table, len(edges), tolerance=1e-9))
+    assert len({(member % 3, community) for member, _, community in found}) == 3
+
+
+def test_scratch_tables_are_freed_and_a_result_outlives_them(spark):
+    paths = []
+
+    def doubled():
+        step = stage(spark.range(3, numPartitions=1))
+        paths.extend(step.inputFiles())
+        return step.selectExpr("2 * id AS id")
+
+    result = stage_result(spark, doubled)
+    assert paths and not files.exists(spark, paths[0]) and rows_of(result) == [(0,), (2,), (4,)]
+    free(result)
+    assert not files.exists(spark, result.inputFiles()[0])
