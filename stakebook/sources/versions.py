@@ -18,6 +18,7 @@ from stakebook.sources import files
 from stakebook.sources.scratch import scratch_path
 
 MANIFEST = "_manifest.json"
+INPUT_RECORD = "_input.json"
 
 # A table to write: plain rows, or a writer where it needs a layout such as `partitionBy`.
 Output = DataFrame | DataFrameWriter
@@ -62,6 +63,22 @@ def draft_of(spark: SparkSession, path: str) -> Iterator[str]:
         workspace.remove()
 
 
+def pin_input(spark: SparkSession, folder: str, state: str | int | None) -> None:
+    """Tie a folder of resumable work to one state of its input, and refuse any other from then on.
+
+    An input whose state is None cannot be recognized again, so work on it cannot be resumed.
+    """
+    record = f"{folder}/{INPUT_RECORD}"
+    if not files.exists(spark, record):
+        with draft_of(spark, record) as draft:
+            files.write_json(spark, draft, {"input": state})
+    elif state is None or files.read_json(spark, record)["input"] != state:
+        raise OutputConflictError(
+            f"{folder} was begun on another state of its input;"
+            " resume on that state, or start a new folder on this one"
+        )
+
+
 def publish(
     spark: SparkSession,
     output_dir: str | None,

@@ -108,7 +108,8 @@ def stream_net_worth(
         )
 
     def revalue(batch_id: int, changed: DataFrame) -> None:
-        changed = _of_known_companies(job, stage(changed))
+        # The batch is staged first, as a join with no companies would not read it to its end.
+        changed = stage(_of_known_companies(job, stage(changed)))
         quotes.write(batch_id, changed)
         if worth.is_new(before=batch_id):
             worth.write(batch_id, valued(lots))

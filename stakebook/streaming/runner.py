@@ -8,16 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from stakebook.errors import OutputConflictError
 from stakebook.sources import files
 from stakebook.sources.register import Source, open_register
 from stakebook.sources.schemas import STORED_TABLES, schema_of
 from stakebook.sources.scratch import scratch_path, scratch_scope
-from stakebook.sources.versions import draft_of
+from stakebook.sources.versions import draft_of, pin_input
 from stakebook.streaming.tables import Buckets, IndexedLog, KeyedTable, LogTable
 
-STATE_RECORD = "_register.json"
-
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -89,16 +86,7 @@ class StreamJob:
         A stream that builds on stored holdings would otherwise mix two states, or count filings
         twice once they have become part of the portfolios.
         """
-        state = self.register.change_id("stream", STORED_TABLES)
-        record = f"{self.folder}/{STATE_RECORD}"
-        if not files.exists(self.spark, record):
-            with draft_of(self.spark, record) as draft:
-                files.write_json(self.spark, draft, {"register": state})
-        elif state is None or files.read_json(self.spark, record)["register"] != state:
-            raise OutputConflictError(
-                f"{self.folder} follows another state of the register;"
-                " resume on that state, or start a new folder on this one"
-            )
+        pin_input(self.spark, self.folder, self.register.change_id("stream", STORED_TABLES))
 
     def index(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
         """A scan of ``rows`` of the pinned register, laid out once in the output folder."""

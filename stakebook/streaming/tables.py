@@ -37,9 +37,12 @@ class Buckets:
     def matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
         """The rows of a scan of this layout that have the key of a row of ``wanted``."""
         buckets = sorted(bucket for (bucket,) in wanted.select(self._bucket).distinct().collect())
-        runs = [list(run) for _, run in groupby(enumerate(buckets), lambda at: at[1] - at[0])]
-        ranges = (f"_bucket >= {run[0][1]} AND _bucket <= {run[-1][1]}" for run in runs)
-        nearby = stored.where(" OR ".join(ranges) or "false").drop("_bucket")
+        runs = (list(run) for _, run in groupby(enumerate(buckets), lambda at: at[1] - at[0]))
+        tests = (
+            f"_bucket = {low}" if low == high else f"_bucket >= {low} AND _bucket <= {high}"
+            for low, high in ((run[0][1], run[-1][1]) for run in runs)
+        )
+        nearby = stored.where(" OR ".join(tests) or "false").drop("_bucket")
         return lookup(nearby, wanted.select(self.key).distinct(), self.key, "left_semi")
 
 

@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stakebook import Register
+from stakebook import OutputConflictError, Register
 from stakebook.catalog import QUERIES
 from stakebook.plain_sql import plain_sql
+from stakebook.plans.writes.merges import append_filed_lots
 from stakebook.streaming import tables
 from stakebook.streaming.filings import stream_stake_alerts
 from stakebook.streaming.prices import stream_net_worth
@@ -83,6 +84,82 @@ def test_a_late_filing_moves_an_alert(spark, tmp_path):
     assert alerts_after("late.parquet", (3, "p", "X", 1, at(3))) == [("p", "X", 1, at(4), 11)]
 
 
+@pytest.mark.parametrize(
+    "stream, expected", [(stream_stake_alerts, []), (stream_net_worth, [("p", 2, 10.0)])]
+)
+def test_a_stream_does_not_resume_on_another_state(spark, tmp_path, stream, expected):
+    source = write_register(
+        tmp_path / "stored",
+        persons=[("p", "Pat")],
+        plain_companies=[("X", "Ex", 100)],
+        portfolios=[("p", [lot("X", 1)])],
+    )
+    write_table(tmp_path / "price_updates.parquet/0", "price_updates", [(1, "X", 2.0, at(3))])
+    write_table(tmp_path / "lot_filings.parquet/0", "lot_filings", [(1, "p", "X", 4, at(3))])
+    before = Register.read(spark, source, incoming=tmp_path)
+    stream(spark, before, tmp_path / "out")
+    append_filed_lots(spark, before, tmp_path / "filed")
+
+    write_table(tmp_path / "lot_filings.parquet/1", "lot_filings", [(2, "p", "X", 2, at(4))])
+    after = Register.read(spark, tmp_path / "filed", incoming=tmp_path)
+    with pytest.raises(OutputConflictError, match="another state"):
+        stream(spark, after, tmp_path / "out")
+    assert rows_of(stream(spark, after, tmp_path / "fresh")) == expected
+
+
+def rows_scanned(frame) -> int:
+    """The most rows that any scan of a plan without adaptive steps takes from its files."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = map(leaves.apply, range(leaves.size()))
+    return max(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "stream, expected",
+    [(stream_stake_alerts, ("7", "7", -1, at(4), 11)), (stream_net_worth, ("7", 1, 3.0))],
+)
+def test_a_small_batch_reads_few_stored_rows(
+    spark, tmp_path, settings, monkeypatch, stream, expected
+):
+    ids = [str(number) for number in range(50_000)]
+    source = write_register(
+        tmp_path / "stored",
+        persons=[(each, each) for each in ids],
+        plain_companies=[(each, each, 100) for each in ids],
+        portfolios=[(each, [lot(each, 1)]) for each in ids],
+    )
+    filings = [(int(each), each, each, 1, at(3)) for each in ids]
+    write_table(tmp_path / "lot_filings.parquet/0", "lot_filings", filings)
+    write_table(tmp_path / "price_updates.parquet/0", "price_updates", [(1, "7", 2.0, at(3))])
+    register = Register.read(spark, source, incoming=tmp_path)
+    stream(spark, register, tmp_path / "out")
+
+    settings({"spark.sql.adaptive.enabled": "false"})
+    scans, matching = [], tables.Buckets.matching
+
+    def measured(*arguments):
+        scans.append(rows_scanned(matching(*arguments)))
+        return matching(*arguments)
+
+    monkeypatch.setattr(tables.Buckets, "matching", measured)
+    write_table(tmp_path / "lot_filings.parquet/1", "lot_filings", [(-1, "7", "7", 9, at(4))])
+    write_table(tmp_path / "price_updates.parquet/1", "price_updates", [(2, "7", 3.0, at(4))])
+    assert rows_of(stream(spark, register, tmp_path / "out")) == [expected]
+    assert len(scans) == 2 and max(scans) < len(ids) / 20
+
+
+def test_an_indexed_log_merges_its_folders_and_finds_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    for batch in (0, 1, 1, 2, 3, 4):
+        log = tables.IndexedLog(spark, str(tmp_path), "id long, batch int", tables.Buckets("id"))
+        log.write(batch, spark.range(3, numPartitions=1).selectExpr("id", f"{batch} AS batch"))
+    found = log.matching(spark.range(1, 2))
+    assert_same_rows(found, [(1, batch) for batch in range(5)])
+    folders = {path.split("/")[-2] for path in found.inputFiles()}
+    assert folders == {"merged2-0000000003", "batch-0000000004"}
+
+
 def test_net_worth_stands_at_stored_prices_until_the_feed_speaks(spark, tmp_path):
     source = write_register(
         tmp_path / "stored",
