@@ -23,9 +23,6 @@ logger = logging.getLogger(__name__)
 PICKS_SCHEMA = "person_id string, pick_rank int, company_id string, score double"
 EVALUATION_SCHEMA = "test_pairs bigint, hit_by_picks bigint, hit_by_most_held bigint"
 
-# The market as a whole weighs as much as this many holdings within a circle.
-_MARKET_WEIGHT = 150
-
 
 def _held(register: Register) -> tuple[DataFrame, DataFrame, int]:
     """Which ``member`` holds which ``item``, the items of the market, and the number of holdings.
@@ -46,7 +43,7 @@ def _held(register: Register) -> tuple[DataFrame, DataFrame, int]:
 
 
 def _circle_lists(
-    held: DataFrame, circles: DataFrame, market: DataFrame, total: int, picks: int
+    held: DataFrame, circles: DataFrame, market: DataFrame, score: str, picks: int
 ) -> DataFrame:
     """Stage each circle's companies with their ``score`` and their ``place`` by it.
 
@@ -63,7 +60,7 @@ def _circle_lists(
         "community",
         "item",
         "company_id",
-        f"votes / {_MARKET_WEIGHT} + item_degree / {total}D AS score",
+        f"{score} AS score",
         "-score AS weakness",
     )
     ranked = Sliced.cut(scored, ["community"], ["weakness", "item"]).running_sum(place=F.lit(1))
@@ -76,10 +73,13 @@ def _free_places(taken: str, picks: int) -> str:
     return f"slice(array_except({places}, collect_list({taken})), 1, {picks})"
 
 
-def _best_picks(held: DataFrame, market: DataFrame, total: int, picks: int) -> DataFrame:
+def _best_picks(
+    held: DataFrame, market: DataFrame, total: int, picks: int, market_weight: float
+) -> DataFrame:
     circles = member_communities(held, total)
     held = held.join(circles, "member")
-    lists = _circle_lists(held, circles, market, total, picks)
+    score = f"votes / {market_weight}D + item_degree / {total}D"
+    lists = _circle_lists(held, circles, market, score, picks)
     return (
         held.join(lists, ["community", "item"], "left")
         .groupBy("member", "community")
@@ -111,20 +111,26 @@ def _evaluation(
 
 
 def holding_recommendations(
-    spark: SparkSession, source: Source, output_dir: str | None = None, picks: int = 10
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    picks: int = 10,
+    market_weight: float = 30.0,
 ) -> DataFrame:
     """Publish each investing person's ``picks`` among the companies that they do not hold yet.
 
+    The market as a whole weighs as much as ``market_weight`` holdings within a circle.
     ``lot_filings`` is never learned from. It only scores the picks, in the table ``evaluation``.
     """
     register = open_register(spark, source)
 
     def build() -> dict[str, DataFrame]:
         held, market, total = _held(register)
-        picked = stage(_best_picks(held, market, total, picks))
+        picked = stage(_best_picks(held, market, total, picks, market_weight))
         return {"picks": picked, "evaluation": _evaluation(register, held, market, picked, picks)}
 
     inputs = [*ENTITY_TABLES, "portfolios", "lot_filings"]
-    version = publish(spark, output_dir, register.change_id(f"{picks} picks", inputs), build)
+    change = register.change_id(f"{picks} picks at {market_weight}", inputs)
+    version = publish(spark, output_dir, change, build)
     logger.info("purchases foreseen: %s", version.read("evaluation", EVALUATION_SCHEMA).first())
     return version.read("picks", PICKS_SCHEMA)
