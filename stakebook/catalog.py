@@ -15,7 +15,7 @@ from stakebook.plans.models import classification, investors, recommendations
 from stakebook.plans.reporting import run
 from stakebook.plans.screens import companies, people, positions
 from stakebook.plans.structure import links
-from stakebook.plans.writes import batches, changes, load, merges, repair, replay
+from stakebook.plans.writes import batches, changes, closing, exchange, load, merges, repair, replay
 from stakebook.streaming import filings, prices, writes
 
 _FUNCTIONS = (
@@ -140,6 +140,9 @@ _FUNCTIONS = (
     replay.write_log_replay,
     repair.register_repair,
     changes.register_changes,
+    changes.snapshot_changes,
+    closing.register_close,
+    exchange.register_dump,
     filings.stream_stake_alerts,
     filings.stream_insider_filings,
     prices.stream_current_prices,
@@ -150,3 +153,6 @@ _FUNCTIONS = (
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _FUNCTIONS}
+
+# The command line also runs the job whose input is not a register yet.
+COMMANDS = {**QUERIES, "register_restore": exchange.register_restore}

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from stakebook.catalog import QUERIES
-from stakebook.errors import NotSettledError, OutputConflictError
+from stakebook.catalog import COMMANDS
+from stakebook.errors import NotSettledError, OutputConflictError, UnreadableTextError
 from stakebook.session import build_session
 from stakebook.sources import files
 from stakebook.sources.register import Register
@@ -33,7 +33,7 @@ def _takes(query: Callable[..., DataFrame], parameter: str) -> bool:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stakebook", description="Run a job on a share register.")
     commands = parser.add_subparsers(dest="query", metavar="QUERY", required=True)
-    for name, query in sorted(QUERIES.items()):
+    for name, query in sorted(COMMANDS.items()):
         about = inspect.getdoc(query)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -61,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(args: argparse.Namespace) -> None:
-    query = QUERIES[args.query]
+    query = COMMANDS[args.query]
     spark = build_session()
     limits = Limits(args.max_id_length, args.max_name_length)
     register = Register.read(spark, args.input, args.incoming).with_limits(limits)
@@ -89,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stakebook").setLevel(logging.INFO)
     try:
         _run(args)
-    except (AnalysisException, NotSettledError, OutputConflictError) as error:
+    except (AnalysisException, NotSettledError, OutputConflictError, UnreadableTextError) as error:
         print(f"stakebook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -9,6 +9,10 @@ class OutputConflictError(RuntimeError):
     """An output folder holds work that this run must neither replace nor mix with its own."""
 
 
+class UnreadableTextError(ValueError):
+    """Text to be imported is not in the format that it should have."""
+
+
 class IntegrityError(ValueError):
     """A write was refused whole because at least one of its rows breaks a rule."""
 

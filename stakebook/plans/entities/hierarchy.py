@@ -61,7 +61,8 @@ def scan_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _with_appointments(register: Register) -> dict[str, Output]:
+def seated_companies(register: Register) -> tuple[DataFrame, DataFrame]:
+    """The companies with ``person_ids`` after the appointments, null if none; and those refused."""
     appointments = register.table("board_appointments").distinct()
     flagged = flag_members(appointments, register.companies.select("company_id"), "known_company")
     judged = stage(
@@ -78,7 +79,12 @@ def _with_appointments(register: Register) -> dict[str, Output]:
         .groupBy("company_id")
         .agg(F.sort_array(F.collect_set("person_id")).alias("person_ids"))
     )
-    companies = register.companies.join(boards, "company_id", "left").selectExpr(
+    return register.companies.join(boards, "company_id", "left"), judged.where("reason IS NOT NULL")
+
+
+def _with_appointments(register: Register) -> dict[str, Output]:
+    companies, refused = seated_companies(register)
+    companies = companies.selectExpr(
         "if(person_ids IS NULL, 'company', 'board_company') AS entity_kind",
         "company_id AS entity_id",
         "company_name AS entity_name",
@@ -86,10 +92,7 @@ def _with_appointments(register: Register) -> dict[str, Output]:
         "person_ids",
     )
     entities = union_all([companies, as_entities("persons", register.persons)])
-    return {
-        "entities": entities.write.partitionBy("entity_kind"),
-        "quarantine": judged.where("reason IS NOT NULL"),
-    }
+    return {"entities": entities.write.partitionBy("entity_kind"), "quarantine": refused}
 
 
 def build_hierarchy(

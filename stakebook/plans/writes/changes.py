@@ -49,3 +49,13 @@ def register_changes(spark: SparkSession, source: Source, after: Source | None =
         write_log_replay(spark, before, after)
     later = open_register(spark, after)
     return union_all(_table_changes(before, later, table) for table in STORED_TABLES)
+
+
+def snapshot_changes(spark: SparkSession, source: Source, prefix: str = "later_") -> DataFrame:
+    """Like ``register_changes``, against a second snapshot that lies in the same folder.
+
+    Each table of that snapshot has the name of a stored table after ``prefix``.
+    """
+    before = open_register(spark, source)
+    tables = {table: f"{before.folder}/{prefix}{table}.parquet" for table in STORED_TABLES}
+    return register_changes(spark, before, Register(spark, tables))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakebook.operators.groups import latest, lookup, union_all
 from stakebook.plans.integrity import rules
 from stakebook.sources.register import Register
-from stakebook.sources.schemas import COLUMNS, COMPANY_TABLES, key_of
+from stakebook.sources.schemas import COLUMNS, COMPANY_TABLES, ENTITY_TABLES, key_of
 from stakebook.sources.scratch import stage
 
 _REQUEST = ["statement_id", "request_id"]
@@ -59,10 +59,18 @@ def judge_inserts(register: Register, batch: DataFrame, tables: Sequence[str]) -
 
 
 def judge_updates(register: Register, batch: DataFrame, tables: Sequence[str]) -> Verdict:
-    """Only rows that match a stored row are judged, and stored ids may be of any length."""
+    """Only rows that match a stored row are judged.
+
+    The length of an id is the concern of the entity that has it, not of the rows that point to it.
+    """
     batch = _matching(register, batch, tables)
-    unmeasured = ["row_id", "person_ids"]
-    return _verdict(batch, rules.breaches(register, batch, tables, _REQUEST, unmeasured))
+    entities = batch.where(rules.one_of("target_table", ENTITY_TABLES))
+    long_ids = entities.where(F.length("row_id") > register.limits.id_length)
+    return _verdict(
+        batch,
+        rules.breaches(register, batch, tables, _REQUEST, unmeasured=["row_id"]),
+        long_ids.selectExpr(*_REQUEST, "'max_length' AS rule"),
+    )
 
 
 def judge_deletes(

@@ -222,7 +222,8 @@ rows_after_inserts AS (
     QUALIFY NOT bool_or(bad) OVER (PARTITION BY statement_id, key_space)
 ),
 matching_updates AS (
-    SELECT * FROM judged_requests SEMI JOIN stored_rows USING (target_table, row_id)
+    SELECT *, bad_content OR (key_space = 'entities' AND (bad_id OR long_seat)) AS bad
+    FROM judged_requests SEMI JOIN stored_rows USING (target_table, row_id)
     WHERE op = 'update'
 ),
 rows_after_updates AS (
@@ -230,7 +231,7 @@ rows_after_updates AS (
         SELECT * FROM stored_rows
         UNION ALL BY NAME
         SELECT * FROM matching_updates
-        QUALIFY NOT bool_or(bad_content) OVER (PARTITION BY statement_id, key_space)
+        QUALIFY NOT bool_or(bad) OVER (PARTITION BY statement_id, key_space)
     )
     QUALIFY row_number() OVER (
         PARTITION BY target_table, row_id

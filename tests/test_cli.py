@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from stakebook.catalog import QUERIES
+from stakebook.catalog import COMMANDS
 from stakebook.cli import main
 from tests import worked_example
 from tests.support import rows_of, write_register
@@ -19,12 +19,12 @@ def source(spark, tmp_path) -> str:
 def test_help_names_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
-    assert set(QUERIES) <= set(capsys.readouterr().out.split())
+    assert set(COMMANDS) <= set(capsys.readouterr().out.split())
 
 
 def test_the_list_of_jobs_names_every_query():
     listing = (Path(__file__).parent.parent / "JOBS.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| \[`(\w+)`\]", listing, re.MULTILINE)) == sorted(QUERIES)
+    assert sorted(re.findall(r"^\| \[`(\w+)`\]", listing, re.MULTILINE)) == sorted(COMMANDS)
 
 
 def test_a_query_prints_its_result(source, capsys):

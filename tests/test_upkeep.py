@@ -2,15 +2,16 @@
 
 import random
 from collections import defaultdict
-from statistics import median_low
+from statistics import median
 
 from stakebook import Register
 from stakebook.plain_sql import with_views
 from stakebook.plans.control.refresh import control_refresh
 from stakebook.plans.integrity.audits import integrity_summary
+from stakebook.plans.market.history import filing_values_as_of
 from stakebook.plans.market.spikes import price_spikes
 from stakebook.plans.writes.batches import guarded_delete, validated_insert_entities
-from stakebook.plans.writes.changes import register_changes
+from stakebook.plans.writes.changes import register_changes, snapshot_changes
 from stakebook.plans.writes.merges import append_filed_lots, price_feed_upsert
 from stakebook.plans.writes.repair import register_repair
 from stakebook.plans.writes.replay import write_log_replay
@@ -28,6 +29,7 @@ from tests.support import (
     request,
     rows_of,
     write_register,
+    write_table,
 )
 
 
@@ -46,7 +48,9 @@ def test_a_filing_delivered_again_on_a_later_day_counts_once(spark, tmp_path):
     next_day = Register.read(spark, tmp_path / "priced", grown)
     assert rows_of(stream_stake_alerts(spark, next_day)) == [("p", "X", 2, at(4), 11)]
     assert rows_of(append_filed_lots(spark, next_day, tmp_path / "out")) == [("p", 2, 1, 11, "X")]
-    assert Register.read(spark, tmp_path / "out", grown).table("lot_filings").isEmpty()
+    settled = Register.read(spark, tmp_path / "out", grown)
+    assert settled.pending("lot_filings").isEmpty()
+    assert sorted(row.filing_id for row in filing_values_as_of(spark, settled).collect()) == [1, 2]
 
 
 def test_a_refresh_goes_on_from_the_stakes_of_the_day_before(spark, tmp_path):
@@ -89,7 +93,7 @@ def test_old_quotes_do_not_undo_later_corrections(spark, tmp_path):
     grown = write_register(tmp_path / "grown", price_updates=[*early, (9, "Z", 6.0, at(4))])
     assert_same_rows(
         price_feed_upsert(spark, Register.read(spark, tmp_path / "edited", grown)),
-        [("X", 5.0, 0, "kept"), ("Z", 6.0, 9, "updated")],
+        [("X", 5.0, None, "kept"), ("Z", 6.0, 9, "updated")],
     )
 
 
@@ -175,6 +179,21 @@ def test_a_comparison_tells_lists_apart_and_skips_shared_tables(spark, tmp_path)
     assert all("company_industries" in path for path in changes.inputFiles())
 
 
+def test_a_later_snapshot_in_the_same_folder_is_compared(spark, tmp_path):
+    folder = write_register(tmp_path, persons=[("p", "Pat"), ("q", "Quinn"), ("r", "Ray")])
+    later = {"persons": [("p", "PAT"), ("r", "Ray")], "share_prices": [("X", 1.0)]}
+    for table in STORED_TABLES:
+        write_table(tmp_path / f"later_{table}.parquet", table, later.get(table, []))
+    assert_same_rows(
+        snapshot_changes(spark, folder),
+        [
+            ("persons", "p", "changed", "person_name"),
+            ("persons", "q", "removed", None),
+            ("share_prices", "X", "added", None),
+        ],
+    )
+
+
 def test_a_repair_keeps_all_that_is_sound_and_leaves_no_link_broken(
     spark, dirty_register, tmp_path
 ):
@@ -230,11 +249,11 @@ def test_price_spikes_are_measured_against_the_median_of_distinct_quotes(spark,
         price_updates=valid + invalid + valid[-1:] * 50,
     )
 
-    usual = {company: median_low(own) for company, own in prices.items() if len(own) > 2}
+    usual = {company: median(own) for company, own in prices.items()}
     expected = [
         (number, company, time, float(price), float(usual[company]))
         for number, company, price, time in valid
-        if company in usual and not 0.1 <= price / usual[company] <= 10
+        if not 0.1 <= price / usual[company] <= 10
     ]
-    assert {row[1] for row in expected} == {"A", "B", "C", "flood"}
+    assert {row[1] for row in expected} == {"A", "B", "C", "flood", "two"}
     assert_same_rows(price_spikes(spark, folder), expected)

@@ -30,6 +30,7 @@ from tests.support import (
     request,
     rows_of,
     write_register,
+    write_table,
 )
 
 STORED = {
@@ -124,10 +125,23 @@ def test_feed_slices_merge_in_any_order(spark, tmp_path):
     price_feed_upsert(spark, source, output)
     first = Register.read(spark, output / "version-00000001", incoming=late)
     assert_same_rows(
-        price_feed_upsert(spark, first, output), [("X", 5.0, 1, "kept"), ("Y", 7.0, 3, "inserted")]
+        price_feed_upsert(spark, first, output),
+        [("X", 5.0, None, "kept"), ("Y", 7.0, 3, "inserted")],
     )
 
 
+def test_a_file_replaced_by_one_of_the_same_size_is_new_input(spark, tmp_path):
+    source = write_register(tmp_path / "in", **STORED)
+    part, sizes = tmp_path / "feed/price_updates.parquet/0.parquet", set()
+    for price in (500.0, 5.0):
+        write_table(part, "price_updates", [(1, "X", price, at(3))])
+        sizes.add(part.stat().st_size)
+        register = Register.read(spark, source, incoming=tmp_path / "feed")
+        merged = price_feed_upsert(spark, register, tmp_path / "out")
+        assert rows_of(merged) == [("X", price, 1, "updated")]
+    assert len(sizes) == 1
+
+
 def test_a_loaded_register_can_be_queried_and_changed(spark, tmp_path):
     source = write_register(
         tmp_path / "in",
