@@ -4,13 +4,15 @@ import json
 import math
 import os
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.sources.schemas import COLUMNS, INCOMING_TABLES, STORED_TABLES
@@ -38,10 +40,27 @@ _DUCKDB_TYPES = {
 
 
 def sample_data(scale: str) -> str:
-    """The folder of generated tables at one scale."""
+    """The folder of generated tables at one scale; a test that needs it is skipped without."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of generated tables")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def run_selected(request: pytest.FixtureRequest, job: Callable) -> Iterator[dict[tuple, Future]]:
+    """For a fixture, start ``job(name, data)`` for each selected test that uses the fixture.
+
+    A few run at a time, because each is too small to fill the cores.
+    """
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(job, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def lot(company_id: str | None, shares: object) -> str:
     return json.dumps({"CompanyId": company_id, "SharesOwned": shares})
 

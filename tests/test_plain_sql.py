@@ -1,13 +1,13 @@
 """Every query that has a plain SQL statement must return exactly what that statement does."""
 
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 
 import pytest
 
 from stakebook.catalog import QUERIES
 from stakebook.plain_sql import plain_sql, stated_queries
-from tests.support import assert_matches_sql, write_register
+from tests.support import assert_matches_sql, run_selected, write_register
 
 # These run jobs while they are being planned, so an empty input takes paths of its own.
 EAGER_QUERIES = [
@@ -25,21 +25,13 @@ CASES = [(name, "dirty") for name in stated_queries()] + [(name, "empty") for na
 
 @pytest.fixture(scope="module")
 def comparisons(spark, dirty_register, tmp_path_factory, request) -> Iterator[dict[tuple, Future]]:
-    """The selected cases, run a few at a time because each is too small to fill the cores."""
     folders = {"dirty": dirty_register, "empty": write_register(tmp_path_factory.mktemp("empty"))}
 
     def compare(name: str, data: str) -> int:
         folder = folders[data]
         return assert_matches_sql(QUERIES[name](spark, folder), plain_sql(name), folder)
 
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if "comparisons" in item.fixturenames
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_selected(request, compare)
 
 
 @pytest.mark.parametrize("name, data", CASES)

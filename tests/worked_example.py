@@ -1,4 +1,4 @@
-"""A made-up register of eight persons and nine companies, and its reports worked by hand."""
+"""The example register of FIXTURES.md, eight persons and nine companies, and its reports."""
 
 from tests.support import lot
 
