@@ -4,16 +4,25 @@ Each stage takes the session, the documents that its predecessor kept, and the d
 result is written as Parquet and read again, so a lost executor costs at most one stage's tasks.
 All but the last return rows of their input with every column untouched. Null texts are empty,
 null or repeated ids are allowed, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py /data/corpus /data/prepared
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stakebook import build_session
 from stakebook.llm import exact_dedup, language, linking, packing
 from stakebook.llm.bottom_k import BottomK
 from stakebook.llm.queries import TOKENIZER, TRAINING_MIX
 from stakebook.llm.tables import read_documents
 from stakebook.llm.tokens import vocabulary_path
-from stakebook.sources.scratch import stage, stage_result
+from stakebook.sources import files
+from stakebook.sources.scratch import free, scratch_scope, stage_result
+from stakebook.sources.versions import draft_of, pin_input
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,14 +65,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in ``sf_dir``. Only the last table is kept."""
+def _published(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    if not files.exists(spark, path):
+        with scratch_scope(spark), draft_of(spark, path) as draft:
+            compute().write.parquet(draft)
+    return spark.read.parquet(path)
 
-    def all_stages() -> DataFrame:
-        *filters, (_, last) = STAGES
-        docs = read_documents(spark, sf_dir)
-        for _, step in filters:
-            docs = stage(step(spark, docs, sf_dir))
-        return last(spark, docs, sf_dir)
 
-    return stage_result(spark, all_stages)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents.parquet`` in ``sf_dir``, and return the last one's table.
+
+    With ``output_dir``, each stage's table appears there whole or not at all, and a run that was
+    stopped goes on after the last that appeared. A folder begun on other documents is refused.
+    Without it, the tables go to scratch space, and each is freed once the next is written.
+    """
+    if output_dir:
+        output_dir = files.absolute(spark, output_dir)
+        pin_input(spark, output_dir, files.fingerprint(spark, [f"{sf_dir}/documents.parquet"]))
+    docs = read_documents(spark, sf_dir)
+    for name, step in STAGES:
+        before, compute = docs, partial(step, spark, docs, sf_dir)
+        if output_dir:
+            docs = _published(spark, f"{output_dir}/{name}.parquet", compute)
+        else:
+            docs = stage_result(spark, compute)
+            free(before)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
