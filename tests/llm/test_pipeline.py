@@ -2,7 +2,10 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from stakebook import OutputConflictError
 from stakebook.sources.scratch import stage
 from tests.llm.corpus import edited, prose, token_ids, write_documents
 from tests.support import rows_of
@@ -39,5 +42,23 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, documents, ch
     assert packed == Counter({n: ids["mixing"][n] * len(token_ids(text)) for n, text, *_ in clean})
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_documents(tmp_path, [])).isEmpty()
+def test_an_empty_corpus_passes_through_every_stage_across_a_crash(spark, tmp_path, monkeypatch):
+    source, output = write_documents(tmp_path / "in", []), str(tmp_path / "out")
+    stages = corpus_pipeline.STAGES
+
+    def crash(*_):
+        raise OSError("made-up crash")
+
+    crashing = [(name, crash) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + crashing[2:])
+    with pytest.raises(OSError, match="made-up"):
+        corpus_pipeline.run(spark, source, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", crashing[:2] + stages[2:])
+    assert corpus_pipeline.run(spark, source, output).isEmpty()
+    with pytest.raises(OutputConflictError):
+        corpus_pipeline.run(spark, write_documents(tmp_path / "other", []), output)
+
+
+def test_a_lone_document_comes_out_packed(spark, tmp_path):
+    pieces = corpus_pipeline.run(spark, write_documents(tmp_path, [(1, "kalo mina", "aa", "web")]))
+    assert rows_of(pieces.select("doc_id", "length")) == [(1, len(token_ids("kalo mina")))]
