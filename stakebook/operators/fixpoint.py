@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.operators.groups import broadcast_if_few, lookup, union_all
+from stakebook.operators.groups import (
+    BROADCAST_ROWS,
+    broadcast_if_few,
+    lookup,
+    shuffle_partitions,
+    union_all,
+)
 from stakebook.operators.tiles import SMALL_JOIN_ROWS, tiled_join
 from stakebook.sources.scratch import checkpoint_counted, stage
 
@@ -24,28 +30,35 @@ _ROWS_PER_READER = 20_000
 
 @dataclass(frozen=True)
 class Links:
-    """Rows that lead on from a ``via_id``, and the most that any one id has."""
+    """``count`` rows that lead on from a ``via_id``, and the most that any one id has."""
 
     rows: DataFrame
+    count: int
     widest: int
 
     @classmethod
     def stage(cls, rows: DataFrame) -> "Links":
         rows = stage(rows)
-        (widest,) = rows.groupBy("via_id").count().agg(F.max("count")).first()
-        return cls(rows, widest or 0)
+        count, widest = rows.groupBy("via_id").count().agg(F.sum("count"), F.max("count")).first()
+        return cls(rows, count or 0, widest or 0)
 
     def union(self, other: "Links") -> "Links":
-        return Links(self.rows.union(other.rows), self.widest + other.widest)
+        rows = self.rows.union(other.rows)
+        return Links(rows, self.count + other.count, self.widest + other.widest)
 
     def follow(self, frontier: DataFrame, head: str, size: float = math.inf) -> DataFrame:
         """Join the ``size`` rows of a frontier to the links that start at their ``head``.
 
-        Many rows may arrive at an id with many links, so the join is cut into tasks by the size of
-        its output, unless that is sure to be small.
+        Many rows may arrive at an id with many links. Unless the output is sure to be small, the
+        rows are therefore dealt out evenly to copies of a few links, or the join is tiled.
         """
         arriving = frontier.withColumnRenamed(head, "via_id")
-        if size * self.widest <= SMALL_JOIN_ROWS:
+        at_most = size * self.widest if self.count else 0
+        if self.count <= BROADCAST_ROWS:
+            tasks = math.ceil(min(at_most / SMALL_JOIN_ROWS, shuffle_partitions(frontier)))
+            dealt = arriving.repartition(tasks) if tasks > 1 else arriving
+            return dealt.join(F.broadcast(self.rows), "via_id")
+        if at_most <= SMALL_JOIN_ROWS:
             return broadcast_if_few(arriving, size).join(self.rows, "via_id")
         return tiled_join(arriving, self.rows, ["via_id"])
 

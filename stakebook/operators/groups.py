@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BROADCAST_ROWS = 50_000
+BROADCAST_ROWS = 50_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,7 +25,7 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     A list can be of any length, so the number of rows says nothing about rows that hold one.
     """
     has_lists = any("array<" in kind or "map<" in kind for _, kind in rows.dtypes)
-    return F.broadcast(rows) if row_count <= _BROADCAST_ROWS and not has_lists else rows
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS and not has_lists else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -179,7 +179,7 @@ def control_percentage(
         .join(register.companies.selectExpr("company_id", "company_name AS company"), "company_id")
         .join(register.persons.toDF("owner_id", "person"), "owner_id")
         .groupBy("person", "company")
-        .agg(wide_sum("units"))
+        .agg(_or_overflow(F.try_sum("units"), saturate=False).alias("units"))
         .where(f"units > {percent_units(threshold)}")
         .select("person", "company", as_rounded_percentage(F.col("units")).alias("percentage"))
         .orderBy("person", "company")

@@ -46,16 +46,21 @@ def test_sums_and_fractions_beyond_64_bits(spark, tmp_path, settings, ansi):
 
 
 @pytest.mark.parametrize(
-    "name, spokes, rows",
+    "name, spokes, rows, tiled",
     [
-        ("ownership_closure", 2000, 2000 * 2002),
-        ("corporate_reach", 700, 700 * 702),
-        ("shortest_ownership_chains", 700, 700 * 702),
-        ("majority_control", 700, 700 * 702),
-        ("look_through_stakes", 700, 702),
+        ("ownership_closure", 2000, 2000 * 2002, False),
+        ("ownership_closure", 700, 700 * 702, True),
+        ("corporate_reach", 700, 700 * 702, False),
+        ("shortest_ownership_chains", 700, 700 * 702, True),
+        ("majority_control", 700, 700 * 702, True),
+        ("look_through_stakes", 700, 702, False),
     ],
 )
-def test_a_hop_through_a_hub_is_shared_evenly(spark, tmp_path, monkeypatch, name, spokes, rows):
+def test_a_hop_through_a_hub_is_shared_evenly(
+    spark, tmp_path, monkeypatch, name, spokes, rows, tiled
+):
+    if tiled:
+        monkeypatch.setattr(fixpoint, "BROADCAST_ROWS", 0)
     holders, held = ([f"{side}{number}" for number in range(spokes)] for side in "ab")
     portfolios = [(each, [lot("hub", 60)]) for each in holders]
     portfolios.append(("hub", [lot(each, 60) for each in held]))

@@ -77,9 +77,10 @@ def test_scratch_tables_are_freed_with_their_scope(spark):
 
 
 def test_a_cluster_must_name_its_scratch_folder():
+    local_warehouse = {"spark.sql.warehouse.dir": "file:/home/someone/spark-warehouse"}
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf=local_warehouse))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert shared_folder(named) == "hdfs:///shared"
 
