@@ -8,7 +8,7 @@ A trace weighs the more the fewer entities leave it, and the weights of all shar
 The more rows bear a name, the more weight it takes to rule out chance among them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.names import name_key
@@ -32,17 +32,30 @@ def _alike_names(names: DataFrame) -> DataFrame:
     """``entity_kind, name_key, other_key`` for each name with itself and with those like it.
 
     Names that differ by one letter added, changed or moved are equal once each loses a letter.
+    Another digit is no slip: it tells "Fund 2" from "Fund 3".
     """
-    shortened = """explode(array_distinct(transform(
-        sequence(0, length(name_key)), at -> left(name_key, at) || substring(name_key, at + 2)
-    ))) AS shortened"""
-    digits = "regexp_replace(name_key, '[^0-9]', '') AS digits"
+    shortened = """explode(transform(
+        sequence(0, length(name_key)),
+        at -> xxhash64(entity_kind, substring(name_key, 1, at) || substring(name_key, at + 2))
+    )) AS shortened"""
     variants = names.where(F.length("name_key").between(*_SLIP_LENGTHS))
-    variants = variants.selectExpr(*_NAME, digits, shortened)
-    others = variants.withColumnRenamed("name_key", "other_key")
-    slips = variants.join(others, ["entity_kind", "digits", "shortened"])
-    slips = slips.where("levenshtein(name_key, other_key, 2) > 0").select(*_NAME, "other_key")
-    return stage(slips.distinct().union(names.select(*_NAME, "name_key")))
+    variants = variants.selectExpr(*_NAME, shortened)
+    # Spark would judge by the size of the names, and broadcast all their variants.
+    others = variants.selectExpr("shortened", "name_key AS other_key").hint("merge")
+    near = stage(
+        variants.join(others, "shortened")
+        .where("name_key < other_key")
+        .select(*_NAME, "other_key")
+        .distinct()
+    )
+
+    def same(feature: str) -> Column:
+        return F.expr(feature.format("name_key")) == F.expr(feature.format("other_key"))
+
+    one_slip = (F.levenshtein("name_key", "other_key") == 1) | same("sort_array(split({}, ''))")
+    slips = near.where(one_slip & same("regexp_replace({}, '[^0-9]', '')"))
+    mirrored = slips.select("entity_kind", "other_key", "name_key")
+    return stage(slips.union(mirrored).union(names.select(*_NAME, "name_key")))
 
 
 def _weighted_traces(register: Register, entities: DataFrame, population: dict) -> DataFrame:
