@@ -128,7 +128,8 @@ def format_conversations(
     attachments, in order, have the ``start`` of their placeholder, ``kind``, ``uri``, ``tokens``.
 
     Turns go by ``turn``, nulls last, and ties by role and content; repeated rows are all kept. A
-    null role, text or list of parts is empty. Rows without a ``conv_id`` form one conversation.
+    null role, text or list of parts is empty. Rows without a ``conv_id`` form one conversation. No
+    text is cut, other columns are ignored, and an empty table has no conversations.
 
     A conversation is one row, segment 0, and has to fit a task. Where some may not, set
     ``segment_turns``: each range of that many turn numbers is then a row of its own, and the

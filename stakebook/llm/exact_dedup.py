@@ -83,7 +83,7 @@ def exact_duplicates(docs: DataFrame, keep: Keep = "smallest") -> DataFrame:
     Texts are equal if they are identical once normalised, so null and empty texts form one group.
     The row with the smallest or largest id stays, and one with a null id only if there is no
     other. Exactly one row of a group is ``kept``, even if its id is repeated. The digest is that
-    of the normalised text.
+    of the whole normalised text. Other columns are ignored, and an empty table has no groups.
     """
     preferred = _PREFERENCE[keep]("doc_id")
     run = Window.partitionBy(*_SORT_KEY, "run")

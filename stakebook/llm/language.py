@@ -179,7 +179,8 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row, from its whole text and nothing else.
 
     The score, from 0 to 1, is the share of the text's n-grams that the language contains. A text
-    that is null or has no letter gets ``und`` and 0, as do all texts if nothing was learned.
+    that is null or has no letter gets ``und`` and 0, as do all texts if nothing was learned. A tie
+    goes to the language with more labelled texts. Repeated rows and null ids each get an answer.
     """
     return docs.select("doc_id", filters.predict("text").alias("found")).select("doc_id", "found.*")
 
@@ -187,7 +188,8 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
     """The rows of ``docs`` that are written in one of the learned languages.
 
-    A text without letters is always rejected. If nothing was learned, no other text is.
+    A text without letters is always rejected. If nothing was learned, no other text is. Rows are
+    judged one by one, repeated or not, and keep all their columns.
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

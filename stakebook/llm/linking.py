@@ -272,7 +272,8 @@ def near_duplicate_classes(
     ``class_id`` is the smallest id that a chain of near duplicates leads to, the row's own
     included, and ``kept`` says that it is the row's own. It is null only if all those ids are. A
     text without words is linked with nothing. Repeated rows get the same answer; rows that share
-    only their id are not linked by it. ``block_nodes`` sizes the tiles and changes no result.
+    only their id are not linked by it. Whole texts are compared, other columns are ignored, and an
+    empty table has no classes. ``block_nodes`` sizes the tiles and changes no result.
     """
     verdicts = _verdicts(docs, sketch, block_nodes)
     return verdicts.select("row_key.doc_id", "n_shingles", "class_id", "kept")

@@ -50,7 +50,8 @@ class Mix:
 
     No source is taken more than ``max_repeats`` times; what it cannot fill is shared among the
     others by weight. A source of size 0, or without a positive weight, gets nothing. Rows with a
-    null source form a source of their own.
+    null source form a source of their own. A null or empty text has size 0 and is drawn like any
+    other, a long one is never cut, and an empty table makes an empty mix.
 
     A few long documents can throw the draw of a small source far off. So each source uses the one
     of ``seeds`` that brings it nearest its target; give a single seed for one plain draw. A draw

@@ -129,7 +129,8 @@ def pack(
     ``token_ids`` holds at most ``capacity`` little-endian 32-bit ids, unpadded. A piece says
     which ``length`` ids of which document, from ``start``, lie at which ``offset``. Every document
     ends in ``end_id``, so a null or empty text is that id alone; a long one fills whole sequences.
-    Repeated rows and null ids are packed like any other, and ``row_id`` tells them apart.
+    Repeated rows and null ids are packed like any other, and ``row_id`` tells them apart. Other
+    columns are ignored, and an empty table makes no sequences.
 
     Nothing is shuffled. Each partition is sorted, so that a repeated task gives the same
     sequences, and packed in pools of ``pool_bytes`` of text. A pool leaves less than one sequence

@@ -123,7 +123,8 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     """``doc_id, spans`` for every row; a span is ``kind, start, end`` in code points.
 
     Findings of different well-known shapes may overlap. A random string is added unless those
-    cover it. A null, empty or clean text has an empty list.
+    cover it. A null, empty or clean text has an empty list. A text of any length is scanned to its
+    end, repeated rows and null ids each get an answer, and other columns are ignored.
     """
     return docs.select("doc_id", over_texts(scanner.spans, _SPANS, "text").alias("spans"))
 

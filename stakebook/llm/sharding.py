@@ -137,7 +137,8 @@ def assign_shards(
 
     A record takes the UTF-8 bytes of its text, none if null, and 8 more. Positions run from 0
     without gaps through each shard, by virtual slot, then id with nulls first, then checksum.
-    Repeated rows lie side by side; copies under different ids spread like any other rows.
+    Repeated rows lie side by side; copies under different ids spread like any other rows. A record
+    is never cut, other columns are ignored, and an empty table gets a map but places no rows.
     """
     spark = docs.sparkSession
     stored = SlotMap.load(spark, map_dir)

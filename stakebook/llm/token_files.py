@@ -69,7 +69,8 @@ def write_token_files(
 
     Every document ends in ``end_id``, so a null or empty text is that id alone. No document spans
     two files. Rows with the same id are all written, in the order of their texts' hashes, and rows
-    without an id come last. A folder that has a manifest raises ``OutputConflictError``.
+    without an id come last. Other columns are ignored, and an empty table gives an empty manifest.
+    A folder that already has a manifest raises ``OutputConflictError``.
 
     The executors write through Arrow's file systems, so they must reach ``folder`` that way.
     """
