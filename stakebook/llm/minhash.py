@@ -18,12 +18,12 @@ from stakebook.llm.shingles import Resemblance, fold_hashes
 from stakebook.llm.workers import over_texts
 
 _VALUE = np.dtype(">u4")
-_SHINGLES_AT_ONCE = 512
+_SHINGLES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class MinHash(Sketch):
-    """``bands * rows`` permutations ``a * x + b`` modulo 2**64, cut to their upper 32 bits.
+    """``bands * rows`` permutations ``a * x + b`` modulo 2**32, each with an odd ``a``.
 
     Texts of similarity s share no band with probability ``(1 - s**rows) ** bands``: by default,
     5 in 100,000 at 0.8 and 2 in 10 billion at 0.9.
@@ -41,18 +41,18 @@ class MinHash(Sketch):
     @cached_property
     def _coefficients(self) -> tuple[np.ndarray, np.ndarray]:
         numbers = range(2 * self.permutations)
-        drawn = [xxhash.xxh3_64_intdigest(b"%d" % number, self.seed) for number in numbers]
-        factors, addends = np.array(drawn, np.uint64).reshape(2, -1, 1)
-        return factors | np.uint64(1), addends
+        drawn = [xxhash.xxh32_intdigest(b"%d" % number, self.seed) for number in numbers]
+        factors, addends = np.array(drawn, np.uint32).reshape(2, -1, 1)
+        return factors | np.uint32(1), addends
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         factors, addends = self._coefficients
-        least = np.full(self.permutations, np.iinfo(np.uint64).max, np.uint64)
+        least = np.full(self.permutations, np.iinfo(np.uint32).max, np.uint32)
         for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-            permuted = factors * shingles[first : first + _SHINGLES_AT_ONCE]
+            permuted = factors * shingles[first : first + _SHINGLES_AT_ONCE].astype(np.uint32)
             permuted += addends
             np.minimum(least, permuted.min(axis=1), out=least)
-        return least >> np.uint64(32)
+        return least
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
         keys = np.arange(self.bands, dtype=np.uint64) << np.uint64(32)

@@ -6,6 +6,9 @@ import numpy as np
 import xxhash
 
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SHORT_WORD = 16
 
 
 def fold_hashes(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
@@ -14,6 +17,22 @@ def fold_hashes(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    """A hash of each word. Short words are read eight bytes at a time, without being cut out."""
+    data = f" {text}{' ' * _SHORT_WORD}".encode().lower()
+    in_word = np.frombuffer(data.translate(_IS_IN_WORD), bool)
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    lengths = ends - starts
+    eight_bytes_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    hashes = lengths.view(np.uint64)
+    for skipped in range(0, _SHORT_WORD, 8):
+        own = _FIRST_BYTES.take(lengths - skipped, mode="clip")
+        hashes = fold_hashes(hashes * _MULTIPLIER, eight_bytes_from[starts + skipped] & own)
+    for long in np.flatnonzero(lengths > _SHORT_WORD).tolist():
+        hashes[long] = xxhash.xxh3_64_intdigest(data[starts[long] : ends[long]])
+    return hashes
+
+
 @dataclass(frozen=True)
 class Resemblance:
     """Texts resemble each other if ``percent`` of all their ``width``-word shingles are in both."""
@@ -31,12 +50,11 @@ class Resemblance:
         Words lie between ASCII white space, with A-Z in lower case. A text with too few words
         has them all as its one shingle, and a text without words has none.
         """
-        words = text.encode().lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
+        hashes = _word_hashes(text)
+        if not len(hashes):
             return hashes
-        width = min(self.width, len(words))
-        shingles = np.zeros(len(words) - width + 1, np.uint64)
+        width = min(self.width, len(hashes))
+        shingles = np.zeros(len(hashes) - width + 1, np.uint64)
         for place in range(width):
             shingles = fold_hashes(shingles, hashes[place : place + len(shingles)])
         shingles.sort()
