@@ -5,7 +5,7 @@ texts. Cut into bands, they are also the join keys by which ``linking`` finds ne
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from stakebook.llm.workers import over_texts
 
 _VALUE = np.dtype(">u4")
 _SHINGLES_AT_ONCE = 1024
+_COMPARISON = pa.list_(pa.struct({"fingerprint": pa.binary(), "likeness": pa.float64()}))
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,17 @@ class MinHash(Sketch):
 
     def fingerprint(self, text: Column | str) -> Column:
         """The signature of a whole text as bytes. All texts without words share one."""
+        return over_texts(lambda each: _signature_of(self, each).tobytes(), pa.binary(), text)
 
-        def as_bytes(each: str) -> bytes:
-            return self.signature(self.resemblance.shingles(each)).astype(_VALUE).tobytes()
+    def compare(self, *texts: Column | str) -> Column:
+        """For each of a row's texts, its ``fingerprint`` and its ``likeness`` to the first."""
 
-        return over_texts(as_bytes, pa.binary(), text)
+        def of_row(*row: str) -> list[tuple[bytes, float]]:
+            signatures = [_signature_of(self, each) for each in row]
+            agreeing = (np.count_nonzero(each == signatures[0]) for each in signatures)
+            return [(each.tobytes(), n / len(each)) for each, n in zip(signatures, agreeing)]
+
+        return over_texts(of_row, _COMPARISON, *texts)
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """The share of positions at which two fingerprints agree, from 0 to 1."""
@@ -76,6 +83,16 @@ class MinHash(Sketch):
         return F.size(same) / self.permutations
 
 
+# Neighbouring rows often hold the same text, as when each revision is compared with the next.
+@lru_cache(maxsize=4)
+def _signature_of(minhash: MinHash, text: str) -> np.ndarray:
+    return minhash.signature(minhash.resemblance.shingles(text)).astype(_VALUE)
+
+
 def fingerprints(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """``doc_id, fingerprint`` for every row. Equal texts have equal fingerprints in every run."""
+    """``doc_id, fingerprint`` for every row. Equal texts have equal fingerprints in every run.
+
+    A text of any length counts whole. Null, empty and blank texts share one fingerprint, repeated
+    rows and null ids each get theirs, and other columns are ignored.
+    """
     return docs.select("doc_id", minhash.fingerprint("text").alias("fingerprint"))

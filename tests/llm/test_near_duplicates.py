@@ -69,6 +69,13 @@ def test_shingles_are_counted_as_defined(text, width):
     assert len(Resemblance(width).shingles(text)) == len(shingle_set(text, width))
 
 
+def test_words_that_differ_in_a_few_bytes_anywhere_are_told_apart():
+    letters = [chr(code) for code in (0, *range(33, 65), *range(91, 127))]
+    close = [f"aaaaaaa{a}aaa{b}aaa{c}" for a in letters for b in letters for c in letters]
+    close += ["a" * length + last for length in range(40) for last in ("", "\0", "b")][1:]
+    assert len(Resemblance(width=1).shingles(" ".join(close))) == len(set(close))
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(*[st.sets(st.integers(0, 30), min_size=1)] * 2)
 def test_a_union_sketch_is_the_bottom_of_the_union(one, other):
@@ -100,6 +107,8 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     likeness = [value for (value,) in rows_of(printed.select(minhash.likeness("one", "other")))]
     assert likeness == pytest.approx([(2000 - s) / (2000 + s) for s in shifts], abs=0.12)
     assert (likeness[0], likeness[-1]) == (1, 0)
+    at_one_go = [compared for (compared,) in rows_of(pairs.select(minhash.compare("one", "other")))]
+    assert at_one_go == [[(a, 1), (b, value)] for (a, b), value in zip(rows_of(printed), likeness)]
 
 
 def test_equal_sets_of_shingles_and_only_they_have_equal_fingerprints(documents, chance):
