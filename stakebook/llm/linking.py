@@ -184,12 +184,15 @@ def _tile_members(postings: DataFrame) -> DataFrame:
         .where("coalesce(sole != other_sole, true)")
         .selectExpr("key", "least(block, other) AS low", "greatest(block, other) AS high")
         .selectExpr("*", "explode(array(low, high)) AS block")
-        .distinct()
+        .groupBy("low", "high", "block")
+        .agg(F.collect_set("key").alias("wanted"))
     )
+    nodes = postings.groupBy("block", "node", "label").agg(F.collect_list("key").alias("keys"))
     return (
-        postings.join(meetings, ["key", "block"])
-        .groupBy("low", "high", "block", "node", "label")
-        .agg(F.collect_list("key").alias("keys"))
+        nodes.join(meetings, "block")
+        .where(F.arrays_overlap("keys", "wanted"))
+        .withColumn("keys", F.array_intersect("wanted", "keys"))
+        .drop("wanted")
     )
 
 
