@@ -87,7 +87,7 @@ class Mix:
         sources = self.weights(sizes).selectExpr(
             "struct(source) AS origin",
             "source_size",
-            "greatest(double(weight), 0D) AS weight",
+            "greatest(nanvl(double(weight), 0D), 0D) AS weight",
             f"double(source_size) * {self.max_repeats} AS most",
         )
         sources, found = stage_measured(sources, count=F.count("*"), size=F.sum("source_size"))

@@ -59,5 +59,14 @@ def test_odd_rows_are_sized_and_repeated_with_all_their_columns(documents, chanc
     assert_same_rows(mixed, rows_of(docs.where("source = 'odd'")) * 3)
 
 
+def test_a_weight_that_is_no_positive_number_takes_nothing_from_the_others(documents):
+    weights = {"sound": 1, "undefined": math.nan, "negative": -1}
+    docs = documents((n, "two words", None, source) for n, source in enumerate(weights))
+    assert_same_rows(
+        Mix(named_weights(weights)).copies(docs).select("source", "target", "copies"),
+        [("sound", 6.0, 3), ("undefined", 0.0, 0), ("negative", 0.0, 0)],
+    )
+
+
 def test_no_documents_make_an_empty_mix(spark, tmp_path):
     assert source_mix(spark, write_documents(tmp_path, [])).isEmpty()
