@@ -4,7 +4,7 @@ A staged table survives the loss of any executor, cuts the lineage of loops, and
 optimizer its true size, so that Spark broadcasts it only while it really is small.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
@@ -65,13 +65,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, once, and return a scan of the result."""
+def stage(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
+    """Compute ``rows`` now, once, and return a scan of the result. ``options`` go to Parquet."""
     spark = rows.sparkSession
     spark, parent = _scope.get() or (spark, _session_folder(spark, shared_folder(spark)))
     folder = OwnFolder(spark, parent, "table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.mode("append").parquet(folder.path)
+    writer.options(**options or {}).mode("append").parquet(folder.path)
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _staged_in[staged] = folder
     return staged
