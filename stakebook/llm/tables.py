@@ -1,25 +1,19 @@
 """The corpus tables, and ways to find documents again after working on their keys alone."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stakebook.sources import files
-
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_A_TASK = 1 << 20
 _BITMAP_WORDS = 1 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``documents.parquet``. A table too small for Spark to split is dealt out to the cores."""
-    path = f"{folder}/documents.parquet"
-    docs = spark.read.parquet(path)
-    size, cores = files.size_of(spark, path), spark.sparkContext.defaultParallelism
-    if _WORTH_A_TASK < size < cores * _SMALLEST_SPLIT:
-        return docs.repartition(min(cores, math.ceil(size / _WORTH_A_TASK)), "doc_id")
-    return docs
+    """``documents.parquet``: ``doc_id, text, lang, source``."""
+    return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``embeddings.parquet``: ``vec_id, embedding, label``."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
 
 
 def read_conversations(spark: SparkSession, folder: str) -> DataFrame:
