@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stakebook.llm import exact_dedup, language, linking, packing, secret_scan, sharding
 from stakebook.llm.bottom_k import BottomK
+from stakebook.llm.lm_scoring import score_documents
 from stakebook.llm.mixing import Mix, cyclic_weights
 from stakebook.llm.shingles import Resemblance
 from stakebook.llm.tables import read_documents
@@ -160,3 +161,68 @@ def bottom_k_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     sketch = BottomK(Resemblance(width=4, percent=80))
     classes = linking.near_duplicate_classes(read_documents(spark, sf_dir), sketch)
     return classes.withColumnRenamed("class_id", "component_id")
+
+
+BACKOFF_LM_SCORES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, crc32_of_id % 5 = 1 AS held_out,
+           list_append(regexp_extract_all(
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x20\x09-\x0D]+'), '') AS words
+    FROM (
+        -- CRC-32, one bit at a time.
+        SELECT *, xor(4294967295, list_reduce(
+            flatten([[bit_of_byte::BIGINT FOR bit_of_byte IN
+                          [(ascii(digit) >> place) & 1 FOR place IN range(8)]]
+                     FOR digit IN string_split(CAST(doc_id AS VARCHAR), '')]),
+            lambda crc, next_bit: xor(crc >> 1, xor(crc & 1, next_bit) * 3988292384),
+            4294967295)) AS crc32_of_id
+        FROM documents
+    )
+),
+tokens AS (
+    SELECT doc_id, held_out, words[place] AS word,
+           if(place > 1, words[place - 1], '') AS before,
+           CASE WHEN place > 2 THEN words[place - 2] WHEN place = 2 THEN '' END AS earlier
+    FROM (SELECT *, generate_subscripts(words, 1) AS place FROM split)
+),
+counted AS (
+    SELECT doc_id, held_out, earlier,
+           count_if(NOT held_out) OVER () AS total,
+           (SELECT count(DISTINCT word) FROM tokens WHERE NOT held_out) AS different,
+           count_if(NOT held_out) OVER (PARTITION BY word) AS of_word,
+           count_if(NOT held_out) OVER (PARTITION BY before) AS after_one,
+           count_if(NOT held_out) OVER (PARTITION BY before, word) AS of_pair,
+           count_if(NOT held_out) OVER (PARTITION BY earlier, before) AS after_two,
+           count_if(NOT held_out) OVER (PARTITION BY earlier, before, word) AS of_triple
+    FROM tokens
+),
+smoothed AS (
+    SELECT *, (of_word + 0.5e0) / (total + 0.5e0 * (different + 1)) AS alone,
+           8 * greatest(after_one, 1) ** 0.75 AS spare_one,
+           8 * greatest(after_two, 1) ** 0.75 AS spare_two,
+           (of_pair + spare_one * alone) / (after_one + spare_one) AS given_one,
+           (of_triple + spare_two * given_one) / (after_two + spare_two) AS given_two
+    FROM counted
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, CAST(count_if(of_word > 0) AS BIGINT) AS n_known,
+       CAST(total AS BIGINT) AS train_tokens, fsum(log10(alone)) AS base_score,
+       fsum(log10(if(earlier IS NULL, given_one, given_two))) AS score
+FROM smoothed
+GROUP BY doc_id, held_out, total
+"""
+
+
+def backoff_lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every text's log10 probability under a trigram model of the four fifths not ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    return score_documents(read_documents(spark, sf_dir), ~fold.eqNullSafe(1)).selectExpr(
+        "doc_id",
+        "NOT trained AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, sample_data
 STATED = {
     queries.content_sort_dedup: queries.CONTENT_SORT_DEDUP_SQL,
     queries.bottom_k_near_dedup: queries.BOTTOM_K_NEAR_DEDUP_SQL,
+    queries.backoff_lm_scores: queries.BACKOFF_LM_SCORES_SQL,
 }
 
 
@@ -22,4 +23,5 @@ def test_report_matches_its_statement(spark, query):
     found = query(spark, folder)
     assert found.columns == columns
     assert_same_rows(found, expected)
-    assert not all(row[columns.index("kept")] for row in expected)
+    flag = columns.index("kept" if "kept" in columns else "held_out")
+    assert {row[flag] for row in expected} == {True, False}
