@@ -1,106 +1,151 @@
-"""The outcome of all-or-nothing transactions in order, without running the log in one task.
+"""The outcome of all-or-nothing transactions in order, found from what depends on what.
 
 Each key has a small state, a set of flags. A transaction looks at the state of its keys and
-either aborts or changes them. The log is cut into blocks, which run side by side. A block starts
-each key from a guess at what the earlier blocks leave of it, and reports its own net effect.
+either aborts or changes them, so it depends only on the earlier ones that write to those keys.
 
-The first guess is that nothing aborts. After each pass the effects give better guesses, and only
-a block whose guess was wrong runs again. A transaction depends only on earlier ones, so each pass
-settles at least one more block for good, and the result is exactly the serial outcome.
+1. A window over each key's entries bounds the state that each can find, whatever becomes of the
+   transactions that are still open. Where the bounds leave one verdict, that settles it. Such a
+   *wave* settles at least one level of the dependency graph, however wide, in plain SQL.
+2. When a wave settles less than half, the graph is deep. The open transactions are then split
+   into connected groups, which share nothing and so run side by side, each once.
+3. Of a group too large for a task, only the earliest part runs. The next wave takes up the rest.
+
+Settled transactions leave the loop, and those that only read never enter it.
 """
 
 import math
-from collections.abc import Collection, Mapping
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import union_all
+from stakebook.operators.graphs import component_labels
+from stakebook.operators.groups import lookup, shuffle_partitions, union_all
 from stakebook.operators.ordered import Sliced
 from stakebook.sources.scratch import stage, stage_counted, stage_measured
 
-BLOCK_ENTRIES = 200_000
-# Longer blocks take longer to run and more blocks need more passes, so both grow with the log.
-_LENGTH_PER_BLOCK = 1_000
-
-_OUTCOME = """block int, key string, serial bigint, state int,
-              incoming int, sets int, clears int, veto bigint"""
+TASK_ENTRIES = 200_000
+# So few entries run in less time than it takes to start the search for their groups.
+FEW_ENTRIES = 1_000
 
+_ENTRY = ["serial", "key", "initial", "aborts_on", "sets", "clears"]
 
-def _among(blocks: Collection[int]) -> Column:
-    return F.expr(f"block IN ({', '.join(map(str, [-1, *blocks]))})")
 
+def _bounded(entries: DataFrame, flags: list[int]) -> DataFrame:
+    """Narrow ``low`` and ``high``: the flags that an entry must find set, and those that it may.
 
-def _last_writes(flags: int) -> dict[int, str]:
-    """For each flag, SQL for the value that a row gives it, or null if the row leaves it alone."""
-    return {
-        flag: f"CASE WHEN sets & {flag} > 0 THEN {flag} WHEN clears & {flag} > 0 THEN 0 END"
-        for flag in (1 << bit for bit in range(flags))
+    A flag on which the two agree stays known after the entries that fixed it have been dropped.
+    """
+    # Whether an entry's sets and its clears count towards each bound. Null is an open verdict.
+    surely, possibly = "committed", "committed IS NOT FALSE"
+    counted = {"low": (surely, possibly), "high": (possibly, surely)}
+
+    def known(flag: int) -> str:
+        return f"if((low ^ high) & {flag} = 0, low & {flag}, NULL)"
+
+    left = {
+        f"{bound}_{flag}": F.expr(f"""CASE WHEN sets & {flag} > 0 AND {setting} THEN {flag}
+                                           WHEN clears & {flag} > 0 AND {clearing} THEN 0
+                                           ELSE {known(flag)} END""")
+        for bound, (setting, clearing) in counted.items()
+        for flag in flags
     }
 
+    def found(bound: str) -> str:
+        values = (f"coalesce({known(flag)}, {bound}_{flag}, initial & {flag})" for flag in flags)
+        return f"{' + '.join(values)} AS {bound}"
+
+    carried = Sliced.cut(entries, ["key"], ["serial"]).carry_forward(**left)
+    return carried.selectExpr(*_ENTRY, "committed", *map(found, counted))
 
-def _hoped_effects(entries: DataFrame, flags: int) -> DataFrame:
-    """``block, key, initial, sets, clears``: each block's net effect if nothing aborts."""
-    sets = " + ".join(
-        f"coalesce(max_by({value}, if({value} IS NULL, NULL, serial)), 0)"
-        for value in _last_writes(flags).values()
-    )
-    return entries.groupBy("block", "key", "initial").agg(
-        F.expr(f"{sets} AS sets"), F.expr("bit_or(clears) AS clears")
-    )
 
+def _possible_states(flags: list[int]) -> Column:
+    """A bigint whose bit *s* says whether state *s* lies between ``low`` and ``high``."""
 
-def _with_incoming(effects: DataFrame, flags: int) -> DataFrame:
-    """Add the state that the earlier blocks leave. A key has at most one row per block."""
-    earlier = Window.partitionBy("key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    values = (
-        F.coalesce(F.last(F.expr(value), True).over(earlier), F.expr(f"initial & {flag}"))
-        for flag, value in _last_writes(flags).items()
+    def allowed_by(flag: int) -> Column:
+        without = sum(1 << state for state in range(64) if not state & flag)
+        return F.expr(f"""CASE WHEN low & {flag} > 0 THEN ~{without}L
+                               WHEN high & {flag} = 0 THEN {without}L ELSE -1L END""")
+
+    every_state = F.shiftrightunsigned(F.lit(-1).cast("long"), 64 - 2 * flags[-1])
+    return reduce(lambda states, flag: states.bitwiseAND(allowed_by(flag)), flags, every_state)
+
+
+def _still_open(entries: DataFrame, flags: list[int]) -> DataFrame:
+    """The entries of open transactions that write or may abort, with their ``possible`` states."""
+    return (
+        _bounded(entries, flags)
+        .withColumn("possible", _possible_states(flags))
+        .where("committed IS NULL AND (sets | clears > 0 OR possible & aborts_on != 0)")
+        .drop("committed")
     )
-    return effects.withColumn("incoming", sum(values))
 
 
-def _run(entries: DataFrame, guesses: DataFrame, vetoed: Mapping[int, set[int]]) -> DataFrame:
-    """Run blocks: a ``state`` per entry, an effect per key, and a ``veto`` per aborted end.
+def _evident_verdicts(entries: DataFrame) -> DataFrame:
+    """``serial, committed, entries`` where every possible state leads to the same verdict."""
+    verdict = """CASE WHEN any(possible & ~aborts_on = 0) THEN false
+                      WHEN every(possible & aborts_on = 0) THEN true END AS committed"""
+    verdicts = entries.groupBy("serial").agg(F.expr(verdict), F.count("*").alias("entries"))
+    return verdicts.where("committed IS NOT NULL")
+
+
+def _scheduled(entries: DataFrame, count: int) -> DataFrame:
+    """The entries that can run now, each with a ``task`` that has all that it depends on."""
+    keys = entries.groupBy("key").agg(F.min("serial"), F.expr("any(low != high)"))
+    doubtful = keys.toDF("key", "target", "doubtful").where("doubtful")
+    ties = lookup(entries, doubtful, "key").selectExpr("serial AS source", "target")
+    groups = component_labels(ties.distinct()).toDF("serial", "label")
+    sizes = entries.groupBy("serial").count().join(groups, "serial", "left")
+    sizes = stage(sizes.withColumn("label", F.coalesce("label", "serial")))
+    tasks = max(shuffle_partitions(entries), math.ceil(count / TASK_ENTRIES))
+    earliest = (
+        Sliced.cut(sizes, ["label"], ["serial"])
+        .running_sum(so_far=F.col("count"))
+        .where(f"so_far <= {TASK_ENTRIES}")
+        .selectExpr("serial", f"pmod(xxhash64(label), {tasks}) AS task")
+    )
+    return lookup(entries, earliest, "serial").repartition(tasks, "task")
 
-    A block's first and last transaction may reach into other blocks, and must abort there too.
-    """
+
+def _run(scheduled: DataFrame) -> DataFrame:
+    """``serial, committed`` for the transactions of each task, taken in order."""
 
     # Defined here so that it is shipped by value, and executors need no copy of this package.
-    def run_block(block: tuple, log: pa.Table, keys: pa.Table) -> pa.Table:
-        log = log.sort_by("serial")
-        serials, aborts_on, sets, clears = (
-            log[name].to_pylist() for name in ("serial", "aborts_on", "sets", "clears")
-        )
-        places = pc.index_in(log["key"], keys["key"]).to_pylist()
-        current, touched = keys["incoming"].to_pylist(), [0] * len(keys)
-        found, aborted = [], set()
-        for start, stop in pairwise([*np.unique(serials, return_index=True)[1], len(log)]):
-            found += [current[place] for place in places[start:stop]]
-            if any(aborts_on[at] >> found[at] & 1 for at in range(start, stop)):
-                aborted.add(serials[start])
-            elif serials[start] not in vetoed.get(block[0].as_py(), ()):
-                for at in range(start, stop):
-                    current[places[at]] = current[places[at]] & ~clears[at] | sets[at]
-                    touched[places[at]] |= clears[at] | sets[at]
-        effects = {
-            "key": keys["key"],
-            "state": keys["initial"],
-            "incoming": keys["incoming"],
-            "sets": np.int32(current) & np.int32(touched),
-            "clears": np.int32(touched),
-        }
-        states = {"key": log["key"], "serial": log["serial"], "state": np.int32(found)}
-        vetoes = {"veto": np.int64(list(aborted & {serials[0], serials[-1]}))}
-        rows = pa.concat_tables(map(pa.table, (effects, states, vetoes)), promote_options="default")
-        return rows.append_column("block", pa.repeat(block[0], len(rows)))
-
-    blocks = entries.groupBy("block").cogroup(guesses.groupBy("block"))
-    return blocks.applyInArrow(run_block, _OUTCOME)
+    def in_order(task: pa.Table) -> pa.Table:
+        states, verdicts = {}, {}
+        for serial, entries in groupby(task.sort_by("serial").to_pylist(), itemgetter("serial")):
+            changed, verdicts[serial] = {}, True
+            for entry in entries:
+                key = entry["key"]
+                states[key] = states.get(key, 0) & entry["high"] | entry["low"]
+                changed[key] = states[key] & ~entry["clears"] | entry["sets"]
+                verdicts[serial] &= not entry["aborts_on"] >> states[key] & 1
+            if verdicts[serial]:
+                states.update(changed)
+        return pa.table({"serial": list(verdicts), "committed": list(verdicts.values())})
+
+    return scheduled.groupBy("task").applyInArrow(in_order, "serial long, committed boolean")
+
+
+def _verdicts(writers: DataFrame, flags: list[int]) -> DataFrame:
+    """``serial, committed`` for every transaction that has an entry among ``writers``."""
+    entries = writers.selectExpr("*", "boolean(NULL) AS committed")
+    settled = [entries.select("serial", "committed").limit(0)]
+    while True:
+        entries, count = stage_counted(_still_open(entries, flags))
+        if not count:
+            return union_all(settled)
+        if count <= FEW_ENTRIES:
+            return union_all([*settled, stage(_run(entries.withColumn("task", F.lit(0))))])
+        verdicts, measured = stage_measured(_evident_verdicts(entries), done=F.sum("entries"))
+        verdicts = verdicts.drop("entries")
+        if 2 * measured["done"] < count:
+            verdicts = stage(verdicts.union(_run(_scheduled(entries, count))).distinct())
+        settled.append(verdicts)
+        entries = lookup(entries.drop("possible"), verdicts, "serial", "left")
 
 
 def serial_states(entries: DataFrame, flags: int) -> DataFrame:
@@ -108,43 +153,12 @@ def serial_states(entries: DataFrame, flags: int) -> DataFrame:
 
     ``entries`` has one row per ``serial`` and ``key``. States are bit masks of at most six
     ``flags``, and ``initial`` is the key's state before the log. Bit *s* of ``aborts_on`` says that
-    state *s* aborts the whole transaction; otherwise the entry ``sets`` and ``clears`` flags.
-    Only a few numbers per block leave the cluster.
+    state *s* aborts the whole transaction; otherwise the entry ``sets`` some flags and ``clears``
+    others. Only row counts leave the cluster.
     """
-    entries, count = stage_counted(entries)
-    wanted = math.ceil(max(1, count / BLOCK_ENTRIES, math.sqrt(count / _LENGTH_PER_BLOCK)))
-    entries = Sliced.cut(entries, [], ["serial", "key"], wanted).rows
-    entries = entries.withColumnRenamed("_slice", "block")
-
-    ends = entries.groupBy("block").agg(F.min("serial"), F.max("serial")).collect()
-    ends = {block: {first, last} for block, first, last in ends}
-    guesses = stage(_with_incoming(_hoped_effects(entries, flags), flags))
-    raised: dict[int, set[int]] = {}
-    vetoed: dict[int, set[int]] = {block: set() for block in ends}
-    due, passes = set(ends), []
-    while due:
-        outcome, measured = stage_measured(
-            _run(entries.where(_among(due)), guesses.where(_among(due)), vetoed),
-            vetoes=F.expr("collect_list(if(veto IS NULL, NULL, array(block, veto)))"),
-        )
-        passes.append((outcome, due))
-        raised = {serial: blocks - due for serial, blocks in raised.items()}
-        for block, serial in measured["vetoes"]:
-            raised.setdefault(serial, set()).add(block)
-
-        effects = outcome.where("incoming IS NOT NULL").withColumnRenamed("state", "initial")
-        effects = guesses.where(~_among(due)).unionByName(effects.select(guesses.columns))
-        guesses, measured = stage_measured(
-            _with_incoming(effects.withColumnRenamed("incoming", "guessed"), flags),
-            wrong=F.expr("collect_set(if(incoming = guessed, NULL, block))"),
-        )
-        guesses, before = guesses.drop("guessed"), vetoed
-        vetoed = {b: {s for s in ends[b] if raised.get(s, set()) - {b}} for b in ends}
-        due = {*measured["wrong"], *(block for block in ends if vetoed[block] != before[block])}
-
-    states, superseded = [entries.selectExpr("serial", "key", "initial AS state").limit(0)], set()
-    for outcome, ran in reversed(passes):
-        final = outcome.where(_among(ran - superseded) & F.isnotnull("serial"))
-        states.append(final.select("serial", "key", "state"))
-        superseded |= ran
-    return union_all(states)
+    masks = [1 << place for place in range(flags)]
+    entries = stage(entries.select(_ENTRY)).selectExpr("*", "0 AS low", f"{sum(masks)} AS high")
+    writing = entries.where("sets | clears > 0").select("serial").distinct()
+    verdicts = _verdicts(lookup(entries, writing, "serial", "left_semi"), masks)
+    decided = lookup(entries, verdicts, "serial", "left")
+    return _bounded(decided, masks).selectExpr("serial", "key", "low AS state")

@@ -1,6 +1,10 @@
 """The distributed replay must give the verdicts and the tables of a serial one."""
 
 import random
+from collections import Counter
+from itertools import groupby
+
+import pytest
 
 from stakebook.operators import transactions
 from stakebook.plans.writes.replay import write_log_replay
@@ -24,8 +28,9 @@ def test_generated_log(spark, dirty_register, tmp_path):
     assert_replays_serially(spark, dirty_register, tmp_path)
 
 
-def test_tangled_log_in_several_blocks(spark, tmp_path, many_partitions, monkeypatch):
-    monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 150)
+def test_tangled_log_too_large_for_one_task(spark, tmp_path, many_partitions, monkeypatch):
+    monkeypatch.setattr(transactions, "TASK_ENTRIES", 300)
+    monkeypatch.setattr(transactions, "FEW_ENTRIES", 150)
     chance = random.Random(5)
     ids = list("abcdefgh")
     log = []
@@ -55,26 +60,69 @@ def test_chain_of_inserts_that_each_clash_with_the_one_before(spark, tmp_path):
     assert_same_rows(verdicts, [(n, n % 2 == 0, 0 if n % 2 else 2) for n in range(2000)])
 
 
-def test_only_a_block_that_started_from_a_wrong_state_runs_again(spark, monkeypatch):
-    # Entry 0 aborts, and so fails to set the flag that would abort entry 399. The rest are alone.
-    entries = [(n, str(n), 0, 0, 1, 0) for n in range(1, 399)]
-    entries += [(0, "shared", 0, 0b01, 1, 0), (399, "shared", 0, 0b10, 1, 0)]
+@pytest.fixture
+def work(monkeypatch) -> dict[str, list]:
+    """The entries that each wave looked at, and the ``task, serial`` of all that were run."""
+    record = {"waves": [], "run": []}
+    still_open, run = transactions._still_open, transactions._run
+
+    def counted_wave(entries, flags):
+        record["waves"].append(entries.count())
+        return still_open(entries, flags)
+
+    def recorded_run(scheduled):
+        record["run"] += rows_of(scheduled.select("task", "serial").distinct())
+        return run(scheduled)
+
+    monkeypatch.setattr(transactions, "FEW_ENTRIES", 0)
+    monkeypatch.setattr(transactions, "_still_open", counted_wave)
+    monkeypatch.setattr(transactions, "_run", recorded_run)
+    return record
+
+
+def claim(serial: int, key: str) -> tuple:
+    """An entry that takes a free key, and aborts if the key is taken."""
+    return serial, key, 0, 0b10, 1, 0
+
+
+def assert_finds_serial_states(spark, entries: list[tuple]) -> None:
+    states, expected = {}, []
+    for _, own in groupby(sorted(entries), key=lambda entry: entry[0]):
+        own = [(entry, states.get(entry[1], entry[2])) for entry in own]
+        expected += [(*entry[:2], state) for entry, state in own]
+        if not any(entry[3] >> state & 1 for entry, state in own):
+            states |= {entry[1]: state & ~entry[5] | entry[4] for entry, state in own}
     schema = "serial long, key string, initial int, aborts_on long, sets int, clears int"
-    passes, run = [], transactions._run
+    found = transactions.serial_states(spark.createDataFrame(entries, schema), flags=1)
+    assert_same_rows(found, expected)
+
+
+def test_independent_chains_run_side_by_side_and_once(spark, work):
+    chains, length = 60, 12
+    entries = [
+        claim(link * chains + chain, f"{chain}:{link + step}")
+        for chain in range(chains)
+        for link in range(length)
+        for step in (0, 1)
+    ]
+    # All of them read one more key, which ties nothing together since nobody writes it.
+    entries += [(serial, "common", 1, 0b01, 0, 0) for serial in range(chains * length)]
+    assert_finds_serial_states(spark, entries)
+    assert sorted(serial for _, serial in work["run"]) == list(range(chains * length))
+    assert max(Counter(task for task, _ in work["run"]).values()) < chains * length / 3
+    assert sum(work["waves"]) <= 2 * len(entries)
 
-    def recorded(due, *others):
-        passes.append({block for (block,) in rows_of(due.select("block"))})
-        return run(due, *others)
 
-    monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 100)
-    monkeypatch.setattr(transactions, "_run", recorded)
-    states = transactions.serial_states(spark.createDataFrame(entries, schema), flags=1)
-    assert_same_rows(states, [entry[:3] for entry in entries])
-    assert passes == [{0, 1, 2, 3}, {3}]
+def test_a_key_that_the_whole_log_takes_and_frees_is_never_gathered(spark, work, many_partitions):
+    entries = [(n, "hot", 0, 0, 0, 1) if n % 2 else claim(n, "hot") for n in range(4000)]
+    assert_finds_serial_states(spark, entries)
+    # The first wave settles all that free the key, and the first that takes it.
+    assert work == {"waves": [4000, 4000, 1999], "run": []}
 
 
-def test_a_statement_that_spans_blocks_fails_as_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(transactions, "BLOCK_ENTRIES", 15)
+def test_a_statement_too_large_for_a_task_fails_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(transactions, "TASK_ENTRIES", 15)
+    monkeypatch.setattr(transactions, "FEW_ENTRIES", 15)
     ids = [f"p{number:02}" for number in range(20)]
     statements = [ids[:1], ids, *([each] for each in reversed(ids))]
     log = [
