@@ -70,6 +70,8 @@ def _advance(frontier: DataFrame, size: int, step: Step) -> tuple[DataFrame, int
 
 def _least(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the least in ``order``, which names all the other columns."""
+    if not order:
+        return rows.distinct()
     if len(order) == 1:
         return rows.groupBy(*key).agg(F.min(order[0]).alias(order[0]))
     return rows.groupBy(*key).agg(F.min(F.struct(*order)).alias("_row")).select(*key, "_row.*")
@@ -95,8 +97,9 @@ def fixpoint(
     depth -1. A new row beyond ``max_depth`` raises ``NotSettledError``. A seed that comes with its
     ``seed_size`` is taken to be checkpointed already.
 
-    While each step yields fewer rows than the last, the loop is bound to end and a step is just
-    its join. As soon as that fails, rows are compared with all the earlier ones.
+    A step's rows are reduced to one per key before they are stored. While each step yields fewer
+    than the last, the loop is bound to end. As soon as that fails, they are also compared with all
+    the earlier ones.
     """
     key = list(key or seed.columns)
     order = ["depth", *(name for name in seed.columns if name not in key)]
@@ -104,6 +107,9 @@ def fixpoint(
     def at(depth: int, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*seed.columns, f"{depth} AS depth")
 
+    def step_once_per_key(rows: DataFrame, count: int) -> DataFrame:
+        return _least(step(rows, count), key, order[1:])
+
     frontier, size = checkpoint_counted(seed) if seed_size is None else (seed, seed_size)
     found = at(0, frontier) if known is None else at(0, frontier).union(at(-1, known))
     # The rows that a new one could repeat. Finished origins drop out of it at each comparison.
@@ -111,7 +117,7 @@ def fixpoint(
     depth = 0
     while size:
         depth, size_before = depth + 1, size
-        frontier, size = _advance(frontier, size, step)
+        frontier, size = _advance(frontier, size, step_once_per_key)
         history = history.unionByName(at(depth, frontier))
         too_deep = max_depth is not None and depth > max_depth
         if size and (too_deep or size >= size_before):

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from stakebook.functions.fractions import wide_sum
 from stakebook.operators.fixpoint import Links, fixpoint
 from stakebook.operators.graphs import connected_components, strong_components
+from stakebook.operators.reachability import Condensation
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import stage
 
-_ONWARD = "source AS via_id", "target"
-
 
 def _corporate_links(register: Register) -> DataFrame:
     """The distinct ``source, target`` pairs where one company is long in another."""
@@ -62,20 +61,24 @@ def corporate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 def corporate_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Every company that a company holds directly or indirectly, itself included if it does."""
-    links = Links.stage(_corporate_links(open_register(spark, source)).selectExpr(*_ONWARD))
+    links = _corporate_links(open_register(spark, source))
+    return Condensation.of(links).reachable_pairs().toDF("owner_id", "company_id")
+
 
-    def follow(reached: DataFrame, size: int) -> DataFrame:
-        onward = links.follow(reached, "company_id", size)
-        return onward.selectExpr("owner_id", "target AS company_id")
+def corporate_footprints(spark: SparkSession, source: Source) -> DataFrame:
+    """How many other companies each company ``holds`` and is ``held_by``, directly or not.
 
-    direct = links.rows.selectExpr("via_id AS owner_id", "target AS company_id")
-    return fixpoint(direct, follow, origin="owner_id").drop("depth")
+    These are the counts of ``corporate_reach``, but a ring of any size is counted as a whole and
+    its pairs are never listed. Companies that neither hold nor are held by a company are left out.
+    """
+    links = _corporate_links(open_register(spark, source))
+    return Condensation.of(links).reach_counts().toDF("company_id", "holds", "held_by")
 
 
 def shortest_ownership_chains(spark: SparkSession, source: Source) -> DataFrame:
     """The shortest chain from each company to each other one it reaches; the first by ids."""
     between = _corporate_links(open_register(spark, source)).where("source != target")
-    links = Links.stage(between.selectExpr(*_ONWARD))
+    links = Links.stage(between.selectExpr("source AS via_id", "target"))
 
     def extend(chains: DataFrame, size: int) -> DataFrame:
         return (
