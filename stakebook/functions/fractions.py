@@ -29,18 +29,41 @@ def stake_units(shares: str = "shares", issued: str = "num_shares") -> Column:
     return scale_units(f"{WHOLE}L", shares, issued)
 
 
+def wide_scale_units(
+    units: str = "units", shares: str = "shares", issued: str = "num_shares"
+) -> Column:
+    """Like ``scale_units``, for decimal units of up to 28 digits.
+
+    The units are divided first, and the remainder is scaled apart, so that no product is too long.
+    """
+    wide = f"CAST({units} AS {_WIDE})"
+    rest = f"CAST({wide} % {issued} AS decimal(19, 0))"
+    wholes = f"CAST(({wide} - {rest}) / {issued} AS {_WIDE})"
+    exact = f"{wholes} * {shares} + ({rest} * {shares} + {issued} div 2) div {issued}"
+    return F.expr(f"if(double({units}) * {shares} / {issued} < 9e27, {exact}, NULL)").cast(_WIDE)
+
+
 def wide_stake_units(shares: str = "shares", issued: str = "num_shares") -> Column:
     """Like ``stake_units``, as a decimal that holds the units of any lot."""
-    scaled = f"(CAST({shares} AS decimal(19, 0)) * {WHOLE} + {issued} div 2)"
-    exact = F.expr(f"({scaled} - {scaled} % {issued}) / {issued}").cast(_WIDE)
+    exact = wide_scale_units(f"{WHOLE}L", shares, issued)
     return F.coalesce(stake_units(shares, issued).cast(_WIDE), exact)
 
 
+def narrowed(column: str) -> Column:
+    """A wide sum as a bigint under the same name; null beyond 64 bits."""
+    return F.col(column).try_cast("bigint").alias(column)
+
+
 def wide_sum(column: str) -> Column:
     """The exact sum of whole numbers, under the column's own name, however far beyond 64 bits."""
     return F.sum(F.col(column).cast(_WIDE)).alias(column)
 
 
+def share_of_issue(shares: str, issued: str = "num_shares") -> Column:
+    """The unrounded fraction that any number of ``shares`` make; null without a positive issue."""
+    return F.expr(f"if({issued} > 0, double({shares}) / {issued}, NULL)")
+
+
 def as_fraction(units: Column) -> Column:
     return units / float(WHOLE)
 

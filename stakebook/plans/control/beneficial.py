@@ -23,12 +23,13 @@ def beneficial_owners(
     companies they control. ``board``: nobody qualifies in those ways, so the directors are named.
     A company with no known person among its directors either gets one row with the basis ``none``.
 
-    A lot far beyond the issue does not fail the job: a single stake counts for at most 9.2e12%.
+    A lot far beyond the issue counts in full. A cycle in which stakes keep growing has no answer,
+    and raises ``NotSettledError``.
     """
     register, _ = open_register(spark, source).with_staged_lots()
     owning, commanding = at_once(
         spark,
-        lambda: large_personal_stakes(register, threshold, saturate=True),
+        lambda: large_personal_stakes(register, threshold, wide=True),
         lambda: majority_control(spark, register).selectExpr("owner_id AS person_id", "company_id"),
     )
 

@@ -5,6 +5,9 @@ stake in a company extends through each long lot of that company, rounded half u
 Stakes form a set: two chains that come to the very same fraction count once, and a cycle is
 followed until its rounded fractions repeat or vanish. ``look_through_stakes`` is the alternative
 that counts every chain and never circles.
+
+Units are bigints, which hold 92 billion times a company's issue. Where lots may be beyond even
+that, ``wide`` makes them decimals. A stake that overflows fails the job; none is ever cut off.
 """
 
 import math
@@ -24,6 +27,8 @@ from stakebook.functions.fractions import (
     percent_units,
     scale_units,
     stake_units,
+    wide_scale_units,
+    wide_stake_units,
     wide_sum,
 )
 from stakebook.operators.fixpoint import Links, Step, fixpoint
@@ -39,9 +44,8 @@ MAX_HOPS = 100
 _OVERFLOW = "an ownership fraction overflows; look for a cycle that holds more than was issued"
 
 
-def _or_overflow(units: Column, saturate: bool) -> Column:
-    """Units that overflow fail the job, or with ``saturate`` become the greatest bigint."""
-    return F.coalesce(units, F.lit(2**63 - 1) if saturate else F.raise_error(_OVERFLOW))
+def _or_overflow(units: Column) -> Column:
+    return F.coalesce(units, F.raise_error(_OVERFLOW))
 
 
 @contextmanager
@@ -60,9 +64,9 @@ def issued_lots(register: Register, lots: DataFrame) -> DataFrame:
     return issued.select("owner_id", "company_id", "shares", "num_shares")
 
 
-def direct_stakes(issued: DataFrame, saturate: bool = False) -> DataFrame:
+def direct_stakes(issued: DataFrame, wide: bool = False) -> DataFrame:
     """``owner_id, company_id, units`` for the ``issued`` lots that do not round to nothing."""
-    units = _or_overflow(stake_units(), saturate).alias("units")
+    units = _or_overflow(wide_stake_units() if wide else stake_units()).alias("units")
     return issued.select("owner_id", "company_id", units).where("units > 0")
 
 
@@ -71,9 +75,9 @@ def onward_lots(issued: DataFrame) -> Links:
     return Links.stage(issued.withColumnRenamed("owner_id", "via_id").distinct())
 
 
-def hop_through(onward: Links, saturate: bool = False) -> Step:
+def hop_through(onward: Links, wide: bool = False) -> Step:
     """The step that extends stakes through the ``onward`` lots of the companies they are in."""
-    units = _or_overflow(scale_units(), saturate).alias("units")
+    units = _or_overflow(wide_scale_units() if wide else scale_units()).alias("units")
 
     def hop(stakes: DataFrame, size: float = math.inf) -> DataFrame:
         extended = onward.follow(stakes, "company_id", size)
@@ -103,17 +107,17 @@ def stakes_of(
     register: Register,
     owner_ids: DataFrame | None = None,
     max_hops: int = MAX_HOPS,
-    saturate: bool = False,
+    wide: bool = False,
 ) -> DataFrame:
     """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
-    direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)), saturate)
+    direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)), wide)
     with _overflow_reported():
         (seed, size), onward = at_once(
             register.spark,
             lambda: checkpoint_counted(direct),
             lambda: onward_lots(issued_lots(register, register.corporate_lots)),
         )
-    return close_stakes(seed, hop_through(onward, saturate), max_hops=max_hops, seed_size=size)
+    return close_stakes(seed, hop_through(onward, wide), max_hops=max_hops, seed_size=size)
 
 
 def summed(stakes: DataFrame) -> DataFrame:
@@ -179,19 +183,17 @@ def control_percentage(
         .join(register.companies.selectExpr("company_id", "company_name AS company"), "company_id")
         .join(register.persons.toDF("owner_id", "person"), "owner_id")
         .groupBy("person", "company")
-        .agg(_or_overflow(F.try_sum("units"), saturate=False).alias("units"))
+        .agg(_or_overflow(F.try_sum("units")).alias("units"))
         .where(f"units > {percent_units(threshold)}")
         .select("person", "company", as_rounded_percentage(F.col("units")).alias("percentage"))
         .orderBy("person", "company")
     )
 
 
-def large_personal_stakes(
-    register: Register, threshold: float, saturate: bool = False
-) -> DataFrame:
+def large_personal_stakes(register: Register, threshold: float, wide: bool = False) -> DataFrame:
     """``person_id, company_id, percentage`` where a person's stakes exceed ``threshold``."""
     return (
-        summed(stakes_of(register, register.person_ids("owner_id"), saturate=saturate))
+        summed(stakes_of(register, register.person_ids("owner_id"), wide=wide))
         .where(f"units > {percent_units(threshold)}")
         .select("owner_id", "company_id", as_percentage(F.col("units")))
         .toDF("person_id", "company_id", "percentage")

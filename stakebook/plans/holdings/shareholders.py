@@ -1,11 +1,15 @@
 """The portfolios turned around: who holds each company.
 
 One company may have a third of all lots, so nothing here gathers a company's holders in one task.
+
+A number of shares beyond 64 bits counts in full towards ranks, fractions and findings, and is
+itself reported as null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.fractions import narrowed, share_of_issue, wide_sum
 from stakebook.functions.prices import is_valid_price, market_value
 from stakebook.operators.groups import lookup, top_with_ties
 from stakebook.operators.ordered import Sliced
@@ -18,8 +22,8 @@ POSITIONS_SCHEMA = (
 )
 
 # Long and short lots are totalled apart, both as positive numbers.
-LONG_SHARES = "sum(greatest(shares, 0)) AS long_shares"
-SHORT_SHARES = "sum(greatest(-shares, 0)) AS short_shares"
+LONG_SHARES = "try_sum(greatest(shares, 0)) AS long_shares"
+SHORT_SHARES = "try_sum(greatest(-shares, 0)) AS short_shares"
 
 
 def shareholder_index(
@@ -46,13 +50,13 @@ def shareholder_index(
 def top_shareholders(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
     """The largest holdings in each company. Ties share a rank and are all kept."""
     register = open_register(spark, source)
-    top = top_with_ties(stage(register.holdings), ["company_id"], "shares", places)
-    return top.join(register.companies, "company_id").selectExpr(
+    top = top_with_ties(stage(register.wide_holdings), ["company_id"], "shares", places)
+    return top.join(register.companies, "company_id").select(
         "company_id",
         "owner_id",
-        "shares",
-        "rank AS holder_rank",
-        "if(num_shares > 0, shares / num_shares, NULL) AS fraction",
+        narrowed("shares"),
+        F.col("rank").alias("holder_rank"),
+        share_of_issue("shares").alias("fraction"),
     )
 
 
@@ -65,7 +69,7 @@ def ownership_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """
     register = open_register(spark, source)
     sizes = (
-        register.holdings.groupBy("company_id", "shares")
+        register.wide_holdings.groupBy("company_id", "shares")
         .count()
         .join(register.company_ids(), "company_id", "left_semi")
         .selectExpr("*", "shares * count AS subtotal", "-shares AS smallness")
@@ -79,14 +83,14 @@ def ownership_concentration(spark: SparkSession, source: Source) -> DataFrame:
     running = sliced.running_sum(holders_so_far=F.col("count"), shares_so_far=F.col("subtotal"))
     return (
         lookup(running, totals, "company_id")
-        .withColumn("surplus", F.expr("shares_so_far - (held_shares div 2 + 1)"))
-        .where("surplus >= 0 AND surplus < subtotal")
+        .withColumn("twice_surplus", F.expr("2 * shares_so_far - held_shares - 1"))
+        .where("twice_surplus >= 0 AND twice_surplus < 2 * subtotal")
         .selectExpr(
             "company_id",
             "holders",
-            "held_shares",
+            "try_cast(held_shares AS bigint) AS held_shares",
             "squares / (double(held_shares) * held_shares) AS concentration",
-            "holders_so_far - surplus div shares AS majority_holders",
+            "holders_so_far - twice_surplus div (2 * shares) AS majority_holders",
         )
     )
 
@@ -94,20 +98,23 @@ def ownership_concentration(spark: SparkSession, source: Source) -> DataFrame:
 def share_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Each company's issued shares against its lots; ``over`` means more are held than exist."""
     register = open_register(spark, source)
-    on_record = register.lots.groupBy("company_id").agg(F.expr(LONG_SHARES), F.expr(SHORT_SHARES))
+    sides = register.lots.selectExpr(
+        "company_id", "greatest(shares, 0) AS long_shares", "greatest(-shares, 0) AS short_shares"
+    )
+    on_record = sides.groupBy("company_id").agg(wide_sum("long_shares"), wide_sum("short_shares"))
     return (
         register.companies.join(on_record, "company_id", "left")
         .fillna({"long_shares": 0, "short_shares": 0})
-        .selectExpr(
+        .select(
             "company_id",
             "num_shares",
-            "long_shares",
-            "short_shares",
-            "if(num_shares > 0, short_shares / num_shares, NULL) AS short_fraction",
-            """CASE WHEN num_shares IS NULL OR num_shares <= 0 THEN 'unknown'
-                    WHEN long_shares > num_shares THEN 'over'
-                    WHEN long_shares = num_shares THEN 'exact'
-                    ELSE 'under' END AS finding""",
+            narrowed("long_shares"),
+            narrowed("short_shares"),
+            share_of_issue("short_shares").alias("short_fraction"),
+            F.expr("""CASE WHEN num_shares IS NULL OR num_shares <= 0 THEN 'unknown'
+                           WHEN long_shares > num_shares THEN 'over'
+                           WHEN long_shares = num_shares THEN 'exact'
+                           ELSE 'under' END AS finding"""),
         )
     )
 
@@ -127,7 +134,7 @@ def free_float(spark: SparkSession, source: Source, block_percent: int = 5) -> D
                       WHEN on_board THEN 'insider'
                       WHEN shares * 100BD >= num_shares * {block_percent}BD THEN 'block' END"""
     totals = {f"{kind}_shares": kind for kind in ("treasury", "insider", "block")}
-    holdings = register.holdings.join(directors, ["owner_id", "company_id"], "left")
+    holdings = register.wide_holdings.join(directors, ["owner_id", "company_id"], "left")
     closely_held = (
         lookup(holdings, register.issuers, "company_id")
         .withColumn("holder", F.expr(holder))
@@ -140,6 +147,7 @@ def free_float(spark: SparkSession, source: Source, block_percent: int = 5) -> D
         .withColumn("float_shares", F.expr(f"greatest(num_shares - {' - '.join(totals)}, 0)"))
         .join(register.prices.where(is_valid_price()), "company_id", "left")
         .withColumn("float_value", market_value("float_shares"))
+        .withColumns({name: narrowed(name) for name in (*totals, "float_shares")})
         .drop("share_price")
     )
 

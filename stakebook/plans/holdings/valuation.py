@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakebook.functions.fractions import narrowed
 from stakebook.functions.prices import is_finite, market_value
 from stakebook.operators.ordered import Sliced
 from stakebook.sources.register import Register, Source, open_register
@@ -50,30 +51,28 @@ def net_worth(spark: SparkSession, source: Source) -> DataFrame:
 def wealth_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Every person's rank by worth, and the share of all wealth held at that rank or above.
 
-    Worth is counted in whole cents so that ties are exact. The ranking runs over the distinct
-    amounts, in slices, and never sorts the population in one task.
+    Worth is counted in whole cents so that ties are exact; beyond 64 bits it ranks as it should,
+    but is reported as null. The ranking runs over the distinct amounts, in slices, and never sorts
+    the population in one task.
     """
     register = open_register(spark, source)
+    cents = "try_cast(round(100 * double(share_price)) AS decimal(38, 0)) AS cents"
+    too_long = F.raise_error("a worth in cents exceeds 38 digits")
+    lot_cents = F.coalesce(F.try_multiply("shares", "cents"), too_long)
     worth = (
         register.personal_lots.where("shares > 0")
-        .join(
-            register.prices.where(is_finite()).selectExpr(
-                "company_id", "round(100 * double(share_price)) AS cents"
-            ),
-            "company_id",
-        )
+        .join(register.prices.where(is_finite()).selectExpr("company_id", cents), "company_id")
         .groupBy(F.col("owner_id").alias("person_id"))
-        .agg(F.expr("sum(shares * bigint(cents)) AS worth_cents"))
+        .agg(F.coalesce(F.try_sum(lot_cents), too_long).alias("worth_cents"))
     )
-    exact_worth = F.col("worth_cents").cast("decimal(19, 0)")
     people, measured = stage_measured(
         register.persons.join(worth, "person_id", "left").fillna({"worth_cents": 0}),
-        total=F.sum(exact_worth).cast("double"),
+        total=F.sum("worth_cents").cast("double"),
     )
     amounts = people.groupBy("worth_cents").count().withColumn("poverty", -F.col("worth_cents"))
     ranks = (
         Sliced.cut(amounts, [], ["poverty"])
-        .running_sum(persons_so_far=F.col("count"), worth_so_far=exact_worth * F.col("count"))
+        .running_sum(persons_so_far=F.col("count"), worth_so_far=F.expr("worth_cents * count"))
         .select(
             "worth_cents",
             F.expr("persons_so_far - count + 1 AS wealth_rank"),
@@ -81,7 +80,7 @@ def wealth_ranking(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return people.join(ranks, "worth_cents").select(
-        "person_id", "person_name", "worth_cents", "wealth_rank", "cumulative_share"
+        "person_id", "person_name", narrowed("worth_cents"), "wealth_rank", "cumulative_share"
     )
 
 

@@ -33,7 +33,10 @@ def industry_peers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def director_rival_holdings(spark: SparkSession, source: Source) -> DataFrame:
-    """Directors' holdings in peers of the company they serve: possible conflicts of interest."""
+    """Directors' holdings in peers of the company they serve: possible conflicts of interest.
+
+    A holding beyond 64 bits is null.
+    """
     register = open_register(spark, source)
     members = stage(register.industry_members.select("company_id", "company_name", "industry"))
     directors = register.directorships.select("company_id", "person_id")
@@ -41,7 +44,7 @@ def director_rival_holdings(spark: SparkSession, source: Source) -> DataFrame:
     holds = stage(
         register.directors_lots.where("shares > 0")
         .groupBy("company_id", "owner_id")
-        .agg(F.sum("shares"))
+        .agg(F.try_sum("shares"))
         .join(members, "company_id")
         .toDF("rival_id", "person_id", "shares", "rival_name", "industry")
     )

@@ -86,12 +86,15 @@ def fully_invested_boards(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reciprocal_holdings(spark: SparkSession, source: Source) -> DataFrame:
-    """Ordered pairs of different companies that hold each other, with the shares on both sides."""
+    """Ordered pairs of different companies that hold each other, with the shares on both sides.
+
+    A holding beyond 64 bits is null.
+    """
     held = (
         open_register(spark, source)
         .corporate_lots.where("shares > 0")
         .groupBy("owner_id", "company_id")
-        .agg(F.sum("shares").alias("shares"))
+        .agg(F.try_sum("shares").alias("shares"))
     )
     mirrored = "a.owner_id = b.company_id AND a.company_id = b.owner_id"
     return (

@@ -68,7 +68,8 @@ def named_positions(spark: SparkSession, source: Source) -> DataFrame:
 def top_up_filings(spark: SparkSession, source: Source) -> DataFrame:
     """The pending long filings in a company that their owner already holds, with that holding.
 
-    A filing that is already part of the portfolios is left out, as it would top up itself.
+    A filing that is already part of the portfolios is left out, as it would top up itself. A
+    holding beyond 64 bits is null.
     """
     register = open_register(spark, source)
     filings = register.pending("lot_filings").where("shares > 0").distinct()
@@ -87,9 +88,9 @@ def portfolio_breadths(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def long_share_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """The sum of the long lots in each held id."""
+    """The sum of the long lots in each held id; null beyond 64 bits."""
     lots = open_register(spark, source).long_lots
-    return lots.groupBy("company_id").agg(F.sum("shares").alias("long_shares"))
+    return lots.groupBy("company_id").agg(F.try_sum("shares").alias("long_shares"))
 
 
 def largest_lots(spark: SparkSession, source: Source) -> DataFrame:
