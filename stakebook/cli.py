@@ -19,6 +19,13 @@ from stakebook.sources.versions import draft_of
 from stakebook.streaming.runner import Pace
 
 _COMMON_PARAMETERS = ("spark", "source", "output_dir", "pace")
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    NotSettledError,
+    OutputConflictError,
+    UnreadableTextError,
+)
 
 
 def _own_options(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -39,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.add_argument("--input", required=True, help="folder of the register")
         command.add_argument("--incoming", help="folder of the feeds, if they are not in the input")
+        command.add_argument("--version", type=int, help="of the input; default: the newest")
         if _takes(query, "output_dir"):
             command.add_argument("--output", required=True, help="folder to publish in")
         else:
@@ -64,7 +72,7 @@ def _run(args: argparse.Namespace) -> None:
     query = COMMANDS[args.query]
     spark = build_session()
     limits = Limits(args.max_id_length, args.max_name_length)
-    register = Register.read(spark, args.input, args.incoming).with_limits(limits)
+    register = Register.read(spark, args.input, args.incoming, args.version).with_limits(limits)
     options = {option.name: getattr(args, option.name) for option in _own_options(query)}
     if _takes(query, "pace"):
         options["pace"] = Pace(args.every, args.files_per_batch)
@@ -89,7 +97,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stakebook").setLevel(logging.INFO)
     try:
         _run(args)
-    except (AnalysisException, NotSettledError, OutputConflictError, UnreadableTextError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"stakebook: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,6 +6,7 @@ A director is any non-null id on a board, whether or not it names a known person
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stakebook.functions.fractions import narrowed, share_of_issue, wide_sum
 from stakebook.operators.groups import with_group_totals
 from stakebook.operators.tiles import tiled_join
 from stakebook.plans.entities.hierarchy import scan_level
@@ -18,7 +19,7 @@ def _own_company_lots(register: Register, seats: DataFrame, which: str = "shares
 
     Only the portfolios of directors are parsed.
     """
-    lots = register.directors_lots.where(which).withColumnRenamed("owner_id", "person_id")
+    lots = register.lots_for_seats.where(which).withColumnRenamed("owner_id", "person_id")
     return seats.join(lots, ["company_id", "person_id"])
 
 
@@ -84,29 +85,33 @@ def top_board_holders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def insider_stakes(spark: SparkSession, source: Source) -> DataFrame:
-    """How much of each company its board holds, and how many directors are long or short in it."""
+    """How much of each company its board holds, and how many directors are long or short in it.
+
+    Shares beyond 64 bits count in full towards the fraction, but their number is null.
+    """
     register = open_register(spark, source)
     held = (
         _own_company_lots(register, register.directorships, "shares != 0")
+        .withColumn("insider_shares", F.expr("greatest(shares, 0)"))
         .groupBy("company_id", "person_id")
-        .agg(F.expr("sum(greatest(shares, 0)) AS long_shares"), F.min("shares").alias("least"))
+        .agg(wide_sum("insider_shares"), F.min("shares").alias("least"))
         .groupBy("company_id")
         .agg(
-            F.expr("count_if(long_shares > 0) AS long_directors"),
+            F.expr("count_if(insider_shares > 0) AS long_directors"),
             F.expr("count_if(least < 0) AS short_directors"),
-            F.sum("long_shares").alias("insider_shares"),
+            wide_sum("insider_shares"),
         )
     )
     return (
         register.boards.join(held, "company_id", "left")
         .fillna(0, ["long_directors", "short_directors", "insider_shares"])
-        .selectExpr(
+        .select(
             "company_id",
-            "bigint(size(array_compact(array_distinct(person_ids)))) AS directors",
+            F.expr("bigint(size(array_compact(array_distinct(person_ids)))) AS directors"),
             "long_directors",
             "short_directors",
-            "insider_shares",
-            "if(num_shares > 0, insider_shares / num_shares, NULL) AS insider_fraction",
+            narrowed("insider_shares"),
+            share_of_issue("insider_shares").alias("insider_fraction"),
         )
     )
 

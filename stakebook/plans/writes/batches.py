@@ -1,13 +1,14 @@
 """Bulk inserts, updates and deletes taken from ``write_requests``.
 
-Each job publishes a version that holds the tables it rewrote and a table ``rejected`` with every
-row of every rejected statement. ``reason`` is a rule that the statement broke, and
-``broken_rules`` lists those that the row itself broke. In a rewritten table, ``statement_id`` is
-the statement that wrote the row, or null. All requests of the batch enter the version's ledger, so
-no job that reads this version, or a later one, judges them again.
+Each job publishes a version that holds the key partitions it touched, and inherits the rest. Its
+table ``rejected`` has every row of every rejected statement: ``reason`` is a rule that the
+statement broke, and ``broken_rules`` lists those that the row itself broke. In a rewritten
+partition, ``statement_id`` is the statement that wrote the row, or null. All requests of the batch
+enter the version's ledger, so no job that reads this version, or a later one, judges them again.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,16 @@ from stakebook.functions.lots import long_share_total
 from stakebook.operators.groups import flag_members, union_all
 from stakebook.plans.integrity.rules import FIELDS, one_of, requests_for
 from stakebook.plans.writes import statements
-from stakebook.plans.writes.publishing import publish_register
+from stakebook.plans.writes.publishing import (
+    Outputs,
+    annotated,
+    gathered,
+    publish_register,
+    recorded,
+    rewritten,
+)
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import COMPANY_TABLES, ENTITY_TABLES, STORED_TABLES, schema_of
+from stakebook.sources.schemas import COMPANY_TABLES, ENTITY_TABLES, LEDGERS, STORED_TABLES
 from stakebook.sources.versions import Version
 
 _STEPS = {
@@ -47,23 +55,30 @@ def write_batch(
     register = open_register(spark, source)
     judge, apply = _STEPS[op]
 
-    def build() -> dict[str, DataFrame]:
+    def changed(table: str, accepted: DataFrame) -> Outputs:
+        keys = statements.named_keys(table, accepted)
+        return rewritten(register, table, keys, partial(apply, table, accepted))
+
+    def build() -> Outputs:
         batch = requests_for(register.pending("write_requests"), [op], tables).distinct()
         flagged = _flag_late(register, batch, op, tables)
         accepted, rejected = judge(register, flagged.where("NOT late").drop("late"), tables)
         late = flagged.where("late").drop("late").withColumn("reason", F.lit("late_rows"))
-        rejected = union_all([rejected, late])
-        written = {table: apply(register, table, accepted) for table in tables}
+        written = gathered(
+            register,
+            partial(recorded, register, LEDGERS["write_requests"], batch),
+            *(partial(changed, table, accepted) for table in tables),
+        )
         if op == "delete":
             written["deleted"] = accepted.select("target_table", "row_id").distinct()
-        return {**written, "rejected": rejected, **register.ledger_with("write_requests", batch)}
+        return {**written, "rejected": union_all([rejected, late])}
 
     job = f"{op} {' '.join(tables)}"
     return publish_register(register, output_dir, job, ["write_requests"], build)
 
 
 def _written(version: Version, table: str) -> DataFrame:
-    return version.read(table, f"{schema_of(table)}, statement_id bigint")
+    return annotated(version, table, "statement_id bigint")
 
 
 def _entity_listing(version: Version) -> DataFrame:

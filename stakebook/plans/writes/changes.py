@@ -1,16 +1,39 @@
 """What differs between two states of the register: the trail of a write, or a dry run of one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stakebook.operators.groups import union_all
 from stakebook.plans.writes.replay import write_log_replay
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import COLUMNS, STORED_TABLES
+from stakebook.sources.schemas import COLUMNS, STORED_TABLES, schema_of
 from stakebook.sources.scratch import scratch_path
 
 
-def _table_changes(before: Register, after: Register, table: str) -> DataFrame:
+def later_state(before: Register, after: Source | None, prefix: str = "later_") -> Register:
+    """The register ``after``, or else the snapshot whose tables lie beside those of ``before``.
+
+    Each table of that snapshot has the name of a stored table after ``prefix``.
+    """
+    if after is not None:
+        return open_register(before.spark, after)
+    tables = {table: f"{before.folder}/{prefix}{table}.parquet" for table in STORED_TABLES}
+    return Register(before.spark, tables, limits=before.limits)
+
+
+def _unshared_rows(before: Register, after: Register, table: str) -> list[DataFrame]:
+    """A table in either state, less the files that both read and that so cannot differ."""
+    location = before.location_of(table)
+    if location is not None and location == after.location_of(table):
+        return [state.table(table).limit(0) for state in (before, after)]
+    old, new = before.partitions_of(table), after.partitions_of(table)
+    if old and new:
+        shared = {part for part, _ in old.folders.items() & new.folders.items()}
+        return [each.without(shared).read(before.spark, schema_of(table)) for each in (old, new)]
+    return [before.table(table), after.table(table)]
+
+
+def table_changes(before: Register, after: Register, table: str) -> DataFrame:
+    """``table_name, row_key, outcome, changed_columns`` for the rows of a table that differ."""
     key, *columns = COLUMNS[table]
     # Lists are compared by digest, so that no portfolio's text is shuffled.
     values = ", ".join(
@@ -18,15 +41,13 @@ def _table_changes(before: Register, after: Register, table: str) -> DataFrame:
         for name in columns
     )
     old, new = (
-        state.table(table).selectExpr(f"{key} AS row_key", f"struct({values}) AS {side}")
-        for state, side in ((before, "old"), (after, "new"))
+        rows.selectExpr(f"{key} AS row_key", f"struct({values}) AS {side}")
+        for rows, side in zip(_unshared_rows(before, after, table), ("old", "new"))
     )
     differing = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in columns)
-    location = before.location_of(table)
-    inherited = location is not None and location == after.location_of(table)
     return (
         old.join(new, "row_key", "full")
-        .where(F.lit(not inherited) & F.expr("old IS DISTINCT FROM new"))
+        .where("old IS DISTINCT FROM new")
         .selectExpr(
             f"'{table}' AS table_name",
             "row_key",
@@ -41,14 +62,14 @@ def register_changes(spark: SparkSession, source: Source, after: Source | None =
     """The stored rows that are ``added``, ``removed`` or ``changed`` in the register ``after``.
 
     Without ``after`` this is a dry run of ``write_log_replay``: it shows the net effect of the
-    pending statements and publishes nothing. Tables that the two states share are not read.
+    pending statements and publishes nothing. What the two states share is not read.
     """
     before = open_register(spark, source)
     if after is None:
         after = scratch_path(spark)
         write_log_replay(spark, before, after)
     later = open_register(spark, after)
-    return union_all(_table_changes(before, later, table) for table in STORED_TABLES)
+    return union_all(table_changes(before, later, table) for table in STORED_TABLES)
 
 
 def snapshot_changes(spark: SparkSession, source: Source, prefix: str = "later_") -> DataFrame:
@@ -57,5 +78,4 @@ def snapshot_changes(spark: SparkSession, source: Source, prefix: str = "later_"
     Each table of that snapshot has the name of a stored table after ``prefix``.
     """
     before = open_register(spark, source)
-    tables = {table: f"{before.folder}/{prefix}{table}.parquet" for table in STORED_TABLES}
-    return register_changes(spark, before, Register(spark, tables))
+    return register_changes(spark, before, later_state(before, None, prefix))

@@ -8,7 +8,7 @@ from stakebook.operators.groups import union_all
 from stakebook.plans.entities.hierarchy import seated_companies
 from stakebook.plans.integrity.rules import as_requests
 from stakebook.plans.writes.merges import with_filed_lots, with_newest_prices
-from stakebook.plans.writes.publishing import publish_register
+from stakebook.plans.writes.publishing import Outputs, publish_register
 from stakebook.plans.writes.replay import replayed
 from stakebook.session import at_once, run_together
 from stakebook.sources.register import Register, Source, open_register
@@ -32,7 +32,7 @@ def _with_new_boards(register: Register) -> dict[str, DataFrame]:
     }
 
 
-def _closed(register: Register) -> dict[str, DataFrame]:
+def _closed(register: Register) -> Outputs:
     tables = replayed(register)
     tables["rejected_statements"] = tables.pop("rejected")
     # The other feeds all look their ids up in these.

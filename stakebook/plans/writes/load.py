@@ -8,8 +8,10 @@ from stakebook.operators.groups import union_all
 from stakebook.plans.entities.hierarchy import as_entities
 from stakebook.plans.integrity import rules
 from stakebook.session import at_once
+from stakebook.sources.buckets import Bucketed
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import (
+    BUCKET_KEYS,
     ENTITY_TABLES,
     LEDGER_TABLES,
     LIST_COLUMNS,
@@ -87,11 +89,14 @@ def _load(register: Register) -> dict[str, Output]:
     )
     prices, industries, portfolios = (good for good, _ in splits)
     entities = union_all(as_entities(table, loaded.table(table)) for table in ENTITY_TABLES)
+    lots = portfolios.selectExpr("owner_id", "inline(lots)")
+    size = register.size_of("portfolios")
     return {
         "entities": entities.write.partitionBy("entity_kind"),
         "share_prices": prices,
         "company_industries": industries,
-        "typed_portfolios": portfolios,
+        "typed_portfolios": Bucketed(portfolios, BUCKET_KEYS["typed_portfolios"], size),
+        "typed_lots": Bucketed(lots, BUCKET_KEYS["typed_lots"], size),
         "quarantine": union_all(quarantined + [bad for _, bad in splits]),
     }
 
@@ -101,7 +106,8 @@ def register_load(spark: SparkSession, source: Source, output_dir: str | None =
 
     A row that breaks any rule goes whole to ``quarantine``, with its ``broken_rules``, and rows
     that point to it follow it there. The output folder is a source for every other query, which
-    then parses no JSON.
+    then parses no JSON. Lots are stored in buckets, so joining them to their owners or to board
+    seats shuffles none of them.
     """
     register = open_register(spark, source)
     change = register.change_id("register_load", STORED_TABLES)

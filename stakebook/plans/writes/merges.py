@@ -1,7 +1,7 @@
 """Merging the price feed and the filing feed into the stored tables.
 
 Feed rows are judged one by one. Those that are not valid go to the version's ``quarantine``
-table with a ``reason``.
+table with a ``reason``. Only the key partitions that the valid ones touch are rewritten.
 """
 
 from functools import partial
@@ -10,58 +10,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.lots import long_share_total, lot_json, parse_lot
-from stakebook.operators.groups import latest, union_all
-from stakebook.plans.writes.publishing import publish_register
+from stakebook.plans.writes.publishing import (
+    Outputs,
+    annotated,
+    gathered,
+    publish_register,
+    recorded,
+    rewritten,
+)
 from stakebook.session import at_once
 from stakebook.sources.feeds import (
     FILING_ORDER,
-    QUOTE_ORDER,
     judge_filings,
     judge_quotes,
     latest_quotes,
+    pending_quotes,
 )
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import COLUMNS, QUOTE_LEDGER, schema_of
+from stakebook.sources.schemas import LEDGERS, QUOTE_LEDGER
 from stakebook.sources.scratch import stage
 
-_MERGED_PRICES = f"{schema_of('share_prices')}, update_id bigint, outcome string"
 
+def with_quoted_prices(register: Register, quotes: DataFrame) -> Outputs:
+    """``share_prices`` and the ledger of quotes after at most one valid quote per company."""
+
+    def merged(stored: DataFrame) -> DataFrame:
+        return (
+            stored.selectExpr("company_id", "share_price AS stored_price", "true AS stored")
+            .join(quotes, "company_id", "full")
+            .selectExpr(
+                "company_id",
+                "coalesce(share_price, stored_price) AS share_price",
+                "update_id",
+                """CASE WHEN share_price IS NULL THEN 'kept'
+                        WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome""",
+            )
+        )
 
-def _newest_quotes(register: Register, updates: DataFrame) -> DataFrame:
-    """Stage each company's newest valid quote; without its price if that was merged before."""
-    newest = latest_quotes(updates).join(register.company_ids(), "company_id", "left_semi")
-    if QUOTE_LEDGER in register.locations:
-        both = union_all([newest, register.table(QUOTE_LEDGER)])
-        both = both.withColumn("settled", F.isnull("share_price"))
-        newest = latest(both, ["company_id"], [*QUOTE_ORDER, "settled"]).drop("settled")
-    return stage(newest)
+    return gathered(
+        register,
+        lambda: rewritten(register, "share_prices", quotes.select("company_id"), merged),
+        lambda: recorded(register, QUOTE_LEDGER, quotes),
+    )
 
 
-def with_newest_prices(register: Register) -> dict[str, DataFrame]:
+def with_newest_prices(register: Register) -> Outputs:
     """``share_prices`` and the ledger of quotes after the price feed, and its ``quarantine``."""
     updates = register.table("price_updates")
     quotes, judged = at_once(
         register.spark,
-        lambda: _newest_quotes(register, updates),
+        lambda: stage(pending_quotes(register, latest_quotes(updates))),
         lambda: judge_quotes(register, updates),
     )
-    merged = (
-        register.prices.toDF("company_id", "stored_price")
-        .withColumn("stored", F.lit(True))
-        .join(quotes.where("share_price IS NOT NULL"), "company_id", "full")
-        .selectExpr(
-            "company_id",
-            "coalesce(share_price, stored_price) AS share_price",
-            "update_id",
-            """CASE WHEN share_price IS NULL THEN 'kept'
-                    WHEN stored THEN 'updated' ELSE 'inserted' END AS outcome""",
-        )
-    )
-    return {
-        "share_prices": merged,
-        "quarantine": judged.where("reason IS NOT NULL").distinct(),
-        QUOTE_LEDGER: quotes.select(*COLUMNS[QUOTE_LEDGER]),
-    }
+    quarantine = judged.where("reason IS NOT NULL").distinct()
+    return {**with_quoted_prices(register, quotes), "quarantine": quarantine}
 
 
 def price_feed_upsert(
@@ -76,28 +78,37 @@ def price_feed_upsert(
     register = open_register(spark, source)
     build = partial(with_newest_prices, register)
     version = publish_register(register, output_dir, "price_feed_upsert", ["price_updates"], build)
-    return version.read("share_prices", _MERGED_PRICES)
+    prices = annotated(version, "share_prices", "update_id bigint, outcome string")
+    return prices.fillna({"outcome": "kept"})
 
 
-def with_filed_lots(register: Register) -> dict[str, DataFrame]:
-    """``portfolios`` and the ledger of filings after the pending ones, and their ``quarantine``."""
-    filings = stage(judge_filings(register))
+def with_lots_appended(register: Register, filings: DataFrame) -> Outputs:
+    """``portfolios`` and the ledger of filings after some distinct, valid ``filings``."""
     lot = lot_json(F.col("company_id"), F.col("shares")).alias("lot")
-    valid = filings.where("reason IS NULL")
-    filed = valid.groupBy("owner_id").agg(
+    filed = filings.groupBy("owner_id").agg(
         F.sort_array(F.collect_list(F.struct(*FILING_ORDER, lot)))["lot"].alias("filed")
     )
-    portfolios = register.portfolios.join(filed, "owner_id", "full").selectExpr(
-        "owner_id",
-        "concat(coalesce(company_wise_shares, array()), coalesce(filed, array()))"
-        " AS company_wise_shares",
-        "coalesce(array_size(filed), 0) AS lots_added",
+
+    def appended(stored: DataFrame) -> DataFrame:
+        return stored.join(filed, "owner_id", "full").selectExpr(
+            "owner_id",
+            "concat(coalesce(company_wise_shares, array()), coalesce(filed, array()))"
+            " AS company_wise_shares",
+            "array_size(filed) AS lots_added",
+        )
+
+    return gathered(
+        register,
+        lambda: rewritten(register, "portfolios", filings.select("owner_id"), appended),
+        lambda: recorded(register, LEDGERS["lot_filings"], filings),
     )
-    return {
-        "portfolios": portfolios,
-        "quarantine": filings.where("reason IS NOT NULL"),
-        **register.ledger_with("lot_filings", valid),
-    }
+
+
+def with_filed_lots(register: Register) -> Outputs:
+    """``portfolios`` and the ledger of filings after the pending ones, and their ``quarantine``."""
+    filings = stage(judge_filings(register))
+    appended = with_lots_appended(register, filings.where("reason IS NULL"))
+    return {**appended, "quarantine": filings.where("reason IS NOT NULL")}
 
 
 def append_filed_lots(
@@ -113,7 +124,8 @@ def append_filed_lots(
     build = partial(with_filed_lots, register)
     version = publish_register(register, output_dir, "append_filed_lots", ["lot_filings"], build)
     return (
-        version.read("portfolios", f"{schema_of('portfolios')}, lots_added int")
+        annotated(version, "portfolios", "lots_added int")
+        .fillna({"lots_added": 0})
         .selectExpr("*", "if(lots_added > 0, element_at(company_wise_shares, -1), NULL) AS last")
         .select(
             "owner_id",

@@ -2,12 +2,30 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.sql import DataFrame
+
 from stakebook.errors import OutputConflictError
+from stakebook.operators.groups import union_all
+from stakebook.session import at_once
 from stakebook.sources import files
+from stakebook.sources.partitions import Partitions, Repartitioned
 from stakebook.sources.register import Register
-from stakebook.sources.schemas import STORED_TABLES
+from stakebook.sources.schemas import COLUMNS, STORED_TABLES, key_of, schema_of
 from stakebook.sources.versions import Output, Version, publish
 
+Outputs = dict[str, Output]
+
+
+def check_apart(register: Register, output_dir: str | None) -> None:
+    """Refuse to publish into the folder that is being read.
+
+    A rerun would take its own output for the input instead of recognizing the work as done.
+    """
+    if output_dir and files.absolute(register.spark, str(output_dir)) == register.folder:
+        raise OutputConflictError(
+            f"{output_dir} is also the input; to add to it, read one of its version folders"
+        )
+
 
 def publish_register(
     register: Register,
@@ -15,20 +33,76 @@ def publish_register(
     job: str,
     feeds: Sequence[str],
     build: Callable[[], Mapping[str, Output]],
+    first_number: int = 1,
 ) -> Version:
-    """Publish the tables that ``job`` makes of ``feeds``; the others are inherited, not copied.
-
-    A job may not publish into the folder it reads, because a rerun would then take its own
-    output for the input instead of recognizing the work as done.
-    """
-    if output_dir and files.absolute(register.spark, str(output_dir)) == register.folder:
-        raise OutputConflictError(
-            f"{output_dir} is also the input; to add to it, read one of its version folders"
-        )
+    """Publish the tables that ``job`` makes of ``feeds``; the others are inherited, not copied."""
+    check_apart(register, output_dir)
 
-    def build_whole() -> dict[str, Output]:
+    def build_whole() -> Outputs:
         unsaved = {name: rows for name, rows in register.frames.items() if name in STORED_TABLES}
         return {**unsaved, **build()}
 
     change = register.change_id(job, [*STORED_TABLES, *feeds])
-    return publish(register.spark, output_dir, change, build_whole, register.stored_locations())
+    inherited = register.stored_locations()
+    return publish(register.spark, output_dir, change, build_whole, inherited, first_number)
+
+
+def gathered(register: Register, *steps: Callable[[], Outputs]) -> Outputs:
+    """The outputs of steps that do not depend on each other, worked out side by side."""
+    return {name: rows for found in at_once(register.spark, *steps) for name, rows in found.items()}
+
+
+def partitioned(register: Register, table: str, rows: DataFrame) -> Outputs:
+    """``rows`` as the whole of a table, in as many partitions as suit its present size."""
+    return {table: Repartitioned(rows, key_of(table), Partitions.for_size(register.size_of(table)))}
+
+
+def rewritten(
+    register: Register, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> Outputs:
+    """A table after a ``change`` that concerns only rows with these ``keys``; nothing if none.
+
+    ``change`` is given the stored rows of the partitions to which the keys belong, and no other
+    partition is read or written. A table that is not partitioned yet, or has outgrown its
+    partitions, is rewritten whole this once.
+    """
+    if table in register.frames:
+        return {table: change(register.table(table))}
+    stored = register.partitions_of(table)
+    if stored is None or stored.outgrown:
+        if keys.isEmpty():
+            return {}
+        return partitioned(register, table, change(register.spread_table(table)))
+    touched = stored.touched_by(keys)
+    rows = change(stored.only(touched).read(register.spark, schema_of(table)))
+    return {table: Repartitioned(rows, key_of(table), stored.without(touched))} if touched else {}
+
+
+def recorded(register: Register, ledger: str, taken: DataFrame) -> Outputs:
+    """A ledger with the feed rows that are now ``taken`` in, each replacing any with its key."""
+    entries = taken.select(*COLUMNS[ledger]).distinct()
+    if ledger not in register.locations:
+        return {ledger: entries}
+    keys = entries.select(key_of(ledger))
+
+    def with_entries(earlier: DataFrame) -> DataFrame:
+        return earlier.join(keys, key_of(ledger), "left_anti").union(entries)
+
+    return rewritten(register, ledger, keys, with_entries)
+
+
+def annotated(version: Version, table: str, notes: str) -> DataFrame:
+    """A stored table as of ``version``, with the columns in which that version's job left notes.
+
+    ``notes`` declares them. They are null in rows that were inherited from an earlier version.
+    """
+    spark, state = version.spark, Register(version.spark, version.locations)
+    own = [version.locations[table]] if version.wrote(table) else []
+    reader = spark.read.schema(f"{schema_of(table)}, {notes}")
+    noted = reader.parquet(*own, recursiveFileLookup=True)
+    if not own:
+        return union_all([noted, state.table(table)])
+    if stored := state.partitions_of(table):
+        inherited = stored.without(set(stored.homes[0].parts))
+        return union_all([noted, inherited.read(spark, schema_of(table))])
+    return noted

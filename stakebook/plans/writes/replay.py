@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from stakebook.operators.groups import flag_members, lookup, union_all
 from stakebook.operators.transactions import serial_states
 from stakebook.plans.integrity import rules
-from stakebook.plans.writes.publishing import publish_register
+from stakebook.plans.writes.publishing import Outputs, publish_register, recorded
 from stakebook.plans.writes.statements import with_changes
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.schemas import COMPANY_TABLES, STORED_TABLES
+from stakebook.sources.schemas import COMPANY_TABLES, LEDGERS, STORED_TABLES
 from stakebook.sources.scratch import stage, stage_counted
 
 _ROW = ["statement_id", "op", "target_table", "row_id"]
@@ -158,7 +158,7 @@ def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
     )
 
 
-def replayed(register: Register) -> dict[str, DataFrame]:
+def replayed(register: Register) -> Outputs:
     """The tables and ledger after the pending statements, with ``verdicts`` and ``rejected``."""
     requests = register.pending("write_requests")
     statements, flawed_count = stage_counted(
@@ -188,8 +188,8 @@ def replayed(register: Register) -> dict[str, DataFrame]:
             "if(rule IS NULL, coalesce(count, 0), 0) AS rows_changed",
         )
     )
-    tables = {table: with_changes(register, table, changes) for table in STORED_TABLES}
-    ledger = register.ledger_with("write_requests", requests)
+    tables = {t: with_changes(t, changes, register.spread_table(t)) for t in STORED_TABLES}
+    ledger = recorded(register, LEDGERS["write_requests"], requests)
     return {**tables, **ledger, "verdicts": verdicts, "rejected": rejected}
 
 

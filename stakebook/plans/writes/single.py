@@ -32,14 +32,14 @@ def _accepted(table: str, verdict: statements.Verdict) -> DataFrame:
 def insert(register: Register, table: str, rows: DataFrame) -> Register:
     """Add ``rows``, which have the table's columns: all of them or none."""
     verdict = statements.judge_inserts(register, _statement("insert", _typed(table, rows)), [table])
-    after = statements.with_inserts(register, table, _accepted(table, verdict))
+    after = statements.with_inserts(table, _accepted(table, verdict), register.table(table))
     return register.with_tables(**{table: after.drop("statement_id")})
 
 
 def update(register: Register, table: str, rows: DataFrame) -> Register:
     """Replace the stored rows that have the keys of ``rows``. Other keys are ignored."""
     verdict = statements.judge_updates(register, _statement("update", _typed(table, rows)), [table])
-    after = statements.with_changes(register, table, _accepted(table, verdict))
+    after = statements.with_changes(table, _accepted(table, verdict), register.table(table))
     return register.with_tables(**{table: after.drop("statement_id")})
 
 
@@ -47,5 +47,5 @@ def delete(register: Register, table: str, ids: DataFrame, strict: bool = False)
     """Remove the rows whose keys are in the one column of ``ids``, unless any is still in use."""
     batch = _statement("delete", ids.toDF("row_id").withColumn("target_table", F.lit(table)))
     verdict = statements.judge_deletes(register, batch, [table], strict)
-    after = statements.with_deletes(register, table, _accepted(table, verdict))
+    after = statements.with_deletes(table, _accepted(table, verdict), register.table(table))
     return register.with_tables(**{table: after})

@@ -101,20 +101,24 @@ def _as_table(table: str, requests: DataFrame) -> DataFrame:
     return rows.toDF(*COLUMNS[table], "statement_id")
 
 
-def with_inserts(register: Register, table: str, accepted: DataFrame) -> DataFrame:
-    """The table with new rows added; ``statement_id`` tells where each came from."""
-    return union_all([register.spread_table(table), _as_table(table, accepted)])
+def named_keys(table: str, accepted: DataFrame) -> DataFrame:
+    """The keys of a table's rows that the accepted requests name, with repeats."""
+    return accepted.where(f"target_table = '{table}'").selectExpr(f"row_id AS {key_of(table)}")
 
 
-def with_deletes(register: Register, table: str, accepted: DataFrame) -> DataFrame:
-    """The table without the rows that the accepted requests name."""
-    named = accepted.where(f"target_table = '{table}'").selectExpr(f"row_id AS {key_of(table)}")
-    return register.spread_table(table).join(named.distinct(), key_of(table), "left_anti")
+def with_inserts(table: str, accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows of a table and the new ones; ``statement_id`` tells each one's origin."""
+    return union_all([stored, _as_table(table, accepted)])
 
 
-def with_changes(register: Register, table: str, accepted: DataFrame) -> DataFrame:
-    """The table after the last accepted insert, update or delete of each id."""
+def with_deletes(table: str, accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows of a table, less those that the accepted requests name."""
+    return stored.join(named_keys(table, accepted).distinct(), key_of(table), "left_anti")
+
+
+def with_changes(table: str, accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` rows after the last accepted insert, update or delete of each id."""
     changes = accepted.where(f"target_table = '{table}'")
     changes = changes.select(*_REQUEST, "op", "target_table", *rules.FIELDS[table])
     surviving = latest(changes, ["row_id"], _REQUEST).where("op != 'delete'")
-    return union_all([with_deletes(register, table, accepted), _as_table(table, surviving)])
+    return union_all([with_deletes(table, accepted, stored), _as_table(table, surviving)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.prices import is_valid_price
 from stakebook.operators.groups import flag_members, latest, lookup
 from stakebook.sources.register import Register
+from stakebook.sources.schemas import QUOTE_LEDGER
 from stakebook.sources.scratch import stage
 
 QUOTE_ORDER = ["quoted_at", "update_id"]
@@ -29,6 +30,17 @@ def latest_quotes(updates: DataFrame) -> DataFrame:
     return latest(sound_quotes(updates), ["company_id"], QUOTE_ORDER)
 
 
+def pending_quotes(register: Register, quotes: DataFrame) -> DataFrame:
+    """The ``quotes`` for known companies that are newer than the last one merged for each."""
+    known = quotes.join(register.company_ids(), "company_id", "left_semi")
+    if QUOTE_LEDGER not in register.locations:
+        return known
+    place = f"struct({', '.join(QUOTE_ORDER)})"
+    merged = register.table(QUOTE_LEDGER).selectExpr("company_id", f"{place} AS merged")
+    flagged = known.join(merged, "company_id", "left")
+    return flagged.where(f"merged IS NULL OR {place} > merged").drop("merged")
+
+
 def judge_quotes(register: Register, updates: DataFrame) -> DataFrame:
     """``updates`` with a ``reason``: the first test that the row fails, or null.
 

@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from stakebook.functions.fractions import wide_sum
 from stakebook.functions.lots import lot_json, parse_lot
 from stakebook.operators.groups import lookup
-from stakebook.sources import files
+from stakebook.sources import files, partitions
+from stakebook.sources.buckets import read_bucketed
+from stakebook.sources.partitions import Partitions
 from stakebook.sources.schemas import (
+    BUCKET_KEYS,
     COLUMNS,
     ENTITY_KINDS,
     INCOMING_TABLES,
@@ -25,7 +28,7 @@ from stakebook.sources.schemas import (
     schema_of,
 )
 from stakebook.sources.scratch import stage_counted
-from stakebook.sources.versions import MANIFEST, Version, versions_in
+from stakebook.sources.versions import MANIFEST, Version, version_folder, versions_in
 
 # A Parquet row group is read by one task, and writers commonly let one grow to this size.
 _ROW_GROUP_BYTES = 128 << 20
@@ -59,14 +62,24 @@ class Register:
     staged_lots: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, incoming: str | None = None) -> "Register":
-        """Open a folder of ``<table>.parquet`` files, one version, or a folder's newest version.
-
-        The feeds are looked for in ``incoming``, or else in the same folder.
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        incoming: str | None = None,
+        number: int | None = None,
+    ) -> "Register":
+        """Open a folder of ``<table>.parquet`` files, one version, or a folder of versions.
+
+        Of those, the one with this ``number`` is taken, by default the newest. The feeds are looked
+        for in ``incoming``, or else in the same folder.
         """
         folder = files.absolute(spark, str(folder))
         feeds = files.absolute(spark, str(incoming)) if incoming else folder
+        folder = folder if number is None else version_folder(folder, number)
         pinned = files.exists(spark, f"{folder}/{MANIFEST}")
+        if number is not None and not pinned:
+            raise FileNotFoundError(f"there is no {folder}")
         version = Version.open(spark, folder) if pinned else next(versions_in(spark, folder), None)
         raw = {table: f"{folder}/{table}.parquet" for table in STORED_TABLES}
         arriving = {table: f"{feeds}/{table}.parquet" for table in INCOMING_TABLES}
@@ -106,7 +119,7 @@ class Register:
         if name in self.frames:
             return self.frames[name]
         kept_as = self._kept_as(name)
-        rows = self.spark.read.schema(schema_of(kept_as)).parquet(self.locations[kept_as])
+        rows = self._scan(kept_as)
         if kept_as == name:
             return rows
         if kept_as == "entities":
@@ -115,12 +128,32 @@ class Register:
         texts = F.transform("lots", lambda lot: lot_json(lot["company_id"], lot["shares"]))
         return rows.select("owner_id", texts.alias("company_wise_shares"))
 
+    def _scan(self, name: str) -> DataFrame:
+        if name in BUCKET_KEYS:
+            return read_bucketed(self.spark, self.locations[name], schema_of(name))
+        if stored := self.partitions_of(name):
+            return stored.read(self.spark, schema_of(name))
+        return self.spark.read.schema(schema_of(name)).parquet(self.locations[name])
+
+    def partitions_of(self, name: str) -> Partitions | None:
+        """The key partitions of a table that a write has cut into them."""
+        location = self.location_of(name) or ""
+        if not location.endswith(partitions.SUFFIX):
+            return None
+        return Partitions.open(self.spark, location)
+
+    def size_of(self, name: str) -> int:
+        """About how many bytes a table takes on disk; 0 if it was given as a DataFrame."""
+        if stored := self.partitions_of(name):
+            return stored.size
+        return 0 if name in self.frames else files.size_of(self.spark, self.location_of(name))
+
     def spread_table(self, name: str) -> DataFrame:
         """Like ``table``, but JSON in too few row groups to keep the cores busy is spread out."""
         rows = self.table(name)
         if name != "portfolios" or name in self.frames or name not in self.locations:
             return rows
-        row_groups = files.size_of(self.spark, self.locations[name]) / _ROW_GROUP_BYTES
+        row_groups = self.size_of(name) / _ROW_GROUP_BYTES
         wanted = self.spark.sparkContext.defaultParallelism / 2
         if row_groups >= wanted or len(rows.inputFiles()) >= wanted:
             return rows
@@ -138,11 +171,6 @@ class Register:
             return rows
         return lookup(rows, ledger, key_of(LEDGERS[feed]), "left_anti").select(rows.columns)
 
-    def ledger_with(self, feed: str, taken: DataFrame) -> dict[str, DataFrame]:
-        """The ledger to publish, under its name, once the pending rows ``taken`` are in."""
-        earlier, added = self.ledger(feed), taken.select(*COLUMNS[LEDGERS[feed]]).distinct()
-        return {LEDGERS[feed]: added if earlier is None else earlier.union(added)}
-
     def create_views(self, prefix: str = "") -> None:
         """Make the stored tables and the main flat views available to ``spark.sql``."""
         for name in STORED_TABLES:
@@ -163,7 +191,7 @@ class Register:
 
     def stored_locations(self) -> dict[str, str]:
         """Where the stored tables and the ledgers lie, for a new version to inherit."""
-        stored = {*STORED_TABLES, *_LOADED_AS.values(), *LEDGER_TABLES}
+        stored = {*STORED_TABLES, *_LOADED_AS.values(), *BUCKET_KEYS, *LEDGER_TABLES}
         return {name: path for name, path in self.locations.items() if name in stored}
 
     def change_id(self, job: str, tables: Iterable[str]) -> str | None:
@@ -292,6 +320,15 @@ class Register:
         """The lots whose owner sits on a board."""
         return self.lots_of(self.seats.selectExpr("person_id AS owner_id").distinct())
 
+    @cached_property
+    def lots_for_seats(self) -> DataFrame:
+        """At least the directors' lots, in the form that is cheapest to join to their seats.
+
+        A loaded register has all lots in buckets of company and owner, which need no shuffle.
+        """
+        loaded = "typed_lots" in self.locations and self._kept_as("portfolios") != "portfolios"
+        return self.table("typed_lots") if loaded else self.directors_lots
+
     @cached_property
     def long_lots(self) -> DataFrame:
         """The lots with shares above zero. Analyses ignore short lots; they never net them."""
@@ -301,10 +338,10 @@ class Register:
     def holdings(self) -> DataFrame:
         """``owner_id, company_id, shares``: the sum of each owner's long lots in each company.
 
-        This is for jobs that report the sum as a bigint, and fails them if it is too large for one.
+        A sum beyond 64 bits is null, so jobs that compare or add them use ``wide_holdings``.
         """
-        total = F.coalesce(F.try_sum("shares"), F.raise_error("a holding exceeds 64 bits"))
-        return self.long_lots.groupBy("owner_id", "company_id").agg(total.alias("shares"))
+        total = F.try_sum("shares").alias("shares")
+        return self.long_lots.groupBy("owner_id", "company_id").agg(total)
 
     @cached_property
     def wide_holdings(self) -> DataFrame:

@@ -87,8 +87,18 @@ COLUMNS = {
         "owner_id": "string",
         "lots": "array<struct<element_no: int, company_id: string, shares: bigint>>",
     },
+    # It keeps the lots flat as well, for joins on owner and company together.
+    "typed_lots": {
+        "owner_id": "string",
+        "element_no": "int",
+        "company_id": "string",
+        "shares": "bigint",
+    },
 }
 
+# The columns by which the typed tables are bucketed and sorted.
+BUCKET_KEYS = {"typed_portfolios": ["owner_id"], "typed_lots": ["company_id", "owner_id"]}
+
 
 class Limits(NamedTuple):
     """The most characters that an id and a name may have."""

@@ -9,6 +9,7 @@ needs a file system with atomic renames, as Structured Streaming checkpoints do.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -20,8 +21,17 @@ from stakebook.sources.scratch import scratch_path
 MANIFEST = "_manifest.json"
 INPUT_RECORD = "_input.json"
 
-# A table to write: plain rows, or a writer where it needs a layout such as `partitionBy`.
-Output = DataFrame | DataFrameWriter
+
+class Layout(Protocol):
+    """A table that arranges its own files, in a folder whose name ends with ``suffix``."""
+
+    suffix: str
+
+    def write_to(self, folder: str) -> None: ...
+
+
+# A table to write: plain rows, a writer with options such as `partitionBy`, or a layout.
+Output = DataFrame | DataFrameWriter | Layout
 
 
 @dataclass(frozen=True)
@@ -36,13 +46,22 @@ class Version:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Version":
         manifest = files.read_json(spark, f"{folder}/{MANIFEST}")
-        written = {table: f"{folder}/{table}.parquet" for table in manifest["written"]}
+        suffixes = dict.fromkeys(manifest["written"], ".parquet") | manifest.get("suffixes", {})
+        written = {table: f"{folder}/{table}{suffix}" for table, suffix in suffixes.items()}
         return cls(spark, folder, manifest["change"], manifest["inherited"] | written)
 
+    def wrote(self, table: str) -> bool:
+        """Whether any of a table lies in this version's own folder."""
+        return self.locations.get(table, "").startswith(f"{self.folder}/")
+
     def read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.locations[table])
 
 
+def version_folder(folder: str, number: int) -> str:
+    return f"{folder}/version-{number:08d}"
+
+
 def versions_in(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The versions published in ``folder``, newest first."""
     for name in reversed(files.names_in(spark, folder, "version-*")):
@@ -79,12 +98,24 @@ def pin_input(spark: SparkSession, folder: str, state: str | int | None) -> None
         )
 
 
+def _write(output: Output, stem: str) -> str:
+    """Write a table to a folder whose path starts with ``stem``, and return how the path ends."""
+    if isinstance(output, DataFrame):
+        output = output.write
+    if isinstance(output, DataFrameWriter):
+        output.parquet(f"{stem}.parquet")
+        return ".parquet"
+    output.write_to(stem + output.suffix)
+    return output.suffix
+
+
 def publish(
     spark: SparkSession,
     output_dir: str | None,
     change: str | None,
     build: Callable[[], Mapping[str, Output]],
     inherited: Mapping[str, str] | None = None,
+    first_number: int = 1,
 ) -> Version:
     """Publish the tables that ``build`` returns, together, as the next version in a folder.
 
@@ -92,23 +123,34 @@ def publish(
     is returned and ``build`` is not called, which makes reruns harmless.
     """
     folder = files.absolute(spark, str(output_dir or scratch_path(spark)))
-    last_number = 0
+    last_number = first_number - 1
     for version in versions_in(spark, folder):
         if change is not None and version.change == change:
             return version
         last_number = max(last_number, int(version.folder.rpartition("-")[2]))
 
     tables = build()
-    target = f"{folder}/version-{last_number + 1:08d}"
+    target = version_folder(folder, last_number + 1)
     with draft_of(spark, target) as draft:
-
-        def write(table: str) -> None:
-            output = tables[table]
-            writer = output.write if isinstance(output, DataFrame) else output
-            writer.parquet(f"{draft}/{table}.parquet")
-
-        run_together(spark, write, tables)
-        kept = {table: path for table, path in (inherited or {}).items() if table not in tables}
-        manifest = {"change": change, "written": sorted(tables), "inherited": kept}
+        suffixes = run_together(spark, lambda name: _write(tables[name], f"{draft}/{name}"), tables)
+        manifest = {
+            "change": change,
+            "written": sorted(tables),
+            "suffixes": dict(zip(tables, suffixes)),
+            "inherited": {t: path for t, path in (inherited or {}).items() if t not in tables},
+        }
         files.write_json(spark, f"{draft}/{MANIFEST}", manifest)
     return Version.open(spark, target)
+
+
+def version_for(
+    spark: SparkSession, folder: str, state: str | None, build: Callable[[], Mapping[str, Output]]
+) -> Version:
+    """The version of some derived tables for one ``state`` of their input, built only if need be.
+
+    A version that was carried over from another, under the change ``<state> from ...``, serves too.
+    """
+    for version in versions_in(spark, files.absolute(spark, folder)):
+        if state is not None and str(version.change).startswith(f"{state} from "):
+            return version
+    return publish(spark, folder, state, build)

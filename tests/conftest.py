@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -49,5 +50,5 @@ def many_partitions(settings) -> None:
 def dirty_register(tmp_path_factory) -> str:
     """The smallest generated register with the hand-made awkward rows added."""
     generated = sample_data("sf0.001")
-    tables = {table: read_table(generated, table) + AWKWARD_ROWS[table] for table in TABLES}
+    tables = {t: read_table(generated, t) + AWKWARD_ROWS[t.removeprefix("later_")] for t in TABLES}
     return write_register(tmp_path_factory.mktemp("dirty"), **tables)

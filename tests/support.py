@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stakebook.sources.schemas import COLUMNS, INCOMING_TABLES, STORED_TABLES
 from stakebook.sources.versions import versions_in
 
-TABLES = (*STORED_TABLES, *INCOMING_TABLES)
+TABLES = (*STORED_TABLES, *INCOMING_TABLES, *(f"later_{table}" for table in STORED_TABLES))
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -101,15 +101,19 @@ def request(request_id: int, statement_id: int, op: str, table: str, row_id: str
     return (request_id, statement_id, op, table, row_id, *map(fields.get, payload))
 
 
+def columns_of(table: str) -> dict[str, str]:
+    return COLUMNS[table.removeprefix("later_")]
+
+
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in COLUMNS[table].items())
+    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns_of(table).items())
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_register(folder: Path, **tables: Iterable[Sequence]) -> str:
-    """Write all ten tables to ``folder``; those that are not named are empty."""
+    """Write all tables to ``folder``; those that are not named are empty."""
     assert set(tables) <= set(TABLES)
     for table in TABLES:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
@@ -117,8 +121,12 @@ def write_register(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def read_table(folder: str, table: str) -> list[tuple]:
-    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(COLUMNS[table])).to_pylist()
-    return [tuple(row.values()) for row in rows]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns_of(table)))
+    return [tuple(row.values()) for row in rows.to_pylist()]
+
+
+def files_below(folder) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

@@ -1,13 +1,19 @@
 """Properties of the physical plans, and independence from the session's settings."""
 
+import re
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from stakebook import Register
 from stakebook.catalog import QUERIES
 from stakebook.plain_sql import plain_sql
 from stakebook.plans.entities.hierarchy import build_hierarchy
-from tests.support import assert_matches_sql, plan_of
+from stakebook.plans.writes.load import register_load
+from stakebook.sources.schemas import STORED_TABLES
+from tests.support import assert_matches_sql, plan_of, rows_of, write_register
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "SinglePartition")
 
@@ -30,6 +36,36 @@ def test_no_step_pairs_everything_or_runs_in_one_task(spark, dirty_register, mon
         assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
 
 
+def steps_above(frame: DataFrame, scan: str) -> list[str]:
+    """The steps of a physical plan from the scan whose line contains ``scan`` up to the root."""
+    lines = [re.split(r"(?=[A-Z])", line, maxsplit=1) for line in plan_of(frame).splitlines()]
+    steps, depth = [], None
+    for indent, step in reversed(lines):
+        if scan in step if depth is None else len(indent) < depth:
+            steps.append(step)
+            depth = len(indent)
+    return steps
+
+
+def test_loaded_lots_meet_their_owners_and_seats_unshuffled(
+    spark, dirty_register, tmp_path, settings
+):
+    register_load(spark, dirty_register, tmp_path / "it's loaded")
+    loaded = Register.read(spark, tmp_path / "it's loaded")
+    tables = {table: rows_of(loaded.table(table)) for table in STORED_TABLES}
+    plain = write_register(tmp_path / "plain", **tables)
+    # Only the prices are small enough to be broadcast.
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    loaded = loaded.with_tables(share_prices=F.broadcast(loaded.prices))
+    for name in ("insider_owned_companies", "net_worth", "top_board_holders"):
+        report = QUERIES[name](spark, loaded)
+        steps = steps_above(report, "Bucketed: true")
+        unshuffled = takewhile(lambda step: not step.startswith("Exchange"), steps)
+        assert [step for step in unshuffled if re.match("SortMergeJoin .*person_id", step)], steps
+        assert assert_matches_sql(report, plain_sql(name), plain) > 0
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
 def test_filters_on_lots_do_not_repeat_the_parsing(spark, dirty_register):
     lots = Register.read(spark, dirty_register).long_lots.where("company_id != 'x'")
     assert plan_of(lots).count("from_json") == 1

@@ -23,6 +23,7 @@ from stakebook.sources.versions import publish, versions_in
 from tests.support import (
     assert_same_rows,
     at,
+    files_below,
     lot,
     newest,
     read_lot,
@@ -41,10 +42,6 @@ STORED = {
 }
 
 
-def files_below(folder) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_a_failed_publish_leaves_the_old_version_alone(spark, tmp_path):
     publish(spark, tmp_path, "first", lambda: {"a": spark.range(1), "b": spark.range(1)})
     before = files_below(tmp_path)
@@ -111,7 +108,7 @@ def test_a_rerun_appends_nothing_twice_and_leaves_the_input_alone(spark, tmp_pat
     append_filed_lots(spark, source, output)
     assert (files_below(source), files_below(output)) == (untouched, published)
 
-    ((_, elements),) = read_table(f"{output}/version-00000001", "portfolios")
+    ((_, elements),) = rows_of(Register.read(spark, output).portfolios)
     assert list(map(read_lot, elements)) == [("X", 10), ("Y", 1), ("X", 0), ("Y", -3), ("X", 5)]
     with pytest.raises(OutputConflictError):
         append_filed_lots(spark, Register.read(spark, output, incoming=source), output)
@@ -171,7 +168,7 @@ def test_a_loaded_register_can_be_queried_and_changed(spark, tmp_path):
 
     validated_update_prices(spark, loaded, tmp_path / "repriced")
     assert rows_of(net_worth(spark, tmp_path / "repriced")) == [("Pat", 40.0)]
-    written = {path.stem for path in (tmp_path / "repriced").glob("*/*.parquet")}
+    written = {path.stem for path in (tmp_path / "repriced").glob("*/*/")}
     assert written == {"share_prices", "rejected", "settled_requests"}
 
 
