@@ -1,12 +1,16 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
 Each lies beside its query in a ``.sql`` file of the same name. They are written to be obviously
-right rather than fast, and the tests hold the Spark queries to them.
+right rather than fast, and the tests hold the Spark queries to them. In a statement,
+``in_later_state(view)`` stands for one of the shared views over the ``later_`` tables.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
+from stakebook.sources.schemas import STORED_TABLES
+
 _VIEWS = "register_views"
 
 
@@ -20,8 +24,14 @@ def stated_queries() -> list[str]:
     return sorted(set(_files()) - {_VIEWS})
 
 
+def _in_later_state(call: re.Match) -> str:
+    tables = ", ".join(f"{table} AS (SELECT * FROM later_{table})" for table in STORED_TABLES)
+    return f"(WITH {tables} SELECT * FROM ({with_views(f'SELECT * FROM {call[1]}')}))"
+
+
 def with_views(statement: str) -> str:
     """A statement made ready to run where each table is a view under its own name."""
+    statement = re.sub(r"in_later_state\((\w+)\)", _in_later_state, statement)
     return f"{_files()[_VIEWS].read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
 
 

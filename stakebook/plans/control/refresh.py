@@ -1,9 +1,12 @@
-"""Keeping the stored stakes current as new lots are filed.
+"""Keeping the stored stakes current as the register changes.
 
 Stakes depend on nothing but the long lots and the issued shares. Each version of them is filed
-under a *fingerprint* of those: a sum of hashes, to which filings simply add. Once today's filings
-have been appended to the portfolios, tomorrow's refresh therefore finds today's result and goes
-on from it. After any other change to the lots it finds none, and starts afresh.
+under a *fingerprint* of those: a sum of hashes, to which filings simply add. Tomorrow's run
+therefore finds today's result and goes on from it.
+
+Filings only add stakes, so ``control_refresh`` follows just what is new. Any other change may take
+stakes away, and in a cycle those would go on supporting each other. So ``control_changes`` deletes
+all stakes of the owners whom a change can reach, and derives them again.
 """
 
 from contextlib import suppress
@@ -13,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.functions.fractions import as_percentage, percent_units
+from stakebook.functions.fractions import as_percentage, percent_units, wide_sum
 from stakebook.operators.fixpoint import Links
-from stakebook.operators.groups import flag_members, lookup
+from stakebook.operators.groups import flag_members, lookup, union_all
 from stakebook.plans.control.stakes import (
     CONTROL_PERCENT,
     MAX_HOPS,
@@ -25,13 +28,14 @@ from stakebook.plans.control.stakes import (
     issued_lots,
     onward_lots,
 )
+from stakebook.plans.writes.changes import later_state
 from stakebook.session import at_once
 from stakebook.sources.feeds import valid_filings
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.scratch import scratch_path, stage_measured
-from stakebook.sources.versions import publish, versions_in
+from stakebook.sources.scratch import scratch_path, stage, stage_measured
+from stakebook.sources.versions import publish, version_for
 
-# A stake needs at most `depth` hops, and `is_new` if the version's filings brought it about.
+# A stake needs at most `depth` hops, and `is_new` if the version before did not have it.
 STAKES_SCHEMA = "owner_id string, company_id string, units bigint, depth int, is_new boolean"
 _STAKE = ["owner_id", "company_id", "units"]
 
@@ -42,28 +46,30 @@ class _Lots:
     def __init__(self, register: Register, lots: DataFrame):
         issued = issued_lots(register, lots)
         hashes = F.xxhash64(*issued.columns).cast("decimal(20, 0)")
-        self._issued, measured = stage_measured(issued, total=F.sum(hashes).cast("string"))
+        self.issued, measured = stage_measured(issued, total=F.sum(hashes).cast("string"))
         self._company_ids = register.company_ids("owner_id")
         self.fingerprint = int(measured["total"] or 0)
-        self.direct = direct_stakes(self._issued)
+        self.direct = direct_stakes(self.issued)
 
     @cached_property
     def onward(self) -> Links:
-        return onward_lots(lookup(self._issued, self._company_ids, "owner_id", "left_semi"))
+        return onward_lots(lookup(self.issued, self._company_ids, "owner_id", "left_semi"))
 
 
 def _stored_stakes(spark: SparkSession, folder: str, stored: _Lots) -> DataFrame:
     """The stakes of the stored lots, published now unless some version has them already."""
-    change = f"stakes {stored.fingerprint}"
-    for version in versions_in(spark, folder):
-        if str(version.change).startswith(f"{change} from "):
-            return version.read("stakes", STAKES_SCHEMA)
 
     def build() -> dict[str, DataFrame]:
         stakes = close_stakes(stored.direct, hop_through(stored.onward))
         return {"stakes": stakes.withColumn("is_new", F.lit(False))}
 
-    return publish(spark, folder, change, build).read("stakes", STAKES_SCHEMA)
+    version = version_for(spark, folder, f"stakes {stored.fingerprint}", build)
+    return version.read("stakes", STAKES_SCHEMA)
+
+
+def _flag_new(stakes: DataFrame, before: DataFrame) -> DataFrame:
+    flagged = flag_members(stakes, before.select(_STAKE), "was_there")
+    return flagged.selectExpr(*stakes.columns, "NOT was_there AS is_new")
 
 
 def _refreshed(before: DataFrame, stored: _Lots, filed: _Lots) -> DataFrame:
@@ -79,9 +85,7 @@ def _refreshed(before: DataFrame, stored: _Lots, filed: _Lots) -> DataFrame:
                 {"depth": F.col("depth") + seed_depth, "is_new": F.col("depth") >= 0}
             )
     # That bound is a cautious one. Only counting from the direct stakes is decisive.
-    after = close_stakes(stored.direct.union(filed.direct), hop)
-    flagged = flag_members(after, before.select(_STAKE), "was_there")
-    return flagged.selectExpr(*after.columns, "NOT was_there AS is_new")
+    return _flag_new(close_stakes(stored.direct.union(filed.direct), hop), before)
 
 
 def control_refresh(
@@ -110,8 +114,9 @@ def control_refresh(
     limit = percent_units(threshold)
     return (
         version.read("stakes", STAKES_SCHEMA)
+        .selectExpr("*", "if(is_new, 0, units) AS before", "units AS after")
         .groupBy(F.col("owner_id").alias("person_id"), "company_id")
-        .agg(F.expr("sum(if(is_new, 0, units)) AS before"), F.sum("units").alias("after"))
+        .agg(wide_sum("before"), wide_sum("after"))
         .where(f"after > {limit} AND after != before")
         .join(register.person_ids(), "person_id", "left_semi")
         .select(
@@ -122,3 +127,79 @@ def control_refresh(
             F.expr(f"if(before > {limit}, 'raised', 'gained') AS outcome"),
         )
     )
+
+
+def _in_one_only(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The distinct rows that one of two tables has and the other has not."""
+    sides = first.withColumn("side", F.lit(1)).union(second.withColumn("side", F.lit(2)))
+    counted = sides.groupBy(first.columns).agg(F.bit_or("side").alias("sides"))
+    return counted.where("sides != 3").drop("sides")
+
+
+def _rederived(stakes: DataFrame, earlier: _Lots, later: _Lots) -> dict[str, DataFrame]:
+    """The later ``stakes``, and the owners that were ``redone`` to find them.
+
+    Those are the owners whose own lots differ, or who had a stake in one whose lots do. Every
+    chain of anybody else passes through unchanged lots alone, and so is as it was.
+    """
+    changed = stage(_in_one_only(earlier.issued, later.issued).select("owner_id").distinct())
+    above = lookup(stakes, changed.toDF("company_id"), "company_id", "left_semi")
+    redone = stage(changed.union(above.select("owner_id")).distinct())
+
+    def of_redone(rows: DataFrame) -> DataFrame:
+        return lookup(rows, redone, "owner_id", "left_semi")
+
+    fresh = close_stakes(direct_stakes(of_redone(later.issued)), hop_through(later.onward))
+    kept = lookup(stakes, redone, "owner_id", "left_anti").withColumn("is_new", F.lit(False))
+    return {"stakes": kept.unionByName(_flag_new(fresh, of_redone(stakes))), "redone": redone}
+
+
+def control_changes(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    after: Source | None = None,
+    threshold: float = CONTROL_PERCENT,
+) -> DataFrame:
+    """Carry the stored stakes over to a later state, and report whose control differs in it.
+
+    That state is the register ``after``, by default the snapshot in the ``later_`` tables; any
+    lots, issues, companies and persons may have come, changed or gone. The stakes of both states
+    are published as in ``control_refresh``. A person has ``gained`` or ``lost`` control on crossing
+    ``threshold`` percent, and ``raised`` or ``lowered`` it while staying above. An owner who is no
+    person in one of the states has 0 there. Stakes that keep growing raise ``NotSettledError``.
+    """
+    register = open_register(spark, source)
+    successor = later_state(register, after)
+    folder = str(output_dir or scratch_path(spark))
+    earlier, later = at_once(
+        spark, lambda: _Lots(register, register.lots), lambda: _Lots(successor, successor.lots)
+    )
+    stakes = _stored_stakes(spark, folder, earlier)
+    change = f"stakes {later.fingerprint} from {earlier.fingerprint}, by owner"
+    version = publish(spark, folder, change, lambda: _rederived(stakes, earlier, later))
+
+    persons = register.person_ids("owner_id"), successor.person_ids("owner_id")
+    concerned = version.read("redone", "owner_id string").union(_in_one_only(*persons))
+    states = zip(("before", "after"), (stakes, version.read("stakes", STAKES_SCHEMA)), persons)
+    units = union_all(
+        lookup(held, ids.intersect(concerned), "owner_id", "left_semi").selectExpr(
+            "owner_id AS person_id", "company_id", f"units AS {name}"
+        )
+        for name, held, ids in states
+    )
+    limit = percent_units(threshold)
+    return (
+        units.fillna(0)
+        .groupBy("person_id", "company_id")
+        .agg(wide_sum("before"), wide_sum("after"))
+        .where(f"greatest(before, after) > {limit} AND before != after")
+        .select(
+            "person_id",
+            "company_id",
+            as_percentage(F.col("before")).alias("percentage_before"),
+            as_percentage(F.col("after")).alias("percentage_after"),
+            F.expr(f"""CASE WHEN before <= {limit} THEN 'gained' WHEN after <= {limit} THEN 'lost'
+                            WHEN after > before THEN 'raised' ELSE 'lowered' END AS outcome"""),
+        )
+    )

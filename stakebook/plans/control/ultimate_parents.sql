@@ -1,18 +1,2 @@
-WITH RECURSIVE parents AS (
-    SELECT company_id, first(owner_id ORDER BY shares DESC, owner_id) AS parent_id
-    FROM holdings JOIN companies USING (company_id)
-    WHERE num_shares > 0 AND 2 * CAST(shares AS HUGEINT) > num_shares AND owner_id <> company_id
-    GROUP BY ALL
-),
-lines AS (
-    SELECT company_id, company_id AS top_id, [company_id] AS visited FROM companies
-    UNION ALL
-    SELECT l.company_id, parent_id, list_append(visited, parent_id)
-    FROM lines l JOIN parents p ON p.company_id = top_id
-    WHERE NOT list_contains(visited, parent_id)
-)
-SELECT company_id, parent_id, top_id AS ultimate_id, CAST(len(visited) - 1 AS INTEGER) AS hops
-FROM companies
-LEFT JOIN parents USING (company_id)
-LEFT JOIN (SELECT * FROM lines WHERE top_id NOT IN (SELECT company_id FROM parents))
-    USING (company_id)
+SELECT company_id, parent_id, ultimate_id, hops
+FROM companies LEFT JOIN parents USING (company_id) LEFT JOIN ultimates USING (company_id)

@@ -115,10 +115,42 @@ stakes AS (
     SELECT s.owner_id, l.company_id, (2 * held * s.units + issued) // (2 * issued)
     FROM stakes s JOIN issued_lots l ON l.owner_id = s.company_id
 ),
+personal_stakes AS (
+    SELECT owner_id AS person_id, company_id, sum(units) AS units
+    FROM stakes WHERE owner_id IN (SELECT person_id FROM persons) GROUP BY ALL
+),
 votes AS (
     SELECT * FROM holdings JOIN companies USING (company_id)
     WHERE num_shares > 0 AND owner_id <> company_id
 ),
+parents AS (
+    SELECT company_id, first(owner_id ORDER BY shares DESC, owner_id) AS parent_id
+    FROM votes WHERE 2 * CAST(shares AS HUGEINT) > num_shares GROUP BY ALL
+),
+parent_lines AS (
+    SELECT company_id, company_id AS top_id, [company_id] AS visited FROM companies
+    UNION ALL
+    SELECT l.company_id, parent_id, list_append(visited, parent_id)
+    FROM parent_lines l JOIN parents p ON p.company_id = top_id
+    WHERE NOT list_contains(visited, parent_id)
+),
+ultimates AS (
+    SELECT company_id, top_id AS ultimate_id, CAST(len(visited) - 1 AS INTEGER) AS hops
+    FROM parent_lines WHERE top_id NOT IN (SELECT company_id FROM parents)
+),
+judged_references AS (
+    SELECT DISTINCT *, NOT coalesce(CASE rule_name
+        WHEN 'board_persons' THEN target_id IN (SELECT person_id FROM persons)
+        WHEN 'ownership_owner' THEN target_id IN (SELECT owner_id FROM owners)
+        ELSE target_id IN (SELECT company_id FROM companies) END, false) AS dangles
+    FROM (
+        SELECT 'price_company', company_id, company_id FROM share_prices
+        UNION ALL SELECT 'industry_company', company_id, company_id FROM company_industries
+        UNION ALL SELECT 'ownership_owner', owner_id, owner_id FROM portfolios
+        UNION ALL SELECT 'board_persons', company_id, unnest(person_ids) FROM board_companies
+        UNION ALL SELECT 'holding_company', owner_id, company_id FROM lots
+    ) AS named(rule_name, row_key, target_id)
+),
 -- Each step restates the whole relation of the owners for whom it has just grown.
 spheres AS (
     SELECT DISTINCT owner_id, [owner_id] AS voters FROM votes
