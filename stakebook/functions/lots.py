@@ -75,6 +75,11 @@ def _lot(text: str) -> str:
         {_let("fields", _lot_texts(text), parsed)})"""
 
 
+def has_usual_layout(text: str) -> Column:
+    """Whether an element is a lot of just the two keys, written as nearly all are."""
+    return F.col(text).rlike(_USUAL_LAYOUT)
+
+
 def lot_texts(text: str) -> Column:
     """A struct of the two lot fields as text, or null if the element is not a JSON object."""
     company, shares = _usual_texts(text)

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.functions.lots import json_fields, parse_portfolio, readable_lots
-from stakebook.sources.register import Source, open_register
-from stakebook.sources.schemas import schema_of
+from stakebook.functions.lots import (
+    COMPANY_KEY,
+    SHARES_KEY,
+    has_usual_layout,
+    json_fields,
+    parse_portfolio,
+    readable_lots,
+)
+from stakebook.operators.nested import json_leaves
+from stakebook.sources.buckets import Bucketed
+from stakebook.sources.register import Register, Source, open_register, portfolio_elements
+from stakebook.sources.schemas import BUCKET_KEYS
 from stakebook.sources.scratch import stage
-from stakebook.sources.versions import publish
+from stakebook.sources.versions import Output, publish
 
 
 def table_roundtrip(
@@ -16,11 +25,12 @@ def table_roundtrip(
     """Parse the portfolios once, publish them as ``typed_portfolios`` and return its flat lots.
 
     Elements that are not lots go to the table ``quarantine`` with their owner, place, text and
-    problem. Lists are converted in place, without being flattened and regrouped.
+    problem. Lists are converted in place, without being flattened and regrouped, and are stored
+    in sorted buckets of their owner.
     """
     register = open_register(spark, source)
 
-    def build() -> dict[str, DataFrame]:
+    def build() -> dict[str, Output]:
         unreadable = """transform(
             filter(parsed, element -> element.problem IS NOT NULL),
             element -> struct(
@@ -32,15 +42,15 @@ def table_roundtrip(
                 "parsed", parse_portfolio("company_wise_shares")
             ).select("owner_id", readable_lots("parsed").alias("lots"), F.expr(unreadable))
         )
+        typed, size = parsed.select("owner_id", "lots"), register.size_of("portfolios")
         return {
-            "typed_portfolios": parsed.select("owner_id", "lots"),
+            "typed_portfolios": Bucketed(typed, BUCKET_KEYS["typed_portfolios"], size),
             "quarantine": parsed.select("owner_id", F.inline("unreadable")),
         }
 
     change = register.change_id("table_roundtrip", ["portfolios"])
     version = publish(spark, output_dir, change, build)
-    typed = version.read("typed_portfolios", schema_of("typed_portfolios"))
-    return typed.select("owner_id", F.inline("lots"))
+    return Register(spark, version.locations).lots
 
 
 def lot_fields(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,3 +76,16 @@ def lot_field_census(spark: SparkSession, source: Source) -> DataFrame:
             F.count_distinct("owner_id").alias("owner_count"),
         )
     )
+
+
+def lot_attributes(spark: SparkSession, source: Source) -> DataFrame:
+    """What the lots say besides company and shares, such as a custodian: one row per value.
+
+    Values may lie at any depth. Each has a JSON Pointer as its ``field_path``, its JSON
+    ``value_type``, and a ``text_value`` or a ``number_value``. Unreadable elements are skipped.
+    """
+    elements = portfolio_elements(open_register(spark, source).portfolios, "owner_id")
+    unusual = elements.where(F.isnull("problem") & ~has_usual_layout("element_text"))
+    leaves = json_leaves(unusual.select("owner_id", "element_no", "element_text"), "element_text")
+    top_level_key = F.substring_index("field_path", "/", 2)
+    return leaves.where(~top_level_key.isin(f"/{COMPANY_KEY}", f"/{SHARES_KEY}"))

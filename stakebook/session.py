@@ -1,9 +1,11 @@
-"""The Spark session that the command line uses, and a way to run independent jobs together."""
+"""The Spark session that the command line uses, and ways for jobs to share a session."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_setting_locks: dict[str, RLock] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,6 +43,18 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting for the length of a block. Threads that need the same one take turns."""
+    with _setting_locks.setdefault(key, RLock()):
+        before = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
