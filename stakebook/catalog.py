@@ -4,18 +4,35 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stakebook.plans.boards import dominance, insiders, network
-from stakebook.plans.control import beneficial, look_through, majority, refresh, stakes
+from stakebook.plans.boards import dominance, insiders, network, seating
+from stakebook.plans.control import (
+    beneficial,
+    consolidation,
+    look_through,
+    majority,
+    refresh,
+    stakes,
+)
 from stakebook.plans.entities import hierarchy, resolution
 from stakebook.plans.holdings import formats, shareholders, valuation
 from stakebook.plans.industries import peers, totals
-from stakebook.plans.integrity import audits
-from stakebook.plans.market import history, spikes
+from stakebook.plans.integrity import audits, references
+from stakebook.plans.market import comparables, history, spikes
 from stakebook.plans.models import classification, investors, recommendations
 from stakebook.plans.reporting import run
 from stakebook.plans.screens import companies, people, positions
-from stakebook.plans.structure import links
-from stakebook.plans.writes import batches, changes, closing, exchange, load, merges, repair, replay
+from stakebook.plans.structure import export, links
+from stakebook.plans.writes import (
+    batches,
+    changes,
+    closing,
+    daily,
+    exchange,
+    load,
+    merges,
+    repair,
+    replay,
+)
 from stakebook.streaming import filings, prices, writes
 
 _FUNCTIONS = (
@@ -28,13 +45,16 @@ _FUNCTIONS = (
     insiders.insider_stakes,
     insiders.board_portfolio,
     network.person_board_index,
+    seating.boards_seating_all,
     network.board_interlocks,
     network.director_network_rank,
     beneficial.beneficial_owners,
     look_through.look_through_stakes,
     majority.majority_control,
     majority.ultimate_parents,
+    consolidation.group_consolidation,
     refresh.control_refresh,
+    refresh.control_changes,
     stakes.direct_ownership,
     stakes.extend_ownership,
     stakes.ownership_closure,
@@ -48,6 +68,7 @@ _FUNCTIONS = (
     formats.table_roundtrip,
     formats.lot_fields,
     formats.lot_field_census,
+    formats.lot_attributes,
     shareholders.shareholder_index,
     shareholders.top_shareholders,
     shareholders.ownership_concentration,
@@ -76,10 +97,12 @@ _FUNCTIONS = (
     audits.check_lot_format,
     audits.check_delete_blockers,
     audits.integrity_summary,
+    references.integrity_changes,
     history.daily_closing_prices,
     history.net_worth_history,
     history.filing_values_as_of,
     spikes.price_spikes,
+    comparables.comparable_companies,
     classification.industry_prediction,
     investors.investor_segments,
     investors.similar_portfolios,
@@ -123,6 +146,8 @@ _FUNCTIONS = (
     links.corporate_groups,
     links.corporate_reach,
     links.shortest_ownership_chains,
+    links.corporate_footprints,
+    export.ownership_graph_export,
     batches.validated_insert,
     batches.validated_insert_entities,
     batches.validated_insert_prices,
@@ -142,6 +167,7 @@ _FUNCTIONS = (
     changes.register_changes,
     changes.snapshot_changes,
     closing.register_close,
+    daily.register_history,
     exchange.register_dump,
     filings.stream_stake_alerts,
     filings.stream_insider_filings,

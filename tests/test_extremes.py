@@ -1,10 +1,14 @@
 """Legal input at its limits: lots of 18 digits, hubs, and very long lists."""
 
+import random
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from stakebook import NotSettledError
 from stakebook.catalog import QUERIES
+from stakebook.functions.fractions import wide_scale_units
 from stakebook.operators import fixpoint
 from stakebook.operators.overlaps import SHORT_LIST
 from stakebook.session import run_together
@@ -30,7 +34,7 @@ def test_sums_and_fractions_beyond_64_bits(spark, tmp_path, settings, ansi):
         "beneficial_owners": [
             # Ten equal lots make one stake.
             ("BIG", "p", "ownership", 100.0),
-            ("TINY", "q", "ownership", 2**63 / 1e6),
+            ("TINY", "q", "ownership", 1e17),
         ],
         "stream_stake_alerts": [("q", "BIG", 1, at(4), HUGE)],
         "summed_direct_stakes": fractions,
@@ -45,6 +49,90 @@ def test_sums_and_fractions_beyond_64_bits(spark, tmp_path, settings, ansi):
         QUERIES["ownership_closure"](spark, folder)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_no_sum_of_shares_wraps_or_fails(spark, tmp_path, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    flood = [lot("BIG", HUGE)] * 10 + [lot("BIG", -HUGE)] * 10
+    folder = write_register(
+        tmp_path,
+        persons=[("p", "Pat"), ("q", "Quinn")],
+        board_companies=[("BIG", "Big", HUGE, ["p"]), ("A", "Ay", 100, ["p"])],
+        plain_companies=[("B", "Bee", 100)],
+        share_prices=[("BIG", 2.0)],
+        company_industries=[("BIG", ["mining"]), ("A", ["mining"])],
+        portfolios=[
+            ("p", flood),
+            ("q", [lot("BIG", 1)]),
+            ("A", [lot("B", 3), *flood * 2]),
+            ("B", [lot("A", 4)]),
+        ],
+        lot_filings=[(n, "p" if n else "q", "BIG", HUGE, at(4)) for n in range(11)],
+    )
+    # Only the rows that concern the large company are listed.
+    expected = {
+        "long_share_totals": [("BIG", None)],
+        "top_up_filings": [
+            (n, "p" if n else "q", "BIG", HUGE, None if n else 1) for n in range(11)
+        ],
+        "director_rival_holdings": [("A", "p", "BIG", None, True)],
+        "insider_stakes": [("BIG", 1, 1, 1, None, 10.0)],
+        "shareholder_index": [
+            ("BIG", "A", 40, None, None),
+            ("BIG", "p", 20, None, None),
+            ("BIG", "q", 1, 1, 0),
+        ],
+        "top_shareholders": [
+            ("BIG", "A", None, 1, 20.0),
+            ("BIG", "p", None, 2, 10.0),
+            ("BIG", "q", 1, 3, 1e-18),
+        ],
+        "ownership_concentration": [("BIG", 3, None, 5 / 9, 1)],
+        "share_reconciliation": [("BIG", HUGE, None, None, 30.0, "over")],
+        "free_float": [("BIG", HUGE, 0, None, None, 0, 0.0)],
+        "stream_insider_filings": [("BIG", at(4).date(), 10, 1, None, 0)],
+        "ownership_graph_export": [
+            ("directs", 3, 2, "p", "BIG", None),
+            ("holds", 4, 2, "q", "BIG", 1),
+            *((side, 0, 2, "A", "BIG", None) for side in ("holds", "shorts")),
+            *((side, 3, 2, "p", "BIG", None) for side in ("holds", "shorts")),
+        ],
+    }
+    whole = {
+        "reciprocal_holdings": [("A", "B", 3, 4), ("B", "A", 4, 3)],
+        "wealth_ranking": [("p", "Pat", None, 1, 1.0), ("q", "Quinn", 200, 2, 1.0)],
+        "group_consolidation": [("A", 2, 2e18, 4e19, -3.8e19, 2e19, 0.0)],
+    }
+    names = [*expected, *whole]
+    results = run_together(spark, lambda name: rows_of(QUERIES[name](spark, folder)), names)
+    for name, rows in zip(names, results):
+        shown = [row for row in rows if name in whole or "BIG" in row]
+        assert_same_rows(shown, (expected | whole)[name])
+
+
+def test_a_cycle_that_multiplies_stakes_names_no_beneficial_owner(spark, tmp_path):
+    folder = write_register(
+        tmp_path,
+        persons=[("p", "Pat")],
+        plain_companies=[("A", "Ay", 1000), ("B", "Bee", 1000)],
+        portfolios=[("p", [lot("A", 1)]), ("A", [lot("B", 10**9)]), ("B", [lot("A", 10**9)])],
+    )
+    with pytest.raises(NotSettledError, match="overflows"):
+        QUERIES["beneficial_owners"](spark, folder)
+
+
+def test_wide_units_are_scaled_exactly(spark):
+    chance = random.Random(2)
+    digits = [(28, 18, 18), (9, 18, 3), (27, 1, 1), (20, 18, 12), (1, 1, 1)]
+    cases = [[chance.randrange(1, 10**each) for each in row] for row in digits for _ in range(60)]
+    rows = spark.createDataFrame(
+        [(Decimal(units), *rest) for units, *rest in cases],
+        "units decimal(28, 0), shares long, num_shares long",
+    )
+    for units, shares, issued, scaled in rows_of(rows.withColumn("scaled", wide_scale_units())):
+        exact = (2 * int(units) * shares + issued) // (2 * issued)
+        assert scaled == (exact if exact < 9e27 else None)
+
+
 @pytest.mark.parametrize(
     "name, spokes, rows, tiled",
     [
