@@ -24,22 +24,34 @@ _ENTITY = ["entity_kind", "entity_id"]
 _NAME = ["entity_kind", "name_key"]
 _TRACE = ["entity_kind", "trace"]
 
-# In a shorter name, another letter makes another name. Twice the usual limit bounds the search.
-_SLIP_LENGTHS = 6, 100
 
+def _shortenings(text: str) -> str:
+    """SQL for the hashes of a text, and of each text that is left when it loses one letter."""
+    left = f"substring({text}, 1, at) || substring({text}, at + 2)"
+    return f"transform(sequence(0, length({text})), at -> xxhash64({left}))"
 
-def _alike_names(names: DataFrame) -> DataFrame:
+
+def _is_slip(one: str, other: str) -> Column:
+    same_letters = f"sort_array(split({one}, '')) = sort_array(split({other}, ''))"
+    return F.expr(f"levenshtein({one}, {other}, 1) = 1 OR {same_letters}")
+
+
+def _alike_names(names: DataFrame, min_length: int) -> DataFrame:
     """``entity_kind, name_key, other_key`` for each name with itself and with those like it.
 
-    Names that differ by one letter added, changed or moved are equal once each loses a letter.
-    Another digit is no slip: it tells "Fund 2" from "Fund 3".
+    Names that differ by one letter added, changed or moved are equal once each loses a letter. A
+    slip can also move its word to another place in the sorted key, so each word is shortened on its
+    own too, beside the other words. Another digit is no slip: it tells "Fund 2" from "Fund 3".
     """
-    shortened = """explode(transform(
-        sequence(0, length(name_key)),
-        at -> xxhash64(entity_kind, substring(name_key, 1, at) || substring(name_key, at + 2))
-    )) AS shortened"""
-    variants = names.where(F.length("name_key").between(*_SLIP_LENGTHS))
-    variants = variants.selectExpr(*_NAME, shortened)
+    other_words = "slice(words, 1, place), slice(words, place + 2, size(words))"
+    by_word = f"""flatten(transform(words, (word, place) -> transform(
+        {_shortenings("word")}, shortened -> xxhash64({other_words}, shortened))))"""
+    variants = (
+        names.where(F.length("name_key") >= min_length)
+        .withColumn("words", F.split("name_key", " "))
+        .selectExpr(*_NAME, f"explode(array_union({_shortenings('name_key')}, {by_word})) AS hash")
+        .selectExpr(*_NAME, "xxhash64(entity_kind, hash) AS shortened")
+    )
     # Spark would judge by the size of the names, and broadcast all their variants.
     others = variants.selectExpr("shortened", "name_key AS other_key").hint("merge")
     near = stage(
@@ -49,11 +61,11 @@ def _alike_names(names: DataFrame) -> DataFrame:
         .distinct()
     )
 
-    def same(feature: str) -> Column:
-        return F.expr(feature.format("name_key")) == F.expr(feature.format("other_key"))
-
-    one_slip = (F.levenshtein("name_key", "other_key") == 1) | same("sort_array(split({}, ''))")
-    slips = near.where(one_slip & same("regexp_replace({}, '[^0-9]', '')"))
+    keys = "name_key", "other_key"
+    own_words = "array_join(array_except(split({}, ' '), split({}, ' ')), ' ')"
+    one_slip = _is_slip(*keys) | _is_slip(own_words.format(*keys), own_words.format(*keys[::-1]))
+    digits, other_digits = (F.regexp_replace(key, "[^0-9]", "") for key in keys)
+    slips = near.where(one_slip & (digits == other_digits))
     mirrored = slips.select("entity_kind", "other_key", "name_key")
     return stage(slips.union(mirrored).union(names.select(*_NAME, "name_key")))
 
@@ -109,14 +121,17 @@ def _matching_pairs(traces: DataFrame, alike: DataFrame) -> DataFrame:
     )
 
 
-def entity_resolution(spark: SparkSession, source: Source, max_chance: float = 0.01) -> DataFrame:
+def entity_resolution(
+    spark: SparkSession, source: Source, max_chance: float = 0.01, min_slip_length: int = 1
+) -> DataFrame:
     """Every person and company with the ``resolved_id`` of the real entity behind it.
 
     ``verdict`` is ``duplicate`` if other rows are the same entity (``rows`` counts them all),
     ``namesake`` if others only bear the name, else ``unique``. ``max_chance`` bounds the odds that
     a row shares its traces with some bearer of a like name by accident; lower it to merge less.
     Large portfolios always overlap a little, so the shared traces must also make half the weight
-    of the row that has less.
+    of the row that has less. Names of any length may differ by a slip; raise ``min_slip_length``
+    where one letter should make another name among shorter ones.
     """
     register = open_register(spark, source)
     entities, population = stage_measured(
@@ -125,7 +140,7 @@ def entity_resolution(spark: SparkSession, source: Source, max_chance: float = 0
         company=F.expr("count_if(entity_kind = 'company')"),
     )
     names = stage(entities.groupBy(*_NAME).agg(F.count("*").alias("bearers")))
-    alike = _alike_names(names)
+    alike = _alike_names(names, min_slip_length)
     demands = (
         alike.join(names.withColumnRenamed("name_key", "other_key"), ["entity_kind", "other_key"])
         .groupBy(*_NAME)

@@ -271,3 +271,23 @@ def test_planted_duplicates_merge_and_namesakes_stay_apart(spark, tmp_path):
     merged = set(rows_of(resolved.where("entity_id != resolved_id")))
     right = len(merged & planted.items())
     assert right >= 0.98 * len(merged) and right >= 0.98 * len(planted)
+
+
+def test_slips_are_found_wherever_they_fall_and_however_long_the_name(spark, tmp_path):
+    title = "Honourable " * 12
+    pairs = [
+        ("Catherine Jones", "Katherine Jones"),
+        ("Anna Mc Donald", "Anna Mc Donalds"),
+        (f"{title}Meier", f"{title}Meyer"),
+        ("Li Wu", "Li Wuu"),
+        ("Fund 2", "Fund 3"),
+    ]
+    names = {f"{side}{n}": name for n, pair in enumerate(pairs) for side, name in zip("ab", pair)}
+    folder = write_register(
+        tmp_path,
+        persons=names.items(),
+        portfolios=[(each, [lot(f"m{each[1]}{n}", 1) for n in range(6)]) for each in names],
+    )
+    merged = entity_resolution(spark, folder).where("entity_id != resolved_id")
+    expected = [(f"b{number}", f"a{number}") for number in range(4)]
+    assert_same_rows(merged.select("entity_id", "resolved_id"), expected)
