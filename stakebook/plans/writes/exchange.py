@@ -17,7 +17,7 @@ from stakebook.sources.schemas import COLUMNS, LIST_COLUMNS, STORED_TABLES
 from stakebook.sources.scratch import scratch_path
 from stakebook.sources.versions import draft_of, publish
 
-_BAD_TEXT = f"(?:{bulk_text.UNREADABLE}|Malformed records|Unescaped quote)[^\n]*"
+_BAD_TEXT = f"{bulk_text.UNREADABLE}[^\n]*"
 
 
 def _listing(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -45,7 +45,8 @@ def register_dump(spark: SparkSession, source: Source, output_dir: str | None =
             bulk_text.write_text(register.spread_table(table), table, f"{draft}/{table}")
 
         run_together(spark, export, STORED_TABLES)
-    return union_all(_listing(spark, folder, table) for table in STORED_TABLES).selectExpr(
+    listings = run_together(spark, lambda table: _listing(spark, folder, table), STORED_TABLES)
+    return union_all(listings).selectExpr(
         "table_name",
         "row_id AS row_key",
         "entity_name",
@@ -59,7 +60,8 @@ def register_dump(spark: SparkSession, source: Source, output_dir: str | None =
 def register_restore(spark: SparkSession, source: Source, output_dir: str) -> DataFrame:
     """Import a folder of bulk-load text as a version of the register, and count its rows.
 
-    Text that cannot be read raises ``UnreadableTextError``, and nothing is published.
+    A large file is read by many tasks. Text that cannot be read raises ``UnreadableTextError``, and
+    nothing is published.
     """
     folder = open_register(spark, source).folder
 
@@ -68,9 +70,7 @@ def register_restore(spark: SparkSession, source: Source, output_dir: str) -> Da
         return fields.select(*(bulk_text.typed_column(table, name) for name in COLUMNS[table]))
 
     def build() -> dict[str, DataFrame]:
-        if path := bulk_text.damaged_file(spark, [f"{folder}/{table}" for table in STORED_TABLES]):
-            raise UnreadableTextError(f"{path} is not UTF-8, or ends inside a quoted field")
-        return {table: typed(table) for table in STORED_TABLES}
+        return dict(zip(STORED_TABLES, run_together(spark, typed, STORED_TABLES)))
 
     change = f"register_restore:{files.fingerprint(spark, [folder])}"
     try:

@@ -4,18 +4,21 @@ A null is an empty field, and an empty text is ``""``. A list looks like ``{a,NU
 element is quoted if it is empty, spells NULL, or holds a brace, comma, quote, backslash or space.
 """
 
-from uuid import uuid4
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stakebook.operators.groups import broadcast_if_few, union_all
 from stakebook.sources.schemas import COLUMNS
+from stakebook.sources.scratch import stage, stage_counted
 
 UNREADABLE = "unreadable bulk-load text"
 
 _BARE = r'[^{},"\\\s]++'
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _NULL = r"\A(?i:null)\z"
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+
+_SPLIT = ["file", "split"]
 
 
 def _csv_field(text: Column) -> Column:
@@ -58,28 +61,74 @@ def write_text(rows: DataFrame, table: str, folder: str) -> None:
     rows.select(F.concat_ws(",", *map(_csv_field, fields))).write.text(folder)
 
 
-def read_fields(spark: SparkSession, table: str, folder: str) -> DataFrame:
-    """The fields of a table's text files, without their CSV quoting. A task reads whole files."""
-    return spark.read.csv(
-        folder,
-        schema=", ".join(f"{name} string" for name in COLUMNS[table]),
-        mode="FAILFAST",
-        multiLine=True,
-        lineSep="\n",
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        unescapedQuoteHandling="RAISE_ERROR",
-        # Spark takes the text named here for null as well, which by default is the empty text.
-        nullValue=uuid4().hex,
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of each ``split`` of each ``file``. One ``flips`` if it opens or closes quotes."""
+    return spark.read.text(folder, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "value",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
     )
 
 
-def damaged_file(spark: SparkSession, folders: list[str]) -> str | None:
-    """A file that is not UTF-8 or ends inside quotes, both of which the CSV reader lets pass."""
-    quotes = F.expr("""sum(length(value) - length(replace(value, '"')))""")
-    whole = (quotes % 2 == 0) & F.every(F.is_valid_utf8("value"))
-    per_file = spark.read.text(folders).groupBy("_metadata.file_path").agg(whole.alias("whole"))
-    return per_file.where("NOT whole").agg(F.min("file_path")).first()[0]
+def _ragged_splits(lines: DataFrame) -> DataFrame:
+    """The splits in which a record spans lines, with the number of flips ``before`` each.
+
+    A file that is not UTF-8, or that ends inside quotes, fails the job.
+    """
+    splits = lines.groupBy(_SPLIT).agg(
+        F.sum("flips").alias("flips"), F.every(F.is_valid_utf8("value")).alias("valid")
+    )
+    in_file = Window.partitionBy("file")
+    whole = F.col("valid") & (F.sum("flips").over(in_file) % 2 == 0)
+    damage = F.format_string(f"{UNREADABLE}: %s is not UTF-8, or ends inside quotes", "file")
+    before = F.sum("flips").over(in_file.orderBy("split")) - F.col("flips")
+    placed = splits.withColumn("before", F.when(whole, before).otherwise(F.raise_error(damage)))
+    return placed.where("before % 2 + flips > 0").drop("flips", "valid")
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``value`` of every record in a folder's files, read split by split.
+
+    A line ends a record if its file has had an even number of quotes so far. One pass counts them
+    per split. Only the splits with a line break inside quotes are then shuffled, to be rejoined.
+    """
+    lines = _lines(spark, folder)
+    ragged, count = stage_counted(_ragged_splits(lines))
+    if not count:
+        return lines.select("value")
+    ragged = broadcast_if_few(ragged, count)
+    so_far = F.sum("flips").over(Window.partitionBy(_SPLIT).orderBy("line"))
+    pieces = stage(
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .join(ragged, _SPLIT)
+        .withColumn("before", F.col("before") + so_far - F.col("flips"))
+    )
+    alone = F.expr("before % 2 + flips = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    broken = pieces.where(~alone).groupBy("file", F.expr("before div 2"))
+    rejoined = broken.agg(F.array_join(in_order, "\n").alias("value"))
+    plain = lines.join(ragged, _SPLIT, "left_anti")
+    return union_all(rows.select("value") for rows in (plain, pieces.where(alone), rejoined))
+
+
+def read_fields(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """The fields of a table's text files, without their CSV quoting. Empty lines are skipped."""
+    names = list(COLUMNS[table])
+    record = rf"\A{','.join([_CSV_FIELD] * len(names))}\z"
+    complaint = f"{UNREADABLE}: {table} has {len(names)} fields, unlike the record %.60s"
+    fields = F.array(*(F.regexp_extract("value", record, 1 + at) for at in range(len(names))))
+    fields = F.when(F.col("value").rlike(record), fields)
+    fields = F.coalesce(fields, F.raise_error(F.format_string(complaint, "value")))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).when(field != "", field)
+
+    # The generator keeps the columns from each parsing the record again.
+    parsed = F.explode(F.array(F.transform(fields, unquoted))).alias("fields")
+    records = _records(spark, folder).where("value != ''").select(parsed)
+    return records.select(*(F.col("fields")[at].alias(name) for at, name in enumerate(names)))
 
 
 def typed_column(table: str, name: str) -> Column:

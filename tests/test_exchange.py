@@ -1,11 +1,14 @@
 """Bulk-load text. The awkward names and the broken files here are made up for the test."""
 
+import csv
 from math import inf, nan
 
 import pytest
+from pyspark.sql import functions as F
 
 from stakebook import OutputConflictError, UnreadableTextError
 from stakebook.plans.writes.exchange import register_dump, register_restore
+from stakebook.sources.bulk_text import read_fields
 from stakebook.sources.schemas import STORED_TABLES
 from tests.support import assert_same_rows, lot, read_table, rows_of, write_register
 
@@ -60,6 +63,20 @@ def test_every_value_survives_the_round_trip(spark, tmp_path):
         assert counts[table] == len(back)
 
 
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4096"})
+    # Splits of plain lines, splits with line breaks in quotes, and splits wholly within one record.
+    names = [f"Name {n}" for n in range(3000)] + [*TEXTS, 'a,"\n\n"b', "\r\n"] * 60
+    names[1500] = 'p9,"not a record"\n' * 900
+    persons = [(f"p{number}", name) for number, name in enumerate(names)]
+    (tmp_path / "persons").mkdir()
+    with open(tmp_path / "persons/all.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(persons)
+    fields = read_fields(spark, "persons", str(tmp_path / "persons"))
+    assert_same_rows(fields, persons)
+    assert fields.select(F.spark_partition_id()).distinct().count() > 8
+
+
 @pytest.mark.parametrize(
     "table, line",
     [
