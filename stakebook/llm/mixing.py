@@ -53,15 +53,15 @@ class Mix:
     null source form a source of their own. A null or empty text has size 0 and is drawn like any
     other, a long one is never cut, and an empty table makes an empty mix.
 
-    A few long documents can throw the draw of a small source far off. So each source uses the one
-    of ``seeds`` that brings it nearest its target; give a single seed for one plain draw. A draw
-    depends only on the seed, the id and the text: reruns agree, and so do repeated rows.
+    Every document has one draw, which succeeds with exactly the fraction of its rate. So a source
+    meets its target on average, and the more closely the more documents it has. A draw depends only
+    on the ``seed``, the id and the text: reruns agree, and so do repeated rows.
     """
 
     weights: Weights
     budget: float = 1.0
     max_repeats: int = 3
-    seeds: Sequence[int] = range(16)
+    seed: int = 0
     size: Callable[[], Column] = word_count
 
     def copies(self, docs: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class Mix:
         return stage(docs.select("doc_id", size, *_origin_and_lot()))
 
     def _plan(self, sized: DataFrame) -> DataFrame:
-        """``origin, source_size, target, rate, seed``, one row per source."""
+        """``origin, source_size, target, rate``, one row per source."""
         sizes = sized.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
         sources = self.weights(sizes).selectExpr(
             "struct(source) AS origin",
@@ -97,20 +97,10 @@ class Mix:
             .withColumn("rate", F.expr("coalesce(try_divide(target, source_size), 0D)"))
             .drop("weight", "most")
         )
-        misses = [
-            F.struct(
-                F.abs(F.sum(F.col("size") * _copies(F.lit(seed))) - F.col("target")).alias("miss"),
-                F.lit(seed).alias("seed"),
-            )
-            for seed in self.seeds
-        ]
-        tried = lookup(sized, broadcast_if_few(rates, found["count"]), "origin")
-        plan = tried.groupBy(rates.columns).agg(F.array_min(F.array(*misses))["seed"].alias("seed"))
-        return broadcast_if_few(stage(plan), found["count"])
-
-    @staticmethod
-    def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-        return lookup(rows, plan, "origin").withColumn("copies", _copies(F.col("seed")))
+        return broadcast_if_few(rates, found["count"])
+
+    def _with_copies(self, rows: DataFrame, plan: DataFrame) -> DataFrame:
+        return lookup(rows, plan, "origin").withColumn("copies", _copies(self.seed))
 
 
 def _origin_and_lot() -> tuple[Column, Column]:
@@ -119,8 +109,8 @@ def _origin_and_lot() -> tuple[Column, Column]:
     return F.expr("struct(string(source) AS source) AS origin"), lot.alias("lot")
 
 
-def _copies(seed: Column) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64(seed.cast("long"), "lot"), 11) / float(1 << 53)
+def _copies(seed: int) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), "lot"), 11) / float(1 << 53)
     whole = F.floor("rate")
     return (whole + (uniform < F.col("rate") - whole).cast("int")).cast("int")
 

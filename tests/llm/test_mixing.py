@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from functools import reduce
 
 import pytest
+import xxhash
 
 from stakebook.llm.mixing import Mix, cyclic_weights, named_weights
 from stakebook.llm.queries import source_mix
@@ -22,22 +24,41 @@ def test_what_a_full_source_cannot_take_is_shared_again_and_again(spark, tmp_pat
     assert [row.taken for row in mixed[1:3]] == [300, 30]
 
 
-def test_each_source_comes_near_its_target(documents, chance):
+def draw(doc_id: int, text: str, seed: int = 0) -> float:
+    """The uniform number of a document; Spark hashes each value with the hash so far as seed."""
+
+    def chained(*values: bytes) -> int:
+        return reduce(lambda so_far, value: xxhash.xxh64_intdigest(value, so_far), values, 42)
+
+    lot = chained(doc_id.to_bytes(8, "little"), text.encode())
+    return (chained(seed.to_bytes(8, "little"), lot.to_bytes(8, "little")) >> 11) / 2**53
+
+
+def test_every_document_has_one_draw_and_each_source_comes_near_its_target(documents, chance):
     sources = ["hot"] * 1500 + ["mid"] * 500 + [None] * 400 + ["rare"] * 20
     rows = [(n, prose(chance, chance.randint(1, 60)), None, s) for n, s in enumerate(sources)]
     mixed = Mix(cyclic_weights([1, 2, 3])).copies(documents(rows)).collect()
-    taken = Counter()
+    taken, variance = Counter(), Counter()
     for row in mixed:
-        assert math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3
+        whole, fraction = divmod(row.rate, 1)
+        assert row.copies == whole + (draw(*rows[row.doc_id][:2]) < fraction) <= 3
         taken[row.source] += row.size * row.copies
-    assert taken == pytest.approx({row.source: row.target for row in mixed}, rel=0.01)
+        variance[row.source] += row.size**2 * fraction * (1 - fraction)
+    for source, target in {(row.source, row.target) for row in mixed}:
+        assert abs(taken[source] - target) <= 3 * math.sqrt(variance[source])
+
+
+def test_sources_of_one_document_are_taken_at_their_rate(documents):
+    docs = documents((n, "fifty words " * 25, None, f"source {n}") for n in range(3000))
+    mixed = Mix(cyclic_weights([1]), budget=0.4).copies(docs)
+    assert mixed.where("copies = 1").count() == pytest.approx(1200, abs=80)
 
 
-def test_a_plain_draw_takes_the_fraction_whatever_the_layout(documents):
+def test_the_draw_takes_the_fraction_whatever_the_layout(documents):
     docs = documents((n, "same text", None, "only") for n in range(4000))
 
     def doubled(rows, seed: int) -> set[int]:
-        mix = Mix(named_weights({"only": 1}), budget=1.25, seeds=[seed])
+        mix = Mix(named_weights({"only": 1}), budget=1.25, seed=seed)
         return {row.doc_id for row in mix.copies(rows).where("copies = 2").collect()}
 
     first = doubled(docs, 0)
