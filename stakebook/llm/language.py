@@ -4,11 +4,14 @@ Each language has a Bloom filter of the n-grams that are typical of it. The filt
 slot by slot, one bit per language, so one lookup returns the mask of all the languages that
 contain an n-gram. A text goes to the language whose bit is set most often, after taking away the
 hits that its filter would give by chance.
+
+At most 512 filters, 128 MB, are in memory at once. With more languages the others stay in a table,
+and the texts are read once more for each further group.
 """
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -18,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.llm.workers import over_texts, ship_library, text_blocks
-from stakebook.sources.scratch import scratch_scope, stage, stage_counted
+from stakebook.operators.groups import broadcast_if_few, lookup
+from stakebook.operators.ordered import Sliced
+from stakebook.sources.scratch import free, stage, stage_counted, stage_result
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+GROUP_LANGUAGES = 512
 
 _LONGEST_GRAM = 5
 _SLOT_BITS = 21
@@ -63,18 +68,24 @@ def _slots(grams: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
 class LanguageFilters:
     """Bit ``i % 8`` of ``planes[i // 8, slot]`` belongs to ``languages[i]``.
 
-    The languages come most frequent first, and the first wins a tie.
+    The languages come most frequent first, and the first wins a tie. If there are too many for one
+    group, ``rest`` is the table of the ``place, lang, bits`` of those that follow.
     """
 
     languages: tuple[str, ...]
     planes: np.ndarray
     false_positive_rates: np.ndarray
+    rest: DataFrame | None = None
+
+    @property
+    def slot_bits(self) -> int:
+        return self.planes.shape[1].bit_length() - 1
 
     def shares(self, text: str) -> np.ndarray | None:
         """The estimated share of the text's n-grams that each language truly contains."""
         hits, total = np.zeros((len(self.planes), 8)), 0
         for grams in _grams(text):
-            first, second = _slots(grams, self.planes.shape[1].bit_length() - 1)
+            first, second = _slots(grams, self.slot_bits)
             for counts, plane in zip(hits, self.planes):
                 masks = plane.take(first) & plane.take(second)
                 counts += np.bincount(masks, minlength=256) @ _BITS_OF_BYTE
@@ -88,11 +99,11 @@ class LanguageFilters:
         shares = self.shares(text)
         if shares is None:
             return UNDETERMINED, 0.0
-        return self.languages[shares.argmax()], max(0.0, float(shares.max()))
+        return self.languages[shares.clip(0).argmax()], max(0.0, float(shares.max()))
 
     def predict(self, text: Column | str) -> Column:
-        """The struct ``lang_pred, score``. The filters take 256 kB per language to broadcast."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        """The struct ``lang_pred, score`` within this group, at 256 kB of broadcast a language."""
+        shared = SparkSession.active().sparkContext.broadcast(replace(self, rest=None))
         return over_texts(lambda each: shared.value.classify(each), _PREDICTION, text)
 
 
@@ -109,9 +120,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _typical_grams(sample: DataFrame, min_frequency: float, min_share: float) -> DataFrame:
     counted = sample.mapInArrow(_count_grams, "lang string, gram long, uses long")
     counts = stage(counted.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
-    totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
+    totals = stage(counts.groupBy("lang").agg(F.sum("uses").alias("total")))
     return (
-        counts.join(F.broadcast(totals), "lang")
+        lookup(counts, totals, "lang")
         .withColumn("frequency", F.col("uses") / F.col("total"))
         .where(F.col("frequency") >= min_frequency)
         .withColumn("highest", F.max("frequency").over(Window.partitionBy("gram")))
@@ -120,24 +131,29 @@ def _typical_grams(sample: DataFrame, min_frequency: float, min_share: float) ->
     )
 
 
-def _bloom_filters(grams: DataFrame, slot_bits: int) -> dict[str, bytes]:
+def _bloom_filters(grams: DataFrame, slot_bits: int) -> DataFrame:
     def build(group: pa.Table) -> pa.Table:
         bits = np.zeros(1 << slot_bits, bool)
         for slots in _slots(group["gram"].to_numpy(), slot_bits):
             bits[slots] = True
         return pa.table({"lang": group["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
 
-    return dict(grams.groupBy("lang").applyInArrow(build, "lang string, bits binary").collect())
+    return grams.groupBy("lang").applyInArrow(build, "lang string, bits binary")
 
 
-def _bit_sliced(filters: dict[str, bytes], slot_bits: int) -> LanguageFilters:
+def _first_group(stored: DataFrame, slot_bits: int) -> LanguageFilters:
+    """The filters with the first places in a table, bit-sliced."""
+    first, count = stored.agg(F.min("place"), F.count("*")).first()
+    in_group = F.col("place") < (first or 0) + GROUP_LANGUAGES
+    filters = {lang: bits for _, lang, bits in sorted(stored.where(in_group).collect())}
     planes = np.zeros(((len(filters) + 7) // 8, 1 << slot_bits), np.uint8)
     fills = np.zeros(len(filters))
     for number, packed in enumerate(filters.values()):
         bits = np.unpackbits(np.frombuffer(packed, np.uint8))
         planes[number // 8] |= bits << (number % 8)
         fills[number] = bits.mean()
-    return LanguageFilters(tuple(filters), planes, fills**_PROBES)
+    rest = stored.where(~in_group) if count > GROUP_LANGUAGES else None
+    return LanguageFilters(tuple(filters), planes, fills**_PROBES, rest)
 
 
 def learn_languages(
@@ -153,26 +169,40 @@ def learn_languages(
     copies counts once. A language contains an n-gram that makes up ``min_frequency`` of its
     sample, which bounds a filter's entries, unless it is below ``min_share`` of that n-gram's
     frequency in another language; this keeps quoted foreign lines out of a filter. A language
-    whose texts have no letters is not learned. More than 512 languages raise ``ValueError``.
+    whose texts have no letters is not learned. There may be any number of languages.
     """
     spark = labelled.sparkSession
     ship_library(spark)
     rows = labelled.selectExpr("string(lang) AS lang", "text").dropna()
     rows = rows.withColumn("hash", F.xxhash64("text"))
-    with scratch_scope(spark):
+
+    def ranked_filters() -> DataFrame:
         census = rows.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts"))
-        census, languages = stage_counted(census)
-        if languages > MAX_LANGUAGES:
-            raise ValueError(f"{languages} different labels; at most {MAX_LANGUAGES} are learned")
+        census = broadcast_if_few(*stage_counted(census))
         sample = (
-            rows.join(F.broadcast(census), "lang")
+            lookup(rows, census, "lang")
             .where(F.pmod("hash", F.greatest("texts", F.lit(1))) < sample_texts)
             .select("lang", "text")
             .distinct()
         )
-        filters = _bloom_filters(_typical_grams(sample, min_frequency, min_share), slot_bits)
-        ranked = sorted(census.collect(), key=lambda row: (-row.texts, row.lang))
-    return _bit_sliced({lang: filters[lang] for lang, _ in ranked if lang in filters}, slot_bits)
+        filters = stage(_bloom_filters(_typical_grams(sample, min_frequency, min_share), slot_bits))
+        by_rarity = filters.join(census, "lang").withColumn("rarity", -F.col("texts"))
+        ranked = Sliced.cut(by_rarity, [], ["rarity", "lang"]).running_sum(place=F.lit(1))
+        return ranked.select("place", "lang", "bits")
+
+    return _first_group(stage_result(spark, ranked_filters), slot_bits)
+
+
+def _with_best(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Each ``row`` of ``docs`` with the ``best`` prediction of all groups of filters."""
+    rows = staged = docs.select(F.struct("*").alias("row"), filters.predict("text").alias("best"))
+    while filters.rest is not None:
+        replaced, staged = staged, stage(rows)
+        free(replaced)
+        filters = _first_group(filters.rest, filters.slot_bits)
+        rivals = staged.withColumn("rival", filters.predict("row.text"))
+        rows = rivals.selectExpr("row", "if(rival.score > best.score, rival, best) AS best")
+    return rows
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -182,7 +212,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     that is null or has no letter gets ``und`` and 0, as do all texts if nothing was learned. A tie
     goes to the language with more labelled texts. Repeated rows and null ids each get an answer.
     """
-    return docs.select("doc_id", filters.predict("text").alias("found")).select("doc_id", "found.*")
+    return _with_best(docs.select("doc_id", "text"), filters).select("row.doc_id", "best.*")
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
@@ -193,5 +223,5 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     """
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = filters.predict("text")
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    known = (F.col("best.lang_pred") != UNDETERMINED) & (F.col("best.score") >= min_score)
+    return _with_best(docs, filters).where(known).select("row.*")

@@ -2,10 +2,12 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from stakebook.llm import language
 from stakebook.llm.language import identify, keep_identified, learn_languages
 from stakebook.llm.queries import language_id
 from stakebook.llm.tables import read_documents
@@ -75,6 +77,43 @@ def test_more_languages_than_fit_in_one_byte(documents, chance):
     assert [many.classify(text(n))[0] for n in range(20)] == [f"l{n}" for n in range(20)]
 
 
+def test_more_languages_than_are_held_in_memory_at_once(documents, chance):
+    def text(number: int) -> str:
+        return "".join(chr(0x4E00 + 4 * number + chance.randrange(4)) for _ in range(100))
+
+    numbers = range(language.GROUP_LANGUAGES + 139)
+    many = learn_languages(documents((n, text(n), f"l{n}") for n in numbers), slot_bits=14)
+    unseen = documents([*((n, text(n)) for n in numbers), (-1, "42")])
+    assert len(many.languages) == language.GROUP_LANGUAGES
+    expected = [*((n, f"l{n}") for n in numbers), (-1, "und")]
+    assert_same_rows(identify(unseen, many).drop("score"), expected)
+    assert_same_rows(keep_identified(unseen, many), rows_of(unseen.where("doc_id >= 0")))
+
+
+def test_shares_are_those_of_the_exact_sets_of_ngrams(labelled, filters, chance):
+    def grams(text: str) -> list[str]:
+        letters = "".join(each if each.isalpha() else " " for each in text.lower())
+        spaced = f" {' '.join(letters.split())} "
+        return [spaced[at : at + n] for n in range(1, 6) for at in range(len(spaced) - n + 1)]
+
+    counts = {lang: Counter() for lang in filters.languages}
+    for text, lang in set(rows_of(labelled.select("text", "lang").dropna())):
+        counts.get(lang, Counter()).update(grams(text))
+
+    def contains(lang: str, gram: str) -> bool:
+        frequencies = {each: own[gram] / own.total() for each, own in counts.items()}
+        return frequencies[lang] >= max(1e-6, 0.3 * max(frequencies.values()))
+
+    for text in (f"{prose(chance, 9, lang)} {prose(chance, 3)} Zzq" for lang in SYLLABLES):
+        exact = [np.mean([contains(lang, gram) for gram in grams(text)]) for lang in counts]
+        assert filters.shares(text) == pytest.approx(exact, abs=1e-3)
+
+
+def test_a_tie_goes_to_the_language_with_more_texts(documents):
+    rows = [(1, "kalo", "few"), (2, "Kalo", "many"), (3, "KALO", "many")]
+    assert learn_languages(documents(rows)).classify("kalo") == ("many", 1.0)
+
+
 def test_only_texts_in_no_learned_language_are_rejected(documents, filters, chance):
     fine = [(1, prose(chance, 50, "aa"), "bb"), *[(None, prose(chance, 3, "cc"))] * 2]
     docs = documents([*fine, (7, None), (8, "?! 42"), (9, "完全不同的文字没有学过")])
