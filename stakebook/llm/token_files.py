@@ -124,6 +124,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids before the document, and ``token_ids`` holds its own as little-endian
     32-bit integers.
     """
+    ship_library(spark)
     folder = files.absolute(spark, folder)
 
     def documents_in(name: str, start: int) -> Iterator[pa.RecordBatch]:
