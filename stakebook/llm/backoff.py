@@ -5,6 +5,7 @@ word. A state without an arc for a word takes its failure arc, to the context le
 and pays the share that smoothing set aside. The empty context has an arc for every word.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -36,6 +37,19 @@ class Smoothing:
             raise ValueError("a model needs an order of at least 2, and positive pseudo-counts")
 
 
+def ngram_hashes(
+    tokens: np.ndarray, word_hashes: np.ndarray, end: int, order: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from two words up, the places at which an n-gram ends, and its hash."""
+    ending, places = word_hashes[tokens], np.arange(len(tokens))
+    for _ in range(1, order):
+        # The last token is an end, so it serves as the one before the first.
+        context = fold_hashes(ending[places - 1], np.uint64(1))
+        ending[places] = hashes = fold_hashes(context, word_hashes[tokens[places]])
+        yield places, hashes
+        places = places[tokens[places] != end] + 1
+
+
 @dataclass(frozen=True)
 class Ngrams:
     """The distinct n-grams of a run of documents, numbered by length; words keep their numbers.
@@ -60,21 +74,16 @@ class Ngrams:
         none = np.full(words, EMPTY_CONTEXT)
         uses = np.bincount(tokens[counted], minlength=words)
         levels, bounds = [(none, np.arange(words), none, word_hashes, uses)], [0, words]
-        ending, places = tokens.astype(np.int64), np.arange(len(tokens))
-        for _ in range(1, order):
-            # The last token is an end, so it serves as the one before the first.
+        ending = tokens.astype(np.int64)
+        for places, hashes in ngram_hashes(tokens, word_hashes, end, order):
             keys = ending[places - 1] * words + tokens[places]
             keys, numbers = np.unique(keys, return_inverse=True)
-            context, word = np.divmod(keys, words)
-            shorter = np.empty_like(keys)
-            shorter[numbers] = ending[places]
-            before = levels[-1][3][context - bounds[-2]]
-            hashes = fold_hashes(fold_hashes(before, np.uint64(1)), word_hashes[word])
+            example = np.empty_like(keys)
+            example[numbers] = np.arange(len(places))
             uses = np.bincount(numbers[counted[places]], minlength=len(keys))
-            levels.append((context, word, shorter, hashes, uses))
+            levels.append((*np.divmod(keys, words), ending[places[example]], hashes[example], uses))
             ending[places] = bounds[-1] + numbers
             bounds.append(bounds[-1] + len(keys))
-            places = places[tokens[places] != end] + 1
         return cls(*map(np.concatenate, zip(*levels)), bounds)
 
 

@@ -4,6 +4,9 @@ The model holds every n-gram of the training texts, so it grows with them and no
 all of it. Texts are tokenised once, in blocks. Each block learns the corpus-wide counts of its own
 n-grams (``tallies``), builds the part of the automaton that its texts can reach (``backoff``), and
 runs them through it. Words are told apart by their bytes, and longer n-grams by a 64-bit hash.
+
+Those hashes take over three times the room of the text. So they are tallied in a few *waves*, each
+for one range of hashes, and a wave's shuffle files are removed before the next begins.
 """
 
 import math
@@ -18,13 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakebook.llm import tallies
-from stakebook.llm.backoff import BackoffAutomaton, Ngrams, Smoothing
+from stakebook.llm.backoff import BackoffAutomaton, Ngrams, Smoothing, ngram_hashes
 from stakebook.llm.tables import or_empty
 from stakebook.llm.workers import ship_library, text_blocks
+from stakebook.operators.groups import union_all
+from stakebook.session import session_setting
 from stakebook.sources.scratch import stage, stage_measured, stage_result
 
 BLOCK_BYTES = 6 << 20
 SHARD_ENTRIES = 2_000_000
+WAVES = 3
 
 # No word is empty, so the empty one can stand for the end of a text.
 _END = ""
@@ -32,6 +38,7 @@ _BLOCKS = """doc_ids array<long>, trained array<boolean>, lengths array<long>,
              words binary, tokens binary, n_words long, n_tokens long"""
 _SCORES = """doc_id long, trained boolean, n_tokens long, n_known long,
              base_score double, score double"""
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet would gather a hundred blocks before it first weighed its row group.
 _LARGE_ROWS = {
     "compression": "zstd",
@@ -75,26 +82,27 @@ class _Block:
         spelled = row["words"][0].as_py().split(b" ")
         self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
 
-    def ngrams(self, order: int) -> Ngrams:
-        return Ngrams.of(self.tokens, self.counted, self.hashes, self.end, order)
-
     def word_pieces(self, shards: int) -> pa.RecordBatch:
         sent = np.argsort(self.hashes, stable=True)
         counts = np.bincount(self.tokens[self.counted], minlength=len(sent))[sent]
         words = self.words.take(sent)
         return tallies.word_pieces(self.number, words, self.hashes[sent], counts, shards)
 
-    def ngram_pieces(self, shards: int, order: int) -> pa.RecordBatch:
-        ngrams, words = self.ngrams(order), len(self.words)
-        sent = words + np.argsort(ngrams.hashes[words:])
-        return tallies.hash_pieces(self.number, ngrams.hashes[sent], ngrams.counts[sent], shards)
+    def ngram_pieces(self, shards: int, order: int, wave: int) -> pa.RecordBatch:
+        levels = ngram_hashes(self.tokens, self.hashes, self.end, order)
+        places, hashes = map(np.concatenate, zip(*levels))
+        due = np.flatnonzero(tallies.ranges_of(hashes, WAVES) == wave)
+        sent, counts = np.unique(hashes[due], return_counts=True)
+        uncounted = np.sort(hashes[due[~self.counted[places[due]]]])
+        counts -= np.bincount(np.searchsorted(sent, uncounted), minlength=len(sent))
+        return tallies.hash_pieces(self.number, sent, counts, shards)
 
     def scores(self, answers: np.ndarray, smoothing: Smoothing, *corpus: int) -> pa.Table:
-        """``answers`` has the totals of the words, then of the longer n-grams, as they were sent."""
-        ngrams, words = self.ngrams(smoothing.order), len(self.words)
-        totals = np.empty(len(answers))
+        """``answers`` has the totals of the words, then of longer n-grams, as they were sent."""
+        ngrams = Ngrams.of(self.tokens, self.counted, self.hashes, self.end, smoothing.order)
+        totals, words = np.empty(len(ngrams.hashes)), len(self.words)
         totals[np.argsort(self.hashes, stable=True)] = answers[:words]
-        totals[words + np.argsort(ngrams.hashes[words:])] = answers[words:]
+        totals[words:] = answers[words:][np.unique(ngrams.hashes[words:], return_inverse=True)[1]]
         automaton = BackoffAutomaton(ngrams, totals, self.end, smoothing, *corpus)
         starts = np.cumsum(self.lengths) - self.lengths
         return pa.table(
@@ -126,19 +134,22 @@ def _scored(rows: DataFrame, smoothing: Smoothing, block_bytes: int) -> DataFram
     sizes = "n_words", "n_tokens", f"aggregate({trained}, 0L, (total, tokens) -> total + tokens)"
     words, tokens, train_tokens = blocks.selectExpr(*(f"nvl(sum({n}), 0)" for n in sizes)).first()
 
-    of_words, measured = stage_measured(
-        tallies.answers_to(_pieces(blocks, _Block.word_pieces, words), tallies.words_in),
-        found=F.sum("found"),
-    )
+    def answers_in(wave: int) -> DataFrame:
+        cut = partial(_Block.ngram_pieces, order=smoothing.order, wave=wave)
+        pieces = _pieces(blocks, cut, tokens * (smoothing.order - 1))
+        return stage(tallies.answers_to(pieces, tallies.hashes_in), _LARGE_ROWS)
+
+    with session_setting(rows.sparkSession, _REMOVE_SHUFFLE_FILES, "true"):
+        of_words, measured = stage_measured(
+            tallies.answers_to(_pieces(blocks, _Block.word_pieces, words), tallies.words_in),
+            found=F.sum("found"),
+        )
+        tallied = [of_words, *map(answers_in, range(WAVES))]
     corpus = train_tokens, measured["found"] or 0
-    cut = partial(_Block.ngram_pieces, order=smoothing.order)
-    longer = _pieces(blocks, cut, tokens * (smoothing.order - 1))
-    answers = of_words.withColumn("level", F.lit(1)).union(
-        tallies.answers_to(longer, tallies.hashes_in).withColumn("level", F.lit(2))
-    )
+    answers = union_all(each.withColumn("sent", F.lit(turn)) for turn, each in enumerate(tallied))
 
     def score(block: pa.Table, pieces: pa.Table) -> pa.Table:
-        in_order = pieces.sort_by([("level", "ascending"), ("shard", "ascending")])
+        in_order = pieces.sort_by([("sent", "ascending"), ("shard", "ascending")])
         totals, _ = tallies.unpacked(in_order["totals"])
         return _Block(block.to_batches()[0]).scores(totals, smoothing, *corpus)
 

@@ -42,11 +42,16 @@ def unpacked(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return numbers, np.searchsorted(ends, np.append(0, sizes))
 
 
+def ranges_of(hashes: np.ndarray, count: int) -> np.ndarray:
+    """In which of ``count`` equal, ascending ranges each 64-bit hash lies."""
+    return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
+
+
 def _pieces(
     block: int, hashes: np.ndarray, counts: np.ndarray, shards: int, keys: Callable
 ) -> pa.RecordBatch:
-    owners = ((hashes >> 32) * np.uint64(shards) >> 32).view(np.int64)
-    bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
+    owners = ranges_of(hashes, shards)
+    bounds = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(owners))
     columns = np.full(len(bounds) - 1, block), owners[bounds[:-1]], keys(bounds)
     return pa.record_batch([*columns, packed(counts, bounds)], ["block", "shard", "keys", "counts"])
 
