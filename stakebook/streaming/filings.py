@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.functions.fractions import wide_sum
+from stakebook.operators.groups import lookup, union_all
 from stakebook.operators.ordered import Sliced
 from stakebook.plans.holdings.shareholders import LONG_SHARES, SHORT_SHARES
-from stakebook.sources.feeds import FILING_ORDER, valid_filings
+from stakebook.sources.feeds import FILING_ORDER
 from stakebook.sources.register import Register, Source
 from stakebook.sources.schemas import schema_of
 from stakebook.sources.scratch import stage
@@ -24,19 +25,18 @@ INSIDER_DAYS_SCHEMA = (
 _PAIR = ["owner_id", "company_id"]
 
 
-def _crossings(register: Register, opening: DataFrame, filings: DataFrame) -> DataFrame:
-    """The filing that lifts each holding above a tenth, given all long filings of its pair.
-
-    Totals show which holdings cross at all, and only their filings are put in order.
-    """
-    crossing = stage(
-        filings.groupBy(*_PAIR)
-        .agg(wide_sum("shares").alias("filed"))
-        .join(register.issuers, "company_id")
-        .join(opening, _PAIR, "left")
-        .selectExpr(*_PAIR, "filed", "coalesce(shares, 0) AS opening", "num_shares div 10 AS tenth")
+def _crossing(register: Register, totals: DataFrame) -> DataFrame:
+    """The known pairs whose ``opening`` holding passes a ``tenth`` once all ``filed`` is added."""
+    passing = (
+        lookup(totals, register.issuers, "company_id")
+        .selectExpr(*_PAIR, "filed", "nvl(opening, 0) AS opening", "num_shares div 10 AS tenth")
         .where("opening <= tenth AND opening + filed > tenth")
     )
+    return lookup(passing, register.owner_ids(), "owner_id", "left_semi")
+
+
+def _alerts(crossing: DataFrame, filings: DataFrame) -> DataFrame:
+    """The filing that lifts each ``crossing`` holding over the line, given all of its filings."""
     return (
         Sliced.cut(filings.join(crossing, _PAIR), _PAIR, FILING_ORDER)
         .running_sum(so_far=F.col("shares").cast("decimal(19, 0)"))
@@ -51,24 +51,30 @@ def stream_stake_alerts(
 ) -> DataFrame:
     """Keep ``alerts`` on the filings that lift an owner's direct holding above 10% of a company.
 
-    A late filing can move a crossing to an earlier one. So valid long filings are kept in the
-    table ``filings``, and the holdings that a batch touches, and only those, are read again. The
-    stream resumes only on the state of the register that it started from.
+    Each holding's stored and filed totals are kept in Spark's state store, where a batch touches
+    only its own keys. They show which holdings cross. A late filing can move a crossing to an
+    earlier one, so the filings of those holdings, and of no others, are read back from the table
+    ``filings``. The stream resumes only on the state of the register that it started from.
     """
     job = StreamJob(spark, source, output_dir, pace)
     job.pin_register()
-    by_pair = Buckets(*_PAIR)
-    log = job.indexed_log("filings", schema_of("lot_filings"), by_pair)
+    register = job.register
+    log = job.indexed_log("filings", schema_of("lot_filings"), Buckets(*_PAIR))
     alerts = job.keyed_table("alerts", ALERTS_SCHEMA, _PAIR)
-    opening = job.index("holdings", job.register.wide_holdings, by_pair)
 
-    def recheck(batch_id: int, arrived: DataFrame) -> None:
-        arrived = job.register.pending("lot_filings", stage(arrived))
-        log.write(batch_id, valid_filings(job.register, arrived))
-        held, history = by_pair.matching(opening, arrived), log.matching(arrived).distinct()
-        alerts.write(batch_id, _crossings(job.register, held, history))
+    filings = job.feed("lot_filings").where("shares > 0 AND filed_at IS NOT NULL")
+    filings = register.pending("lot_filings", filings)
+    filed = first_deliveries(filings.selectExpr("filing_id", *_PAIR, "shares filed"), "filing_id")
+    stored = job.seed("opening", register.wide_holdings.withColumnRenamed("shares", "opening"))
+    totals = union_all([stored, filed]).groupBy(_PAIR).agg(wide_sum("opening"), wide_sum("filed"))
+
+    def recheck(batch_id: int, news: DataFrame) -> None:
+        news = stage(news)
+        log.write(batch_id, news.where("filing_id IS NOT NULL").select(filings.columns))
+        crossing = stage(_crossing(register, news.where("filed IS NOT NULL")))
+        alerts.write(batch_id, _alerts(crossing, log.matching(crossing).distinct()))
 
-    job.run(job.feed("lot_filings").where("shares > 0"), recheck)
+    job.run(union_all([filings, totals.where("filed IS NOT NULL")]), recheck)
     return alerts.read()
 
 

@@ -96,6 +96,17 @@ class StreamJob:
                 buckets.write(rows, draft)
         return self.spark.read.schema(f"{rows.schema.toDDL()}, _bucket int").parquet(path)
 
+    def seed(self, name: str, rows: DataFrame) -> DataFrame:
+        """A stream that delivers ``rows`` of the pinned register with the very first batch.
+
+        This is how stored figures get into the state of an aggregation.
+        """
+        path = f"{self.folder}/_{name}/rows"
+        if not files.exists(self.spark, path):
+            with draft_of(self.spark, path) as draft:
+                rows.write.parquet(draft)
+        return self.spark.readStream.schema(rows.schema).parquet(path)
+
     def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 

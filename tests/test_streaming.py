@@ -116,11 +116,11 @@ def rows_scanned(frame) -> int:
 
 
 @pytest.mark.parametrize(
-    "stream, expected",
-    [(stream_stake_alerts, ("7", "7", -1, at(4), 11)), (stream_net_worth, ("7", 1, 3.0))],
+    "stream, searches, expected",
+    [(stream_stake_alerts, 1, ("7", "7", -7, at(4), 11)), (stream_net_worth, 2, ("7", 1, 3.0))],
 )
-def test_a_small_batch_reads_few_stored_rows(
-    spark, tmp_path, settings, monkeypatch, stream, expected
+def test_a_batch_reads_few_stored_rows(
+    spark, tmp_path, settings, monkeypatch, stream, searches, expected
 ):
     ids = [str(number) for number in range(50_000)]
     source = write_register(
@@ -143,10 +143,11 @@ def test_a_small_batch_reads_few_stored_rows(
         return matching(*arguments)
 
     monkeypatch.setattr(tables.Buckets, "matching", measured)
-    write_table(tmp_path / "lot_filings.parquet/1", "lot_filings", [(-1, "7", "7", 9, at(4))])
+    filings = [(-n, str(n), str(n), 9 if n == 7 else 1, at(4)) for n in range(1, 10_001)]
+    write_table(tmp_path / "lot_filings.parquet/1", "lot_filings", filings)
     write_table(tmp_path / "price_updates.parquet/1", "price_updates", [(2, "7", 3.0, at(4))])
     assert rows_of(stream(spark, register, tmp_path / "out")) == [expected]
-    assert len(scans) == 2 and max(scans) < len(ids) / 20
+    assert len(scans) == searches and max(scans) < len(ids) / 20
 
 
 def test_an_indexed_log_merges_its_folders_and_finds_each_row_once(spark, tmp_path, monkeypatch):
