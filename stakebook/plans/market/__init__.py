@@ -1 +1 @@
-"""Prices through time, and holdings valued at them."""
+"""Prices through time, and holdings and companies valued at them."""

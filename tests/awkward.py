@@ -46,6 +46,8 @@ AWKWARD_ROWS = {
         ("_zero", "Nothing Issued", 0),
         ("_neg", "Less Than Nothing", -5),
         ("12345", "Numeric Id", 100),
+        ("_like", "Like Size", 1000),
+        ("_near", "Near Size", 2001),
         ("_huge", "Very Many Shares", 9_000_000_000_000_000_000),
         (_WIDE, "Wide Id", 100),
         (_EMOJI, "Emoji Id", 100),
@@ -66,6 +68,8 @@ AWKWARD_ROWS = {
         ("_null", nan),
         ("_none", inf),
         ("_gone", 4.0),
+        ("_like", 2.0),
+        ("_near", 1.0),
         ("_p", 1.0),
     ],
     "company_industries": [
