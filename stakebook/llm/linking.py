@@ -3,14 +3,15 @@
 A sketch files each document under a few keys, and near duplicates share one. A third of the
 corpus may share one too, so the lists are closed in steps that never spell out their pairs:
 
-1. Documents with the same set of shingles become one node.
+1. Documents with the same words in the same order become one node.
 2. Each node is compared with the most central node of each of its lists. That joins a crowd of
    near copies in linear time, and a list whose nodes are now all in one class is finished.
 3. A list that is still open loses the nodes that have too many shingles of their own to
    resemble any other. That clears the lists of a passage shared by unrelated documents.
 4. What remains is compared across classes, in tiles of bounded size that return only merges.
 
-No step loses a link between two nodes of a list, and every link is confirmed on the full sets.
+No step loses a link between two nodes of a list. Hashes only propose links: each is confirmed on
+the full sets of shingles, spelled out in words.
 """
 
 from abc import ABC, abstractmethod
@@ -19,11 +20,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.llm.shingles import Resemblance
+from stakebook.llm.shingles import Resemblance, words_digest
 from stakebook.llm.tables import keep_rows, row_key, with_texts
 from stakebook.llm.workers import over_texts
 from stakebook.operators.graphs import component_labels
@@ -59,15 +59,15 @@ class Sketch(ABC):
 
 def _summaries(docs: DataFrame, sketch: Sketch) -> DataFrame:
     def summarize(text: str) -> tuple:
-        shingles = sketch.resemblance.shingles(text)
-        return len(shingles), xxhash.xxh3_128_digest(shingles), sketch.keys(shingles).view(np.int64)
+        shingles, count = sketch.resemblance.counted_shingles(text)
+        return count, words_digest(text), sketch.keys(shingles).view(np.int64)
 
     summary = over_texts(summarize, _SUMMARY, "text").alias("summary")
     return docs.select(row_key(), summary).select("row_key", "summary.*")
 
 
 def _nodes(summaries: DataFrame) -> DataFrame:
-    """One numbered row per distinct set, with the ``row_key`` of a document that has it."""
+    """One numbered row per distinct text, with the ``row_key`` of a document that has it."""
     return (
         summaries.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
@@ -114,7 +114,7 @@ def _with_leaders(postings: DataFrame) -> DataFrame:
 def _links_to_leaders(postings: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
     def linked(*pair: str) -> bool:
         one, other = map(sketch.resemblance.shingles, pair)
-        return bool(sketch.plausible(one, [other])[0]) and sketch.resemblance.holds(one, other)
+        return bool(sketch.plausible(one, [other])[0]) and sketch.resemblance.confirms(*pair)
 
     sizes = "n_shingles, leader_size"
     pairs = (
@@ -216,7 +216,8 @@ def _merges_in_tile(tile: pa.Table, sketch: Sketch) -> pa.Table:
             continue
         for other in others[sketch.plausible(sets[number], [sets[each] for each in others])]:
             apart = labels[other] != labels[number]
-            if apart and sketch.resemblance.holds(sets[number], sets[other]):
+            alike = apart and sketch.resemblance.holds(sets[number], sets[other])
+            if alike and sketch.resemblance.confirms(rows["text"][number], rows["text"][other]):
                 labels[labels == labels[other]] = labels[number]
     return pa.table({"source": before[before != labels], "target": labels[before != labels]})
 

@@ -1,5 +1,6 @@
 """What it means for two texts to be near duplicates: the overlap of their word shingles."""
 
+import hashlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,15 @@ def fold_hashes(hashes: np.ndarray, more: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def _words(text: str) -> list[bytes]:
+    return text.encode().lower().split()
+
+
+def words_digest(text: str) -> bytes:
+    """128 bits of SHA-256 that are equal for texts with the same words in the same order."""
+    return hashlib.sha256(b" ".join(_words(text))).digest()[:16]
+
+
 def _word_hashes(text: str) -> np.ndarray:
     """A hash of each word. Short words are read eight bytes at a time, without being cut out."""
     data = f" {text}{' ' * _SHORT_WORD}".encode().lower()
@@ -33,6 +43,10 @@ def _word_hashes(text: str) -> np.ndarray:
     return hashes
 
 
+def _distinct(ascending: np.ndarray) -> np.ndarray:
+    return ascending[np.append(True, ascending[1:] != ascending[:-1])[: len(ascending)]]
+
+
 @dataclass(frozen=True)
 class Resemblance:
     """Texts resemble each other if ``percent`` of all their ``width``-word shingles are in both."""
@@ -44,12 +58,8 @@ class Resemblance:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingles need a word, and the overlap is from 1 to 100 percent")
 
-    def shingles(self, text: str) -> np.ndarray:
-        """The ascending 64-bit hashes of a text's distinct shingles.
-
-        Words lie between ASCII white space, with A-Z in lower case. A text with too few words
-        has them all as its one shingle, and a text without words has none.
-        """
+    def _hashes(self, text: str) -> np.ndarray:
+        """The ascending hashes of all of a text's shingles, with repeats."""
         hashes = _word_hashes(text)
         if not len(hashes):
             return hashes
@@ -58,9 +68,35 @@ class Resemblance:
         for place in range(width):
             shingles = fold_hashes(shingles, hashes[place : place + len(shingles)])
         shingles.sort()
-        return shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        return shingles
+
+    def _spelled_out(self, text: str) -> set[tuple[bytes, ...]]:
+        words = _words(text)
+        return set(zip(*(words[place:] for place in range(min(self.width, len(words))))))
+
+    def _enough(self, common: int, one: int, other: int) -> bool:
+        return common > 0 and 100 * common >= self.percent * (one + other - common)
+
+    def shingles(self, text: str) -> np.ndarray:
+        """The ascending 64-bit hashes of a text's distinct shingles.
+
+        Words lie between ASCII white space, with A-Z in lower case. A text with too few words
+        has them all as its one shingle, and a text without words has none.
+        """
+        return _distinct(self._hashes(text))
+
+    def counted_shingles(self, text: str) -> tuple[np.ndarray, int]:
+        """``shingles``, and their true number: where hashes repeat, the words decide."""
+        hashes = self._hashes(text)
+        distinct = _distinct(hashes)
+        return distinct, len(hashes if len(distinct) == len(hashes) else self._spelled_out(text))
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """Whether the Jaccard similarity of two full sets reaches the threshold."""
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return common > 0 and 100 * common >= self.percent * (len(one) + len(other) - common)
+        """Whether the Jaccard similarity of two full sets of hashes reaches the threshold."""
+        common = np.intersect1d(one, other, assume_unique=True)
+        return self._enough(len(common), len(one), len(other))
+
+    def confirms(self, text: str, other_text: str) -> bool:
+        """Like ``holds``, on the words themselves, which no collision of hashes can deceive."""
+        one, other = self._spelled_out(text), self._spelled_out(other_text)
+        return self._enough(len(one & other), len(one), len(other))

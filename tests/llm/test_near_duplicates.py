@@ -32,14 +32,22 @@ def tangled() -> list[tuple]:
     texts += [edited(chance, text, 1) for text in chance.sample(texts, 60)]
     texts += [numbered(0, 104), numbered(0, 84), numbered(500, 604), numbered(500, 583)]
     texts += [numbered(900, 909), numbered(900, 908), "a b", "A\tB", "a b c", "a " * 6, "a " * 9]
+    # These two made-up words were chosen to have the same hash.
+    twins = "bicdtuxvmmmmmmmm", "hpbmowbrsdedmxmm"
+    texts += [*twins, *(f"{twin} and its tail" for twin in twins)]
+    texts.append("x y z w {} x y z w {}".format(*twins))
     ids = chance.sample(range(9999), len(texts))
     return [*zip(ids, texts), *odd_rows(chance), (None, original)]
 
 
-@pytest.mark.parametrize("sketch", [BottomK(), MinHash()], ids=["bottom_k", "minhash"])
+@pytest.mark.parametrize(
+    "sketch",
+    [BottomK(), BottomK(Resemblance(width=4)), MinHash()],
+    ids=["bottom_k", "bottom_k_of_four_words", "minhash"],
+)
 def test_classes_equal_those_of_all_pairs(documents, tangled, sketch):
     classes = near_duplicate_classes(documents(tangled), sketch, block_nodes=12)
-    assert_same_rows(classes, all_pairs_classes(tangled, width=5))
+    assert_same_rows(classes, all_pairs_classes(tangled, sketch.resemblance.width))
 
 
 def test_crowds_and_shared_passages_are_settled_without_tiles(documents, chance, monkeypatch):
