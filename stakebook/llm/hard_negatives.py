@@ -40,7 +40,8 @@ class Miner:
     scale: int = 256
 
     def __post_init__(self):
-        if min(self.positives, self.negatives) < 1 or not 0 <= self.least_percent < self.most_percent:
+        has_band = 0 <= self.least_percent < self.most_percent
+        if min(self.positives, self.negatives) < 1 or not has_band:
             raise ValueError("ask for at least one positive and negative, in a band of some width")
 
     def mine(self, embeddings: DataFrame, anchors: Column) -> DataFrame:
@@ -77,7 +78,7 @@ class Miner:
             longest=F.max("length"),
         )
         if (measured["longest"] or 0) > _LONGEST:
-            raise ValueError("scores could exceed 64 bits; normalise the vectors or lower the scale")
+            raise ValueError("scores could exceed 64 bits; shorten the vectors or lower the scale")
         dimensions = measured["dimensions"] or 1
         tile_rows = max(1, TILE_VALUES // max(dimensions, 64))
         index = VectorIndex.build(rows.drop("anchor"), measured["count"], dimensions, tile_rows)

@@ -1,4 +1,4 @@
-"""The vectors with the greatest inner products, exactly, by LEMP's pruning (Teflioudi et al., 2015).
+"""The greatest inner products, found exactly by LEMP's pruning (Teflioudi et al., 2015).
 
 Vectors are put in buckets of similar length. To reach a probe's threshold, a vector of some bucket
 must lie within a certain angle of the probe. Either no angle is small enough, and the bucket is
@@ -146,6 +146,16 @@ def _search_tile(stripe: pa.Table, block: pa.Table, dimensions: int, k: int, sam
     return pa.table(list(columns), ["probe", "vec_id", "score"])
 
 
+def _in_runs(rows: DataFrame, order: list[str], runs: int, name: str) -> DataFrame:
+    """Add, under ``name``, which of at most ``runs`` about equal runs along ``order`` a row is in.
+
+    Should the rows arrive in more slices, neighbours are merged: every run costs a row of tiles.
+    """
+    sliced = Sliced.cut(rows, [], order, runs)
+    run = F.expr(f"int(bigint(_slice) * {min(runs, sliced.slices)} div {sliced.slices})")
+    return sliced.rows.withColumn(name, run).drop("_slice")
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """Rows of ``vec_id, label, vector, length`` in ``stripes``, and the longest of each stripe."""
@@ -160,10 +170,10 @@ class VectorIndex:
         """Index ``count`` rows with distinct ids, for tasks of ``tile_rows`` vectors and probes."""
         ship_library(rows.sparkSession)
         by_length = rows.withColumn("shortness", -F.col("length"))
-        sliced = Sliced.cut(by_length, [], ["shortness", "vec_id"], math.ceil(count / tile_rows))
-        stripes = sliced.rows.withColumnRenamed("_slice", "stripe").drop("shortness")
+        wanted = math.ceil(count / tile_rows)
+        stripes = _in_runs(by_length, ["shortness", "vec_id"], wanted, "stripe").drop("shortness")
         longest = dict(stripes.groupBy("stripe").agg(F.max("length")).collect())
-        lengths = [longest.get(stripe, 0.0) for stripe in range(sliced.slices)]
+        lengths = [longest.get(stripe, 0.0) for stripe in range(max(longest, default=0) + 1)]
         return cls(stripes, lengths, dimensions, tile_rows)
 
     def search(self, probes: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -176,9 +186,8 @@ class VectorIndex:
         probes, count = stage_counted(probes.withColumn("probe", F.monotonically_increasing_id()))
         # Probes of like reach share a block, so that a stripe is not sent to all blocks for a few.
         keyed = probes.withColumn("demand", F.try_divide("least", "length"))
-        blocks = Sliced.cut(keyed, [], ["demand", "probe"], math.ceil(count / self.tile_rows)).rows
-        blocks = blocks.withColumnRenamed("_slice", "block")
-        best_first = Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id")
+        blocks = _in_runs(keyed, ["demand", "probe"], math.ceil(count / self.tile_rows), "block")
+        rank = F.row_number().over(Window.partitionBy("probe").orderBy(F.desc("score"), "vec_id"))
         found = probes.selectExpr("probe", "vec_id", "least AS score", "0 AS rank").limit(0)
         first = 0
         while first < len(self.longest):
@@ -187,7 +196,7 @@ class VectorIndex:
             raised = blocks.join(bars, "probe", "left")
             raised = raised.withColumn("least", F.greatest("least", "score"))
             more = self._search_stripes(raised, first, self.longest[first:stop], k, same_label)
-            ranked = found.drop("rank").union(more).withColumn("rank", F.row_number().over(best_first))
+            ranked = found.drop("rank").union(more).withColumn("rank", rank)
             replaced, found, first = found, stage(ranked.where(F.col("rank") <= k)), stop
             free(replaced)
         return probes.join(found.withColumnRenamed("vec_id", "found_id"), "probe").drop("probe")
