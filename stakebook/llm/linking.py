@@ -8,7 +8,9 @@ corpus may share one too, so the lists are closed in steps that never spell out
    near copies in linear time, and a list whose nodes are now all in one class is finished.
 3. A list that is still open loses the nodes that have too many shingles of their own to
    resemble any other. That clears the lists of a passage shared by unrelated documents.
-4. What remains is compared across classes, in tiles of bounded size that return only merges.
+4. A list that still holds a crowd of classes is split by the combinations of passages that its
+   nodes are made of. That clears the lists of pages put together from a common stock.
+5. What remains is compared across classes, in tiles of bounded size that return only merges.
 
 No step loses a link between two nodes of a list. Hashes only propose links: each is confirmed on
 the full sets of shingles, spelled out in words.
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakebook.llm.passages import passage_keys
 from stakebook.llm.shingles import Resemblance, words_digest
 from stakebook.llm.tables import keep_rows, row_key, with_texts
 from stakebook.llm.workers import over_texts
@@ -34,6 +37,8 @@ from stakebook.sources.scratch import stage, stage_counted, stage_result
 
 BLOCK_NODES = 256
 _SHINGLES_PER_NODE = 4096
+# No label is negative.
+_REFILED = -1
 _SUMMARY = pa.struct(
     {"n_shingles": pa.int64(), "digest": pa.binary(), "keys": pa.list_(pa.int64())}
 )
@@ -135,37 +140,74 @@ def _relabel(rows: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _open_lists(postings: DataFrame) -> DataFrame:
-    """The postings of lists that span several classes, with the size of their smallest set."""
+    """The postings of lists with several sides, with the size of their smallest set.
+
+    Nodes on one ``side`` of a list need not be compared in it. At first each class is a side.
+    """
     lists = postings.groupBy("key").agg(
-        F.expr("min(label) != max(label) AS open"),
+        F.expr("min(side) != max(side) AS open"),
         F.min("n_shingles").alias("smallest"),
     )
     return lookup(postings.drop("smallest"), lists.where("open").drop("open"), "key")
 
 
-def _without_loners(postings: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Drop nodes that other classes share too little of, even for the list's smallest set.
-
-    At similarity t, two sets have at least t / (1 + t) of the sum of their sizes in common.
-    """
+def _shingle_sets(postings: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     hashes = over_texts(
         lambda text: resemblance.shingles(text).view(np.int64), pa.list_(pa.int64()), "text"
     )
-    nodes = postings.select("node", "label").distinct().join(texts, "node")
-    uses = stage(nodes.select("node", "label", hashes.alias("shingles")))
-    uses = uses.selectExpr("node", "label", "explode(shingles) AS shingle")
+    nodes = postings.select("node", "label", "n_shingles").distinct().join(texts, "node")
+    return nodes.withColumn("shingles", hashes).drop("text")
+
+
+def _may_link(postings: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The postings whose ``common`` shingles would do for the list's smallest set.
+
+    At similarity t, two sets have at least t / (1 + t) of the sum of their sizes in common.
+    """
+    percent = resemblance.percent
+    enough = f"{100 + percent} * common >= {percent} * (n_shingles + smallest)"
+    return postings.where(enough).drop("common")
+
+
+def _without_loners(postings: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Drop nodes that other classes share too little of."""
+    uses = sets.selectExpr("node", "label", "explode(shingles) AS shingle")
     shared = uses.groupBy("shingle").agg(F.expr("min(label) != max(label) AS shared"))
     shareable = lookup(uses, shared.where("shared"), "shingle").groupBy("node").count()
-    percent = resemblance.percent
-    enough = f"{100 + percent} * count >= {percent} * (n_shingles + smallest)"
-    return lookup(postings, shareable, "node").where(enough).select(postings.columns)
+    return _may_link(lookup(postings, shareable.toDF("node", "common"), "node"), resemblance)
+
+
+def _split_crowds(
+    postings: DataFrame, sets: DataFrame, resemblance: Resemblance, block_nodes: int
+) -> DataFrame:
+    """Refile the nodes of lists with more classes than fit a block under their passages.
+
+    Refiled nodes meet each other in the new lists, so in the old ones they are all on one side.
+    """
+    crowds = postings.groupBy("key").agg(F.approx_count_distinct("label", 0.1).alias("classes"))
+    crowds, count = stage_counted(crowds.where(F.col("classes") > block_nodes).select("key"))
+    if not count:
+        return postings
+    crowded = lookup(postings, crowds, "key").select("node").distinct()
+    filed = passage_keys(sets.join(crowded, "node"), resemblance)
+    narrow = filed.selectExpr("* EXCEPT (choices)", "label AS side", "inline(choices)")
+    narrow = stage(_may_link(_open_lists(narrow), resemblance))
+    leaders = narrow.groupBy("key").agg(F.min("node").alias("leader"))
+    narrow = lookup(narrow, leaders, "key").select(postings.columns)
+    wide = lookup(postings, filed.select("node", F.lit(_REFILED).alias("moved")), "node", "left")
+    wide = wide.withColumn("side", F.coalesce("moved", "side")).select(postings.columns)
+    return stage(_open_lists(stage(wide.unionByName(narrow))))
 
 
 def _in_blocks(postings: DataFrame, block_nodes: int) -> DataFrame:
-    """Add each node's ``block``. Nodes of one leader, and then of one class, are kept together."""
-    nodes = postings.groupBy("node", "label", "n_shingles").agg(F.mode("leader").alias("home"))
+    """Add each node's ``block``, keeping refiled nodes, a leader's and then a class's together."""
+    nodes = postings.groupBy("node", "label", "n_shingles").agg(
+        F.expr(f"any(side = {_REFILED}) AS refiled"),
+        F.expr(f"mode(if(side = {_REFILED}, NULL, leader)) AS home"),
+    )
     weight = F.greatest("n_shingles", F.lit(_SHINGLES_PER_NODE))
-    lined_up = Sliced.cut(nodes, [], ["home", "label", "node"]).running_sum(reached=weight)
+    order = ["refiled", "home", "label", "node"]
+    lined_up = Sliced.cut(nodes, [], order).running_sum(reached=weight)
     block = f"(reached - 1) div {block_nodes * _SHINGLES_PER_NODE} AS block"
     return postings.join(lined_up.selectExpr("node", block), "node")
 
@@ -173,10 +215,10 @@ def _in_blocks(postings: DataFrame, block_nodes: int) -> DataFrame:
 def _tile_members(postings: DataFrame) -> DataFrame:
     """The nodes to compare in each tile ``low, high``, with the keys that bring them there.
 
-    Blocks that hold nothing but a list's main class need not meet each other.
+    Blocks that hold nothing but a list's main side need not meet each other.
     """
-    sole_label = F.expr("if(min(label) = max(label), min(label), NULL) AS sole")
-    blocks = stage(postings.groupBy("key", "block").agg(sole_label))
+    sole_side = F.expr("if(min(side) = max(side), min(side), NULL) AS sole")
+    blocks = stage(postings.groupBy("key", "block").agg(sole_side))
     main = blocks.groupBy("key").agg(F.mode("sole", True).alias("main"))
     strays = lookup(blocks, main, "key").where("sole IS NULL OR sole != main").drop("main")
     meetings = (
@@ -226,12 +268,14 @@ def _remaining_links(
     postings: DataFrame, texts: DataFrame, sketch: Sketch, block_nodes: int
 ) -> DataFrame:
     """``source, target``: labels of classes that a pair of nodes in some list still joins."""
-    postings, count = stage_counted(_open_lists(postings))
+    postings, count = stage_counted(_open_lists(postings.withColumn("side", F.col("label"))))
     if count:
-        thinned = stage(_without_loners(postings, texts, sketch.resemblance))
+        sets = stage(_shingle_sets(postings, texts, sketch.resemblance))
+        thinned = stage(_without_loners(postings, sets, sketch.resemblance))
         postings, count = stage_counted(_open_lists(thinned))
     if not count:
         return postings.selectExpr("label AS source", "label AS target")
+    postings = _split_crowds(postings, sets, sketch.resemblance, block_nodes)
     members = _tile_members(stage(_in_blocks(postings, block_nodes)))
     tiles = lookup(members, texts, "node").groupBy("low", "high")
     merges = tiles.applyInArrow(lambda t: _merges_in_tile(t, sketch), "source long, target long")
@@ -251,7 +295,8 @@ def _classes(docs: DataFrame, sketch: Sketch, block_nodes: int) -> DataFrame:
     texts = stage(with_texts(candidates, docs).select("node", "text"))
 
     stars = _components(_links_to_leaders(postings, texts, sketch))
-    postings = stage(_relabel(postings.withColumn("label", F.col("node")), stars))
+    postings = postings.selectExpr("* EXCEPT (leader_size)", "node AS label")
+    postings = stage(_relabel(postings, stars))
     rest = _components(_remaining_links(postings, texts, sketch, block_nodes))
 
     labelled = nodes.selectExpr("digest", "first_id", "node AS label")

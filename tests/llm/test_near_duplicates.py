@@ -1,6 +1,7 @@
 """Both sketches must find the classes that comparing every pair of documents finds."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,7 +12,9 @@ from stakebook.llm import linking
 from stakebook.llm.bottom_k import BottomK
 from stakebook.llm.linking import drop_near_duplicates, near_duplicate_classes
 from stakebook.llm.minhash import MinHash, fingerprints
+from stakebook.llm.passages import passage_keys
 from stakebook.llm.shingles import Resemblance
+from stakebook.sources.scratch import stage_counted
 from tests.llm.corpus import all_pairs_classes, edited, odd_rows, prose, shingle_set, words
 from tests.support import assert_same_rows, rows_of
 
@@ -71,6 +74,55 @@ def test_crowds_and_shared_passages_are_settled_without_tiles(documents, chance,
     assert max(tiled) < 50 and 500 < len(kept) < 600
 
 
+def test_pages_of_stock_passages_meet_in_few_tiles(documents, chance, monkeypatch):
+    stock = [prose(chance, chance.randint(25, 50)) for _ in range(40)]
+    pages = [chance.sample(stock, 6) for _ in range(560)]
+    pages += [chance.sample(page, chance.choice([5, 6])) for page in pages[:40]]
+    texts = [" ".join(page) for page in pages]
+    texts += [edited(chance, text, chance.randint(1, 7)) for text in chance.sample(texts, 40)]
+    rows, tile_rows = list(enumerate(texts)), []
+    tile_members = linking._tile_members
+
+    def counted(postings):
+        members, count = stage_counted(tile_members(postings))
+        tile_rows.append(count)
+        return members
+
+    monkeypatch.setattr(linking, "_tile_members", counted)
+    classes = near_duplicate_classes(documents(rows), BottomK(Resemblance(4)), block_nodes=16)
+    expected = all_pairs_classes(rows, width=4)
+    assert_same_rows(classes, expected)
+    assert sum(not kept for *_, kept in expected) > 40
+    # If every block met every other, each page would be in 40 tiles.
+    assert sum(tile_rows) < 3 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [70, 80])
+def test_sets_that_resemble_each_other_share_a_key_of_passages(spark, chance, percent):
+    stock = [range(1000 * n, 1000 * n + chance.randint(5, 60)) for n in range(12)]
+    sets = []
+    for _ in range(400):
+        whole = {each for passage in chance.sample(stock, chance.randint(1, 11)) for each in passage}
+        scrap = chance.choice(stock)[: chance.choice([0, 0, 0, 2, 15])]
+        sets.append(whole - set(chance.sample(sorted(whole), chance.randint(0, 4))) | set(scrap))
+    nodes = spark.createDataFrame(
+        [(number, number // 2, len(own), sorted(own)) for number, own in enumerate(sets)],
+        "node long, label long, n_shingles long, shingles array<long>",
+    )
+    filed = {
+        row.node: {choice.key: choice.common for choice in row.choices}
+        for row in passage_keys(nodes, Resemblance(4, percent)).collect()
+    }
+    links = 0
+    for m, n in combinations(filed, 2):
+        common = len(sets[m] & sets[n])
+        if m // 2 != n // 2 and 100 * common >= percent * len(sets[m] | sets[n]):
+            links += 1
+            shared = filed[m].keys() & filed[n].keys()
+            assert any(min(filed[m][key], filed[n][key]) >= common for key in shared)
+    assert links > 300
+
+
 @settings(deadline=None, database=None, derandomize=True)
 @given(st.text("abAÄä \t\x0b\x1c\u00a0", max_size=30), st.integers(1, 5))
 def test_shingles_are_counted_as_defined(text, width):
