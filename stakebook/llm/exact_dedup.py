@@ -4,8 +4,9 @@ Sampled splitters cut the normalised texts into ranges, Spark's external sort br
 together, and each text is compared in full with its neighbour. Only the first characters and the
 length go into a splitter, which keeps the sample small however long the texts are.
 
-A crowd of copies would fill one range, so a crowded sort key is split over several by document
-id. The first copy of each part then goes through a second, small sort that reunites the parts.
+A crowd of copies would fill one range, so a crowded sort key is split over several, by document
+and by input partition; the latter spreads even the repeats of a single row. The first copy of each
+part then goes through a second, small sort that reunites the parts.
 """
 
 import string
@@ -55,9 +56,11 @@ def _in_ranges(docs: DataFrame) -> tuple[DataFrame, bool]:
         F.octet_length(or_empty("text")).cast("long").alias("bytes"),
     ).withColumn("key", F.xxhash64("lead", "bytes"))
     crowded, count = stage_counted(stage_result(docs.sparkSession, lambda: _crowded_keys(keyed)))
+    # Unlike a row number, this salt stays the same if a repeated task gets its rows in a new order.
+    salt = F.xxhash64("row.doc_id", "row.text") % F.col("parts") + F.spark_partition_id()
     ranges = (
         keyed.join(F.broadcast(crowded), "key", "left")
-        .withColumn("part", F.pmod(F.xxhash64("row.doc_id", "row.text"), F.col("parts")))
+        .withColumn("part", F.pmod(salt, F.col("parts")))
         .select("row", *_SORT_KEY)
         .repartitionByRange(*_SORT_KEY)
     )

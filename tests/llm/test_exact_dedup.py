@@ -54,6 +54,16 @@ def test_no_range_gets_a_whole_crowd(documents, crowded, many_partitions):
     assert max(sizes) < len(crowded) / 4
 
 
+def test_a_flood_of_one_row_is_split_and_still_kept_once(documents, chance, many_partitions):
+    rows = [(7, "again")] * 3000 + [(number, prose(chance, 3)) for number in range(10, 310)]
+    docs = documents(rows)
+    ranges, _ = exact_dedup._in_ranges(docs)
+    sizes = [size for _, size in rows_of(ranges.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < len(rows) / 2
+    assert_same_rows(exact_duplicates(docs), by_dictionary(rows, "smallest"))
+    assert drop_exact_duplicates(docs).where("doc_id = 7").count() == 1
+
+
 def test_one_untouched_row_of_each_group_stays(documents, crowded, many_partitions):
     docs = documents(crowded)
     kept = drop_exact_duplicates(docs, "largest")
