@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stakebook.llm.tables import or_empty
+from stakebook.operators.ordered import Sliced
 from stakebook.sources import files
 from stakebook.sources.scratch import stage
 from stakebook.sources.versions import draft_of
@@ -21,6 +22,9 @@ from stakebook.sources.versions import draft_of
 VIRTUAL_SLOTS = 4096
 RECORD_HEADER_BYTES = 8
 
+_FLOOD_FACTOR = 8
+_FEWEST_FLOOD_ROWS = 1024
+
 
 class SlotLoad(NamedTuple):
     rows: int = 0
@@ -122,6 +126,20 @@ def _even_out(owners: list[int], sizes: Sequence[int], shards: int, tolerance: f
         loads[lightest] += sizes[slot]
 
 
+def _numbered_within_slots(records: DataFrame, loads: Sequence[SlotLoad]) -> DataFrame:
+    """Add ``nth``, from 1. A slot that one repeated id has flooded is sorted by many tasks."""
+    order = ["doc_id", "text_crc32"]
+    nth = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order))
+    limit = max(_FEWEST_FLOOD_ROWS, _FLOOD_FACTOR * sum(load.rows for load in loads) / len(loads))
+    floods = [slot for slot, load in enumerate(loads) if load.rows > limit]
+    if not floods:
+        return records.withColumn("nth", nth)
+    flooded = F.col("virtual_slot").isin(floods)
+    repeats = stage(records.where(flooded).withColumn("repeat", F.monotonically_increasing_id()))
+    sliced = Sliced.cut(repeats, ["virtual_slot"], [*order, "repeat"]).running_sum(nth=F.lit(1))
+    return records.where(~flooded).withColumn("nth", nth).unionByName(sliced.drop("repeat"))
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -167,20 +185,19 @@ def assign_shards(
         first_positions.append(filled[owner])
         filled[owner] += load.rows
     slot = F.col("virtual_slot")
-    within_slot = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", "text_crc32"))
-    return records.withColumns(
-        {
-            "shard": current.shard_of(slot),
-            "position": _per_slot(first_positions, slot) + within_slot - 1,
-            "map_version": F.lit(current.version),
-        }
+    return _numbered_within_slots(records, loads).select(
+        *records.columns,
+        current.shard_of(slot).alias("shard"),
+        (_per_slot(first_positions, slot) + F.col("nth") - 1).alias("position"),
+        F.lit(current.version).alias("map_version"),
     )
 
 
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     """Write each row, as the struct ``record``, to the folder ``shard=N`` of a new Parquet table.
 
-    Many tasks write one shard, each a range of its slots.
+    Many tasks write one shard, each a range of its slots; repeats of one id are split as the input
+    was. Null, repeated and extra values are written as they are. An empty table has no shard folder.
     """
     slot = _virtual_slot(len(slot_map.owners))
     placed = docs.select(
@@ -189,5 +206,5 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
         F.struct("*").alias("record"),
     )
     order = ["shard", "virtual_slot", "record.doc_id"]
-    ranges = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges.write.partitionBy("shard").parquet(path)
+    ranges = placed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ranges.drop("origin").sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
