@@ -1,12 +1,17 @@
 """Token files give back every id, and any one of them without reading the rest."""
 
+import os
+import subprocess
+import sys
 import zlib
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+import stakebook
 from stakebook import OutputConflictError
 from stakebook.llm.addressable import TokenFile, encode_file
 from stakebook.llm.queries import TOKENIZER, addressable_tokens
@@ -15,6 +20,16 @@ from stakebook.llm.tokens import vocabulary_path
 from tests.llm.corpus import id_bytes, odd_rows, prose, token_ids, write_documents
 from tests.support import assert_same_rows
 
+# Only this process is told where the package lies, not the workers that Spark starts for it.
+LONE_READER = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from stakebook import build_session
+from stakebook.llm.token_files import read_token_files
+spark = build_session("local[1]", {"spark.sql.shuffle.partitions": "1"})
+print(read_token_files(spark, sys.argv[2]).first().token_ids.hex())
+"""
+
 
 class CountingReader(pa.BufferReader):
     fetched = 0
@@ -95,5 +110,18 @@ def test_the_report_ignores_files_left_by_a_failed_run(spark, tmp_path):
     )
 
 
+def test_a_new_session_reads_files_without_the_package_installed(documents, tmp_path):
+    folder = str(tmp_path / "tokens")
+    write_token_files(documents([(1, "Two words")]), folder, vocabulary_path(TOKENIZER))
+    printed = subprocess.check_output(
+        [sys.executable, "-c", LONE_READER, str(Path(stakebook.__file__).parent.parent), folder],
+        cwd=tmp_path,
+        env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"},
+        text=True,
+        timeout=300,
+    )
+    assert printed.split()[-1] == id_bytes(token_ids("Two words")).hex()
+
+
 def test_no_documents_make_an_empty_stream(spark, tmp_path):
     assert addressable_tokens(spark, write_documents(tmp_path, [])).isEmpty()
