@@ -115,7 +115,7 @@ def stream_net_worth(
             worth.write(batch_id, valued(lots))
         else:
             held = job.index("holders", lots.select("company_id", "person_id"), by_company)
-            holders = stage(by_company.matching(held, changed))
+            holders = by_company.matching(held, changed)
             worth.write(batch_id, valued(by_person.matching(lots, holders)))
 
     job.run(latest_quotes(job.feed("price_updates")), revalue)

@@ -84,9 +84,11 @@ class StreamJob:
         """Tie the output to this state of the stored tables, and refuse to resume on another.
 
         A stream that builds on stored holdings would otherwise mix two states, or count filings
-        twice once they have become part of the portfolios.
+        twice once they have become part of the portfolios. Output whose indexes have another
+        layout is refused too, as searches in them would miss rows.
         """
-        pin_input(self.spark, self.folder, self.register.change_id("stream", STORED_TABLES))
+        state = self.register.change_id(f"stream with {Buckets.LAYOUT}", STORED_TABLES)
+        pin_input(self.spark, self.folder, state)
 
     def index(self, name: str, rows: DataFrame, buckets: Buckets) -> DataFrame:
         """A scan of ``rows`` of the pinned register, laid out once in the output folder."""

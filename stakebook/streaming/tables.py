@@ -1,49 +1,71 @@
 """Parquet tables that a stream writes exactly once, one folder per micro-batch."""
 
 from collections.abc import Sequence
-from itertools import chain, groupby, pairwise
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.operators.groups import latest, lookup, union_all
+from stakebook.session import session_setting
 from stakebook.sources import files
+from stakebook.sources.scratch import stage
 from stakebook.sources.versions import draft_of
 
 SNAPSHOT_EVERY = 16
 
-_BUCKETS = 1024
+_GROUP_BITS = 10
+_MOST_SOUGHT = 1 << 15
+_LIST_LENGTH = 128
+_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
 _PAGE_ROWS = 1024
 _TIERS = ("batch", *(f"merged{level}" for level in range(1, 8)))
 
 
+def _is_among(buckets: Sequence[int]) -> str:
+    """A binary search for ``_bucket`` in an ascending list, in terms that Parquet can test too."""
+    if len(buckets) <= _LIST_LENGTH:
+        return f"_bucket IN ({', '.join(map(str, buckets))})" if buckets else "false"
+    half = len(buckets) // 2
+    below, above = _is_among(buckets[:half]), _is_among(buckets[half:])
+    return f"(_bucket < {buckets[half]} AND {below} OR _bucket >= {buckets[half]} AND {above})"
+
+
 class Buckets:
     """A layout for tables of which a micro-batch needs only the rows with certain keys.
 
-    Rows are sorted by a hash of the key, in short Parquet pages, whose statistics let a scan skip
-    all but the buckets asked for.
+    A key's bucket is its whole 32-bit hash. Rows are sorted by it, in short Parquet pages, whose
+    statistics let a scan read about one page per key, however large the table has grown.
     """
 
+    LAYOUT = "32-bit buckets"
+
     def __init__(self, *key: str):
         self.key = list(key)
-        self._bucket = F.pmod(F.hash(*key), F.lit(_BUCKETS)).alias("_bucket")
+        self._bucket = F.hash(*key).alias("_bucket")
 
     def write(self, rows: DataFrame, path: str) -> None:
-        # A hot key is rebalanced over several tasks.
-        dealt = rows.drop("_bucket").select("*", self._bucket).hint("rebalance", "_bucket")
-        writer = dealt.sortWithinPartitions("_bucket").write
+        # Neighbouring buckets go to one file, but a hot key is rebalanced over several tasks.
+        group = F.shiftright(self._bucket, 32 - _GROUP_BITS).alias("_group")
+        dealt = rows.drop("_bucket").select("*", self._bucket, group).hint("rebalance", "_group")
+        writer = dealt.drop("_group").sortWithinPartitions("_bucket").write
+        # Parquet would search a dictionary anew for each bucket that a scan asks for.
+        writer = writer.option("parquet.enable.dictionary#_bucket", False)
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
+    def nearby(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """A scan of this layout, narrowed to the buckets of ``wanted`` unless they are very many."""
+        sought = wanted.select(self._bucket).distinct().take(_MOST_SOUGHT + 1)
+        if len(sought) > _MOST_SOUGHT:
+            return stored
+        return stored.where(_is_among(sorted(bucket for (bucket,) in sought)))
+
     def matching(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The rows of a scan of this layout that have the key of a row of ``wanted``."""
-        buckets = sorted(bucket for (bucket,) in wanted.select(self._bucket).distinct().collect())
-        runs = (list(run) for _, run in groupby(enumerate(buckets), lambda at: at[1] - at[0]))
-        tests = (
-            f"_bucket = {low}" if low == high else f"_bucket >= {low} AND _bucket <= {high}"
-            for low, high in ((run[0][1], run[-1][1]) for run in runs)
-        )
-        nearby = stored.where(" OR ".join(tests) or "false").drop("_bucket")
-        return lookup(nearby, wanted.select(self.key).distinct(), self.key, "left_semi")
+        """Stage the rows of a scan of this layout that have the key of a row of ``wanted``."""
+        # Of a longer list than this setting allows, Parquet is told only the least and greatest.
+        with session_setting(stored.sparkSession, _LIST_SETTING, str(_LIST_LENGTH)):
+            nearby = self.nearby(stored, wanted).drop("_bucket")
+            return stage(lookup(nearby, wanted.select(self.key).distinct(), self.key, "left_semi"))
 
 
 class LogTable:

@@ -115,6 +115,38 @@ def rows_scanned(frame) -> int:
     return max(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def watch_searches(settings, monkeypatch) -> list[int]:
+    """A list that from now on gains the rows that each search of a bucketed table reads."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+    scans, nearby = [], tables.Buckets.nearby
+
+    def measured(*arguments):
+        scans.append(rows_scanned(nearby(*arguments)))
+        return nearby(*arguments)
+
+    monkeypatch.setattr(tables.Buckets, "nearby", measured)
+    return scans
+
+
+def test_ten_thousand_keys_read_a_small_part_of_a_large_log(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(tables, "_PAGE_ROWS", 32)
+    stored, step = 3_000_000, 300
+    log = tables.IndexedLog(spark, str(tmp_path), "id long", tables.Buckets("id"))
+    log.write(0, spark.range(stored))
+    scans = watch_searches(settings, monkeypatch)
+    found = log.matching(spark.range(-step, stored, step))
+    assert_same_rows(found, [(number,) for number in range(0, stored, step)])
+    assert scans[0] < stored / 8
+
+
+@pytest.mark.parametrize("keys", [0, 5, 6])
+def test_a_search_is_whole_on_either_side_of_its_bound(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(tables, "_MOST_SOUGHT", 5)
+    log = tables.IndexedLog(spark, str(tmp_path), "id long", tables.Buckets("id"))
+    log.write(0, spark.range(200).selectExpr("nullif(id % 100, 99) AS id"))
+    assert_same_rows(log.matching(spark.range(keys)), [(number,) for number in range(keys)] * 2)
+
+
 @pytest.mark.parametrize(
     "stream, searches, expected",
     [(stream_stake_alerts, 1, ("7", "7", -7, at(4), 11)), (stream_net_worth, 2, ("7", 1, 3.0))],
@@ -135,14 +167,7 @@ def test_a_batch_reads_few_stored_rows(
     register = Register.read(spark, source, incoming=tmp_path)
     stream(spark, register, tmp_path / "out")
 
-    settings({"spark.sql.adaptive.enabled": "false"})
-    scans, matching = [], tables.Buckets.matching
-
-    def measured(*arguments):
-        scans.append(rows_scanned(matching(*arguments)))
-        return matching(*arguments)
-
-    monkeypatch.setattr(tables.Buckets, "matching", measured)
+    scans = watch_searches(settings, monkeypatch)
     filings = [(-n, str(n), str(n), 9 if n == 7 else 1, at(4)) for n in range(1, 10_001)]
     write_table(tmp_path / "lot_filings.parquet/1", "lot_filings", filings)
     write_table(tmp_path / "price_updates.parquet/1", "price_updates", [(2, "7", 3.0, at(4))])
@@ -155,9 +180,9 @@ def test_an_indexed_log_merges_its_folders_and_finds_each_row_once(spark, tmp_pa
     for batch in (0, 1, 1, 2, 3, 4):
         log = tables.IndexedLog(spark, str(tmp_path), "id long, batch int", tables.Buckets("id"))
         log.write(batch, spark.range(3, numPartitions=1).selectExpr("id", f"{batch} AS batch"))
-    found = log.matching(spark.range(1, 2))
-    assert_same_rows(found, [(1, batch) for batch in range(5)])
-    folders = {path.split("/")[-2] for path in found.inputFiles()}
+    assert_same_rows(log.matching(spark.range(1, 2)), [(1, batch) for batch in range(5)])
+    monkeypatch.setattr(tables, "stage", lambda rows: rows)
+    folders = {path.split("/")[-2] for path in log.matching(spark.range(1, 2)).inputFiles()}
     assert folders == {"merged2-0000000003", "batch-0000000004"}
 
 
