@@ -197,14 +197,15 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     """Write each row, as the struct ``record``, to the folder ``shard=N`` of a new Parquet table.
 
     Many tasks write one shard, each a range of its slots; repeats of one id are split as the input
-    was. Null, repeated and extra values are written as they are. An empty table has no shard folder.
+    was. Nulls, repeats and extra columns are written as they are. An empty table has no shards.
     """
     slot = _virtual_slot(len(slot_map.owners))
     placed = docs.select(
         slot_map.shard_of(slot).alias("shard"),
         slot.alias("virtual_slot"),
         F.struct("*").alias("record"),
+        F.spark_partition_id().alias("origin"),
     )
     order = ["shard", "virtual_slot", "record.doc_id"]
-    ranges = placed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
-    ranges.drop("origin").sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
+    ranges = placed.repartitionByRange(*order, "origin").drop("origin")
+    ranges.sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)

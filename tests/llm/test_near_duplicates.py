@@ -102,7 +102,7 @@ def test_sets_that_resemble_each_other_share_a_key_of_passages(spark, chance, pe
     stock = [range(1000 * n, 1000 * n + chance.randint(5, 60)) for n in range(12)]
     sets = []
     for _ in range(400):
-        whole = {each for passage in chance.sample(stock, chance.randint(1, 11)) for each in passage}
+        whole = set().union(*chance.sample(stock, chance.randint(1, 11)))
         scrap = chance.choice(stock)[: chance.choice([0, 0, 0, 2, 15])]
         sets.append(whole - set(chance.sample(sorted(whole), chance.randint(0, 4))) | set(scrap))
     nodes = spark.createDataFrame(
