@@ -54,7 +54,7 @@ class Buckets:
         writer.option("parquet.page.row.count.limit", _PAGE_ROWS).parquet(path)
 
     def nearby(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
-        """A scan of this layout, narrowed to the buckets of ``wanted`` unless they are very many."""
+        """A scan of this layout, narrowed to the ``wanted`` buckets unless they are very many."""
         sought = wanted.select(self._bucket).distinct().take(_MOST_SOUGHT + 1)
         if len(sought) > _MOST_SOUGHT:
             return stored
