@@ -130,6 +130,9 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every finding in ``text`` replaced by ``mask``. A null text stays null."""
+    """``docs`` with every finding in ``text`` replaced by ``mask``.
+
+    A null text stays null, all rows and other columns are kept, and an empty table stays empty.
+    """
     clean = over_texts(lambda text: scanner.redacted(text, mask), pa.string(), "text")
     return docs.withColumn("text", F.when(F.isnotnull("text"), clean))

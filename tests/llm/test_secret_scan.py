@@ -93,6 +93,7 @@ def test_redaction_masks_overlapping_findings_once_and_keeps_the_rest(documents)
     docs = documents([(1, f"token = '{'ab12' * 8}' or {KEY}==.", "aa"), (2, None), (3, "fine")])
     expected = documents([(1, "token = '[secret]' or [secret].", "aa"), (2, None), (3, "fine")])
     assert_same_rows(redact_secrets(docs, SCANNER), rows_of(expected))
+    assert redact_secrets(documents([]), SCANNER).isEmpty()
 
 
 def test_the_report_digests_known_shapes_and_lists_all(spark, tmp_path):
