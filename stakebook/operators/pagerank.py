@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stakebook.errors import NotSettledError
 from stakebook.operators.groups import lookup
 from stakebook.operators.tiles import tiled_join
-from stakebook.sources.scratch import checkpoint_counted, stage
+from stakebook.sources.scratch import checkpoint_counted, free, stage
 
 _STEPS_PER_JOB = 3
 _MAX_JOBS = 400
@@ -88,10 +88,12 @@ def group_pagerank(
         "source", f"{base} AS value", f"{base} AS previous", "1D AS boost"
     )
     for _ in range(_MAX_JOBS):
+        replaced = nodes
         for _ in range(_STEPS_PER_JOB):
             nodes = lookup(routes, nodes, "source").groupBy("target").agg(*gathered)
             nodes = nodes.selectExpr(*advanced)
         nodes, still_moving = checkpoint_counted(nodes, where=unsettled)
+        free(replaced)
         if not still_moving:
             parts = f"explode(array({_own_node('member')}, {_home_node('home')})) AS source"
             scored = degrees.selectExpr("member", "degree", parts).join(nodes, "source")

@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stakebook.errors import OutputConflictError
 
@@ -98,6 +98,16 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._location)
+
+
+class OwnCheckpoint(OwnFolder):
+    """A reliable checkpoint taken here and now: its new folder, and the ``rows`` that read it."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.checkpoint()
+        self.path = self.rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        self._system, self._location = _locate(rows.sparkSession, self.path)

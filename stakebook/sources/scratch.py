@@ -5,19 +5,26 @@ optimizer its true size, so that Spark broadcasts it only while it really is sma
 """
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stakebook.sources.files import OwnFolder
+from stakebook.sources.files import OwnCheckpoint, OwnFolder
 
-_scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(NamedTuple):
+    spark: SparkSession
+    folder: str
+    at_end: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 _staged_in: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
@@ -51,24 +58,23 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the tables that are staged inside the block as soon as the block ends.
+    """Free the tables that are staged or checkpointed inside the block as soon as it ends.
 
     Long-running applications wrap each unit of work in this. The tables are read through
     ``spark``, whichever session wrote them.
     """
     folder = OwnFolder(spark, shared_folder(spark), "stakebook")
-    token = _scope.set((spark, folder.path))
-    try:
+    with ExitStack() as at_end:
+        at_end.callback(folder.remove)
+        at_end.callback(_scope.reset, _scope.set(_Scope(spark, folder.path, at_end)))
         yield
-    finally:
-        _scope.reset(token)
-        folder.remove()
 
 
 def stage(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFrame:
     """Compute ``rows`` now, once, and return a scan of the result. ``options`` go to Parquet."""
-    spark = rows.sparkSession
-    spark, parent = _scope.get() or (spark, _session_folder(spark, shared_folder(spark)))
+    scope = _scope.get()
+    spark = scope.spark if scope else rows.sparkSession
+    parent = scope.folder if scope else _session_folder(spark, shared_folder(spark))
     folder = OwnFolder(spark, parent, "table")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.options(**options or {}).mode("append").parquet(folder.path)
@@ -78,7 +84,7 @@ def stage(rows: DataFrame, options: Mapping[str, Any] | None = None) -> DataFram
 
 
 def free(staged: DataFrame) -> None:
-    """Give up a table that ``stage`` returned, as a loop does with the state it has replaced."""
+    """Give up a staged or checkpointed table, as a loop does with the state it has replaced."""
     if folder := _staged_in.pop(staged, None):
         folder.remove()
 
@@ -108,11 +114,18 @@ def checkpoint_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame,
 
     A checkpoint keeps the optimizer's estimate of its size instead of the true one. That suits
     the state of a loop, unless the state is joined to itself: the estimate would then be squared
-    at every step.
+    at every step. Its files go with their scope or the application, or when given to ``free``.
     """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     observation = Observation()
-    saved = rows.observe(observation, F.expr(f"count_if({where}) AS rows_found")).checkpoint()
-    return saved, observation.get["rows_found"]
+    saved = OwnCheckpoint(rows.observe(observation, F.expr(f"count_if({where}) AS rows_found")))
+    if scope := _scope.get():
+        scope.at_end.callback(saved.remove)
+    else:
+        saved.remove_at_exit()
+    # A frame of its own is the weak key, since the checkpoint holds on to the one that it made.
+    table = saved.rows.select("*")
+    _staged_in[table] = saved
+    return table, observation.get["rows_found"]
