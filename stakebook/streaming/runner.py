@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stakebook.sources import files
 from stakebook.sources.register import Source, open_register
@@ -38,18 +40,23 @@ class Pace:
     files_per_batch: int | None = None
 
 
+def thin_out(rows: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` with each id once per Arrow batch. Only the ids leave the JVM."""
+
+    # Defined here so that it is shipped by value, and executors need no copy of this package.
+    def first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids), dtype=np.int32))
+
+    return rows.where(F.arrow_udf(first_in_batch, "boolean").asNondeterministic()(id_column))
+
+
 def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
     """The stream without its redelivered rows, however long after the first they come.
 
     On a stream, ``dropDuplicates`` sends every copy of a row to one task. Copies that arrive close
     together are therefore dropped before that shuffle, so a flood of them cannot stall it.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    return thin_out(stream, id_column).dropDuplicates([id_column])
 
 
 @contextmanager

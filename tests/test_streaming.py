@@ -1,6 +1,7 @@
 """Streams must end with the same tables however their rows are cut up, delayed or interrupted."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,15 +10,17 @@ from stakebook import OutputConflictError, Register
 from stakebook.catalog import QUERIES
 from stakebook.plain_sql import plain_sql
 from stakebook.plans.writes.merges import append_filed_lots
+from stakebook.sources.scratch import stage
 from stakebook.streaming import tables
 from stakebook.streaming.filings import stream_stake_alerts
 from stakebook.streaming.prices import stream_net_worth
-from stakebook.streaming.runner import Pace
+from stakebook.streaming.runner import Pace, thin_out
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
     lot,
+    plan_of,
     read_table,
     rows_of,
     write_register,
@@ -66,6 +69,21 @@ def test_late_and_repeated_rows_across_a_crash(spark, dirty_register, tmp_path,
         assert_same_rows(routed.select("update_id"), {row[:1] for row in rows})
 
 
+def test_a_flood_of_copies_is_thinned_out_by_its_ids_alone(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"})
+    # Neighbouring ids this large are equal as doubles.
+    large = 2**62
+    rows = spark.range(6000, numPartitions=2).selectExpr(
+        f"CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE {large} + id END AS filing_id",
+        "string(id) AS payload",
+    )
+    thinned = thin_out(stage(rows), "filing_id")
+    singles = [(large + number,) for number in range(2, 6000, 3)]
+    assert_same_rows(thinned.select("filing_id"), singles + [(-1,), (None,)] * 6)
+    plan = plan_of(thinned)
+    assert re.search(r"first_in_batch\(filing_id#\w+\)", plan) and "Exchange" not in plan
+
+
 def test_a_late_filing_moves_an_alert(spark, tmp_path):
     source = write_register(
         tmp_path / "stored",
