@@ -3,6 +3,9 @@
 A folder holds the files (see ``addressable``) and ``manifest.parquet``, which gives each file's
 ``start`` in the stream. A file is named after its content and appears by a rename, so a repeated
 task writes the same file again. The manifest appears last, and only the files in it count.
+
+File systems limit the entries of a folder, so each task keeps its files in subfolders of its own,
+``FILES_PER_FOLDER`` to each. The manifest names a file by its path below the folder.
 """
 
 from collections.abc import Iterator
@@ -30,6 +33,7 @@ from stakebook.sources.scratch import scratch_scope, stage
 from stakebook.sources.versions import draft_of
 
 MANIFEST = "manifest.parquet"
+FILES_PER_FOLDER = 4096
 
 _FILES = "first_row long, file string, first_doc_id long, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids binary"
@@ -52,7 +56,7 @@ def _publish(uri: str, content: bytes) -> None:
 
 @contextmanager
 def open_token_file(uri: str) -> Iterator[TokenFile]:
-    """One file of a folder, by a URI such as ``file:///tokens/part-....dac``."""
+    """One file of a folder, by a URI such as ``file:///tokens/rows-.../part-....dac``."""
     system, path = _locate(uri)
     with system.open_input_file(path) as source:
         yield TokenFile(source)
@@ -64,6 +68,7 @@ def write_token_files(
     tokenizer_path: str,
     end_id: int = 1,
     text_bytes_per_file: int = 4 * BLOCK_BYTES,
+    files_per_folder: int = FILES_PER_FOLDER,
 ) -> DataFrame:
     """Write the ids of all documents in ascending ``doc_id`` order, and return the manifest.
 
@@ -83,14 +88,17 @@ def write_token_files(
     blocks_per_file = text_bytes_per_file // block_bytes
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in batched(text_blocks(batches, block_bytes), blocks_per_file):
+        per_file = batched(text_blocks(batches, block_bytes), blocks_per_file)
+        for number, blocks in enumerate(per_file):
             encode = encoder_for(tokenizer_path).encode
             ids, bounds = zip(*(encode(block["text"], end_id) for block in blocks))
             ids, bounds = np.concatenate(ids), np.concatenate([[0], *map(np.diff, bounds)]).cumsum()
             doc_ids = pa.concat_arrays([block["doc_id"] for block in blocks])
             content = encode_file(doc_ids, bounds, ids)
             first_row = blocks[0]["row"][0].as_py()
-            name = f"part-{first_row:016x}-{xxhash.xxh3_64_hexdigest(content)}.dac"
+            if number % files_per_folder == 0:
+                subfolder = f"rows-{first_row:016x}"
+            name = f"{subfolder}/part-{first_row:016x}-{xxhash.xxh3_64_hexdigest(content)}.dac"
             _publish(f"{folder}/{name}", content)
             yield pa.record_batch(
                 {

@@ -4,6 +4,7 @@ import os
 import subprocess
 import sys
 import zlib
+from collections import Counter
 from itertools import accumulate
 from pathlib import Path
 
@@ -97,6 +98,18 @@ def test_a_corpus_reads_back_in_order_of_id(spark, documents, chance, tmp_path,
         write_token_files(documents(rows), folder, tokenizer)
 
 
+def test_no_folder_holds_more_than_its_share_of_files(spark, documents, tmp_path):
+    rows = [(number, f"text {number}") for number in range(60)]
+    folder, tokenizer = tmp_path / "tokens", vocabulary_path(TOKENIZER)
+    write_token_files(
+        documents(rows), str(folder), tokenizer, text_bytes_per_file=1, files_per_folder=3
+    )
+    held = Counter(path.parent for path in folder.rglob("*.dac"))
+    assert held.total() == len(rows) and max(held.values()) == 3 and folder not in held
+    back = read_token_files(spark, str(folder)).orderBy("start").collect()
+    assert [row.token_ids for row in back] == [id_bytes(token_ids(text)) for _, text in rows]
+
+
 def test_the_report_ignores_files_left_by_a_failed_run(spark, tmp_path):
     folder = write_documents(tmp_path, [(9, "Two words"), (4, None)])
     (tmp_path / "out").mkdir()
