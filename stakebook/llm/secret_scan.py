@@ -88,10 +88,13 @@ class SecretScanner:
         parts = (run[at : at + _RUN_PART] for at in range(0, len(run), _RUN_PART))
         return len(run) / sum(len(encode(part)) for part in parts)
 
-    def spans(self, text: str) -> list[Span]:
-        """All findings by start, then in the order of ``SHAPES``, random strings last."""
+    def spans(self, text: str, values_only: bool = False) -> list[Span]:
+        """All findings by start, then in the order of ``SHAPES``, random strings last.
+
+        An assignment starts at its keyword, or with ``values_only`` at the value assigned.
+        """
         found = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(1 if values_only else 0))
             for kind, (pattern, least) in SHAPES.items()
             for match in pattern.finditer(text)
             if len(match[1]) >= least
@@ -103,9 +106,9 @@ class SecretScanner:
         return sorted(found, key=lambda span: span.start)
 
     def redacted(self, text: str, mask: str) -> str:
-        """The text with one ``mask`` in place of each stretch of overlapping findings."""
+        """The text with one ``mask`` in place of each stretch of overlapping secret values."""
         parts, reached = [], 0
-        for _, start, end in self.spans(text):
+        for _, start, end in self.spans(text, values_only=True):
             if start >= reached:
                 parts += [text[reached:start], mask]
             reached = max(reached, end)
@@ -130,7 +133,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[secret]") -> DataFrame:
-    """``docs`` with every finding in ``text`` replaced by ``mask``.
+    """``docs`` with every secret in ``text`` replaced by ``mask``; a keyword before it stays.
 
     A null text stays null, all rows and other columns are kept, and an empty table stays empty.
     """

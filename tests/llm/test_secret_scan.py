@@ -23,7 +23,8 @@ FRAGMENTS += [" ", "\n", "0123456789abcdef", "ZZ09QX", "short"]
 
 def shapes_by_definition(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    matches = [(0, "assign", m.span(2), 8) for m in re.finditer(assign, text, re.I | re.A)]
+    assignments = re.finditer(assign, text, re.I | re.A)
+    matches = [(0, "assign", m.span(), 8) for m in assignments if len(m[2]) >= 8]
     matches += [(1, "access", m.span(), 16) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     matches += [(2, "hex", m.span(), 32) for m in re.finditer("[0-9a-f]+", text)]
     long = [(a, order, kind, b) for order, kind, (a, b), least in matches if b - a >= least]
@@ -37,6 +38,12 @@ def test_well_known_shapes_follow_their_definition(text):
     assert known == shapes_by_definition(text)
 
 
+def test_an_assignment_starts_at_its_keyword_but_is_judged_and_masked_by_its_value():
+    text = "😀 API_KEY': 'hunter22' password=seven77"
+    assert SCANNER.spans(text) == [("assign", 2, 21)]
+    assert SCANNER.redacted(text, "*") == "😀 API_KEY': '*' password=seven77"
+
+
 @pytest.mark.parametrize(
     "alphabet",
     [
@@ -98,7 +105,7 @@ def test_redaction_masks_overlapping_findings_once_and_keeps_the_rest(documents)
 
 def test_the_report_digests_known_shapes_and_lists_all(spark, tmp_path):
     text = f"é {KEY} Secret:{'ab12' * 8} AKIA{'Q7' * 6}"
-    known = "assign:34:66,hex:34:66,access:67:83"
+    known = "assign:27:66,hex:34:66,access:67:83"
     assert_same_rows(
         secret_spans(spark, write_documents(tmp_path, [(1, text), (2, None)])),
         [
