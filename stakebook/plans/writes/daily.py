@@ -55,8 +55,8 @@ def _opening_tables(register: Register) -> Outputs:
 def _with_day(state: Register, quotes: DataFrame, filings: DataFrame) -> Outputs:
     return gathered(
         state,
-        lambda: with_quoted_prices(state, quotes.drop("day")),
-        lambda: with_lots_appended(state, filings.drop("day")),
+        lambda: with_quoted_prices(state, quotes.drop("day"), layered=True),
+        lambda: with_lots_appended(state, filings.drop("day"), layered=True),
     )
 
 
@@ -81,7 +81,9 @@ def _commit_new_days(register: Register, folder: str) -> None:
         return stage(rows.repartitionByRange("day", key).sortWithinPartitions("day"))
 
     due = F.greatest("day", F.lit(days[0]))
-    closing = latest(quotes.withColumn("day", due), ["company_id", "day"], QUOTE_ORDER)
+    quotes, first_day = quotes.withColumn("day", due), F.col("day") == days[0]
+    closing = latest(quotes.where(first_day), ["company_id", "day"], QUOTE_ORDER)
+    closing = closing.union(quotes.where(~first_day))
     booked = at_once(
         spark,
         lambda: by_day(closing, "update_id"),
@@ -108,10 +110,12 @@ def row_history(spark: SparkSession, folder: str) -> DataFrame:
         Register(spark, opening.locations).table(table).withColumn("version", F.lit(0))
         for table in _DAILY_TABLES
     )
+    portfolios = portfolios.withColumn("layer", F.lit(0))
     if daily:
         quoted = _rows_written(daily, "share_prices", "outcome string").where("outcome != 'kept'")
-        grown = _rows_written(daily, "portfolios", "lots_added int").where("lots_added > 0")
-        prices, portfolios = union_all([prices, quoted]), union_all([portfolios, grown])
+        grown = _rows_written(daily, "portfolios", "lots_added int, layer int")
+        prices = union_all([prices, quoted])
+        portfolios = union_all([portfolios, grown.where("lots_added > 0")])
     lengths = portfolios.withColumn("element_count", F.array_size("company_wise_shares"))
     states = union_all(
         [
@@ -121,6 +125,12 @@ def row_history(spark: SparkSession, folder: str) -> DataFrame:
     )
     # A row has at most one state per version, so these windows are small.
     through_time = Window.partitionBy("table_name", "row_key").orderBy("version")
+    # A layer has only the new lots, which count on from the last row that was written whole.
+    in_layer, length = F.expr("coalesce(layer, 0) > 0"), F.col("element_count")
+    laid = F.sum(F.when(in_layer, length).otherwise(0)).over(through_time)
+    base = F.last(F.when(~in_layer, length - F.col("laid")), ignorenulls=True).over(through_time)
+    whole_length = F.when(in_layer, F.coalesce(base, F.lit(0)) + F.col("laid")).otherwise(length)
+    states = states.withColumn("laid", laid).withColumn("element_count", whole_length.cast("int"))
     state = F.struct("share_price", "element_count")
     days = F.array(*(F.lit(day_of(version)).cast("date") for version in (opening, *daily[::-1])))
     return (
@@ -144,7 +154,7 @@ def register_history(
     """Commit each day's prices and filed lots as a version, and list how every row has changed.
 
     Version 0 is the stored register. Each date with a valid quote or filing adds one, which
-    rewrites only the partitions that the date touches. Open any of them with ``Register.read`` and
+    lays just that date's rows over the earlier ones. Open any of them with ``Register.read`` and
     its number, or with ``register_on``. A row of the result lasts from ``first_version`` until
     ``next_version``; a quote that repeats the price starts no new one.
 

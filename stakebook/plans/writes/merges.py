@@ -31,8 +31,13 @@ from stakebook.sources.schemas import LEDGERS, QUOTE_LEDGER
 from stakebook.sources.scratch import stage
 
 
-def with_quoted_prices(register: Register, quotes: DataFrame) -> Outputs:
-    """``share_prices`` and the ledger of quotes after at most one valid quote per company."""
+def with_quoted_prices(register: Register, quotes: DataFrame, layered: bool = False) -> Outputs:
+    """``share_prices`` and the ledger of quotes after at most one valid quote per company.
+
+    If ``layered``, the quotes are laid over the stored partitions, which are not copied.
+    """
+    prices = quotes.selectExpr("company_id", "share_price", "update_id", "'quoted' AS outcome")
+    layer = prices if layered else None
 
     def merged(stored: DataFrame) -> DataFrame:
         return (
@@ -49,8 +54,8 @@ def with_quoted_prices(register: Register, quotes: DataFrame) -> Outputs:
 
     return gathered(
         register,
-        lambda: rewritten(register, "share_prices", quotes.select("company_id"), merged),
-        lambda: recorded(register, QUOTE_LEDGER, quotes),
+        lambda: rewritten(register, "share_prices", quotes.select("company_id"), merged, layer),
+        lambda: recorded(register, QUOTE_LEDGER, quotes, layered),
     )
 
 
@@ -82,12 +87,17 @@ def price_feed_upsert(
     return prices.fillna({"outcome": "kept"})
 
 
-def with_lots_appended(register: Register, filings: DataFrame) -> Outputs:
-    """``portfolios`` and the ledger of filings after some distinct, valid ``filings``."""
+def with_lots_appended(register: Register, filings: DataFrame, layered: bool = False) -> Outputs:
+    """``portfolios`` and the ledger of filings after some distinct, valid ``filings``.
+
+    If ``layered``, the new lots are laid over the stored partitions, which are not copied.
+    """
     lot = lot_json(F.col("company_id"), F.col("shares")).alias("lot")
     filed = filings.groupBy("owner_id").agg(
         F.sort_array(F.collect_list(F.struct(*FILING_ORDER, lot)))["lot"].alias("filed")
     )
+    lots = filed.selectExpr("owner_id", "filed AS company_wise_shares", "size(filed) AS lots_added")
+    layer = lots if layered else None
 
     def appended(stored: DataFrame) -> DataFrame:
         return stored.join(filed, "owner_id", "full").selectExpr(
@@ -99,8 +109,8 @@ def with_lots_appended(register: Register, filings: DataFrame) -> Outputs:
 
     return gathered(
         register,
-        lambda: rewritten(register, "portfolios", filings.select("owner_id"), appended),
-        lambda: recorded(register, LEDGERS["lot_filings"], filings),
+        lambda: rewritten(register, "portfolios", filings.select("owner_id"), appended, layer),
+        lambda: recorded(register, LEDGERS["lot_filings"], filings, layered),
     )
 
 

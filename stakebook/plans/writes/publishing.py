@@ -8,7 +8,7 @@ from stakebook.errors import OutputConflictError
 from stakebook.operators.groups import union_all
 from stakebook.session import at_once
 from stakebook.sources import files
-from stakebook.sources.partitions import Partitions, Repartitioned
+from stakebook.sources.partitions import MOST_LAYERS, Partitions, Repartitioned
 from stakebook.sources.register import Register
 from stakebook.sources.schemas import COLUMNS, STORED_TABLES, key_of, schema_of
 from stakebook.sources.versions import Output, Version, publish
@@ -58,13 +58,20 @@ def partitioned(register: Register, table: str, rows: DataFrame) -> Outputs:
 
 
 def rewritten(
-    register: Register, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    register: Register,
+    table: str,
+    keys: DataFrame,
+    change: Callable[[DataFrame], DataFrame],
+    layer: DataFrame | None = None,
 ) -> Outputs:
     """A table after a ``change`` that concerns only rows with these ``keys``; nothing if none.
 
     ``change`` is given the stored rows of the partitions to which the keys belong, and no other
     partition is read or written. A table that is not partitioned yet, or has outgrown its
     partitions, is rewritten whole this once.
+
+    ``layer`` states the same change as rows to lay over the partitions. Then only these rows are
+    written, unless the partitions have their fill of layers.
     """
     if table in register.frames:
         return {table: change(register.table(table))}
@@ -74,11 +81,17 @@ def rewritten(
             return {}
         return partitioned(register, table, change(register.spread_table(table)))
     touched = stored.touched_by(keys)
-    rows = change(stored.only(touched).read(register.spark, schema_of(table)))
-    return {table: Repartitioned(rows, key_of(table), stored.without(touched))} if touched else {}
+    if not touched:
+        return {}
+    below = stored.only(touched)
+    if layer is not None and max(map(len, below.folders.values()), default=0) <= MOST_LAYERS:
+        number = 1 + max((home.layer for home in stored.homes), default=0)
+        return {table: Repartitioned(layer, key_of(table), stored, number)}
+    rows = change(below.read(register.spark, schema_of(table)))
+    return {table: Repartitioned(rows, key_of(table), stored.without(touched))}
 
 
-def recorded(register: Register, ledger: str, taken: DataFrame) -> Outputs:
+def recorded(register: Register, ledger: str, taken: DataFrame, layered: bool = False) -> Outputs:
     """A ledger with the feed rows that are now ``taken`` in, each replacing any with its key."""
     entries = taken.select(*COLUMNS[ledger]).distinct()
     if ledger not in register.locations:
@@ -88,7 +101,7 @@ def recorded(register: Register, ledger: str, taken: DataFrame) -> Outputs:
     def with_entries(earlier: DataFrame) -> DataFrame:
         return earlier.join(keys, key_of(ledger), "left_anti").union(entries)
 
-    return rewritten(register, ledger, keys, with_entries)
+    return rewritten(register, ledger, keys, with_entries, entries if layered else None)
 
 
 def annotated(version: Version, table: str, notes: str) -> DataFrame:

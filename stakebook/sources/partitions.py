@@ -2,9 +2,14 @@
 
 Such a table is a folder ``<table>.parts``. It holds a ``part=N`` folder of Parquet files for each
 partition that its version wrote, and a map that tells in which earlier folders the others lie.
+
+A write whose keys are spread over all partitions would copy the whole table. It can instead lay a
+*layer* over them, which holds only its own rows. Layers are merged in when the table is read: a
+row's lists are appended to those of its key, and its other values replace the earlier ones.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -19,17 +24,38 @@ PART_BYTES = 64 << 20
 FEWEST_PARTS = 8
 # This bounds the map, and the partition numbers that a write collects.
 MOST_PARTS = 1 << 16
+# This bounds what a reader has to merge. A write that finds so many folds them in.
+MOST_LAYERS = 32
 
 _MAP = "_parts.json"
 _TOLERATED_GROWTH = 4
 
 
 class Home(NamedTuple):
-    """A ``folder``, the ``parts`` in it that are still current, and about how large each is."""
+    """A ``folder``, the ``parts`` in it that are still current, and about how large each is.
+
+    They are whole partitions if ``layer`` is 0, and otherwise lie over those of lower layers.
+    """
 
     folder: str
     parts: list[int]
     part_bytes: int
+    layer: int = 0
+
+
+def _merged(whole: DataFrame, layers: DataFrame) -> DataFrame:
+    """The rows of ``whole``, keyed by their first column, as the ``layers`` leave them."""
+    (key, _), *others = whole.dtypes
+    laid, merged = [F.max("layer")], []
+    for name, kind in others:
+        if kind.startswith("array"):
+            value = f"flatten(sort_array(collect_list(struct(layer, {name}))).{name})"
+            merged.append(f"coalesce(concat({name}, _{name}), _{name}, {name}) AS {name}")
+        else:
+            value = f"max_by({name}, layer)"
+            merged.append(f"coalesce(_{name}, {name}) AS {name}")
+        laid.append(F.expr(f"{value} AS _{name}"))
+    return whole.join(layers.groupBy(key).agg(*laid), key, "full").selectExpr(key, *merged)
 
 
 @dataclass(frozen=True)
@@ -60,8 +86,17 @@ class Partitions:
         return Partitions.for_size(self.size).count >= _TOLERATED_GROWTH * self.count
 
     @property
-    def folders(self) -> dict[int, str]:
-        return {part: f"{home.folder}/part={part}" for home in self.homes for part in home.parts}
+    def folders(self) -> dict[int, tuple[str, ...]]:
+        """The folders that make up each partition."""
+        found = defaultdict(tuple)
+        for home in self.homes:
+            for part in home.parts:
+                found[part] += (f"{home.folder}/part={part}",)
+        return dict(found)
+
+    @property
+    def layers(self) -> list[Home]:
+        return [home for home in self.homes if home.layer]
 
     def part_of(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.count)).alias("part")
@@ -78,26 +113,38 @@ class Partitions:
         return self.without(self.folders.keys() - parts)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(*self.folders.values(), recursiveFileLookup=True)
+        def scan(homes: Sequence[Home], schema: str) -> DataFrame:
+            folders = (f"{home.folder}/part={part}" for home in homes for part in home.parts)
+            return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+        whole = scan([home for home in self.homes if not home.layer], schema)
+        return _merged(whole, scan(self.layers, f"{schema}, layer int")) if self.layers else whole
 
 
 @dataclass(frozen=True)
 class Repartitioned:
-    """A table made of the ``kept`` partitions, and of ``rows`` that fill the others anew."""
+    """A table made of the ``kept`` partitions, and of ``rows`` that fill the others anew.
+
+    With a ``layer`` above 0, the rows lie over the kept partitions instead.
+    """
 
     rows: DataFrame
     key: str
     kept: Partitions
+    layer: int = 0
 
     suffix = SUFFIX
 
     def write_to(self, folder: str) -> None:
         spark = self.rows.sparkSession
         dealt = self.rows.select("*", self.kept.part_of(self.key)).hint("rebalance", "part")
+        if self.layer:
+            dealt = dealt.withColumn("layer", F.lit(self.layer))
         dealt.sortWithinPartitions("part", self.key).write.partitionBy("part").parquet(folder)
         names = files.names_in(spark, folder, "part=*")
         parts = sorted(int(name.removeprefix("part=")) for name in names)
-        written = {"parts": parts, "part_bytes": files.size_of(spark, folder) // max(len(parts), 1)}
+        part_bytes = files.size_of(spark, folder) // max(len(parts), 1)
+        written = {"parts": parts, "part_bytes": part_bytes, "layer": self.layer}
         inherited = [home._asdict() for home in self.kept.homes]
         record = {"count": self.kept.count, "written": written, "inherited": inherited}
         files.write_json(spark, f"{folder}/{_MAP}", record)

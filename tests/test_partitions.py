@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from stakebook import OutputConflictError, Register
-from stakebook.plans.writes import daily
+from stakebook.plans.writes import daily, publishing
 from stakebook.plans.writes.batches import validated_update, validated_update_prices, write_batch
 from stakebook.plans.writes.changes import table_changes
 from stakebook.plans.writes.daily import register_history, register_on
@@ -151,3 +151,30 @@ def test_a_stopped_history_goes_on_and_books_late_rows_once(spark, tmp_path, mon
     assert files_below(output / "version-00000001") == committed
     with pytest.raises(OutputConflictError):
         register_history(spark, grown, output)
+
+
+def test_a_day_writes_only_its_own_rows_until_the_layers_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publishing, "MOST_LAYERS", 2)
+    days = range(1, 5)
+    source = write_register(
+        tmp_path / "in",
+        **STORED,
+        price_updates=[(day, "c0", 9.0 - day, at(day)) for day in days],
+        lot_filings=[(day, "p", "c1", 9 - day, at(day)) for day in days],
+    )
+    output = tmp_path / "out"
+    history = register_history(spark, source, output).where("row_key = 'p'")
+    lengths = history.select("first_version", "element_count")
+    assert_same_rows(lengths, [(day, 2 + day) for day in (0, *days)])
+
+    for day in days:
+        for table in ("share_prices", "portfolios"):
+            written = spark.read.parquet(f"{output}/version-{day:08d}/{table}.parts").count()
+            assert written > 1 if day == 3 else written == 1
+        state = Register.read(spark, output, number=day)
+        assert_same_rows(state.prices, [("c0", 9.0 - day), *STORED["share_prices"][1:]])
+        filed = [("p", 2 + each, "c1", 9 - each) for each in days[:day]]
+        assert_same_rows(state.lots, [("p", 1, "c0", 1), *filed])
+    assert_same_rows(state.ledger("lot_filings"), [(day,) for day in days])
+    changes = table_changes(Register.read(spark, output, number=3), state, "portfolios")
+    assert rows_of(changes) == [("portfolios", "p", "changed", "company_wise_shares")]
