@@ -59,6 +59,15 @@ def wide_sum(column: str) -> Column:
     return F.sum(F.col(column).cast(_WIDE)).alias(column)
 
 
+def unit_sum(column: str) -> Column:
+    """Like ``wide_sum``, but quicker, for groups of up to two billion bigints.
+
+    The upper and lower halves are added apart, so that only the total becomes a decimal.
+    """
+    upper, lower = f"sum(shiftright({column}, 32))", f"sum({column} & {(1 << 32) - 1})"
+    return F.expr(f"CAST({upper} AS decimal(19, 0)) * {1 << 32} + {lower} AS {column}")
+
+
 def share_of_issue(shares: str, issued: str = "num_shares") -> Column:
     """The unrounded fraction that any number of ``shares`` make; null without a positive issue."""
     return F.expr(f"if({issued} > 0, double({shares}) / {issued}, NULL)")

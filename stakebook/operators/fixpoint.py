@@ -7,6 +7,7 @@ These loops can. Every step is checkpointed, and only its row count leaves the c
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stakebook.operators.groups import (
     shuffle_partitions,
     union_all,
 )
+from stakebook.operators.sieves import Sieve
 from stakebook.operators.tiles import SMALL_JOIN_ROWS, tiled_join
 from stakebook.sources.scratch import checkpoint_counted, stage
 
@@ -46,11 +48,16 @@ class Links:
         rows = self.rows.union(other.rows)
         return Links(rows, self.count + other.count, self.widest + other.widest)
 
+    @cached_property
+    def _starts(self) -> Sieve:
+        return Sieve.of(self.rows.select("via_id").distinct())
+
     def follow(self, frontier: DataFrame, head: str, size: float = math.inf) -> DataFrame:
         """Join the ``size`` rows of a frontier to the links that start at their ``head``.
 
         Many rows may arrive at an id with many links. Unless the output is sure to be small, the
-        rows are therefore dealt out evenly to copies of a few links, or the join is tiled.
+        rows are therefore dealt out evenly to copies of a few links, or the join is tiled. Before
+        that, the larger side loses most of the rows that have no partner.
         """
         arriving = frontier.withColumnRenamed(head, "via_id")
         at_most = size * self.widest if self.count else 0
@@ -60,7 +67,10 @@ class Links:
             return dealt.join(F.broadcast(self.rows), "via_id")
         if at_most <= SMALL_JOIN_ROWS:
             return broadcast_if_few(arriving, size).join(self.rows, "via_id")
-        return tiled_join(arriving, self.rows, ["via_id"])
+        if size >= self.count:
+            return tiled_join(self._starts.sift(arriving, "via_id"), self.rows, ["via_id"])
+        heads = Sieve.of(arriving.select("via_id"), size)
+        return tiled_join(arriving, heads.sift(self.rows, "via_id"), ["via_id"])
 
 
 def _advance(frontier: DataFrame, size: int, step: Step) -> tuple[DataFrame, int]:
@@ -86,6 +96,7 @@ def fixpoint(
     known: DataFrame | None = None,
     max_depth: int | None = None,
     seed_size: int | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The smallest set that holds ``seed`` and everything ``step`` derives from its rows.
 
@@ -95,7 +106,8 @@ def fixpoint(
 
     ``known`` is a set whose consequences are already in it or in the seed. It is returned too, at
     depth -1. A new row beyond ``max_depth`` raises ``NotSettledError``. A seed that comes with its
-    ``seed_size`` is taken to be checkpointed already.
+    ``seed_size`` is taken to be checkpointed already. Rows that agree on the key columns
+    ``together`` are returned in one partition, so that grouping by those needs no further shuffle.
 
     A step's rows are reduced to one per key before they are stored. While each step yields fewer
     than the last, the loop is bound to end. As soon as that fails, they are also compared with all
@@ -122,12 +134,15 @@ def fixpoint(
         too_deep = max_depth is not None and depth > max_depth
         if size and (too_deep or size >= size_before):
             origins = broadcast_if_few(frontier.select(origin).distinct(), size)
+            if size > BROADCAST_ROWS:
+                history = Sieve.of(frontier.select(origin), size).sift(history, origin)
             first_seen = _least(lookup(history, origins, origin, "left_semi"), key, order)
             history, size = checkpoint_counted(first_seen, where=f"depth = {depth}")
             frontier = history.where(f"depth = {depth}").drop("depth")
         if size and too_deep:
             raise NotSettledError(f"new rows still appear after {max_depth} steps")
         found = found.union(at(depth, frontier))
+    found = found.repartition(*together) if together else found
     return _least(found, key, order).select(*seed.columns, "depth")
 
 

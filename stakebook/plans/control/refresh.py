@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.functions.fractions import as_percentage, percent_units, wide_sum
+from stakebook.functions.fractions import as_percentage, percent_units, unit_sum, wide_sum
 from stakebook.operators.fixpoint import Links
 from stakebook.operators.groups import flag_members, lookup, union_all
+from stakebook.operators.sieves import Sieve
 from stakebook.plans.control.stakes import (
     CONTROL_PERCENT,
     MAX_HOPS,
@@ -47,13 +48,13 @@ class _Lots:
         issued = issued_lots(register, lots)
         hashes = F.xxhash64(*issued.columns).cast("decimal(20, 0)")
         self.issued, measured = stage_measured(issued, total=F.sum(hashes).cast("string"))
-        self._company_ids = register.company_ids("owner_id")
+        self.register = register
         self.fingerprint = int(measured["total"] or 0)
         self.direct = direct_stakes(self.issued)
 
     @cached_property
     def onward(self) -> Links:
-        return onward_lots(lookup(self.issued, self._company_ids, "owner_id", "left_semi"))
+        return onward_lots(Sieve.of(self.register.company_ids()).matching(self.issued, "owner_id"))
 
 
 def _stored_stakes(spark: SparkSession, folder: str, stored: _Lots) -> DataFrame:
@@ -68,8 +69,14 @@ def _stored_stakes(spark: SparkSession, folder: str, stored: _Lots) -> DataFrame
 
 
 def _flag_new(stakes: DataFrame, before: DataFrame) -> DataFrame:
-    flagged = flag_members(stakes, before.select(_STAKE), "was_there")
-    return flagged.selectExpr(*stakes.columns, "NOT was_there AS is_new")
+    """Add ``is_new`` to stakes that have just been closed, in the partitions where they lie."""
+    earlier = before.select(_STAKE).repartition("owner_id", "company_id")
+    return (
+        union_all([stakes, earlier])
+        .groupBy(_STAKE)
+        .agg(F.min("depth").alias("depth"), F.expr("bool_and(depth IS NOT NULL) AS is_new"))
+        .where("depth IS NOT NULL")
+    )
 
 
 def _refreshed(before: DataFrame, stored: _Lots, filed: _Lots) -> DataFrame:
@@ -136,22 +143,61 @@ def _in_one_only(first: DataFrame, second: DataFrame) -> DataFrame:
     return counted.where("sides != 3").drop("sides")
 
 
+def _owners(earlier: Register, later: Register) -> DataFrame:
+    """Stage the ``owner_id`` of either state's portfolios, and whether the portfolio ``differs``."""
+    digests = union_all(
+        state.table("portfolios").selectExpr(
+            "owner_id", "xxhash64(company_wise_shares) AS digest", f"{side} AS side"
+        )
+        for side, state in enumerate((earlier, later))
+    )
+    differs = "min(digest) != max(digest) OR min(side) = max(side) AS differs"
+    return stage(digests.groupBy("owner_id").agg(F.expr(differs)))
+
+
+def _with_other_lots(earlier: _Lots, later: _Lots, owners: DataFrame) -> DataFrame:
+    """The ``owner_id`` of those whose lots differ, which takes another portfolio or issue."""
+    issues = _in_one_only(earlier.register.issuers, later.register.issuers)
+    traded, reissued = at_once(
+        owners.sparkSession,
+        lambda: Sieve.of(owners.where("differs").select("owner_id")),
+        lambda: Sieve.of(issues.select("company_id")),
+    )
+
+    def suspect(lots: _Lots) -> DataFrame:
+        flagged = traded.flag(lots.issued, "traded", "owner_id")
+        flagged = reissued.flag(flagged, "reissued", "company_id")
+        return flagged.where("traded OR reissued").select(lots.issued.columns)
+
+    return _in_one_only(suspect(earlier), suspect(later)).select("owner_id").distinct()
+
+
 def _rederived(stakes: DataFrame, earlier: _Lots, later: _Lots) -> dict[str, DataFrame]:
     """The later ``stakes``, and the owners that were ``redone`` to find them.
 
     Those are the owners whose own lots differ, or who had a stake in one whose lots do. Every
     chain of anybody else passes through unchanged lots alone, and so is as it was.
     """
-    changed = stage(_in_one_only(earlier.issued, later.issued).select("owner_id").distinct())
-    above = lookup(stakes, changed.toDF("company_id"), "company_id", "left_semi")
-    redone = stage(changed.union(above.select("owner_id")).distinct())
+    owners = _owners(earlier.register, later.register)
+    changed = Sieve.of(_with_other_lots(earlier, later, owners))
+    above = changed.matching(stakes, "company_id")
+    redone = Sieve.of(changed.keys.union(above.select("owner_id")).distinct())
+    spared = Sieve.of(lookup(owners.select("owner_id"), redone.keys, "owner_id", "left_anti"))
+
+    lots = redone.rather_than(spared, later.issued.where("owner_id IS NOT NULL"), "owner_id")
+    fresh = close_stakes(direct_stakes(lots), hop_through(later.onward))
+    fresh = _flag_new(fresh, redone.sift(stakes, "owner_id"))
+    kept = spared.rather_than(redone, stakes, "owner_id").withColumn("is_new", F.lit(False))
+    return {"stakes": kept.unionByName(fresh), "redone": redone.keys}
 
-    def of_redone(rows: DataFrame) -> DataFrame:
-        return lookup(rows, redone, "owner_id", "left_semi")
 
-    fresh = close_stakes(direct_stakes(of_redone(later.issued)), hop_through(later.onward))
-    kept = lookup(stakes, redone, "owner_id", "left_anti").withColumn("is_new", F.lit(False))
-    return {"stakes": kept.unionByName(_flag_new(fresh, of_redone(stakes))), "redone": redone}
+def _large_totals(units: DataFrame, limit: int) -> DataFrame:
+    """The sums ``before`` and ``after`` of each pair for which either exceeds ``limit``."""
+    return (
+        units.groupBy(F.col("owner_id").alias("person_id"), "company_id")
+        .agg(unit_sum("before"), unit_sum("after"))
+        .where(f"greatest(before, after) > {limit}")
+    )
 
 
 def control_changes(
@@ -179,21 +225,25 @@ def control_changes(
     change = f"stakes {later.fingerprint} from {earlier.fingerprint}, by owner"
     version = publish(spark, folder, change, lambda: _rederived(stakes, earlier, later))
 
-    persons = register.person_ids("owner_id"), successor.person_ids("owner_id")
-    concerned = version.read("redone", "owner_id string").union(_in_one_only(*persons))
-    states = zip(("before", "after"), (stakes, version.read("stakes", STAKES_SCHEMA)), persons)
-    units = union_all(
-        lookup(held, ids.intersect(concerned), "owner_id", "left_semi").selectExpr(
-            "owner_id AS person_id", "company_id", f"units AS {name}"
-        )
-        for name, held, ids in states
+    persons = {"before": register.person_ids(), "after": successor.person_ids()}
+    redone = version.read("redone", "owner_id string")
+    # Anybody else who gets through has the same sums in both states, and drops out below.
+    concerned = Sieve.of(redone.union(_in_one_only(*persons.values())))
+    # Units are positive, so their sign can tell the state while they are shuffled.
+    signed = stakes.selectExpr("owner_id", "company_id", "-units AS units")
+    signed = signed.union(version.read("stakes", STAKES_SCHEMA).select(_STAKE))
+    units = (
+        concerned.sift(signed, "owner_id")
+        .repartition("owner_id", "company_id")
+        .selectExpr("*", "greatest(-units, 0) AS before", "greatest(units, 0) AS after")
     )
     limit = percent_units(threshold)
+    totals = _large_totals(units, limit)
+    for state, ids in persons.items():
+        totals = flag_members(totals, ids.distinct(), "is_person")
+        totals = totals.withColumn(state, F.expr(f"if(is_person, {state}, 0)")).drop("is_person")
     return (
-        units.fillna(0)
-        .groupBy("person_id", "company_id")
-        .agg(wide_sum("before"), wide_sum("after"))
-        .where(f"greatest(before, after) > {limit} AND before != after")
+        totals.where(f"greatest(before, after) > {limit} AND before != after")
         .select(
             "person_id",
             "company_id",

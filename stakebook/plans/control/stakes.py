@@ -99,7 +99,13 @@ def close_stakes(
     """
     with _overflow_reported():
         return fixpoint(
-            stakes, hop, origin="owner_id", known=known, max_depth=max_hops, seed_size=seed_size
+            stakes,
+            hop,
+            origin="owner_id",
+            known=known,
+            max_depth=max_hops,
+            seed_size=seed_size,
+            together=["owner_id", "company_id"],
         )
 
 

@@ -4,10 +4,13 @@ import json
 import math
 import os
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -54,7 +57,7 @@ def run_selected(request: pytest.FixtureRequest, job: Callable) -> Iterator[dict
     selected = [
         (item.callspec.params["name"], item.callspec.params["data"])
         for item in request.session.items
-        if request.fixturename in item.fixturenames
+        if item.module is request.module and request.fixturename in item.fixturenames
     ]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(job, *case) for case in selected}
@@ -143,6 +146,23 @@ def newest(spark: SparkSession, folder: Path, table: str) -> DataFrame:
     return spark.read.parquet(next(versions_in(spark, str(folder))).locations[table])
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the jobs of a block have ``shuffled``, once it has ended."""
+    context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            moved["shuffled"] += engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
