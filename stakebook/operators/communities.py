@@ -4,25 +4,56 @@ The method is that of Barber and Clark, "Detecting network communities by propag
 under constraints" (2009). Its cost is linear in the edges: no two nodes of a side are ever paired.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakebook.operators.groups import lookup
+from stakebook.operators.groups import lookup, shuffle_partitions
 from stakebook.sources.scratch import free, stage_measured
 
+# A node with more edges than this is dealt out to several tasks, in chunks.
+CHUNK_EDGES = 100_000
+_TASK_EDGES = 1_000_000
+
+
+def _tasks(edges: DataFrame, edge_count: int) -> int:
+    return max(shuffle_partitions(edges), edge_count // _TASK_EDGES)
+
+
+def _chunk(side: str, by: str) -> str:
+    return f"pmod(xxhash64({by}), {side}_degree div {CHUNK_EDGES} + 1) AS chunk"
+
+
+@contextmanager
+def _kept_by(edges: DataFrame, edge_count: int, side: str, other: str) -> Iterator[DataFrame]:
+    """The edges, partitioned once by their node of ``side`` so that its labels can come to them."""
+    rows = edges.selectExpr(side, _chunk(side, other), other, f"{other}_degree")
+    rows = rows.repartition(_tasks(edges, edge_count), side, "chunk")
+    kept = rows.sortWithinPartitions(side, "chunk").persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
 
 def _best(choices: DataFrame, side: str, appeal: str) -> tuple[DataFrame, float]:
     """Stage each node's most appealing community, and total those appeals.
 
-    A tiny hashed term breaks ties repeatably.
+    A tiny hashed term breaks ties repeatably. Choices that come in chunks are first narrowed down
+    to one in each.
     """
-    chosen, measured = stage_measured(
-        choices.groupBy(side, F.col(f"{side}_degree").alias("degree")).agg(
-            F.expr(f"max_by(community, {appeal} + xxhash64(community) * 1e-26) AS community"),
-            F.expr(f"max({appeal}) AS appeal"),
-        ),
-        total=F.sum("appeal"),
-    )
+    node = [side, F.col(f"{side}_degree").alias("degree")]
+    best = [F.expr("max_by(community, merit) AS community"), F.max("appeal").alias("appeal")]
+    choices = choices.withColumn("appeal", F.expr(appeal))
+    choices = choices.withColumn("merit", F.expr("appeal + xxhash64(community) * 1e-26"))
+    if "chunk" in choices.columns:
+        chunks = choices.groupBy(side, f"{side}_degree", "chunk")
+        choices = chunks.agg(*best, F.max("merit").alias("merit"))
+    chosen, measured = stage_measured(choices.groupBy(*node).agg(*best), total=F.sum("appeal"))
     return chosen, measured["total"] or 0
 
 
@@ -32,16 +63,24 @@ def _adopt(
     """Let each node of ``side`` join the community it has most edges to, beyond chance.
 
     Also returns the number of such edges beyond chance, which is the modularity times all edges.
+    The ``edges`` are those kept by the other side, which has the ``labels``.
     """
+    other = labels.columns[0]
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offers = lookup(labels.drop("degree", "appeal"), volumes, "community")
-    appeal = f"count - {side}_degree * (volume / {edge_count}D)"
-    votes = edges.join(offers, labels.columns[0])
+    chunks = f"explode(sequence(0L, degree div {CHUNK_EDGES})) AS chunk"
+    offers = (
+        lookup(labels.drop("appeal"), volumes, "community")
+        .selectExpr(other, "community", "volume", chunks)
+        .repartition(_tasks(edges, edge_count), other, "chunk")
+    )
+    votes = edges.join(offers.hint("merge"), [other, "chunk"]).drop(other, "chunk")
+    # One shuffle serves both groupings. An item may be on most edges, so its votes are cut up.
     if side == "member":
-        # One shuffle serves both groupings. Items need two, as one item may be on most edges.
         votes = votes.repartition("member")
-    choices = votes.groupBy(side, f"{side}_degree", "community", "volume").count()
-    found = _best(choices, side, appeal)
+    else:
+        votes = votes.selectExpr("*", _chunk("item", "community")).repartition("item", "chunk")
+    appeal = f"count - {side}_degree * (volume / {edge_count}D)"
+    found = _best(votes.groupBy(votes.columns).count(), side, appeal)
     free(labels)
     return found
 
@@ -53,14 +92,19 @@ def member_communities(edges: DataFrame, edge_count: int, tolerance: float = 0.0
     raises it by no more than ``tolerance``.
 
     ``edges`` has the ``edge_count`` distinct ``member, item`` pairs with ``member_degree`` and
-    ``item_degree``, and is read twice per pass. The edges of any one member must fit a task.
+    ``item_degree``. They are shuffled once for each side; a pass moves only labels and votes. The
+    edges of any one member must fit a task.
     """
     # Every item starts as a community of its own, so a member first joins its rarest item's.
     members, _ = _best(edges.withColumnRenamed("item", "community"), "member", "-item_degree")
     before = 0.0
-    while True:
-        items, _ = _adopt(edges, edge_count, members, "item")
-        members, reached = _adopt(edges, edge_count, items, "member")
-        if reached - before <= tolerance * edge_count:
-            return members.drop("appeal")
-        before = reached
+    with (
+        _kept_by(edges, edge_count, "member", "item") as by_member,
+        _kept_by(edges, edge_count, "item", "member") as by_item,
+    ):
+        while True:
+            items, _ = _adopt(by_member, edge_count, members, "item")
+            members, reached = _adopt(by_item, edge_count, items, "member")
+            if reached - before <= tolerance * edge_count:
+                return members.drop("appeal")
+            before = reached

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stakebook.operators import communities
 from stakebook.operators.communities import member_communities
 from stakebook.operators.division import covering_pairs
 from stakebook.operators.fixpoint import Links, fixpoint
@@ -21,7 +22,7 @@ from stakebook.operators.similarity import similar_sets
 from stakebook.operators.tiles import tiled_join
 from stakebook.sources import files
 from stakebook.sources.scratch import free, stage, stage_result
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, traffic
 
 
 @pytest.fixture
@@ -272,3 +273,25 @@ def test_scratch_tables_are_freed_and_a_result_outlives_them(spark):
     assert paths and not files.exists(spark, paths[0]) and rows_of(result) == [(0,), (2,), (4,)]
     free(result)
     assert not files.exists(spark, result.inputFiles()[0])
+
+
+def test_a_pass_of_labels_shuffles_only_its_votes(spark, frame, chance, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges = {(m, 50 * (m % 3) + item) for m in range(90) for item in chance.sample(range(50), 40)}
+    degrees = Counter(item for _, item in edges)
+    rows = [(member, 40, item, degrees[item]) for member, item in edges]
+    table = frame(rows, "member int, member_degree int, item int, item_degree int")
+    shuffled, adopt = [], communities._adopt
+
+    def measured(*arguments):
+        with traffic(spark) as moved:
+            found = adopt(*arguments)
+        shuffled.append(moved["shuffled"])
+        return found
+
+    monkeypatch.setattr(communities, "_adopt", measured)
+    found = rows_of(member_communities(table, len(edges)))
+    assert 0 < max(shuffled) < 1.5 * len(edges)
+
+    monkeypatch.setattr(communities, "CHUNK_EDGES", 7)
+    assert_same_rows(member_communities(table, len(edges)), found)
