@@ -15,20 +15,57 @@ from stakebook.functions.names import name_key
 from stakebook.operators.graphs import connected_components
 from stakebook.operators.groups import lookup, union_all, with_group_totals
 from stakebook.operators.ordered import Sliced
+from stakebook.operators.sieves import Sieve
 from stakebook.operators.tiles import tiled_join
 from stakebook.plans.entities.hierarchy import named_entities
 from stakebook.sources.register import Register, Source, open_register
-from stakebook.sources.scratch import stage, stage_measured
+from stakebook.sources.scratch import stage, stage_counted, stage_measured
 
 _ENTITY = ["entity_kind", "entity_id"]
 _NAME = ["entity_kind", "name_key"]
 _TRACE = ["entity_kind", "trace"]
+# Short hashes are cheaper to shuffle. The pairs that they make by chance are checked like any other.
+_HASH_BITS = 48
 
 
-def _shortenings(text: str) -> str:
+def _shortenings(text: str, digest: str = "xxhash64({})") -> str:
     """SQL for the hashes of a text, and of each text that is left when it loses one letter."""
     left = f"substring({text}, 1, at) || substring({text}, at + 2)"
-    return f"transform(sequence(0, length({text})), at -> xxhash64({left}))"
+    return f"transform(sequence(0, length({text})), at -> {digest.format(left)})"
+
+
+def _variants(key: str) -> Column:
+    """The shortenings of a whole name, and those of each word beside the other words."""
+    words = f"split({key}, ' ')"
+    other_words = f"slice({words}, 1, place), slice({words}, place + 2, size({words}))"
+    by_word = f"""flatten(zip_with(
+        {words},
+        transform({words}, (word, place) -> xxhash64({other_words})),
+        (word, others) -> {_shortenings("word", "xxhash64(others, {})")}))"""
+    return F.expr(f"concat({_shortenings(key)}, {by_word})")
+
+
+def _near_names(names: DataFrame) -> DataFrame:
+    """``entity_kind, name_key, other_key`` for the pairs of names that share a variant.
+
+    Such names have the same words, in some order, once each loses a letter. Most shortenings
+    belong to one name only. So their bare hashes are counted first, and a name is shuffled only
+    with those that come twice.
+    """
+    digest = f"xxhash64(entity_kind, sort_array(split({{}}, ' '))) & {(1 << _HASH_BITS) - 1}"
+    hashes = f"explode(array_distinct({_shortenings('name_key', digest)})) AS shortened"
+    shortenings = names.selectExpr(*_NAME, hashes)
+    counted = shortenings.select("shortened").repartition("shortened").groupBy("shortened").count()
+    shared = Sieve.of(counted.where("count > 1").select("shortened"))
+    shortenings = stage(shared.sift(shortenings, "shortened"))
+    others = shortenings.withColumnRenamed("name_key", "other_key").hint("merge")
+    pairs = stage(
+        shortenings.join(others, ["entity_kind", "shortened"])
+        .where("name_key < other_key")
+        .select(*_NAME, "other_key")
+        .distinct()
+    )
+    return pairs.where(F.arrays_overlap(_variants("name_key"), _variants("other_key")))
 
 
 def _is_slip(one: str, other: str) -> Column:
@@ -37,41 +74,29 @@ def _is_slip(one: str, other: str) -> Column:
 
 
 def _alike_names(names: DataFrame, min_length: int) -> DataFrame:
-    """``entity_kind, name_key, other_key`` for each name with itself and with those like it.
+    """``entity_kind, name_key, other_key`` for each name with the others that are like it.
 
     Names that differ by one letter added, changed or moved are equal once each loses a letter. A
     slip can also move its word to another place in the sorted key, so each word is shortened on its
     own too, beside the other words. Another digit is no slip: it tells "Fund 2" from "Fund 3".
     """
-    other_words = "slice(words, 1, place), slice(words, place + 2, size(words))"
-    by_word = f"""flatten(transform(words, (word, place) -> transform(
-        {_shortenings("word")}, shortened -> xxhash64({other_words}, shortened))))"""
-    variants = (
-        names.where(F.length("name_key") >= min_length)
-        .withColumn("words", F.split("name_key", " "))
-        .selectExpr(*_NAME, f"explode(array_union({_shortenings('name_key')}, {by_word})) AS hash")
-        .selectExpr(*_NAME, "xxhash64(entity_kind, hash) AS shortened")
-    )
-    # Spark would judge by the size of the names, and broadcast all their variants.
-    others = variants.selectExpr("shortened", "name_key AS other_key").hint("merge")
-    near = stage(
-        variants.join(others, "shortened")
-        .where("name_key < other_key")
-        .select(*_NAME, "other_key")
-        .distinct()
-    )
-
+    near = _near_names(names.where(F.length("name_key") >= min_length))
     keys = "name_key", "other_key"
     own_words = "array_join(array_except(split({}, ' '), split({}, ' ')), ' ')"
     one_slip = _is_slip(*keys) | _is_slip(own_words.format(*keys), own_words.format(*keys[::-1]))
     digits, other_digits = (F.regexp_replace(key, "[^0-9]", "") for key in keys)
-    slips = near.where(one_slip & (digits == other_digits))
+    slips = stage(near.where(one_slip & (digits == other_digits)))
     mirrored = slips.select("entity_kind", "other_key", "name_key")
-    return stage(slips.union(mirrored).union(names.select(*_NAME, "name_key")))
+    return stage(slips.union(mirrored))
+
 
+def _weighted_traces(
+    register: Register, entities: DataFrame, population: dict, contested: DataFrame
+) -> DataFrame:
+    """The ``contested`` entities with each trace that they share with any of the ``entities``.
 
-def _weighted_traces(register: Register, entities: DataFrame, population: dict) -> DataFrame:
-    """Each entity's shared traces; ``weight`` is minus the log of the odds that another has it."""
+    Its ``weight`` is minus the log of the odds that another has it.
+    """
     seats, lots = register.directorships, register.long_lots
     either_kind = "explode(array('person', 'company'))"
     found = union_all(
@@ -86,7 +111,9 @@ def _weighted_traces(register: Register, entities: DataFrame, population: dict)
     of_kind = f"if(entity_kind = 'person', {population['person']}D, {population['company']}D)"
     weights = traces.groupBy(*_TRACE).count().where("count > 1")
     weights = weights.selectExpr(*_TRACE, f"ln({of_kind} / (count - 1)) AS weight")
-    return lookup(traces, weights, _TRACE)
+    contested, count = stage_counted(contested)
+    wanted = Sieve.of(contested.select(_ENTITY), count).sift(traces, *_ENTITY)
+    return lookup(lookup(wanted, weights, _TRACE), contested, _ENTITY)
 
 
 def _matching_pairs(traces: DataFrame, alike: DataFrame) -> DataFrame:
@@ -140,7 +167,11 @@ def entity_resolution(
         company=F.expr("count_if(entity_kind = 'company')"),
     )
     names = stage(entities.groupBy(*_NAME).agg(F.count("*").alias("bearers")))
-    alike = _alike_names(names, min_slip_length)
+    slips = _alike_names(names, min_slip_length)
+    # A name with one bearer and none like it has no part in what follows.
+    names = Sieve.of(slips.select(_NAME)).flag(names, "has_like", *_NAME)
+    names = stage(names.where("bearers > 1 OR has_like").drop("has_like"))
+    alike = slips.union(names.select(*_NAME, "name_key"))
     demands = (
         alike.join(names.withColumnRenamed("name_key", "other_key"), ["entity_kind", "other_key"])
         .groupBy(*_NAME)
@@ -149,7 +180,7 @@ def entity_resolution(
         .selectExpr(*_NAME, f"ln(rivals / {max_chance}D) AS needed")
     )
     contested = lookup(entities.drop("entity_name"), demands, _NAME)
-    traces = stage(lookup(_weighted_traces(register, entities, population), contested, _ENTITY))
+    traces = stage(_weighted_traces(register, entities, population, contested))
 
     # Rows with the very same name and traces are tied to the first of them, which stands for all.
     profiles = traces.groupBy(*_ENTITY, "name_key", "needed").agg(
@@ -166,7 +197,8 @@ def entity_resolution(
     merged = connected_components(ties).selectExpr(
         "node.*", "component.entity_id AS first_id", "size"
     )
-    return lookup(entities, names, _NAME).join(merged, _ENTITY, "left").selectExpr(
+    named = lookup(entities.where("name_key IS NOT NULL"), names, _NAME, "left")
+    return named.join(merged, _ENTITY, "left").selectExpr(
         *_ENTITY,
         "entity_name",
         "coalesce(first_id, entity_id) AS resolved_id",
