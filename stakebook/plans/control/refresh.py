@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakebook.errors import NotSettledError
-from stakebook.functions.fractions import as_percentage, percent_units, unit_sum, wide_sum
+from stakebook.functions.fractions import as_percentage, percent_units, unit_sum
 from stakebook.operators.fixpoint import Links
 from stakebook.operators.groups import flag_members, lookup, union_all
 from stakebook.operators.sieves import Sieve
@@ -119,13 +119,14 @@ def control_refresh(
     version = publish(spark, folder, change, lambda: {"stakes": _refreshed(before, stored, filed)})
 
     limit = percent_units(threshold)
-    return (
+    units = (
         version.read("stakes", STAKES_SCHEMA)
+        .repartition("owner_id", "company_id")
         .selectExpr("*", "if(is_new, 0, units) AS before", "units AS after")
-        .groupBy(F.col("owner_id").alias("person_id"), "company_id")
-        .agg(wide_sum("before"), wide_sum("after"))
-        .where(f"after > {limit} AND after != before")
-        .join(register.person_ids(), "person_id", "left_semi")
+    )
+    return (
+        lookup(_large_totals(units, limit), register.person_ids(), "person_id", "left_semi")
+        .where("after != before")
         .select(
             "person_id",
             "company_id",
