@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stakebook.functions.fractions import wide_sum
 from stakebook.functions.lots import lot_json, parse_lot
 from stakebook.operators.groups import lookup
+from stakebook.operators.sieves import Sieve
 from stakebook.sources import files, partitions
 from stakebook.sources.buckets import read_bucketed
 from stakebook.sources.partitions import Partitions
@@ -292,10 +293,15 @@ class Register:
         """``owner_id, element_no, company_id, shares`` for every readable element."""
         return self.lots_of(None)
 
-    def lots_of(self, owner_ids: DataFrame | None) -> DataFrame:
-        """The lots of some owners, chosen before any JSON is parsed; of all owners for None."""
+    def lots_of(self, owner_ids: DataFrame | Sieve | None) -> DataFrame:
+        """The lots of some owners, chosen before any JSON is parsed; of all owners for None.
+
+        Where they are a small part of all owners, a sieve of them spares the others a shuffle.
+        """
 
         def chosen(rows: DataFrame) -> DataFrame:
+            if isinstance(owner_ids, Sieve):
+                return owner_ids.matching(rows, "owner_id")
             return rows if owner_ids is None else rows.join(owner_ids, "owner_id", "left_semi")
 
         if self.staged_lots is not None:
@@ -320,12 +326,16 @@ class Register:
         """The lots whose owner sits on a board."""
         return self.lots_of(self.seats.selectExpr("person_id AS owner_id").distinct())
 
-    @cached_property
+    @property
     def lots_for_seats(self) -> DataFrame:
-        """At least the directors' lots, in the form that is cheapest to join to their seats.
+        """At least the directors' lots in their own companies, as is cheapest to join to seats.
 
         A loaded register has all lots in buckets of company and owner, which need no shuffle.
+        Staged lots are sifted, since few of them match a seat.
         """
+        if self.staged_lots is not None:
+            seats = Sieve.of(self.seats.select("company_id", "person_id"), self.seats.count())
+            return seats.sift(self.staged_lots, "company_id", "owner_id")
         loaded = "typed_lots" in self.locations and self._kept_as("portfolios") != "portfolios"
         return self.table("typed_lots") if loaded else self.directors_lots
 
