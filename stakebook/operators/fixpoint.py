@@ -52,6 +52,11 @@ class Links:
     def _starts(self) -> Sieve:
         return Sieve.of(self.rows.select("via_id").distinct())
 
+    def _output_of(self, arriving: DataFrame) -> int:
+        """How many rows a small frontier makes, counted without shuffling the links."""
+        heads = F.broadcast(arriving.coalesce(1).groupBy("via_id").count())
+        return self.rows.select("via_id").join(heads, "via_id").agg(F.sum("count")).first()[0] or 0
+
     def follow(self, frontier: DataFrame, head: str, size: float = math.inf) -> DataFrame:
         """Join the ``size`` rows of a frontier to the links that start at their ``head``.
 
@@ -65,12 +70,16 @@ class Links:
             tasks = math.ceil(min(at_most / SMALL_JOIN_ROWS, shuffle_partitions(frontier)))
             dealt = arriving.repartition(tasks) if tasks > 1 else arriving
             return dealt.join(F.broadcast(self.rows), "via_id")
+        if at_most > SMALL_JOIN_ROWS and size <= BROADCAST_ROWS:
+            at_most = self._output_of(arriving)
         if at_most <= SMALL_JOIN_ROWS:
             return broadcast_if_few(arriving, size).join(self.rows, "via_id")
+        onward = self.rows
         if size >= self.count:
-            return tiled_join(self._starts.sift(arriving, "via_id"), self.rows, ["via_id"])
-        heads = Sieve.of(arriving.select("via_id"), size)
-        return tiled_join(arriving, heads.sift(self.rows, "via_id"), ["via_id"])
+            arriving = self._starts.sift(arriving, "via_id")
+        else:
+            onward = Sieve.of(arriving.select("via_id"), size).sift(onward, "via_id")
+        return tiled_join(arriving, onward, ["via_id"], may_broadcast=False)
 
 
 def _advance(frontier: DataFrame, size: int, step: Step) -> tuple[DataFrame, int]:

@@ -76,7 +76,7 @@ def _trimmed(edges: DataFrame, remaining: int) -> tuple[DataFrame, int]:
     ends = "inline(array((source AS node, 1 AS way), (target AS node, 2 AS way)))"
     while remaining:
         inner = edges.selectExpr(ends).groupBy("node").agg(F.bit_or("way").alias("ways"))
-        inner = inner.where("ways = 3").select("node")
+        inner = inner.where("ways = 3").select("node").hint("merge")
         for end in ("source", "target"):
             edges = lookup(edges, inner.toDF(end), end, "left_semi")
         before = remaining

@@ -44,8 +44,9 @@ class Condensation:
         nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
         members = nodes.join(strong_components(edges), "node", "left")
         members = stage(members.selectExpr("node", "coalesce(component, node) AS component"))
+        # Tables with a row per node grow with the graph, and so are kept from being broadcast.
         for end in ("source", "target"):
-            placed = lookup(edges, members.toDF(end, "component"), end)
+            placed = lookup(edges, members.toDF(end, "component").hint("merge"), end)
             edges = placed.withColumn(end, F.col("component")).select("source", "target")
         edges = stage(edges.distinct())
         between = _closure(edges.where("source != target"))
@@ -63,7 +64,7 @@ class Condensation:
         relatives = self.reach.where("source != target").selectExpr(
             "stack(2, source, target, true, target, source, false) AS (own, component, below)"
         )
-        others = lookup(relatives, sizes, "component").selectExpr(
+        others = lookup(relatives, sizes.hint("merge"), "component").selectExpr(
             "own AS component",
             "if(below, size, 0) AS descendants",
             "if(below, 0, size) AS ancestors",
@@ -73,4 +74,4 @@ class Condensation:
             .groupBy("component")
             .agg(*(F.sum(side).alias(side) for side in ("descendants", "ancestors")))
         )
-        return lookup(self.members, totals, "component").drop("component")
+        return lookup(self.members, totals.hint("merge"), "component").drop("component")

@@ -23,15 +23,25 @@ SMALL_JOIN_ROWS = MIN_TILE_ROWS * _TILES_PER_TASK
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], min_tile_rows: int = MIN_TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    min_tile_rows: int = MIN_TILE_ROWS,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """The inner join of ``left`` and ``right``, with the output of hot keys cut into tiles.
 
     Rows per key are counted first, so both sides are read twice. A key whose output exceeds one
     tile gets a grid: each left row is hashed to a grid row and copied along it, each right row
     likewise to a grid column, and so every matching pair meets in exactly one tile.
+
+    A loop turns ``may_broadcast`` off, lest a side pass through the driver again at every step.
     """
     on = list(on)
+
+    def join(one: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+        return one.join(other if may_broadcast else other.hint("merge"), keys)
+
     sizes = (
         left.selectExpr(*on, "1D AS height", "0D AS width")
         .union(right.selectExpr(*on, "0D", "1D"))
@@ -41,12 +51,12 @@ def tiled_join(
     )
     total, largest = sizes.selectExpr("sum(height * width)", "max(height * width)").first()
     if not total or total <= min_tile_rows * _TILES_PER_TASK:
-        return left.join(right, on)
+        return join(left, right, on)
 
     tasks = min(max(shuffle_partitions(left), math.ceil(total / _TASK_ROWS)), _MAX_TASKS)
     tile_rows = max(min_tile_rows, total / (tasks * _TILES_PER_TASK))
     if largest <= tile_rows:
-        return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
+        return join(left.repartition(tasks, *on), right.repartition(tasks, *on), on)
 
     def cuts(along: str, across: str) -> str:
         return f"int(ceil({along} / greatest(sqrt({tile_rows}D), {tile_rows}D / {across})))"
@@ -71,5 +81,5 @@ def tiled_join(
             .repartition(tasks, *tile)
         )
 
-    joined = place(left, "_row", "_column").join(place(right, "_column", "_row"), tile)
+    joined = join(place(left, "_row", "_column"), place(right, "_column", "_row"), tile)
     return joined.drop("_row", "_column")
