@@ -33,6 +33,7 @@ from stakebook.functions.fractions import (
 )
 from stakebook.operators.fixpoint import Links, Step, fixpoint
 from stakebook.operators.groups import lookup
+from stakebook.operators.sieves import Sieve
 from stakebook.operators.tiles import tiled_join
 from stakebook.session import at_once
 from stakebook.sources.register import Register, Source, open_register
@@ -117,11 +118,14 @@ def stakes_of(
 ) -> DataFrame:
     """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
     direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)), wide)
+
+    def corporate() -> Links:
+        lots = register.lots_of(Sieve.of(register.company_ids()))
+        return onward_lots(issued_lots(register, lots))
+
     with _overflow_reported():
         (seed, size), onward = at_once(
-            register.spark,
-            lambda: checkpoint_counted(direct),
-            lambda: onward_lots(issued_lots(register, register.corporate_lots)),
+            register.spark, lambda: checkpoint_counted(direct), corporate
         )
     return close_stakes(seed, hop_through(onward, wide), max_hops=max_hops, seed_size=size)
 
@@ -176,6 +180,14 @@ def ownership_closure(spark: SparkSession, source: Source, max_hops: int = MAX_H
     return stakes.select("owner_id", "company_id", as_fraction(F.col("units")).alias("fraction"))
 
 
+def _namesakes(named: DataFrame) -> Sieve:
+    """A sieve that lets through every id, of rows of id and name, whose name another row has."""
+    key, name = named.columns
+    hashed = named.select(key, F.xxhash64(name).alias("name"))
+    shared = Sieve.of(hashed.groupBy("name").count().where("count > 1").select("name"))
+    return Sieve.of(shared.sift(hashed, "name").select(key))
+
+
 def control_percentage(
     spark: SparkSession, source: Source, threshold: float = CONTROL_PERCENT
 ) -> DataFrame:
@@ -184,12 +196,23 @@ def control_percentage(
     The report is keyed and sorted by names, so the stakes of namesakes are added together.
     """
     register = open_register(spark, source)
+    stakes, persons, companies = at_once(
+        spark,
+        lambda: stakes_of(register, register.person_ids("owner_id")),
+        lambda: _namesakes(register.persons),
+        lambda: _namesakes(register.companies.select("company_id", "company_name")),
+    )
+    total = _or_overflow(F.try_sum("units")).alias("units")
+    pairs = stakes.groupBy("owner_id", "company_id").agg(total)
+    pairs = persons.flag(pairs, "shared_person", "owner_id")
+    pairs = companies.flag(pairs, "shared_company", "company_id")
+    # A small sum needs its names only if a namesake could add to it.
     return (
-        stakes_of(register, register.person_ids("owner_id"))
+        pairs.where(f"units > {percent_units(threshold)} OR shared_person OR shared_company")
         .join(register.companies.selectExpr("company_id", "company_name AS company"), "company_id")
         .join(register.persons.toDF("owner_id", "person"), "owner_id")
         .groupBy("person", "company")
-        .agg(_or_overflow(F.try_sum("units")).alias("units"))
+        .agg(total)
         .where(f"units > {percent_units(threshold)}")
         .select("person", "company", as_rounded_percentage(F.col("units")).alias("percentage"))
         .orderBy("person", "company")
