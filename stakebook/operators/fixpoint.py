@@ -16,6 +16,7 @@ from stakebook.errors import NotSettledError
 from stakebook.operators.groups import (
     BROADCAST_ROWS,
     broadcast_if_few,
+    has_lists,
     lookup,
     shuffle_partitions,
     union_all,
@@ -73,7 +74,12 @@ class Links:
         if at_most > SMALL_JOIN_ROWS and size <= BROADCAST_ROWS:
             at_most = self._output_of(arriving)
         if at_most <= SMALL_JOIN_ROWS:
-            return broadcast_if_few(arriving, size).join(self.rows, "via_id")
+            if size <= BROADCAST_ROWS and not has_lists(arriving):
+                return F.broadcast(arriving).join(self.rows, "via_id")
+            # Only the ids are sure to be small. Left alone, Spark would broadcast all the links.
+            heads = F.broadcast(arriving.select("via_id"))
+            wanted = self.rows.join(heads, "via_id", "left_semi")
+            return arriving.join(wanted.hint("merge"), "via_id")
         onward = self.rows
         if size >= self.count:
             arriving = self._starts.sift(arriving, "via_id")

@@ -19,13 +19,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def has_lists(rows: DataFrame) -> bool:
+    """Whether any column holds a list or a map."""
+    return any("array<" in kind or "map<" in kind for _, kind in rows.dtypes)
+
+
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark counted rows for broadcast if there are few; otherwise the join is left to Spark.
 
     A list can be of any length, so the number of rows says nothing about rows that hold one.
     """
-    has_lists = any("array<" in kind or "map<" in kind for _, kind in rows.dtypes)
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS and not has_lists else rows
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS and not has_lists(rows) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:

@@ -13,3 +13,10 @@ def test_a_frontier_of_unknown_size_meets_the_links_in_a_shuffle(spark):
     hop = many_links(spark).follow(spark.range(3), "id")
     assert "SortMergeJoin [via_id" in plan_of(hop)
     assert_same_rows(hop, [(node, -node) for node in range(3)])
+
+
+def test_a_few_chains_fetch_their_links_by_id(spark):
+    hop = many_links(spark).follow(spark.range(3).selectExpr("id", "array(id) AS chain"), "id", 3)
+    broadcasts = [step for step in plan_of(hop).splitlines() if "BroadcastHashJoin" in step]
+    assert broadcasts and all("LeftSemi" in step for step in broadcasts)
+    assert_same_rows(hop, [(node, [node], -node) for node in range(3)])
