@@ -7,6 +7,7 @@ from stakebook.functions.fractions import wide_sum
 from stakebook.operators.fixpoint import Links
 from stakebook.operators.graphs import roots
 from stakebook.operators.groups import broadcast_if_few, lookup, union_all
+from stakebook.operators.sieves import Sieve
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.scratch import checkpoint_counted, stage
 
@@ -58,10 +59,10 @@ def majority_control(spark: SparkSession, source: Source) -> DataFrame:
     """
     votes = stage(_votes(open_register(spark, source)))
     controllers = votes.where("shares > half").select("owner_id").distinct()
-    own = lookup(votes, controllers, "owner_id", "left_semi")
+    own = stage(Sieve.of(controllers).matching(votes, "owner_id"))
     held = votes.selectExpr("company_id AS via_id").distinct()
     onward = votes.withColumnRenamed("owner_id", "via_id")
-    onward = Links.stage(lookup(onward, held, "via_id", "left_semi"))
+    onward = Links.stage(Sieve.of(held).matching(onward, "via_id"))
     gained = _votes_gained(*_controlled(own, onward), onward)
     return (
         union_all([own.withColumn("direct", F.col("shares")), gained])

@@ -27,6 +27,7 @@ from stakebook.functions.fractions import (
     percent_units,
     scale_units,
     stake_units,
+    unit_sum,
     wide_scale_units,
     wide_stake_units,
     wide_sum,
@@ -116,7 +117,16 @@ def stakes_of(
     max_hops: int = MAX_HOPS,
     wide: bool = False,
 ) -> DataFrame:
-    """All stakes of some owners. A hop never changes the owner, so others need not be followed."""
+    """All stakes of some owners. A hop never changes the owner, so others need not be followed.
+
+    Decimals are slow, so even with ``wide`` they are used only once bigints have overflowed.
+    """
+    if wide:
+        try:
+            return stakes_of(register, owner_ids, max_hops)
+        except NotSettledError as error:
+            if _OVERFLOW not in str(error):
+                raise
     direct = direct_stakes(issued_lots(register, register.lots_of(owner_ids)), wide)
 
     def corporate() -> Links:
@@ -132,7 +142,8 @@ def stakes_of(
 
 def summed(stakes: DataFrame) -> DataFrame:
     """``owner_id, company_id, units``: the exact total of each owner's stakes in each company."""
-    return stakes.groupBy("owner_id", "company_id").agg(wide_sum("units"))
+    total = unit_sum if ("units", "bigint") in stakes.dtypes else wide_sum
+    return stakes.groupBy("owner_id", "company_id").agg(total("units"))
 
 
 def _direct_fractions(register: Register, issuers: DataFrame) -> DataFrame:
