@@ -25,6 +25,7 @@ from stakebook.sources.feeds import (
     judge_quotes,
     latest_quotes,
     pending_quotes,
+    sound_quotes,
 )
 from stakebook.sources.register import Register, Source, open_register
 from stakebook.sources.schemas import LEDGERS, QUOTE_LEDGER
@@ -62,10 +63,11 @@ def with_quoted_prices(register: Register, quotes: DataFrame, layered: bool = Fa
 def with_newest_prices(register: Register) -> Outputs:
     """``share_prices`` and the ledger of quotes after the price feed, and its ``quarantine``."""
     updates = register.table("price_updates")
+    newest = stage(latest_quotes(updates, every_id=True))
     quotes, judged = at_once(
         register.spark,
-        lambda: stage(pending_quotes(register, latest_quotes(updates))),
-        lambda: judge_quotes(register, updates),
+        lambda: stage(pending_quotes(register, sound_quotes(newest))),
+        lambda: judge_quotes(register, updates, newest.select("company_id")),
     )
     quarantine = judged.where("reason IS NOT NULL").distinct()
     return {**with_quoted_prices(register, quotes), "quarantine": quarantine}

@@ -138,17 +138,22 @@ def _contested_states(probes: DataFrame, decisive: str) -> DataFrame:
 
 def _outcomes(register: Register, rows: DataFrame) -> DataFrame:
     """``statement_id, row_id, rule`` for the rows that apply; ``rule`` is one that they break."""
-    probes = stage(_with_stored_state(register, rows, _probes(register, rows)))
-    certain = probes.where("linked_id IS NULL OR (NOT contested AND bit_get(fires_on, stored) = 1)")
+    certain = "linked_id IS NULL OR (NOT contested AND bit_get(fires_on, stored) = 1)"
+    probes = _with_stored_state(register, rows, _probes(register, rows))
+    # Most probes are links that the stored keys satisfy. They neither fire nor move an id.
+    probes = stage(probes.where(f"{certain} OR contested OR rule = 'primary_key' OR op = 'delete'"))
     # An update moves no id, so only the verdicts on inserts and deletes bear on later statements.
     decisive = f"op != 'update' AND rule != '{_MATCH}'"
-    doomed = stage(certain.where(decisive).select("statement_id").distinct())
+    doomed = stage(probes.where(certain).where(decisive).select("statement_id").distinct())
     undecided = probes.join(doomed, "statement_id", "left_anti")
     states = _contested_states(undecided, decisive)
     answered = lookup(undecided.where("contested"), states, ["statement_id", "linked_id"])
-    inserts = rows.where("op = 'insert'").select(*_ROW)
+    # An insert applies even if nothing fires, so the probe of its key stands in for the row.
+    evident = probes.where(f"{certain} OR rule = 'primary_key'").selectExpr(
+        *_ROW, f"if({certain}, rule, NULL) AS rule"
+    )
     return (
-        union_all([certain, answered.where("bit_get(fires_on, state) = 1"), inserts])
+        union_all([evident, answered.where("bit_get(fires_on, state) = 1")])
         .groupBy("statement_id", "row_id")
         .agg(
             F.expr(f"any(op = 'insert' OR rule = '{_MATCH}') AS applies"),

@@ -22,12 +22,18 @@ def sound_quotes(updates: DataFrame) -> DataFrame:
     return updates.where(is_valid_price()).where("company_id IS NOT NULL AND quoted_at IS NOT NULL")
 
 
-def latest_quotes(updates: DataFrame) -> DataFrame:
+def latest_quotes(updates: DataFrame, every_id: bool = False) -> DataFrame:
     """Each id's newest sound update; on a stream, kept up to date as rows arrive.
 
-    Callers drop unknown companies afterwards, when a busy company is down to one row.
+    Callers drop unknown companies afterwards, when a busy company is down to one row. With
+    ``every_id``, an id that has no sound update gets a row too, which ``sound_quotes`` drops.
     """
-    return latest(sound_quotes(updates), ["company_id"], QUOTE_ORDER)
+    if every_id:
+        # An update without a time is older than any other.
+        rows = updates.withColumn("quoted_at", F.when(is_valid_price(), F.col("quoted_at")))
+    else:
+        rows = sound_quotes(updates)
+    return latest(rows, ["company_id"], QUOTE_ORDER)
 
 
 def pending_quotes(register: Register, quotes: DataFrame) -> DataFrame:
@@ -41,13 +47,16 @@ def pending_quotes(register: Register, quotes: DataFrame) -> DataFrame:
     return flagged.where(f"merged IS NULL OR {place} > merged").drop("merged")
 
 
-def judge_quotes(register: Register, updates: DataFrame) -> DataFrame:
+def judge_quotes(
+    register: Register, updates: DataFrame, quoted: DataFrame | None = None
+) -> DataFrame:
     """``updates`` with a ``reason``: the first test that the row fails, or null.
 
     The feed is joined to its unknown ids rather than to the companies. Those are usually few
-    enough to be broadcast, and then the feed is not shuffled at all.
+    enough to be broadcast, and then the feed is not shuffled at all. A caller that already has
+    the feed's distinct ids passes them as ``quoted``, which saves a pass over the feed.
     """
-    quoted = updates.select("company_id").distinct()
+    quoted = updates.select("company_id").distinct() if quoted is None else quoted
     unknown = stage(quoted.join(register.company_ids(), "company_id", "left_anti"))
     reason = (
         F.when(F.isnull("company_id"), "null_company")

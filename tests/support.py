@@ -148,7 +148,7 @@ def newest(spark: SparkSession, folder: Path, table: str) -> DataFrame:
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the jobs of a block have ``shuffled``, once it has ended."""
+    """Count the rows that the jobs of a block have ``read`` and ``shuffled``, once it has ended."""
     context, tag, moved = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -160,7 +160,8 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
     for stage in {stage for job in jobs for stage in job.stageIds}:
         if context.statusTracker().getStageInfo(stage):
-            moved["shuffled"] += engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+            attempt = engine.statusStore().lastStageAttempt(stage)
+            moved.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
 
 
 def plan_of(frame: DataFrame) -> str:

@@ -5,7 +5,16 @@ import pytest
 from stakebook import Register
 from stakebook.plans.writes.closing import register_close
 from stakebook.sources import files
-from tests.support import assert_same_rows, at, lot, newest, request, rows_of, write_register
+from tests.support import (
+    assert_same_rows,
+    at,
+    lot,
+    newest,
+    request,
+    rows_of,
+    traffic,
+    write_register,
+)
 
 PERIOD = {
     "persons": [("p", "Pat")],
@@ -61,3 +70,75 @@ def test_a_period_closes_once_across_a_crash_and_a_rerun(spark, tmp_path, monkey
     next_period = Register.read(spark, output, incoming=source)
     assert next_period.pending("write_requests").isEmpty()
     assert [row.filing_id for row in next_period.pending("lot_filings").collect()] == [2]
+
+
+def test_a_close_reads_the_price_feed_twice_and_no_satisfied_link_again(spark, tmp_path):
+    count = 5000
+    source = write_register(
+        tmp_path,
+        persons=[("p", "Pat")],
+        plain_companies=[("X", "Ex", 100)],
+        write_requests=[
+            request(1, 1, "insert", "portfolios", "p", company_wise_shares=[lot("X", 1)] * count)
+        ],
+        price_updates=[(number, "X", number + 1.0, at(3)) for number in range(count)],
+    )
+    with traffic(spark) as rows:
+        closed = register_close(spark, source)
+    assert 2 * count <= rows["read"] < 3 * count
+    assert_same_rows(
+        closed.where("table_name IN ('share_prices', 'portfolios')"),
+        [
+            ("share_prices", "X", None, None, float(count), None, None),
+            ("portfolios", "p", None, None, None, count, count),
+        ],
+    )
+
+
+def test_null_unsound_and_repeated_rows_keep_their_verdicts(spark, tmp_path):
+    updates = [
+        (1, "X", 2.0, at(3)),
+        (2, "X", -1.0, at(4)),
+        (3, "X", 9.0, None),
+        (4, "Y", float("nan"), at(3)),
+        (5, "Y", None, at(3)),
+        (6, "ghost", None, None),
+        (7, None, 1.0, at(3)),
+    ]
+    requests = [
+        request(1, 1, "insert", "persons", None, entity_name="No id"),
+        request(2, 2, "insert", "persons", "q", entity_name="Quinn"),
+        request(3, 2, "insert", "persons", "q", entity_name="Quinn again"),
+        request(4, 3, "insert", "portfolios", "p", company_wise_shares=[lot("X", 1), None]),
+        request(5, 4, "insert", "portfolios", "p", company_wise_shares=[lot("Z", 1)]),
+        request(6, 5, "delete", "plain_companies", "Z"),
+        request(7, 6, "update", "portfolios", "p", company_wise_shares=[lot("Z", 2)]),
+        request(8, 7, "update", "persons", "ghost", entity_name=None),
+    ]
+    source = write_register(
+        tmp_path / "in",
+        persons=[("p", "Pat")],
+        plain_companies=[("X", "Ex", 1), ("Y", "Why", 1), ("Z", "Zed", 1)],
+        share_prices=[("Y", 5.0)],
+        write_requests=requests * 2,
+        price_updates=updates * 2,
+    )
+    output = tmp_path / "out"
+    register_close(spark, source, output)
+    prices = newest(spark, output, "share_prices").select("company_id", "share_price")
+    assert_same_rows(prices, [("X", 2.0), ("Y", 5.0)])
+    assert rows_of(newest(spark, output, "settled_quotes")) == [("X", at(3), 1)]
+    reasons = "bad_price null_time bad_price null_price unknown_company null_company".split()
+    refused = newest(spark, output, "rejected_price_updates").select("update_id", "reason")
+    assert_same_rows(refused, enumerate(reasons, start=2))
+    assert_same_rows(
+        newest(spark, output, "rejected_statements"),
+        [
+            (1, "primary_key", None),
+            (2, "primary_key", "q"),
+            (3, "lot_format", "p"),
+            (6, "holding_company", "p"),
+        ],
+    )
+    accepted = newest(spark, output, "verdicts").where("accepted").drop("accepted")
+    assert_same_rows(accepted, [(4, 1), (5, 1), (7, 0)])
