@@ -8,7 +8,15 @@ from stakebook.plans.control import refresh
 from stakebook.plans.control.refresh import control_changes
 from stakebook.plans.integrity import references
 from stakebook.plans.integrity.references import integrity_changes
-from tests.support import assert_same_rows, duckdb_over, lot, newest, rows_of, write_register
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    lot,
+    newest,
+    rows_of,
+    traffic,
+    write_register,
+)
 
 
 def computed_afresh(folder: str, statement: str) -> list[tuple]:
@@ -134,3 +142,60 @@ def test_only_changed_rows_are_read_for_their_references(spark, tmp_path, monkey
     assert_same_rows(integrity_changes(spark, after, tmp_path / "audit", before), backwards)
     # Here "p" is the new industry row. The way back starts from the audit that was carried over.
     assert read[1:] == [{"r", "p"}, {"r", "N"}]
+
+
+def test_references_that_no_change_reaches_are_looked_up_once(spark, tmp_path):
+    owners, held = [f"p{n}" for n in range(100)], [f"C{n}" for n in range(200)]
+    tables = {
+        "persons": [(owner, "Name") for owner in owners],
+        "portfolios": [(owner, [lot(each, 1) for each in held]) for owner in owners],
+    }
+    listed = [(company, "Name", 1) for company in held]
+    before = write_register(tmp_path / "before", **tables, plain_companies=listed)
+    after = write_register(tmp_path / "after", **tables, plain_companies=listed[1:])
+    count = len(owners) * len(held)
+    # Each version copies the references, and one more pass looks up their targets.
+    for old, new, outcome, passes in [(before, after, "broken", 3), (after, before, "mended", 2)]:
+        with traffic(spark) as rows:
+            changes = integrity_changes(spark, old, tmp_path / "audit", new)
+        assert count <= rows["read"] < (passes + 0.5) * count
+        assert_same_rows(changes, [("holding_company", o, "C0", outcome, "target") for o in owners])
+
+
+def test_an_audit_follows_null_keys_and_repeated_rows(spark, tmp_path):
+    before = write_register(
+        tmp_path / "before",
+        persons=[("p", "Pat")] * 2,
+        plain_companies=[("gone", "Gone", 1), (None, "No id", 1)],
+        portfolios=[
+            *[("p", [lot("gone", 1), lot("comes", 1), lot("never", 1), lot("sold", 1)])] * 2,
+            (None, [lot("gone", 1)]),
+        ],
+    )
+    after = write_register(
+        tmp_path / "after",
+        persons=[("p", "Pat")] * 2,
+        plain_companies=[("comes", "Comes", 1), ("sold", "Sold", 1)],
+        portfolios=[
+            *[("p", [lot("gone", 2), lot("comes", 2), lot("never", 2), None])] * 2,
+            (None, [lot("gone", 1)]),
+        ],
+    )
+    assert_same_rows(
+        integrity_changes(spark, before, tmp_path / "audit", after),
+        [
+            ("holding_company", "p", "gone", "broken", "target"),
+            ("holding_company", "p", "comes", "mended", "target"),
+            ("holding_company", "p", "sold", "mended", "reference"),
+            ("holding_company", None, "gone", "broken", "target"),
+        ],
+    )
+    assert_same_rows(
+        newest(spark, tmp_path / "audit", "dangling"),
+        [
+            ("holding_company", "p", "gone"),
+            ("holding_company", "p", "never"),
+            ("holding_company", None, "gone"),
+            ("ownership_owner", None, None),
+        ],
+    )
